@@ -45,6 +45,11 @@ def first_case(cases: Iterable[tuple[Column, object]]) -> Column:
     return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, value))
 
 
-def recode(code: Column, levels: Mapping[int, Iterable[object]]) -> Column:
-    """The level under which a code is listed, or null for an unlisted code."""
-    return first_case((code.isin(*codes), level) for level, codes in levels.items())
+def literal_map(mapping: Mapping[object, object]) -> Column:
+    """A small constant map. Indexing it by a column gives null for an unlisted key."""
+    return F.create_map(*(F.lit(item) for entry in mapping.items() for item in entry))
+
+
+def level_map(scale: Mapping[int, Iterable[object]]) -> Column:
+    """A constant map from each code to the level under which ``scale`` lists it."""
+    return literal_map({code: level for level, codes in scale.items() for code in codes})

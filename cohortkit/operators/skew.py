@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SALTS = 64
@@ -17,21 +17,29 @@ def small_enough_to_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def n_salts(spark: SparkSession) -> int:
+    """Enough salts to spread one key over all partitions of a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+
+
+def row_salt(rows: DataFrame) -> Column:
+    """A salt drawn from a row's own content, so a retried task draws the same."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts(rows.sparkSession)))
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join distinct ``rows``, any share of which may have one key, to a few ``facts`` per key.
 
     Adaptive execution cannot split a hot key when one side of the join is an aggregate by that
-    key, so the split is made here. Rows get a salt from their own content, which makes retries
-    safe, and a fact is copied only to the salts that its key really has. Facts small enough for
-    Spark to broadcast need none of this. ``how`` is ``inner`` or one of the left joins.
+    key, so the split is made here: rows get a salt, and a fact is copied only to the salts that
+    its key really has. Facts small enough for Spark to broadcast need none of this. ``how`` is
+    ``inner`` or one of the left joins.
     """
     if small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(max(partitions, MIN_SALTS)))
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", row_salt(rows))
     copies = salted.select(*on, "_salt").distinct().join(facts, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

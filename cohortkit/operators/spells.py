@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import OPEN_END
 from cohortkit.functions.flags import flag
+from cohortkit.operators.changes import changed_rows
 from cohortkit.operators.reshape import append
 
 
@@ -27,6 +28,31 @@ def day_before_next(keys: Sequence[str], start: str, ties: Sequence[Column] = ()
     return F.when(following == OPEN_END, OPEN_END).otherwise(F.date_sub(following, 1))
 
 
+def merge_into_spells(
+    spells: DataFrame,
+    observations: DataFrame,
+    *,
+    history: Sequence[str],
+    level: str,
+    ties: Sequence[Column] = (),
+) -> DataFrame:
+    """The spells, ``startdate`` to ``finishdate``, that new observations add or change.
+
+    Observations have the columns of the spells but the finish date. A spell is an observation
+    itself, so only the histories that are touched are rebuilt, and from the spells alone. Where
+    two observations differ only in ``level`` the higher stays; a repeat thus changes nothing.
+    """
+    touched = spells.join(observations.select(*history).distinct(), list(history), "left_semi")
+    identity = [name for name in observations.columns if name != level]
+    rebuilt = (
+        append(touched.select(observations.columns), observations)
+        .groupBy(*identity)
+        .agg(F.max(level).alias(level))
+        .withColumn("finishdate", day_before_next(history, "startdate", ties))
+    )
+    return changed_rows(touched, rebuilt)
+
+
 def run_starts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
 ) -> DataFrame:
@@ -63,8 +89,11 @@ def record_high_spells(events: DataFrame, key: str, level: str, day: str) -> Dat
     firsts = events.dropna(subset=[day]).groupBy(key, level).agg(F.min(day).alias("start_date"))
     higher = Window.partitionBy(key).orderBy(F.desc(level))
     surpassed = F.min("start_date").over(higher.rowsBetween(Window.unboundedPreceding, -1))
-    spells = firsts.withColumn("end_date", F.coalesce(F.date_sub(surpassed, 1), F.lit(OPEN_END)))
-    return spells.where(F.col("start_date") <= F.col("end_date"))
+    return (
+        firsts.withColumn("end_date", F.date_sub(surpassed, 1))
+        .where(F.isnull("end_date") | (F.col("start_date") <= F.col("end_date")))
+        .withColumn("end_date", F.coalesce("end_date", F.lit(OPEN_END)))
+    )
 
 
 def join_covering(

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -83,7 +83,9 @@ class ProjectArea:
         self._commit(name, _Note(rows.schema.jsonValue(), origin, [version]))
         return self.read(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], origin: str | None = None
+    ) -> None:
         """Insert ``rows``, which are unique by ``key``, in place of stored rows with that key.
 
         Only these rows are written. Nulls in the key are equal.
@@ -92,8 +94,9 @@ class ProjectArea:
         version = self._next_version(name)
         columns = StructType.fromJson(note.schema).toNullable()
         rows.select(columns.names).to(columns).write.parquet(self._folder(name, version))
-        self._commit(name, replace(note, versions=[*note.versions, version], key=list(key)))
-        if len(note.versions) >= MAX_VERSIONS_PER_TABLE:
+        versions = [*note.versions, version]
+        self._commit(name, _Note(note.schema, origin or note.origin, versions, list(key)))
+        if len(versions) > MAX_VERSIONS_PER_TABLE:
             self.write(name, self.read(name))
 
     def declare(self, name: str, schema: StructType) -> str:
@@ -104,22 +107,17 @@ class ProjectArea:
             self._commit(name, note)
         return self._folder(name, note.versions[0])
 
-    def publish(self, view: str, query: str, table: str) -> None:
-        """Create or replace a view; ``{table}`` in the query is the table as stored now."""
-        note = self._required_note(table)
-        scans = {version: f"parquet.`{self._folder(table, version)}`" for version in note.versions}
-        if len(scans) == 1:
-            (stored,) = scans.values()
-        else:
-            stacked = " UNION ALL ".join(
-                f"SELECT *, {version} AS version FROM {scan}" for version, scan in scans.items()
-            )
-            stored = NEWEST_PER_KEY.format(key=", ".join(note.key), versions=f"({stacked})")
+    def publish(self, name: str, views: Mapping[str, str]) -> None:
+        """Create or replace views from queries in which ``{table}`` is the table as it is now."""
         if self.database:
-            definition = query.format(table=stored)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view} AS {definition}")
+            stored = self._as_sql(name)
+            for view, query in views.items():
+                definition = query.format(table=stored)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view} AS {definition}")
         else:
-            self.spark.sql(query, table=self.read(table)).createOrReplaceTempView(view)
+            table = self.read(name)
+            for view, query in views.items():
+                self.spark.sql(query, table=table).createOrReplaceTempView(view)
 
     def export_folder(self, name: str) -> str:
         """A new folder for files that people will open, such as a worklist or rejected rows."""
@@ -134,6 +132,14 @@ class ProjectArea:
         oldest_in_use = self._required_note(name).versions[0]
         return [self._folder(name, v) for v in self._versions(name) if v < oldest_in_use]
 
+    def _as_sql(self, name: str) -> str:
+        note = self._required_note(name)
+        scans = {version: f"parquet.`{self._folder(name, version)}`" for version in note.versions}
+        if len(scans) == 1:
+            return scans[note.versions[0]]
+        stacked = " UNION ALL ".join(f"SELECT *, {v} AS version FROM {scans[v]}" for v in scans)
+        return NEWEST_PER_KEY.format(key=", ".join(note.key), versions=f"({stacked})")
+
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
 

@@ -5,6 +5,9 @@
 apart by ``dataset`` or ``tier``. ``received_at`` is the time at which a row was loaded.
 """
 
+# The type of every sum of money.
+MONEY_TOTAL = "decimal(22,2)"
+
 SCHEMAS = {
     "payroll": """
         uid bigint, employer_id bigint, period_date date, gross decimal(12,2),

@@ -1,0 +1,133 @@
+"""Tenure and monthly totals from payroll returns as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from cohortkit.functions.dates import utc_date
+from cohortkit.operators.reshape import append
+from cohortkit.plans.service.payroll import defence_payments, in_final_year, pay_by_day
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.schemas import MONEY_TOTAL
+from cohortkit.streaming.runtime import first_sightings, start_upserting
+
+TENURE_TABLE = "payroll_tenure"
+TOTALS_TABLE = "employer_month_totals"
+
+# The last two columns are the stream's memory: pay by day in the final year, and the batch
+# that wrote the row.
+TENURE_SCHEMA = f"""
+    uid bigint, first_payment date, last_payment date, earnings_last12months {MONEY_TOTAL},
+    ir_currentemployee int, final_year array<struct<period_date: date, gross: {MONEY_TOTAL}>>,
+    batch_id bigint
+"""
+
+# A payment is late if it is first reported more than this many days after its period.
+DAYS_TO_FILE = 60
+
+
+def start_tenure(
+    payroll: DataFrame,
+    area: ProjectArea,
+    rules: ServiceRules = DEFAULT_RULES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep each defence employee's row in :data:`TENURE_TABLE` up to date.
+
+    The last payment only ever moves forward, so pay from before the final year can never count
+    again. A person's row thus carries all that later batches need, in at most 367 entries.
+    """
+    return start_upserting(
+        defence_payments(payroll, rules).select("uid", "period_date", "gross"),
+        area,
+        TENURE_TABLE,
+        schema=StructType.fromDDL(TENURE_SCHEMA),
+        key=["uid"],
+        changes=lambda batch, batch_id: _tenure_after(
+            area.read(TENURE_TABLE), batch, batch_id, rules
+        ),
+        every=every,
+    )
+
+
+def stored_tenure(area: ProjectArea) -> DataFrame:
+    """The tenure table without the columns that only the stream needs."""
+    return area.read(TENURE_TABLE).drop("final_year", "batch_id")
+
+
+def _tenure_after(
+    stored: DataFrame, payments: DataFrame, batch_id: int, rules: ServiceRules
+) -> DataFrame:
+    """New rows for the people paid in a batch; none if the table already holds the batch."""
+    paid = pay_by_day(payments)
+    remembered = stored.join(paid, "uid", "left_semi").select(
+        "uid", "first_payment", "batch_id", F.inline("final_year")
+    )
+    days = (
+        append(remembered, paid.withColumn("first_payment", F.col("period_date")))
+        .groupBy("uid", "period_date")
+        .agg(
+            F.sum("gross").cast(MONEY_TOTAL).alias("gross"),
+            F.min("first_payment").alias("first_payment"),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )
+    people = days.groupBy("uid").agg(
+        F.min("first_payment").alias("first_payment"),
+        F.max("period_date").alias("last_payment"),
+        F.collect_list(F.struct("period_date", "gross")).alias("days"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    last = F.col("last_payment")
+    final_year = F.filter("days", lambda day: in_final_year(day["period_date"], last))
+    earnings = F.aggregate(
+        final_year,
+        F.lit(0).cast(MONEY_TOTAL),
+        lambda so_far, day: (so_far + day["gross"]).cast(MONEY_TOTAL),
+    )
+    return people.where(~F.col("batch_id").eqNullSafe(batch_id)).withColumns(
+        {
+            "earnings_last12months": earnings,
+            "ir_currentemployee": (last >= rules.current_from).cast("int"),
+            "final_year": final_year,
+            "batch_id": F.lit(batch_id),
+        }
+    )
+
+
+def start_employer_totals(
+    payroll: DataFrame, area: ProjectArea, every: str | None = None
+) -> StreamingQuery:
+    """Keep :data:`TOTALS_TABLE`: each employer's payments per month, refiled ones counted once.
+
+    A row states up to two facts: its payment exists, and its payment was reported in time. Facts
+    never need taking back, whatever their order, and the late payments are the difference.
+    """
+    in_time = F.datediff(utc_date("received_at"), "period_date") <= DAYS_TO_FILE
+    stated = F.when(in_time, F.lit([False, True])).otherwise(F.lit([False]))
+    facts = payroll.select(
+        "uid", "employer_id", "period_date", "gross", F.explode(stated).alias("was_in_time")
+    )
+    exists = ~F.col("was_in_time")
+    totals = (
+        first_sightings(facts)
+        .groupBy("employer_id", F.trunc("period_date", "month").alias("month_start"))
+        .agg(
+            F.count_if(exists).alias("n_payments"),
+            F.sum(F.when(exists, F.col("gross"))).cast(MONEY_TOTAL).alias("total_gross"),
+            (F.count_if(exists) - F.count_if("was_in_time")).alias("n_late"),
+        )
+    )
+    return start_upserting(
+        totals,
+        area,
+        TOTALS_TABLE,
+        schema=totals.schema,
+        key=["employer_id", "month_start"],
+        changes=lambda corrected, _: corrected,
+        every=every,
+    )
