@@ -24,8 +24,8 @@ def day_before_next(keys: Sequence[str], start: str, ties: Sequence[Column] = ()
     Undated observations come first. Of those on one day the last by ``ties`` prevails, and the
     others end the day before they start. The last observation of all stays open.
     """
-    following = F.lead(start, 1, OPEN_END).over(Window.partitionBy(*keys).orderBy(start, *ties))
-    return F.when(following == OPEN_END, OPEN_END).otherwise(F.date_sub(following, 1))
+    history = Window.partitionBy(*keys).orderBy(start, *ties)
+    return F.lead(F.date_sub(start, 1), 1, OPEN_END).over(history)
 
 
 def merge_into_spells(
@@ -34,13 +34,14 @@ def merge_into_spells(
     *,
     history: Sequence[str],
     level: str,
-    ties: Sequence[Column] = (),
+    finish: Column,
 ) -> DataFrame:
     """The spells, ``startdate`` to ``finishdate``, that new observations add or change.
 
-    Observations have the columns of the spells but the finish date. A spell is an observation
-    itself, so only the histories that are touched are rebuilt, and from the spells alone. Where
-    two observations differ only in ``level`` the higher stays; a repeat thus changes nothing.
+    Observations have the columns of the spells but the finish date, which ``finish`` computes.
+    A spell is an observation itself, so only the histories that are touched are rebuilt, and
+    from the spells alone. Where two observations differ only in ``level`` the higher stays; a
+    repeat thus changes nothing.
     """
     touched = spells.join(observations.select(*history).distinct(), list(history), "left_semi")
     identity = [name for name in observations.columns if name != level]
@@ -48,7 +49,7 @@ def merge_into_spells(
         append(touched.select(observations.columns), observations)
         .groupBy(*identity)
         .agg(F.max(level).alias(level))
-        .withColumn("finishdate", day_before_next(history, "startdate", ties))
+        .withColumn("finishdate", finish)
     )
     return changed_rows(touched, rebuilt)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from cohortkit.functions.dates import quarter_end
+from cohortkit.functions.dates import OPEN_END, quarter_end
 from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.spells import day_before_next, join_as_of, merge_into_spells, run_starts
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS, MEASURES
@@ -36,6 +36,12 @@ def _same_day_order() -> list[Column]:
     return [F.desc("record_source")]
 
 
+def _finish() -> Column:
+    """An observation dated at the open end itself is a placeholder, and closes no spell."""
+    finish = day_before_next(HISTORY, "startdate", _same_day_order())
+    return F.when(F.date_add(finish, 1) == OPEN_END, OPEN_END).otherwise(finish)
+
+
 def _measurements(records: DataFrame) -> DataFrame:
     """A row per record and known level. Shuffling first moves one row where seven would go."""
     levels = (record(**{TYPE: kind, LEVEL: F.col(name)}) for kind, name in SPELL_TYPES.items())
@@ -51,16 +57,14 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def spells(records: DataFrame) -> DataFrame:
     """Spells in which each level holds until the person's next one of that type, of any source."""
-    finish = day_before_next(HISTORY, "startdate", _same_day_order())
-    return _measurements(records).withColumn("finishdate", finish).to(SPELL)
+    return _measurements(records).withColumn("finishdate", _finish()).to(SPELL)
 
 
 def condensed_spells(records: DataFrame) -> DataFrame:
     """Spells that start only when the level or the source changes."""
     order = ["startdate", *_same_day_order()]
     runs = run_starts(_measurements(records), HISTORY, order, [LEVEL, "record_source"])
-    finish = day_before_next(HISTORY, "startdate", _same_day_order())
-    return runs.withColumn("finishdate", finish).select(
+    return runs.withColumn("finishdate", _finish()).select(
         *SPELL.names, F.col("run_length").alias("n_observations")
     )
 
@@ -68,11 +72,7 @@ def condensed_spells(records: DataFrame) -> DataFrame:
 def spell_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
     """The spells that further records add to the stored ones, raise in level or cut short."""
     return merge_into_spells(
-        stored,
-        _measurements(new_records),
-        history=HISTORY,
-        level=LEVEL,
-        ties=_same_day_order(),
+        stored, _measurements(new_records), history=HISTORY, level=LEVEL, finish=_finish()
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortkit.operators.spells import merge_into_spells
+from cohortkit.operators.spells import day_before_next, merge_into_spells
 from cohortkit.plans.disability.levels import from_aged_care
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS
 from cohortkit.sources.project_area import ProjectArea
@@ -27,6 +27,7 @@ def start_aged_care_spells(
     observations = from_aged_care(assessments).select(
         "uid", F.col("event_date").alias("startdate"), F.greatest(*LEVEL_COLUMNS).alias(ANY_LEVEL)
     )
+    finish = day_before_next(["uid"], "startdate")
     return start_upserting(
         observations.dropna(),
         area,
@@ -34,7 +35,7 @@ def start_aged_care_spells(
         schema=StructType.fromDDL(SPELLS_SCHEMA),
         key=["uid", "startdate"],
         changes=lambda batch, _: merge_into_spells(
-            area.read(SPELLS_TABLE), batch, history=["uid"], level=ANY_LEVEL
+            area.read(SPELLS_TABLE), batch, history=["uid"], level=ANY_LEVEL, finish=finish
         ),
         every=every,
     )

@@ -1,0 +1,3 @@
+"""Load the shared test fixtures."""
+
+pytest_plugins = ["tests.support.compare", "tests.support.fixtures"]

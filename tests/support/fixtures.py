@@ -1,0 +1,69 @@
+"""Sessions and releases for the tests."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from cohortkit import ProjectArea, build_session
+from tests.support.releases import awkward_tables, write_release
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def shuffling_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats every table as too large to broadcast, far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_release(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_release(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def release_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Write hand-made rows, given by table, as a new release."""
+    return lambda **tables: write_release(tmp_path_factory.mktemp("release"), **tables)
+
+
+@pytest.fixture
+def area(spark: SparkSession, tmp_path: Path) -> ProjectArea:
+    return ProjectArea(spark, str(tmp_path / "area"))
