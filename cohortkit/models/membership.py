@@ -19,10 +19,10 @@ HELD_OUT_ONE_IN = 5
 
 def _features(indicators: list[str]) -> Column:
     born = F.col("birth_year")
-    clamped = F.when(born < FIRST_KNOT, FIRST_KNOT).when(born > LAST_KNOT, LAST_KNOT).otherwise(born)
+    year = F.when(born < FIRST_KNOT, FIRST_KNOT).when(born > LAST_KNOT, LAST_KNOT).otherwise(born)
     nearness = F.transform(
         F.sequence(F.lit(FIRST_KNOT), F.lit(LAST_KNOT), F.lit(KNOT_SPACING)),
-        lambda knot: F.greatest(1 - F.abs(clamped - knot) / KNOT_SPACING, F.lit(0.0)),
+        lambda knot: F.greatest(1 - F.abs(year - knot) / KNOT_SPACING, F.lit(0.0)),
     )
     sex = F.col("sex_code")
     traits = F.array(born.isNull(), sex == MALE, sex == FEMALE).cast("array<int>")

@@ -21,7 +21,7 @@ from cohortkit.sources.scratch import materialize
 BINARY_COVARIATES = ("sex_code", *ETHNICITY_COLUMNS.values())
 
 # A slight penalty keeps the slopes finite where no weights could balance the groups.
-RIDGE = 1e-3
+RIDGE = 1e-5
 # The search ends when no mean could move further than this, in standard deviations.
 TOLERANCE = 1e-3
 MAX_STEPS = 100

@@ -33,7 +33,6 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of ``new`` that ``old`` does not hold in the same form: what an upsert writes."""
-    before = old.select(F.struct(*new.columns).alias("old"))
-    same = all_of(F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in new.columns)
-    return new.join(before, same, "left_anti")
+    """The rows of ``new`` that ``old`` does not hold in the same form, nulls being equal."""
+    whole_row = F.struct(*new.columns)
+    return new.join(old.select(whole_row.alias("old")), whole_row == F.col("old"), "left_anti")

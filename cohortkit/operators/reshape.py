@@ -24,11 +24,15 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def unpack(rows: DataFrame, fields: Column) -> DataFrame:
+    """Select the fields of a struct as columns."""
+    return rows.select(fields.alias("record")).select("record.*")
+
+
 def extract(rows: DataFrame, *extracts: Extract) -> DataFrame:
     """Read several sources from one stacked table with one scan; the first match decides."""
     chosen = first_case(extracts) if len(extracts) > 1 else extracts[0].record
-    wanted = rows.where(any_of(source.where for source in extracts))
-    return wanted.select(chosen.alias("record")).select("record.*")
+    return unpack(rows.where(any_of(source.where for source in extracts)), chosen)
 
 
 def stack(rows: DataFrame, keep: Sequence[Column | str], records: Iterable[Column]) -> DataFrame:

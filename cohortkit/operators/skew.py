@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_SALTS = 64
+# Keys are counted in this many hash buckets, and the fullest few are spread over the salts.
+# That adds a sixteenth to the facts; any skew that is left, adaptive execution can split.
+KEY_BUCKETS = 65_536
+HOT_BUCKETS = 16
+N_SALTS = 256
+
 COPIES_PER_CHUNK = 1024
 
 
@@ -17,31 +22,36 @@ def small_enough_to_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def n_salts(spark: SparkSession) -> int:
-    """Enough salts to spread one key over all partitions of a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
-
-
 def row_salt(rows: DataFrame) -> Column:
-    """A salt drawn from a row's own content, so a retried task draws the same."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts(rows.sparkSession)))
+    """A salt from a row's content and partition: it parts copies, yet a retry draws the same."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
 
 
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join distinct ``rows``, any share of which may have one key, to a few ``facts`` per key.
+    """Join ``rows``, any share of which may have one key, to a few ``facts`` per key.
 
     Adaptive execution cannot split a hot key when one side of the join is an aggregate by that
-    key, so the split is made here: rows get a salt, and a fact is copied only to the salts that
-    its key really has. Facts small enough for Spark to broadcast need none of this. ``how`` is
-    ``inner`` or one of the left joins.
+    key, so the split is made here: rows with the commonest keys get a salt, and the facts for
+    those keys are copied to every salt. All other keys join as usual, and so does everything if
+    the facts are small enough for Spark to broadcast. ``how`` is ``inner`` or a left join.
     """
     if small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
-    salted = rows.withColumn("_salt", row_salt(rows))
-    copies = salted.select(*on, "_salt").distinct().join(facts, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("_hot")).count()
+    hot = F.broadcast(sizes.orderBy(F.desc("count"), "_hot").limit(HOT_BUCKETS).drop("count"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, bucket == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot")
+
+    is_hot = F.isnotnull("_hot")
+    one_salt = F.when(is_hot, row_salt(rows)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, N_SALTS - 1).otherwise(0)))
+    joined = with_salt(rows, one_salt).join(with_salt(facts, every_salt), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import OPEN_END
 from cohortkit.functions.flags import flag
-from cohortkit.operators.changes import changed_rows
 from cohortkit.operators.reshape import append
 
 
@@ -32,26 +31,32 @@ def merge_into_spells(
     spells: DataFrame,
     observations: DataFrame,
     *,
-    history: Sequence[str],
+    key: str,
     level: str,
     finish: Column,
 ) -> DataFrame:
     """The spells, ``startdate`` to ``finishdate``, that new observations add or change.
 
     Observations have the columns of the spells but the finish date, which ``finish`` computes.
-    A spell is an observation itself, so only the histories that are touched are rebuilt, and
+    A spell is an observation itself, so only the keys that are touched are rebuilt, and
     from the spells alone. Where two observations differ only in ``level`` the higher stays; a
     repeat thus changes nothing.
     """
-    touched = spells.join(observations.select(*history).distinct(), list(history), "left_semi")
+    touched = spells.join(observations.select(key).distinct(), key, "left_semi")
     identity = [name for name in observations.columns if name != level]
     rebuilt = (
-        append(touched.select(observations.columns), observations)
+        append(touched.withColumn("_level", F.col(level)), observations)
+        .repartition(key)
         .groupBy(*identity)
-        .agg(F.max(level).alias(level))
+        .agg(
+            F.max(level).alias(level),
+            F.max("_level").alias("_level"),
+            F.max("finishdate").alias("_finish"),
+        )
         .withColumn("finishdate", finish)
     )
-    return changed_rows(touched, rebuilt)
+    as_stored = F.equal_null(level, "_level") & F.equal_null("finishdate", "_finish")
+    return rebuilt.where(~as_stored).select(spells.columns)
 
 
 def run_starts(

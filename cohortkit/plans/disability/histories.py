@@ -72,7 +72,7 @@ def condensed_spells(records: DataFrame) -> DataFrame:
 def spell_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
     """The spells that further records add to the stored ones, raise in level or cut short."""
     return merge_into_spells(
-        stored, _measurements(new_records), history=HISTORY, level=LEVEL, finish=_finish()
+        stored, _measurements(new_records), key="uid", level=LEVEL, finish=_finish()
     )
 
 

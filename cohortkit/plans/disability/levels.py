@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from cohortkit.functions.dates import leading_date
 from cohortkit.functions.flags import flag, level_map
 from cohortkit.functions.text import as_integer, code_in
-from cohortkit.operators.reshape import Extract, append, extract, record
+from cohortkit.operators.reshape import Extract, append, extract, record, stack
 from cohortkit.operators.skew import salted_join
 from cohortkit.plans.disability import scales
 from cohortkit.plans.disability.scales import ANY_LEVEL, HIGH, LEVEL_COLUMNS, MEASURES
@@ -27,9 +27,14 @@ OBSERVATION = StructType(
     ]
 )
 
-# What ties a line of support needs to the header of its assessment.
+# A needs assessment is a header and its lines, tied together by three ids.
+NEEDS_HEADER, NEEDS_LINE = "needs_assessment", "support_need"
 ASSESSMENT = ["moh_uid", "assessment_id", "client_uid"]
 
+# The sources that know people only by an agency id.
+LABOUR_SOURCE, NEEDS_SOURCE = "HLFS", "SOCRATES"
+AGENCY_IDS = {LABOUR_SOURCE: "hlfs_uid", NEEDS_SOURCE: "moh_uid"}
+
 
 def _observation(
     person: str, source: str, day: Column | date, level: Callable[[str], Column]
@@ -61,23 +66,31 @@ def _census_and_social_survey(surveys: DataFrame) -> DataFrame:
 
 
 def _labour_survey(surveys: DataFrame) -> DataFrame:
-    return extract(surveys, _interviews("labour_disability", "hlfs_uid", "HLFS"))
+    return extract(surveys, _interviews("labour_disability", "hlfs_uid", LABOUR_SOURCE))
 
 
-def _need_headers(assessments: DataFrame) -> DataFrame:
-    return assessments.where(F.col("dataset") == "needs_assessment").select(
-        *ASSESSMENT,
-        F.lit("SOCRATES").alias("record_source"),
-        leading_date("completed_text").alias("event_date"),
-    )
+def _need_levels() -> dict[str, Column]:
+    return {
+        f"dv_{measure}": F.when(F.col("need_code").isin(*codes), HIGH)
+        for measure, codes in scales.SUPPORT_NEEDS.items()
+    }
 
 
-def _need_lines(assessments: DataFrame) -> DataFrame:
-    levels = (
-        F.when(F.col("need_code").isin(*codes), HIGH).alias(f"dv_{measure}")
-        for measure, codes in scales.SUPPORT_NEEDS.items()
+def _assessed_needs(assessments: DataFrame) -> DataFrame:
+    """The worst levels on each needs assessment, once for each day that a header gives it."""
+    is_header = F.col("dataset") == NEEDS_HEADER
+    day = record(event_date=leading_date("completed_text"))
+    return (
+        assessments.where(F.col("dataset").isin(NEEDS_HEADER, NEEDS_LINE))
+        .dropna(subset=ASSESSMENT)
+        .groupBy(ASSESSMENT)
+        .agg(
+            F.collect_set(F.when(is_header, day)).alias("days"),
+            *(F.max(F.when(~is_header, level)).alias(c) for c, level in _need_levels().items()),
+        )
+        .withColumn("record_source", F.lit(NEEDS_SOURCE))
+        .select("moh_uid", "record_source", F.inline("days"), *LEVEL_COLUMNS)
     )
-    return assessments.where(F.col("dataset") == "support_need").select(*ASSESSMENT, *levels)
 
 
 def _worst(observations: DataFrame) -> DataFrame:
@@ -86,26 +99,29 @@ def _worst(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*keys).agg(*(F.max(name).alias(name) for name in LEVEL_COLUMNS))
 
 
-def _linked(
-    observations: DataFrame, crosswalk: DataFrame, agency_id: str, keep_repeats: bool = True
-) -> DataFrame:
-    """Observations under the uid of every person who holds their agency id."""
-    links = crosswalk.where(F.col("dataset") == "concordance").select(agency_id, "uid")
-    if not keep_repeats:
-        observations, links = _worst(observations), links.distinct()
-    return observations.join(links, agency_id).select(OBSERVATION.names)
+def _links(crosswalk: DataFrame, *agency_ids: str) -> DataFrame:
+    return crosswalk.where(F.col("dataset") == "concordance").select("uid", *agency_ids)
 
 
 def from_surveys(surveys: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One observation per census form or interview. The labour survey has ids of its own."""
-    labour = _linked(_labour_survey(surveys), crosswalk, "hlfs_uid")
-    return append(_census_and_social_survey(surveys), labour)
+    labour = _labour_survey(surveys).join(_links(crosswalk, "hlfs_uid"), "hlfs_uid")
+    return append(_census_and_social_survey(surveys), labour.drop("hlfs_uid"))
 
 
 def from_support_needs(assessments: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One observation per support need, header of its assessment and person with its id."""
-    needs = _need_lines(assessments).join(_need_headers(assessments), ASSESSMENT)
-    return _linked(needs, crosswalk, "moh_uid")
+    headers = assessments.where(F.col("dataset") == NEEDS_HEADER).select(
+        *ASSESSMENT, leading_date("completed_text").alias("event_date")
+    )
+    return (
+        assessments.where(F.col("dataset") == NEEDS_LINE)
+        .select(*ASSESSMENT, "need_code")
+        .join(headers, ASSESSMENT)
+        .join(_links(crosswalk, "moh_uid"), "moh_uid")
+        .withColumns({"record_source": F.lit(NEEDS_SOURCE), **_need_levels()})
+        .select(OBSERVATION.names)
+    )
 
 
 def from_aged_care(assessments: DataFrame) -> DataFrame:
@@ -138,7 +154,7 @@ def worst_per_day(observations: DataFrame) -> DataFrame:
 def records(release: Release, delivery: Release | None = None) -> DataFrame:
     """The records of all five sources.
 
-    Both sides of every join are first reduced to their worst levels, so repeats never multiply.
+    Observations and links are both reduced before they are joined, so repeats never multiply.
     With a ``delivery``, a part of the release, only its rows are read, plus the rest of any
     needs assessment to which it adds a header or a line.
     """
@@ -148,16 +164,16 @@ def records(release: Release, delivery: Release | None = None) -> DataFrame:
     if delivery:
         delivered = assessments.select(ASSESSMENT).distinct()
         whole_assessments = salted_join(release["health_assessments"], delivered, ASSESSMENT)
-    needs = (
-        _worst(_need_lines(whole_assessments))
-        .join(_need_headers(whole_assessments).distinct(), ASSESSMENT)
-        .drop("assessment_id", "client_uid")
+    unlinked = append(
+        _labour_survey(surveys).withColumnRenamed("hlfs_uid", "agency_id"),
+        _assessed_needs(whole_assessments).withColumnRenamed("moh_uid", "agency_id"),
+    )
+    links = stack(
+        _links(release["id_crosswalk"], *AGENCY_IDS.values()),
+        ["uid"],
+        (record(record_source=s, agency_id=F.col(name)) for s, name in AGENCY_IDS.items()),
     )
-    crosswalk = release["id_crosswalk"]
-    observations = append(
-        _census_and_social_survey(surveys),
-        _linked(_labour_survey(surveys), crosswalk, "hlfs_uid", keep_repeats=False),
-        _linked(needs, crosswalk, "moh_uid", keep_repeats=False),
-        from_aged_care(assessments),
+    linked = _worst(unlinked).join(links.distinct(), ["record_source", "agency_id"])
+    return worst_per_day(
+        append(_census_and_social_survey(surveys), from_aged_care(assessments), linked)
     )
-    return worst_per_day(observations)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.flags import flag, total
 from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.skew import count_copies, salted_join
+from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
 
 # The ways from an agency id to a person: the crosswalk dataset and the id column.
 ROUTES = {
@@ -35,15 +37,20 @@ class Crosswalk:
     links: DataFrame
 
     @classmethod
-    def of(cls, id_crosswalk: DataFrame, routes: Sequence[str]) -> Crosswalk:
-        """Some of the :data:`ROUTES` of the source table, read in one scan."""
-        ids = []
+    def of(cls, release: Release, routes: Sequence[str] = tuple(ROUTES)) -> Crosswalk:
+        """The links of the ids on a release's roll, stored so that the crosswalk is read once."""
+        held = []
         for route in routes:
             dataset, column = ROUTES[route]
             in_dataset = F.when(F.col("dataset") == dataset, F.col(column))
-            ids.append(record(route=route, id_value=in_dataset))
-        links = stack(id_crosswalk, ["uid"], ids).where(F.isnotnull("id_value"))
-        return cls(tuple(routes), count_copies(links))
+            held.append(record(route=route, id_value=in_dataset))
+        links = stack(release["id_crosswalk"], ["uid"], held).dropna()
+        listed = _ids(release["service_roll"], routes).select(ID).distinct()
+        return cls(routes, materialize(count_copies(salted_join(links, listed, ID, "left_semi"))))
+
+    def on(self, routes: Sequence[str]) -> Crosswalk:
+        """Some of the routes only."""
+        return Crosswalk(routes, self.links.where(F.col("route").isin(*routes)))
 
     def reach(self, **more: Column) -> DataFrame:
         """Per id, its ``matches`` in the crosswalk, the ``people`` behind them, and ``more``."""
@@ -59,7 +66,8 @@ class Crosswalk:
             for route in self.routes
             for name in names
         )
-        return salted_join(self._ids(rows), facts, ID, "left").groupBy(rows.columns).agg(*spread)
+        found = salted_join(_ids(rows, self.routes), facts, ID, "left")
+        return found.groupBy(rows.columns).agg(*spread)
 
     def n_routes(self, fact: str) -> Column:
         """On how many routes a described row has a count above 0."""
@@ -79,7 +87,7 @@ class Crosswalk:
         n_known = self.n_routes("people")
         person = [name for name in self.links.columns if name not in (*ID, "n_copies")]
         candidates = (
-            self._ids(rows)
+            _ids(rows, self.routes)
             .where((F.col("route") != widest) | (n_known == 1))
             .join(self.links, ID)
             .select(*rows.columns, *person)
@@ -90,12 +98,14 @@ class Crosswalk:
             for r in self.routes
         )
         return (
-            salted_join(self._ids(candidates), self.links, [*ID, *person])
+            salted_join(_ids(candidates, self.routes), self.links, [*ID, *person])
             .groupBy(candidates.columns)
             .agg(*copies)
             .where((self.n_routes("copies") > 1) | (n_known == 1))
         )
 
-    def _ids(self, rows: DataFrame) -> DataFrame:
-        ids = (record(route=route, id_value=F.col(ROUTES[route][1])) for route in self.routes)
-        return stack(rows, rows.columns, ids)
+
+def _ids(rows: DataFrame, routes: Sequence[str]) -> DataFrame:
+    """Each row once per route, with its id on that route."""
+    ids = (record(route=route, id_value=F.col(ROUTES[route][1])) for route in routes)
+    return stack(rows, rows.columns, ids)

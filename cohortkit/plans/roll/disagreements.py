@@ -10,6 +10,7 @@ from cohortkit.operators.reshape import append, record, stack
 from cohortkit.operators.skew import salted_join
 from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.roll.linkage import ID_TYPES
+from cohortkit.sources.scratch import materialize
 
 # The two routes that each check compares, with the outcome when only that one finds somebody.
 ROUTE_CHECKS = {
@@ -19,17 +20,18 @@ ROUTE_CHECKS = {
     },
     "msd_vs_swn": {"msd_in_swn": "Only msd_uid matches", "swn": "Only swn_nbr matches"},
 }
+CHECKED_ROUTES = ("msd", "msd_in_swn", "swn")
 
 # Nobody born after this year can have served in the conflict that the roll covers.
 LATEST_BIRTH_YEAR = 1973
 
 
-def route_agreement(roll: DataFrame, id_crosswalk: DataFrame) -> DataFrame:
+def route_agreement(roll: DataFrame, crosswalk: Crosswalk) -> DataFrame:
     """Count the roll's welfare ids by whether two routes take them to the same person.
 
     An id with several matches can count as a match and as a difference.
     """
-    crosswalk = Crosswalk.of(id_crosswalk, ["msd", "msd_in_swn", "swn"])
+    crosswalk = crosswalk.on(CHECKED_ROUTES)
     rows = crosswalk.describe(
         roll.select("msd_uid", "swn_nbr").distinct(), crosswalk.reach(first=F.min("uid"))
     )
@@ -57,7 +59,7 @@ def route_agreement(roll: DataFrame, id_crosswalk: DataFrame) -> DataFrame:
 
 def resolve_by_age(
     roll: DataFrame,
-    id_crosswalk: DataFrame,
+    crosswalk: Crosswalk,
     people: DataFrame,
     latest_birth_year: int = LATEST_BIRTH_YEAR,
 ) -> DataFrame:
@@ -68,8 +70,8 @@ def resolve_by_age(
     too_young = people.where(F.col("birth_year") > latest_birth_year).selectExpr(
         "uid", "0 AS is_plausible"
     )
-    links = salted_join(Crosswalk.of(id_crosswalk, ID_TYPES).links, too_young, ["uid"], "left")
-    crosswalk = Crosswalk(ID_TYPES, links.fillna({"is_plausible": 1}))
+    links = salted_join(crosswalk.on(ID_TYPES).links, too_young, ["uid"], "left")
+    crosswalk = Crosswalk(ID_TYPES, materialize(links.fillna({"is_plausible": 1})))
     is_plausible = F.col("is_plausible")
     reach = crosswalk.reach(
         plausible=F.sum(is_plausible), choice=F.min(F.when(is_plausible == 1, F.col("uid")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.components import connected_components
@@ -10,35 +10,71 @@ from cohortkit.operators.reshape import append, record
 from cohortkit.operators.skew import salted_join
 from cohortkit.sources.scratch import materialize
 
-# The person comes first, so that their own agency ids gather round them in a single step.
-IDENTIFIERS = ("uid", "moh_uid", "msd_uid", "hlfs_uid", "swn_nbr")
+# An identifier is a value and its kind, a position in this list. People sort first, so that
+# their agency ids gather on them in a single step.
+KINDS = ("uid", "moh_uid", "msd_uid", "hlfs_uid", "swn_nbr")
+PERSON = KINDS.index("uid")
+IDENTIFIER = ["kind", "value"]
 
 
-def clusters(*tables: DataFrame) -> DataFrame:
+def clusters(id_crosswalk: DataFrame, roll: DataFrame) -> DataFrame:
     """Each uid with the smallest uid of its cluster, and the cluster's numbers of ids.
 
-    Every row of the tables ties together all the :data:`IDENTIFIERS` on it.
+    Every row of either table ties together all identifiers on it. Most agency ids belong to one
+    person and are not on the roll; these are only counted, and stay out of the graph.
     """
-    rows = append(*tables)
-    on_row = (
+    held = id_crosswalk.select("uid", F.inline(_agency_ids(id_crosswalk))).dropna()
+    listed = roll.select(F.inline(_agency_ids(roll))).dropna()
+    is_private = (F.min("uid") == F.max("uid")) & (F.count("uid") == F.count("*"))
+    owners = materialize(
+        append(held, listed).groupBy(IDENTIFIER).agg(F.when(is_private, F.min("uid")).alias("uid"))
+    )
+    people = (
+        append(id_crosswalk.select("uid"), owners.dropna())
+        .groupBy("uid")
+        .agg(F.count("kind").alias("n_private"))
+    )
+    shared = salted_join(held, owners.where(F.isnull("uid")).drop("uid"), IDENTIFIER)
+    return people.join(_tied_people(_ties(shared, roll), people), "uid", "left").select(
+        "uid",
+        F.coalesce("cluster_uid", "uid").alias("cluster_uid"),
+        F.coalesce("n_uids", F.lit(1)).alias("n_uids"),
+        F.coalesce("n_agency_ids", "n_private").alias("n_agency_ids"),
+    )
+
+
+def _agency_ids(rows: DataFrame) -> Column:
+    ids = (
         F.when(F.isnotnull(name), record(kind=kind, value=F.col(name)))
-        for kind, name in enumerate(IDENTIFIERS)
-        if name in rows.columns
+        for kind, name in enumerate(KINDS)
+        if kind != PERSON and name in rows.columns
     )
-    ties = (
-        rows.select(F.array_compact(F.array(*on_row)).alias("ids"))
-        .where(F.size("ids") > 0)
-        .select(
-            F.get("ids", 0).alias("a"),
-            F.explode_outer(F.slice("ids", 2, len(IDENTIFIERS))).alias("b"),
-        )
-        .select("a", F.coalesce("b", "a").alias("b"))
+    return F.array(*ids)
+
+
+def _ties(held: DataFrame, roll: DataFrame) -> DataFrame:
+    """Edges from people to the ids that they hold, and from a roll row's first id to the rest."""
+    person = record(kind=PERSON, value=F.col("uid"))
+    on_row = F.array_compact(_agency_ids(roll))
+    ties = append(
+        held.select(person.alias("a"), F.struct(IDENTIFIER).alias("b")),
+        roll.select(F.get(on_row, 0).alias("a"), F.explode(on_row).alias("b")),
     )
-    uid = F.when(F.col("node.kind") == IDENTIFIERS.index("uid"), F.col("node.value"))
-    labelled = materialize(connected_components(ties).select("component", uid.alias("uid")))
-    sizes = labelled.groupBy("component").agg(
-        F.min("uid").alias("cluster_uid"),
-        F.count("uid").alias("n_uids"),
-        F.count_if(F.isnull("uid")).alias("n_agency_ids"),
+    return materialize(ties.where(F.col("a") != F.col("b")))
+
+
+def _tied_people(ties: DataFrame, people: DataFrame) -> DataFrame:
+    """The people in the graph, each with the figures of their cluster."""
+    uid = F.when(F.col("node.kind") == PERSON, F.col("node.value"))
+    nodes = materialize(connected_components(ties).select("component", uid.alias("uid")))
+    members = nodes.dropna()
+    sizes = (
+        append(members.join(people, "uid"), nodes.where(F.isnull("uid")))
+        .groupBy("component")
+        .agg(
+            F.min("uid").alias("cluster_uid"),
+            F.count("uid").alias("n_uids"),
+            (F.sum("n_private") + F.count_if(F.isnull("uid"))).alias("n_agency_ids"),
+        )
     )
-    return salted_join(labelled.where(F.isnotnull("uid")), sizes, ["component"]).drop("component")
+    return salted_join(members, sizes, ["component"])

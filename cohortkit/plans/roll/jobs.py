@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortkit.operators.skew import repeat_rows
 from cohortkit.plans.roll import disagreements, linkage, profile, recall
+from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service.jobs import COHORT_TABLE, build_cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
@@ -34,13 +35,14 @@ def link_roll(
     release: Release, area: ProjectArea, report: Reporter | None = print_report
 ) -> DataFrame:
     """Report on the roll and its linkage, then store and return the accepted links."""
-    rows, crosswalk = linkage.prepare(release)
+    roll, all_routes = release["service_roll"], Crosswalk.of(release)
+    crosswalk = all_routes.on(linkage.ID_TYPES)
+    rows = linkage.checked_rows(roll, crosswalk)
     if report:
         rows = materialize(rows)
-        roll = release["service_roll"]
         report("Preview of the roll", roll.limit(PREVIEW_ROWS))
         report("Repeats and missing ids", profile.completeness(roll))
-        report("Crosswalk agreement", disagreements.route_agreement(roll, release["id_crosswalk"]))
+        report("Agreement of the crosswalks", disagreements.route_agreement(roll, all_routes))
         report("Quality of the linkage", linkage.summary(rows, crosswalk))
     links = repeat_rows(linkage.accepted(rows, crosswalk)).drop("n_copies")
     return area.write(LINKS_TABLE, links, release.stamp())

@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag, product, total
 from cohortkit.operators.reshape import append, record, stack
-from cohortkit.operators.skew import n_salts, repeat_rows, row_salt
+from cohortkit.operators.skew import N_SALTS, repeat_rows, row_salt
 from cohortkit.plans.roll.crosswalk import ID, Crosswalk
 from cohortkit.plans.roll.profile import ID_COLUMNS, partner_counts
 from cohortkit.sources.release import Release
 
 ID_TYPES = tuple(ID_COLUMNS)
-PARTNER_COUNTS = ("msd_to_moh", "msd_to_swn", "moh_to_msd", "moh_to_swn", "swn_to_moh", "swn_to_msd")
+PARTNER_COUNTS = (
+    "msd_to_moh",
+    "msd_to_swn",
+    "moh_to_msd",
+    "moh_to_swn",
+    "swn_to_moh",
+    "swn_to_msd",
+)
 ID_COUNTS = ("n_agency_ids", "n_failures_to_link", "n_linked_uids")
 
 
 def prepare(release: Release) -> tuple[DataFrame, Crosswalk]:
     """The checked rows of a release's roll, and the crosswalk they were checked against."""
-    crosswalk = Crosswalk.of(release["id_crosswalk"], ID_TYPES)
+    crosswalk = Crosswalk.of(release, ID_TYPES)
     return checked_rows(release["service_roll"], crosswalk), crosswalk
 
 
@@ -66,7 +73,7 @@ def _with_each_match(rows: DataFrame, crosswalk: Crosswalk, route: str) -> DataF
         crosswalk.links.where(F.col("route") == route).selectExpr(
             "true AS known", "id_value", f"uid AS {uid}", "n_copies AS times"
         ),
-        spark.range(n_salts(spark)).selectExpr("false AS known", "id AS id_value", "1L AS times"),
+        spark.range(N_SALTS).selectExpr("false AS known", "id AS id_value", "1L AS times"),
     )
     known = F.col(f"{route}_people") > 0
     key = F.when(known, F.col(ID_COLUMNS[route])).otherwise(row_salt(rows))

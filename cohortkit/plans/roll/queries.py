@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.skew import repeat_rows
 from cohortkit.plans.roll import disagreements, identities, jobs, linkage, profile, recall
+from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service import cohort
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
@@ -29,7 +30,8 @@ def roll_conflicting_ids(spark: SparkSession, release_dir: str) -> DataFrame:
 def roll_crosswalk_agreement(spark: SparkSession, release_dir: str) -> DataFrame:
     """Whether the two crosswalks, and a row's two welfare ids, lead to the same person."""
     release = Release(spark, release_dir)
-    return disagreements.route_agreement(release["service_roll"], release["id_crosswalk"])
+    crosswalk = Crosswalk.of(release, disagreements.CHECKED_ROUTES)
+    return disagreements.route_agreement(release["service_roll"], crosswalk)
 
 
 def roll_link_checks(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -52,8 +54,9 @@ def roll_linkage_build(
 def roll_disagreement_resolution(spark: SparkSession, release_dir: str) -> DataFrame:
     """Recover rows that point to several people, by ruling out those born too late."""
     release = Release(spark, release_dir)
+    crosswalk = Crosswalk.of(release, linkage.ID_TYPES)
     return disagreements.resolve_by_age(
-        release["service_roll"], release["id_crosswalk"], release["person_details"]
+        release["service_roll"], crosswalk, release["person_details"]
     )
 
 

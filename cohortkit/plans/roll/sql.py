@@ -41,7 +41,8 @@ ROLL_CONFLICTING_IDS = " UNION ALL ".join(
 
 def _lookup(alias: str, dataset: str, column: str) -> str:
     return f"""
-    LEFT JOIN id_crosswalk {alias} ON {alias}.dataset = '{dataset}' AND {alias}.{column} = r.{column}
+    LEFT JOIN id_crosswalk {alias}
+           ON {alias}.dataset = '{dataset}' AND {alias}.{column} = r.{column}
     """
 
 

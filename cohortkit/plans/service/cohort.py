@@ -80,7 +80,7 @@ def evidence(
     lookup = signals.coded_once(release["occupation_lookup"])
     occupations = append(
         signals.from_single_rows(rows, lookup, rules),
-        signals.from_visas(release["agency_records"], rules),
+        signals.from_visa_applications(release["agency_records"], rules),
     )
     return append(
         occupations.select("uid", "source", "start_date", "occ_flag", "ind_flag"),

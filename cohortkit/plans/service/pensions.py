@@ -43,7 +43,7 @@ def service_payments(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -
 
 
 def tier_aggregates() -> list[Column]:
-    """Per tier a flag and the first date, then the flag for any. Rows without a tier don't count."""
+    """Per tier a flag and a first date, then the flag for any; null for people with no tier."""
     aggregates = []
     for tier, name in TIER_FLAGS.items():
         in_tier = F.col("tier") == tier

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import month_start
-from cohortkit.functions.flags import flag, literal_map
+from cohortkit.functions.flags import any_of, flag, literal_map
 from cohortkit.functions.text import code_in, text_key
-from cohortkit.operators.reshape import Extract, append, extract, record, stack
+from cohortkit.operators.reshape import Extract, append, extract, record, stack, unpack
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.release import Release
 
@@ -34,8 +34,6 @@ LABOUR_SURVEY_SIX_DIGITS = date(2016, 4, 1)
 REGISTRATIONS = {"birth": "BIR", "death": "DEA", "marriage": "MAR", "civil_union": "CIV"}
 PARTIES = ("deceased", "party1", "party2")
 
-APPLICATION = ("uid", "application_uid")
-
 
 def _signal(
     source: Column | str,
@@ -180,25 +178,13 @@ def _coded_texts(lookup: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def from_hospital_stays(
-    records: DataFrame, lookup: DataFrame, rules: ServiceRules = DEFAULT_RULES
-) -> DataFrame:
-    """Hospital stays with a military code, or with free text that was hand-coded as military.
-
-    The text finds people whom the coding misses, such as those who say they are retired
-    soldiers. A stay comes once per matching lookup row.
-    """
+def _hospital_stays(rules: ServiceRules) -> Extract:
     code = F.col("occupation_code")
     standard = (
         F.when(code_in(code, rules.hospital_1990_occupations), "NZSCO 1990 4-digit")
         .when(code_in(code, rules.hospital_1999_occupations), "NZSCO 1999 4-digit")
         .when(code_in(code, rules.occupations), "ANZSCO 2013 6-digit")
     )
-    stays = (
-        records.where(F.col("dataset") == "hospital")
-        .withColumn("text_key", text_key("occupation_text"))
-        .join(_coded_texts(lookup, "hospital"), "text_key", "left")
-    )
     signal = _signal(
         "HOSP",
         F.when(standard.isNotNull(), code).otherwise(F.col("occupation_text")),
@@ -207,49 +193,81 @@ def from_hospital_stays(
         end_date=F.col("end_date"),
         ex_service=F.col("ex_service"),
     )
-    return extract(stays, Extract(standard.isNotNull() | (F.col("service_related") == 1), signal))
+    return Extract(standard.isNotNull() | (F.col("service_related") == 1), signal)
+
+
+def _with_hospital_stays(
+    records: DataFrame, lookup: DataFrame, rules: ServiceRules, *others: Extract
+) -> DataFrame:
+    """Hospital stays, with any other sources of the table read in the same scan."""
+    in_hospital = F.col("dataset") == "hospital"
+    coded = (
+        records.where(any_of([in_hospital, *(source.where for source in others)]))
+        .withColumn("text_key", F.when(in_hospital, text_key("occupation_text")))
+        .join(_coded_texts(lookup, "hospital"), "text_key", "left")
+    )
+    return extract(coded, *others, _hospital_stays(rules))
+
+
+def from_hospital_stays(
+    records: DataFrame, lookup: DataFrame, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Hospital stays with a military code, or with free text that was hand-coded as military.
+
+    The text finds people whom the coding misses, such as those who say they are retired
+    soldiers. A stay comes once per matching lookup row.
+    """
+    return _with_hospital_stays(records, lookup, rules)
 
 
 def from_agency_contacts(
     records: DataFrame, lookup: DataFrame, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:
     """Accident claims, border crossings and hospital stays. ``records`` may be a stream."""
-    coded = extract(records, _accident_claims(rules), _border_journeys(rules))
-    return coded.unionByName(from_hospital_stays(records, lookup, rules))
+    others = (_accident_claims(rules), _border_journeys(rules))
+    return _with_hospital_stays(records, lookup, rules, *others)
 
 
-def visa_occupations(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
-    """Visa applications with an occupation that is military under the row's own scheme."""
-    old_scheme = F.col("scheme_code") == 0
-    military = (old_scheme & code_in("occupation_code", [rules.five_digit_occupation])) | (
-        (F.col("scheme_code") == 1) & code_in("occupation_code", rules.occupations)
+def visa_applications(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
+    """Per person and application, its military ``occupations`` and the days of its ``decisions``.
+
+    The code list and the calendar bound the two sets, however many rows an application has.
+    ``records`` may be a stream.
+    """
+    dataset, code, scheme = F.col("dataset"), F.col("occupation_code"), F.col("scheme_code")
+    is_decision = dataset == "visa_decision"
+    is_military = (dataset == "visa_occupation") & (
+        ((scheme == 0) & code_in(code, [rules.five_digit_occupation]))
+        | ((scheme == 1) & code_in(code, rules.occupations))
     )
-    standard = F.when(old_scheme, "ANZSCO 1999 5-digit").otherwise("ANZSCO 2006 6-digit")
-    return records.where(
-        (F.col("dataset") == "visa_occupation") & F.isnotnull("application_uid") & military
-    ).select(
-        *APPLICATION, F.rtrim("occupation_code").alias("occ_code"), standard.alias("occ_standard")
+    standard = F.when(scheme == 0, "ANZSCO 1999 5-digit").otherwise("ANZSCO 2006 6-digit")
+    occupation = record(occ_code=F.rtrim(code), occ_standard=standard)
+    decision = record(decision_date=F.col("event_date"))
+    return (
+        records.where(F.isnotnull("application_uid") & (is_decision | is_military))
+        .groupBy("uid", "application_uid")
+        .agg(
+            F.collect_set(F.when(~is_decision, occupation)).alias("occupations"),
+            F.collect_set(F.when(is_decision, decision)).alias("decisions"),
+        )
     )
 
 
-def visa_decisions(records: DataFrame) -> DataFrame:
-    """Decisions on visa applications, which give the occupations their date."""
-    return records.where(
-        (F.col("dataset") == "visa_decision") & F.isnotnull("application_uid")
-    ).select(*APPLICATION, F.col("event_date").alias("decision_date"))
+def decided_occupations(applications: DataFrame) -> DataFrame:
+    """Each occupation of each application, on each day of a decision."""
+    occupations = applications.select("uid", "decisions", F.inline("occupations"))
+    return occupations.select("uid", "occ_code", "occ_standard", F.inline("decisions"))
+
+
+def from_visa_applications(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
+    """One signal per application, occupation that is military in its scheme, and decision day."""
+    signal = _signal("IMMIG", F.col("occ_code"), F.col("occ_standard"), F.col("decision_date"))
+    return unpack(decided_occupations(visa_applications(records, rules)), signal)
 
 
 def from_visas(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """One signal per person, military visa occupation and day of a decision on it."""
-    decided = (
-        visa_occupations(records, rules)
-        .distinct()
-        .join(visa_decisions(records).distinct(), list(APPLICATION))
-        .drop("application_uid")
-        .distinct()
-    )
-    signal = _signal("IMMIG", F.col("occ_code"), F.col("occ_standard"), F.col("decision_date"))
-    return decided.select(signal.alias("signal")).select("signal.*")
+    return from_visa_applications(records, rules).distinct()
 
 
 def named_parties(life_events: DataFrame) -> DataFrame:
@@ -295,7 +313,7 @@ def from_life_events(life_events: DataFrame, lookup: DataFrame) -> DataFrame:
         end_date=F.col("end_date"),
         ex_service=F.col("ex_service"),
     )
-    return matched.select(signal.alias("signal")).select("signal.*")
+    return unpack(matched, signal)
 
 
 def from_single_rows(release: Release, lookup: DataFrame, rules: ServiceRules) -> DataFrame:

@@ -12,6 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def canonical(self, path: str) -> str:
+        """One spelling for all ways to write a path."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))

@@ -99,8 +99,12 @@ class ProjectArea:
         if len(versions) > MAX_VERSIONS_PER_TABLE:
             self.write(name, self.read(name))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. Unlike the other writes, a stop can leave only some of them."""
+        rows.write.mode("append").parquet(self.declare(name, rows.schema))
+
     def declare(self, name: str, schema: StructType) -> str:
-        """Create an empty table unless it exists, and return the folder of its full version."""
+        """Create an empty table unless it exists, and return the folder to append files to."""
         note = self._note(name)
         if note is None:
             note = _Note(schema.jsonValue(), None, [self._next_version(name)])

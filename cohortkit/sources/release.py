@@ -63,7 +63,8 @@ class Release:
     @cached_property
     def _sizes(self) -> dict[str, tuple[int, int]]:
         files = Files(self.spark, str(self.location))
-        return {path: files.size(path) for path in map(self.path, SCHEMAS) if files.exists(path)}
+        paths = filter(files.exists, map(self.path, SCHEMAS))
+        return {files.canonical(path): files.size(path) for path in paths}
 
     def _read(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -11,10 +11,11 @@ from cohortkit.operators.spells import day_before_next, merge_into_spells
 from cohortkit.plans.disability.levels import from_aged_care
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS
 from cohortkit.sources.project_area import ProjectArea
-from cohortkit.streaming.runtime import start_upserting
+from cohortkit.streaming.runtime import start
 
 SPELLS_TABLE = "aged_care_spells"
 SPELLS_SCHEMA = f"uid bigint, startdate date, finishdate date, {ANY_LEVEL} int"
+SPELL_KEY = ["uid", "startdate"]
 
 
 def start_aged_care_spells(
@@ -28,14 +29,12 @@ def start_aged_care_spells(
         "uid", F.col("event_date").alias("startdate"), F.greatest(*LEVEL_COLUMNS).alias(ANY_LEVEL)
     )
     finish = day_before_next(["uid"], "startdate")
-    return start_upserting(
-        observations.dropna(),
-        area,
-        SPELLS_TABLE,
-        schema=StructType.fromDDL(SPELLS_SCHEMA),
-        key=["uid", "startdate"],
-        changes=lambda batch, _: merge_into_spells(
-            area.read(SPELLS_TABLE), batch, history=["uid"], level=ANY_LEVEL, finish=finish
-        ),
-        every=every,
-    )
+    area.declare(SPELLS_TABLE, StructType.fromDDL(SPELLS_SCHEMA))
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        days = batch.groupBy(SPELL_KEY).agg(F.max(ANY_LEVEL).alias(ANY_LEVEL))
+        stored = area.read(SPELLS_TABLE)
+        changes = merge_into_spells(stored, days, key="uid", level=ANY_LEVEL, finish=finish)
+        area.upsert(SPELLS_TABLE, changes, SPELL_KEY)
+
+    return start(observations.dropna().writeStream.foreachBatch(merge), area, SPELLS_TABLE, every)

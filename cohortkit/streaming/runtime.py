@@ -1,24 +1,19 @@
-"""The two ends of a stream: a folder of deliveries, and a table in a project area."""
+"""Read a folder of deliveries as a stream, and run a stream that feeds a project table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.schemas import SCHEMAS
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # No state ever expires, so unless the session says otherwise it is kept on disk, not on the
 # heap, and each batch saves only what it changed.
 STATE_SETTINGS = {
-    STATE_STORE: ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -27,59 +22,12 @@ def read_deliveries(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in or below a folder, with a source table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-        folder
-    )
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies arrive.
-
-    Unlike a batch ``distinct``, a stream's does not combine before its shuffle. Copies are
-    therefore thinned where they are read, or a flood of one row would all go to one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates()
-
-
-def start_appending(
-    rows: DataFrame, area: ProjectArea, table: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to a table. Spark's file sink records each batch exactly once."""
-    folder = area.declare(table, rows.schema)
-    return _start(rows.writeStream.format("parquet").option("path", folder), area, table, every)
-
-
-def start_upserting(
-    rows: DataFrame,
-    area: ProjectArea,
-    table: str,
-    *,
-    schema: StructType,
-    key: Sequence[str],
-    changes: Callable[[DataFrame, int], DataFrame],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Upsert ``changes(batch, batch_id)`` into a table after each batch.
-
-    A batch can be run again after a stop, and must then leave the table as it is.
-    """
-    area.declare(table, schema)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        area.upsert(table, changes(batch, batch_id), key)
-
-    return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), area, table, every)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
-def _start(
-    writer: DataStreamWriter, area: ProjectArea, table: str, every: str | None
+def start(
+    writer: DataStreamWriter, area: ProjectArea, table: str, every: str | None = None
 ) -> StreamingQuery:
     """Run at an interval such as ``"1 hour"``, or else until all waiting files are done."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

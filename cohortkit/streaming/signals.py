@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cohortkit.operators.changes import changed_rows
 from cohortkit.plans.service import signals
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
-from cohortkit.streaming.runtime import first_sightings, start_appending
+from cohortkit.streaming.runtime import start
 
 AGENCY_TABLE = "agency_signals"
 VISA_TABLE = "visa_signals"
+VISA_SCHEMA = "uid bigint, occ_code string, decision_date date"
 
 
 def start_agency_signals(
@@ -21,9 +24,14 @@ def start_agency_signals(
     rules: ServiceRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the signals in accident, border and hospital records to :data:`AGENCY_TABLE`."""
+    """Append the signals in accident, border and hospital records to :data:`AGENCY_TABLE`.
+
+    Spark's file sink keeps a log of its batches, so a restart adds no copies.
+    """
     found = signals.from_agency_contacts(records, lookup, rules)
-    return start_appending(found, area, AGENCY_TABLE, every)
+    folder = area.declare(AGENCY_TABLE, found.schema)
+    writer = found.writeStream.format("parquet").option("path", folder)
+    return start(writer, area, AGENCY_TABLE, every)
 
 
 def start_visa_signals(
@@ -34,9 +42,14 @@ def start_visa_signals(
 ) -> StreamingQuery:
     """Pair military visa occupations with their decisions, and append each new signal once.
 
-    Whichever half comes first waits in the state of the join for as long as it takes.
+    Whichever half comes first waits in the application's state for as long as it takes.
     """
-    occupations = first_sightings(signals.visa_occupations(records, rules).drop("occ_standard"))
-    decisions = first_sightings(signals.visa_decisions(records))
-    pairs = occupations.join(decisions, list(signals.APPLICATION)).drop("application_uid")
-    return start_appending(first_sightings(pairs), area, VISA_TABLE, every)
+    area.declare(VISA_TABLE, StructType.fromDDL(VISA_SCHEMA))
+
+    def append_new(applications: DataFrame, _batch_id: int) -> None:
+        stored = area.read(VISA_TABLE)
+        decided = signals.decided_occupations(applications).select(stored.columns).distinct()
+        area.append(VISA_TABLE, changed_rows(stored, decided))
+
+    updates = signals.visa_applications(records, rules).writeStream.outputMode("update")
+    return start(updates.foreachBatch(append_new), area, VISA_TABLE, every)

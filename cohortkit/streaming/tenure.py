@@ -1,4 +1,4 @@
-"""Tenure and monthly totals from payroll returns as they arrive."""
+"""Each defence employee's tenure, as payroll returns arrive."""
 
 from __future__ import annotations
 
@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortkit.functions.dates import utc_date
 from cohortkit.operators.reshape import append
 from cohortkit.plans.service.payroll import defence_payments, in_final_year, pay_by_day
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.schemas import MONEY_TOTAL
-from cohortkit.streaming.runtime import first_sightings, start_upserting
+from cohortkit.streaming.runtime import start
 
 TENURE_TABLE = "payroll_tenure"
-TOTALS_TABLE = "employer_month_totals"
 
 # The last two columns are the stream's memory: pay by day in the final year, and the batch
 # that wrote the row.
@@ -26,9 +24,6 @@ TENURE_SCHEMA = f"""
     batch_id bigint
 """
 
-# A payment is late if it is first reported more than this many days after its period.
-DAYS_TO_FILE = 60
-
 
 def start_tenure(
     payroll: DataFrame,
@@ -41,17 +36,14 @@ def start_tenure(
     The last payment only ever moves forward, so pay from before the final year can never count
     again. A person's row thus carries all that later batches need, in at most 367 entries.
     """
-    return start_upserting(
-        defence_payments(payroll, rules).select("uid", "period_date", "gross"),
-        area,
-        TENURE_TABLE,
-        schema=StructType.fromDDL(TENURE_SCHEMA),
-        key=["uid"],
-        changes=lambda batch, batch_id: _tenure_after(
-            area.read(TENURE_TABLE), batch, batch_id, rules
-        ),
-        every=every,
-    )
+    area.declare(TENURE_TABLE, StructType.fromDDL(TENURE_SCHEMA))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = _tenure_after(area.read(TENURE_TABLE), batch, batch_id, rules)
+        area.upsert(TENURE_TABLE, changed, ["uid"])
+
+    payments = defence_payments(payroll, rules).select("uid", "period_date", "gross")
+    return start(payments.writeStream.foreachBatch(update), area, TENURE_TABLE, every)
 
 
 def stored_tenure(area: ProjectArea) -> DataFrame:
@@ -97,37 +89,3 @@ def _tenure_after(
             "batch_id": F.lit(batch_id),
         }
     )
-
-
-def start_employer_totals(
-    payroll: DataFrame, area: ProjectArea, every: str | None = None
-) -> StreamingQuery:
-    """Keep :data:`TOTALS_TABLE`: each employer's payments per month, refiled ones counted once.
-
-    A row states up to two facts: its payment exists, and its payment was reported in time. Facts
-    never need taking back, whatever their order, and the late payments are the difference.
-    """
-    in_time = F.datediff(utc_date("received_at"), "period_date") <= DAYS_TO_FILE
-    stated = F.when(in_time, F.lit([False, True])).otherwise(F.lit([False]))
-    facts = payroll.select(
-        "uid", "employer_id", "period_date", "gross", F.explode(stated).alias("was_in_time")
-    )
-    exists = ~F.col("was_in_time")
-    totals = (
-        first_sightings(facts)
-        .groupBy("employer_id", F.trunc("period_date", "month").alias("month_start"))
-        .agg(
-            F.count_if(exists).alias("n_payments"),
-            F.sum(F.when(exists, F.col("gross"))).cast(MONEY_TOTAL).alias("total_gross"),
-            (F.count_if(exists) - F.count_if("was_in_time")).alias("n_late"),
-        )
-    )
-    return start_upserting(
-        totals,
-        area,
-        TOTALS_TABLE,
-        schema=totals.schema,
-        key=["employer_id", "month_start"],
-        changes=lambda corrected, _: corrected,
-        every=every,
-    )

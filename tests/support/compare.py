@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cohortkit.sources.schemas import SCHEMAS
 
-DUCKDB_TYPES = {"integer": "int", "varchar": "string"}
+DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 def bag(rows: DataFrame | Iterable[Iterable[object]]) -> Counter:
@@ -37,6 +37,6 @@ def assert_matches_sql(result: DataFrame, release_dir: str, query: str) -> None:
     """Same column names, same types and same rows."""
     with database(release_dir) as connection:
         expected = connection.sql(query)
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(c, DUCKDB_TYPES.get(t, t)) for c, t in zip(expected.columns, types)]
+        types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert bag(result) == bag(expected.fetchall())

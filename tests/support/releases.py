@@ -177,7 +177,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict[str, object]]]:
             tables["service_roll"].append(listed)
 
     def spell() -> dict[str, date | None]:
-        return {"start_date": draw.choice([*DAYS, None]), "end_date": draw.choice([*DAYS[8:], None])}
+        return dict(start_date=draw.choice([*DAYS, None]), end_date=draw.choice([*DAYS[8:], None]))
 
     tables["person_details"] = [
         {
