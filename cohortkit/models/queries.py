@@ -10,6 +10,7 @@ from cohortkit.operators.reshape import append
 from cohortkit.plans.occupations.texts import mentions
 from cohortkit.plans.roll.linkage import members
 from cohortkit.plans.service.cohort import evidence, service_cohort
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.release import Release
 
 
@@ -19,24 +20,30 @@ def occupation_text_classifier(spark: SparkSession, release_dir: str) -> DataFra
     return occupation_text.classify(mentions(release), release["occupation_lookup"])
 
 
-def roll_membership_model(spark: SparkSession, release_dir: str) -> DataFrame:
+def roll_membership_model(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Score everyone by how much their indicators, age and sex resemble the known roll."""
     release = Release(spark, release_dir)
     return membership.score_people(
-        release["person_details"], service_cohort(release), members(release)
+        release["person_details"], service_cohort(release, rules), members(release)
     )
 
 
-def comparison_group_weights(spark: SparkSession, release_dir: str) -> DataFrame:
+def comparison_group_weights(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Weights that make everyone else resemble former members in age, sex and ethnicity."""
     release = Release(spark, release_dir)
-    return weights.comparison_weights(release["person_details"], service_cohort(release))
+    return weights.comparison_weights(release["person_details"], service_cohort(release, rules))
 
 
-def source_reliability_model(spark: SparkSession, release_dir: str) -> DataFrame:
+def source_reliability_model(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Each source's error rates and each person's probability of service, told by ``row_type``."""
     release = Release(spark, release_dir)
-    fitted = reliability.estimate(release["person_details"], evidence(release))
+    fitted = reliability.estimate(release["person_details"], evidence(release, rules))
     return append(
         fitted.sources.select(F.lit("source").alias("row_type"), "*"),
         fitted.people.select(F.lit("person").alias("row_type"), "*"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.skew import salted_join
 from cohortkit.sources.scratch import materialize
 
+# A remainder of at most this many edges is finished in one go instead of in a dozen tiny steps.
+SMALL_REMAINDER = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` on the edges ``a`` to ``b`` with one node of its ``component``.
+
+def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+    """Label every ``node`` on the edges ``a`` to ``b``, two structs, with its ``component``.
 
     In each step every node joins the first-ranked node among itself and its neighbours, and the
     edges move to these leaders. Ranks are drawn afresh each time, so the graph shrinks by a
@@ -23,32 +28,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     for step in count():
-        leaders = _leaders(edges, step)
-        steps.append(leaders)
-        edges = materialize(_between_leaders(edges, leaders))
-        if edges.isEmpty():
+        ends = stack(edges, ["a", "b"], [record(node=F.col("a")), record(node=F.col("b"))])
+        first = F.min(F.least(_rank("a", step), _rank("b", step)))
+        steps.append(ends.groupBy("node").agg(first["node"].alias("leader")))
+        edges = materialize(_between_leaders(salted_join(ends, steps[-1], ["node"])))
+        if edges.count() <= small_remainder:
             break
-    labels = steps.pop()
+    labels = _finish(edges)
     for leaders in reversed(steps):
-        later = labels.toDF("leader", "final")
-        labels = salted_join(leaders, later, ["leader"], "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
+        labels = salted_join(leaders, labels.toDF("leader", "final"), ["leader"], "left").select(
+            "node", F.coalesce("final", "leader").alias("component")
         )
-    return labels.toDF("node", "component")
+    return labels
+
+
+def _rank(node: str, step: int) -> Column:
+    return record(draw=F.xxhash64(F.lit(step), node) if step else 0, node=F.col(node))
+
+
+def _between_leaders(ends: DataFrame) -> DataFrame:
+    moved = ends.groupBy("a", "b").agg(F.min("leader").alias("low"), F.max("leader").alias("high"))
+    return moved.where("low != high").selectExpr("low AS a", "high AS b").distinct()
+
 
+def _finish(few_edges: DataFrame) -> DataFrame:
+    """Edges from each node to the root of its component, by union-find."""
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return record(draw=F.xxhash64(F.lit(step), node) if step else 0, node=F.col(node))
+    def to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict[tuple, tuple] = {}
 
-    first = F.least(rank("a"), rank("b")).alias("first")
-    ends = stack(edges, [first], [record(node=F.col("a")), record(node=F.col("b"))])
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
+        def root(node: tuple) -> tuple:
+            while (above := parent.setdefault(node, node)) != node:
+                parent[node] = parent[above]
+                node = above
+            return node
 
+        for batch in batches:
+            for edge in batch.to_pylist():
+                a, b = (root(tuple(node.values())) for node in edge.values())
+                parent[a] = b
+        if parent:
+            yield pa.record_batch([list(parent), list(map(root, parent))], batch.schema)
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = salted_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
-    ends = ("a_leader", "b_leader")
-    moved = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return few_edges.coalesce(1).mapInArrow(to_roots, few_edges.schema)

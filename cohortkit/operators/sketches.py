@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.skew import count_copies
+from cohortkit.sources.scratch import materialize
 
 # Sketches with 2^14 entries: a standard error below 1%, and exact for small sets.
 SKETCH_BITS = 14
@@ -36,20 +37,25 @@ def set_overlaps(members: DataFrame, name: str, item: str) -> DataFrame:
     """Estimated sizes and intersection of each pair of named sets, from one theta sketch each.
 
     Returns ``<name>_a`` before ``<name>_b``, ``approx_a``, ``approx_b`` and ``approx_both``.
-    Only sketches are paired, never members.
+    The sets should be few, like the sources of a database; their members are never paired.
     """
-    sketches = members.groupBy(name).agg(F.theta_sketch_agg(item, SKETCH_BITS).alias("sketch"))
-    sets = sketches.agg(F.sort_array(F.collect_list(F.struct(name, "sketch"))).alias("sets"))
-    later = F.slice("sets", F.col("position") + 2, F.size("sets"))
-    pairs = sets.select("sets", F.posexplode("sets").alias("position", "a")).select(
-        "a", F.explode(later).alias("b")
+    sketches = materialize(members.groupBy(name).agg(F.theta_sketch_agg(item, SKETCH_BITS)))
+    a, b = f"{name}_a", f"{name}_b"
+    pairs = (
+        sketches.agg(F.sort_array(F.collect_list(name)).alias("names"))
+        .select("names", F.posexplode("names").alias("n", a))
+        .select(a, F.explode(F.slice("names", F.col("n") + 2, F.size("names"))).alias(b))
     )
-    return pairs.select(
-        F.col(f"a.{name}").alias(f"{name}_a"),
-        F.col(f"b.{name}").alias(f"{name}_b"),
-        F.theta_sketch_estimate("a.sketch").alias("approx_a"),
-        F.theta_sketch_estimate("b.sketch").alias("approx_b"),
-        F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch")).alias("approx_both"),
+    return (
+        pairs.join(sketches.toDF(a, "set_a"), a)
+        .join(sketches.toDF(b, "set_b"), b)
+        .select(
+            a,
+            b,
+            F.theta_sketch_estimate("set_a").alias("approx_a"),
+            F.theta_sketch_estimate("set_b").alias("approx_b"),
+            F.theta_sketch_estimate(F.theta_intersection("set_a", "set_b")).alias("approx_both"),
+        )
     )
 
 
@@ -58,7 +64,8 @@ def frequent_items(rows: DataFrame, group: str, item: str, one_in: int) -> DataF
 
     A first pass counts rows by hash bucket, which bounds each item's count from above. At most
     ``one_in`` buckets of a group can be full enough, and a second pass counts only the items in
-    those. The long tail of rare items is thus never shuffled.
+    those. The long tail of rare items is thus never shuffled. The full buckets are broadcast, so
+    the groups must come from a short fixed list.
     """
     bucket = F.pmod(F.xxhash64(item), F.lit(one_in * BUCKETS_PER_FREQUENT_ITEM))
     hashed = rows.select(group, item, bucket.alias("bucket"))

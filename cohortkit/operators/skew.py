@@ -32,26 +32,57 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a few ``facts`` per key.
 
-    Adaptive execution cannot split a hot key when one side of the join is an aggregate by that
-    key, so the split is made here: rows with the commonest keys get a salt, and the facts for
-    those keys are copied to every salt. All other keys join as usual, and so does everything if
-    the facts are small enough for Spark to broadcast. ``how`` is ``inner`` or a left join.
+    Rows with the commonest keys get a salt, and the facts for those keys are copied to every
+    salt; all other keys join as usual. Adaptive execution cannot be relied on for this, as it
+    splits no join with an aggregate by the same key. Facts small enough for Spark to broadcast
+    need no salt, and a stream cannot be counted ahead. ``how`` is ``inner`` or a left join.
     """
-    if small_enough_to_broadcast(facts):
+    if rows.isStreaming or small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
-    bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("_hot")).count()
-    hot = F.broadcast(sizes.orderBy(F.desc("count"), "_hot").limit(HOT_BUCKETS).drop("count"))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, bucket == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot")
-
-    is_hot = F.isnotnull("_hot")
-    one_salt = F.when(is_hot, row_salt(rows)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, N_SALTS - 1).otherwise(0)))
-    joined = with_salt(rows, one_salt).join(with_salt(facts, every_salt), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return _join_with_salt(rows, facts, on, how, _keys(rows, on, side=1))
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys; for each, the larger side is salted."""
+    if small_enough_to_broadcast(right) or small_enough_to_broadcast(left):
+        return left.join(right, list(on))
+    keys = _keys(left, on, side=1).union(_keys(right, on, side=-1))
+    return _join_with_salt(left, right, on, "inner", keys)
+
+
+def _bucket(on: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+
+
+def _keys(rows: DataFrame, on: Sequence[str], side: int) -> DataFrame:
+    return rows.select(_bucket(on).alias("_bucket"), F.lit(side).alias("_side"))
+
+
+def _join_with_salt(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, keys: DataFrame
+) -> DataFrame:
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"the keys {on} must have the same types on both sides to hash alike")
+    hot = (
+        keys.groupBy("_bucket")
+        .agg(F.count("*").alias("n"), (F.sum("_side") >= 0).alias("_left_is_larger"))
+        .orderBy(F.desc("n"), "_bucket")
+        .limit(HOT_BUCKETS)
+        .drop("n")
+    )
+
+    def with_salt(rows: DataFrame, is_larger: Column) -> DataFrame:
+        salts = (
+            F.when(is_larger, F.array(row_salt(rows)))
+            .when(~is_larger, F.sequence(F.lit(0), F.lit(N_SALTS - 1)))
+            .otherwise(F.lit([0]))
+        )
+        marked = rows.join(F.broadcast(hot), _bucket(on) == F.col("_bucket"), "left")
+        return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
+
+    left_is_larger = F.col("_left_is_larger")
+    left, right = with_salt(left, left_is_larger), with_salt(right, ~left_is_larger)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -5,22 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans.border import voyages
-from cohortkit.plans.border.voyages import DEFAULT_GROUP_RULE, GroupRule
+from cohortkit.plans.border.voyages import GroupRule
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.release import Release
 
 
 def border_group_companions(
-    spark: SparkSession, release_dir: str, rule: GroupRule = DEFAULT_GROUP_RULE
+    spark: SparkSession,
+    release_dir: str,
+    min_known: int = GroupRule.min_known,
+    min_share: float = GroupRule.min_share,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """People who crossed the border together with groups of known military travellers."""
     records = Release(spark, release_dir)["agency_records"]
-    return voyages.companions(voyages.trips(records), voyages.known_travellers(records), rule)
+    trips, known = voyages.trips(records), voyages.known_travellers(records, rules)
+    return voyages.companions(trips, known, GroupRule(min_known, min_share))
 
 
 def border_association_rounds(
-    spark: SparkSession, release_dir: str, rule: GroupRule = DEFAULT_GROUP_RULE
+    spark: SparkSession,
+    release_dir: str,
+    min_known: int = GroupRule.min_known,
+    min_share: float = GroupRule.min_share,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Grow the set of likely military travellers through shared voyages until it is stable."""
     records = Release(spark, release_dir)["agency_records"]
-    known = voyages.known_travellers(records)
-    return voyages.association_rounds(voyages.trips(records), known, rule)
+    trips, known = voyages.trips(records), voyages.known_travellers(records, rules)
+    return voyages.association_rounds(trips, known, GroupRule(min_known, min_share))

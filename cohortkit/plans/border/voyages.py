@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.reshape import append
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators.skew import many_to_many_join, salted_join
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.plans.service.signals import from_border_journeys
 from cohortkit.sources.scratch import materialize
@@ -81,12 +81,11 @@ def _met_elsewhere(side_trips: DataFrame, known_aboard: DataFrame) -> DataFrame:
     parties = known_aboard.groupBy("voyage_id", regular).agg(F.count("*").alias("n_known"))
     already_met = parties.select(F.col("voyage_id").alias("largest"), "regular")
     route = ["largest", "voyage_id"]
-    on_route = side_trips.select(route).distinct().join(parties, "voyage_id")
+    on_route = many_to_many_join(side_trips.select(route).distinct(), parties, ["voyage_id"])
     new_faces = salted_join(on_route, already_met, ["largest", "regular"], "left_anti")
     one_off_on = F.when(F.isnull("regular"), F.col("voyage_id"))
     return (
-        side_trips.drop("n_known")
-        .join(new_faces, route)
+        many_to_many_join(new_faces, side_trips.drop("n_known"), route)
         .select("uid", "n_voyages", "n_known", "regular", one_off_on)
         .distinct()
         .select("uid", "n_voyages", "n_known")
@@ -112,13 +111,13 @@ def association_rounds(
     )
     waiting = all_trips.select(*voyage).limit(0)
     for round_nbr in count(1):
-        boarded = all_trips.join(newcomers, "uid", "left_semi").withColumn("n_known", F.lit(1))
+        boarded = salted_join(all_trips, newcomers.selectExpr("uid", "1 AS n_known"), ["uid"])
         tally = materialize(
             append(waiting, boarded).groupBy(voyage).agg(F.sum("n_known").alias("n_known"))
         )
         waiting = tally.where(~rule.holds())
         newcomers = materialize(
-            all_trips.join(tally.where(rule.holds()), "voyage_id", "left_semi")
+            salted_join(all_trips, tally.where(rule.holds()), ["voyage_id"], "left_semi")
             .groupBy("uid")
             .agg(F.min("voyage_id").alias("voyage_id"))
             .join(members, "uid", "left_anti")

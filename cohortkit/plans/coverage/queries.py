@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans.coverage import estimates, validation
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -16,14 +17,18 @@ def source_validation_report(
     return validation.validate(Release(spark, release_dir), ProjectArea(spark, output_dir))
 
 
-def approx_employer_headcounts(spark: SparkSession, release_dir: str) -> DataFrame:
+def approx_employer_headcounts(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Estimated employees per employer, by year and in all, as a check of payroll coverage."""
-    return estimates.employer_headcounts(Release(spark, release_dir)["payroll"])
+    return estimates.employer_headcounts(Release(spark, release_dir)["payroll"], rules)
 
 
-def approx_earnings_quantiles(spark: SparkSession, release_dir: str) -> DataFrame:
+def approx_earnings_quantiles(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Estimated quartiles of yearly earnings for serving members, former members and others."""
-    return estimates.earnings_quartiles(Release(spark, release_dir)["payroll"])
+    return estimates.earnings_quartiles(Release(spark, release_dir)["payroll"], rules)
 
 
 def approx_dataset_overlap(spark: SparkSession, release_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from cohortkit.functions.dates import leading_date
-from cohortkit.functions.flags import flag, level_map
+from cohortkit.functions.flags import any_of, flag, level_map
 from cohortkit.functions.text import as_integer, code_in
 from cohortkit.operators.reshape import Extract, append, extract, record, stack
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators.skew import many_to_many_join, salted_join
 from cohortkit.plans.disability import scales
 from cohortkit.plans.disability.scales import ANY_LEVEL, HIGH, LEVEL_COLUMNS, MEASURES
 from cohortkit.sources.release import Release
@@ -100,12 +100,13 @@ def _worst(observations: DataFrame) -> DataFrame:
 
 
 def _links(crosswalk: DataFrame, *agency_ids: str) -> DataFrame:
-    return crosswalk.where(F.col("dataset") == "concordance").select("uid", *agency_ids)
+    concordance = crosswalk.where(F.col("dataset") == "concordance")
+    return concordance.where(any_of(map(F.isnotnull, agency_ids))).select("uid", *agency_ids)
 
 
 def from_surveys(surveys: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One observation per census form or interview. The labour survey has ids of its own."""
-    labour = _labour_survey(surveys).join(_links(crosswalk, "hlfs_uid"), "hlfs_uid")
+    labour = many_to_many_join(_labour_survey(surveys), _links(crosswalk, "hlfs_uid"), ["hlfs_uid"])
     return append(_census_and_social_survey(surveys), labour.drop("hlfs_uid"))
 
 
@@ -114,11 +115,10 @@ def from_support_needs(assessments: DataFrame, crosswalk: DataFrame) -> DataFram
     headers = assessments.where(F.col("dataset") == NEEDS_HEADER).select(
         *ASSESSMENT, leading_date("completed_text").alias("event_date")
     )
+    lines = assessments.where(F.col("dataset") == NEEDS_LINE).select(*ASSESSMENT, "need_code")
+    assessed = many_to_many_join(headers, _links(crosswalk, "moh_uid"), ["moh_uid"])
     return (
-        assessments.where(F.col("dataset") == NEEDS_LINE)
-        .select(*ASSESSMENT, "need_code")
-        .join(headers, ASSESSMENT)
-        .join(_links(crosswalk, "moh_uid"), "moh_uid")
+        many_to_many_join(assessed, lines, ASSESSMENT)
         .withColumns({"record_source": F.lit(NEEDS_SOURCE), **_need_levels()})
         .select(OBSERVATION.names)
     )
@@ -172,8 +172,8 @@ def records(release: Release, delivery: Release | None = None) -> DataFrame:
         _links(release["id_crosswalk"], *AGENCY_IDS.values()),
         ["uid"],
         (record(record_source=s, agency_id=F.col(name)) for s, name in AGENCY_IDS.items()),
-    )
-    linked = _worst(unlinked).join(links.distinct(), ["record_source", "agency_id"])
+    ).dropna()
+    linked = salted_join(links.distinct(), _worst(unlinked), ["record_source", "agency_id"])
     return worst_per_day(
         append(_census_and_social_survey(surveys), from_aged_care(assessments), linked)
     )

@@ -41,10 +41,13 @@ def disability_latest_record(spark: SparkSession, release_dir: str) -> DataFrame
 
 
 def disability_spells_build(
-    spark: SparkSession, release_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Store spells in which each observation holds until the person's next one."""
-    return jobs.build_spells(Release(spark, release_dir), ProjectArea(spark, output_dir))
+    return jobs.build_spells(Release(spark, release_dir), ProjectArea(spark, output_dir, database))
 
 
 def disability_spells_condensed(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -57,12 +60,13 @@ def disability_spells_merge(
     release_dir: str,
     output_dir: str | None = None,
     since: datetime = LATER_DELIVERY,
+    database: str | None = None,
 ) -> DataFrame:
     """Merge new and late observations into the stored spells, and show what they changed.
 
     If no spells are stored, those that held at ``since`` are stored first.
     """
-    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir)
+    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir, database)
     if not area.has(jobs.SPELLS_TABLE):
         earlier = release.received_before(since)
         area.write(jobs.SPELLS_TABLE, histories.spells(levels.records(earlier)), earlier.stamp())

@@ -9,6 +9,13 @@ from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
 
+def import_coded_spreadsheets(
+    spark: SparkSession, spreadsheet_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load hand-coded spreadsheets into a lookup table, and show repeated or conflicting texts."""
+    return jobs.import_lookup(spreadsheet_dir, ProjectArea(spark, output_dir))
+
+
 def occupation_text_audit(spark: SparkSession, release_dir: str, word: str = "ARMY") -> DataFrame:
     """Hospital codes beside the texts behind them, to show military ones the coding missed."""
     return texts.codes_given_to(Release(spark, release_dir)["agency_records"], word)

@@ -8,28 +8,36 @@ from cohortkit.plans.disability import levels
 from cohortkit.plans.outcomes import assembly, comparisons
 from cohortkit.plans.qualifications import awards
 from cohortkit.plans.service.cohort import service_cohort
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
 
-def disability_cohort_comparison(spark: SparkSession, release_dir: str) -> DataFrame:
+def disability_cohort_comparison(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Disability among former members and other residents, with an adjustment for age."""
     release = Release(spark, release_dir)
     return comparisons.disability(
-        release["person_details"], levels.records(release), service_cohort(release)
+        release["person_details"], levels.records(release), service_cohort(release, rules)
     )
 
 
-def qualification_cohort_comparison(spark: SparkSession, release_dir: str) -> DataFrame:
+def qualification_cohort_comparison(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Qualification bands of former members and everyone else, quarter by quarter."""
     release = Release(spark, release_dir)
     return comparisons.qualifications(
-        release["person_quarters"], awards.from_all_sources(release), service_cohort(release)
+        release["person_quarters"], awards.from_all_sources(release), service_cohort(release, rules)
     )
 
 
 def master_table_assembly(
-    spark: SparkSession, release_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the analysis table, with all indicators for every person and quarter."""
-    return assembly.store(Release(spark, release_dir), ProjectArea(spark, output_dir))
+    return assembly.store(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)

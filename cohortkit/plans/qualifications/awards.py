@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import month_start
 from cohortkit.functions.flags import flag, level_map, literal_map
 from cohortkit.functions.text import as_integer, code_in
+from cohortkit.operators.skew import salted_join
 from cohortkit.sources.release import Release
 
 LEVEL = "qualification_level"
@@ -112,7 +113,7 @@ def dated_by_age(census_awards: DataFrame, people: DataFrame) -> DataFrame:
     born = F.col("birth_year")
     left_school = _end_of_school_year(F.when(born.between(1, 9000), born) + SCHOOL_LEAVING_AGE)
     moved = F.col(LEVEL).between(*SCHOOL_LEVELS) & (left_school < F.col("event_date"))
-    return census_awards.join(people, "uid", "left").select(
+    return salted_join(census_awards, people.select("uid", "birth_year"), ["uid"], "left").select(
         "uid",
         "source",
         LEVEL,

@@ -34,10 +34,13 @@ def qualification_provider_entities(spark: SparkSession, release_dir: str) -> Da
 
 
 def qualification_master_update(
-    spark: SparkSession, release_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Put each person's qualification band onto the stored master table."""
-    return jobs.update_master(Release(spark, release_dir), ProjectArea(spark, output_dir))
+    return jobs.update_master(Release(spark, release_dir), ProjectArea(spark, output_dir, database))
 
 
 def census_award_proxy_dates(spark: SparkSession, release_dir: str) -> DataFrame:

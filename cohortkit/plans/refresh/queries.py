@@ -15,6 +15,7 @@ def release_refresh_run(
     release_dir: str,
     output_dir: str | None = None,
     rules: ServiceRules = DEFAULT_RULES,
+    database: str | None = None,
 ) -> DataFrame:
     """Store the ten tables of a release, carrying on after a stop, and count their rows."""
-    return refresh(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)
+    return refresh(Release(spark, release_dir), ProjectArea(spark, output_dir, database), rules)

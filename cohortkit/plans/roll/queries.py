@@ -8,6 +8,7 @@ from cohortkit.operators.skew import repeat_rows
 from cohortkit.plans.roll import disagreements, identities, jobs, linkage, profile, recall
 from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service import cohort
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -60,26 +61,33 @@ def roll_disagreement_resolution(spark: SparkSession, release_dir: str) -> DataF
     )
 
 
-def roll_cohort_flags(spark: SparkSession, release_dir: str) -> DataFrame:
+def roll_cohort_flags(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Each link, marked as resident, on the register, found by the cohort and out of service."""
     release = Release(spark, release_dir)
     flagged = recall.with_flags(
-        linkage.members(release), release["person_details"], cohort.service_cohort(release)
+        linkage.members(release), release["person_details"], cohort.service_cohort(release, rules)
     )
     return repeat_rows(flagged.select("uid", *recall.FLAGS, "n_copies")).drop("n_copies")
 
 
 def roll_summary_report(
-    spark: SparkSession, release_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How well the cohort found the known former members, in eleven stacked tables."""
-    return jobs.summarise_roll(Release(spark, release_dir), ProjectArea(spark, output_dir))
+    return jobs.summarise_roll(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)
 
 
-def roll_recall_by_source(spark: SparkSession, release_dir: str) -> DataFrame:
+def roll_recall_by_source(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """The share of known former members that each source finds."""
     release = Release(spark, release_dir)
-    return recall.by_source(linkage.members(release), cohort.evidence(release))
+    return recall.by_source(linkage.members(release), cohort.evidence(release, rules))
 
 
 def identity_clusters(spark: SparkSession, release_dir: str) -> DataFrame:

@@ -16,34 +16,46 @@ from cohortkit.sources.release import Release
 EARLIER_RELEASE = datetime(2020, 10, 1, tzinfo=UTC)
 
 
-def census_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def census_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Census forms that state a military occupation or the defence industry."""
-    return signals.from_censuses(Release(spark, release_dir)["survey_responses"])
+    return signals.from_censuses(Release(spark, release_dir)["survey_responses"], rules)
 
 
-def labour_survey_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def labour_survey_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Labour survey interviews with a military occupation or the defence industry."""
-    return signals.from_labour_survey(Release(spark, release_dir)["survey_responses"])
+    return signals.from_labour_survey(Release(spark, release_dir)["survey_responses"], rules)
 
 
-def social_survey_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def social_survey_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Social survey interviews with a military occupation."""
-    return signals.from_social_survey(Release(spark, release_dir)["survey_responses"])
+    return signals.from_social_survey(Release(spark, release_dir)["survey_responses"], rules)
 
 
-def accident_claim_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def accident_claim_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Accident claims made by members of the armed forces."""
-    return signals.from_accident_claims(Release(spark, release_dir)["agency_records"])
+    return signals.from_accident_claims(Release(spark, release_dir)["agency_records"], rules)
 
 
-def border_journey_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def border_journey_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Border crossings with a military occupation code."""
-    return signals.from_border_journeys(Release(spark, release_dir)["agency_records"])
+    return signals.from_border_journeys(Release(spark, release_dir)["agency_records"], rules)
 
 
-def visa_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def visa_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Visa applications with a military occupation, dated by each decision."""
-    return signals.from_visas(Release(spark, release_dir)["agency_records"])
+    return signals.from_visas(Release(spark, release_dir)["agency_records"], rules)
 
 
 def life_event_parties(spark: SparkSession, release_dir: str) -> DataFrame:
@@ -63,40 +75,54 @@ def hospital_signals(spark: SparkSession, release_dir: str) -> DataFrame:
     return signals.from_hospital_stays(release["agency_records"], release["occupation_lookup"])
 
 
-def service_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def service_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """The signals of all thirteen occupation sources in one table."""
-    return signals.from_all_sources(Release(spark, release_dir))
+    return signals.from_all_sources(Release(spark, release_dir), rules)
 
 
-def defence_employer_discovery(spark: SparkSession, release_dir: str) -> DataFrame:
+def defence_employer_discovery(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Find the defence employer's id: the top employer of the census's military members."""
     release = Release(spark, release_dir)
-    return payroll.employers_of_members(release["survey_responses"], release["payroll"])
+    return payroll.employers_of_members(release["survey_responses"], release["payroll"], rules)
 
 
-def payroll_tenure(spark: SparkSession, release_dir: str) -> DataFrame:
+def payroll_tenure(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Each defence employee's first and last payment, final-year earnings and status."""
-    return payroll.tenure(Release(spark, release_dir)["payroll"])
+    return payroll.tenure(Release(spark, release_dir)["payroll"], rules)
 
 
-def payroll_service_spells(spark: SparkSession, release_dir: str) -> DataFrame:
+def payroll_service_spells(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Unbroken spells on the defence payroll, which show breaks in service and returns."""
-    return payroll.service_spells(Release(spark, release_dir)["payroll"])
+    return payroll.service_spells(Release(spark, release_dir)["payroll"], rules)
 
 
-def pension_payments(spark: SparkSession, release_dir: str) -> DataFrame:
+def pension_payments(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Service-related pensions, supplements and lump sums, with length and total paid."""
-    return pensions.service_payments(Release(spark, release_dir)["benefit_payments"])
+    return pensions.service_payments(Release(spark, release_dir)["benefit_payments"], rules)
 
 
-def pension_summary(spark: SparkSession, release_dir: str) -> DataFrame:
+def pension_summary(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Per person, the tiers of service-related payment received, and from when."""
-    return pensions.tiers_received(pension_payments(spark, release_dir))
+    return pensions.tiers_received(pension_payments(spark, release_dir, rules))
 
 
-def pension_receipt_ranges(spark: SparkSession, release_dir: str) -> DataFrame:
+def pension_receipt_ranges(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Per person and kind of service-related payment, the earliest and latest receipt."""
-    return pensions.receipt_ranges(pension_payments(spark, release_dir))
+    return pensions.receipt_ranges(pension_payments(spark, release_dir, rules))
 
 
 def service_cohort_build(
@@ -114,6 +140,7 @@ def cohort_release_upsert(
     release_dir: str,
     output_dir: str | None = None,
     since: datetime = EARLIER_RELEASE,
+    rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Update the stored cohort of an earlier release, and show who is new or changed.
 
@@ -122,8 +149,8 @@ def cohort_release_upsert(
     release, area = Release(spark, release_dir), ProjectArea(spark, output_dir)
     if not area.has(jobs.COHORT_TABLE):
         earlier = release.received_before(since)
-        area.write(jobs.COHORT_TABLE, cohort.service_cohort(earlier), earlier.stamp(DEFAULT_RULES))
-    return jobs.update_cohort(release, area, since).select(
+        area.write(jobs.COHORT_TABLE, cohort.service_cohort(earlier, rules), earlier.stamp(rules))
+    return jobs.update_cohort(release, area, since, rules).select(
         "uid",
         "merge_action",
         "n_changed",
@@ -132,33 +159,44 @@ def cohort_release_upsert(
     )
 
 
-def cohort_first_identification(spark: SparkSession, release_dir: str) -> DataFrame:
+def cohort_first_identification(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """The date and source by which each member of the cohort was first identified."""
-    return reports.first_identification(cohort.evidence(Release(spark, release_dir)))
+    return reports.first_identification(cohort.evidence(Release(spark, release_dir), rules))
 
 
-def cohort_source_labels(spark: SparkSession, release_dir: str) -> DataFrame:
+def cohort_source_labels(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """The kinds of data that identified each member: occupation, industry, pensions, payroll."""
-    return cohort.service_cohort(Release(spark, release_dir)).select(
+    return cohort.service_cohort(Release(spark, release_dir), rules).select(
         "uid",
         cohort.source_label().alias("sources"),
         cohort.source_label(strict=True).alias("strict_sources"),
     )
 
 
-def cohort_source_overlap(spark: SparkSession, release_dir: str) -> DataFrame:
+def cohort_source_overlap(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """How far each pair of sources finds the same people."""
-    return reports.source_overlap(cohort.evidence(Release(spark, release_dir)))
+    return reports.source_overlap(cohort.evidence(Release(spark, release_dir), rules))
 
 
-def signal_payroll_timing(spark: SparkSession, release_dir: str) -> DataFrame:
+def signal_payroll_timing(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Whether each source's signals come before, during or after time on the defence payroll."""
     release = Release(spark, release_dir)
-    employment = payroll.employment_dates(release["payroll"])
-    return reports.signal_timing(signals.from_all_sources(release), employment)
+    employment = payroll.employment_dates(release["payroll"], rules)
+    return reports.signal_timing(signals.from_all_sources(release, rules), employment)
 
 
-def cohort_demographic_tables(spark: SparkSession, release_dir: str) -> DataFrame:
+def cohort_demographic_tables(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Resident former members of 2019 and 2021 by age, sex and ethnicity."""
     release = Release(spark, release_dir)
-    return reports.demographic_tables(cohort.service_cohort(release), release["person_details"])
+    members = cohort.service_cohort(release, rules)
+    return reports.demographic_tables(members, release["person_details"])

@@ -16,6 +16,7 @@ from cohortkit.functions.dates import month_start
 from cohortkit.functions.flags import any_of, flag, literal_map
 from cohortkit.functions.text import code_in, text_key
 from cohortkit.operators.reshape import Extract, append, extract, record, stack, unpack
+from cohortkit.operators.skew import salted_join
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.release import Release
 
@@ -34,6 +35,8 @@ LABOUR_SURVEY_SIX_DIGITS = date(2016, 4, 1)
 REGISTRATIONS = {"birth": "BIR", "death": "DEA", "marriage": "MAR", "civil_union": "CIV"}
 PARTIES = ("deceased", "party1", "party2")
 
+CONTACT_COLUMNS = ("uid", "dataset", "event_date", "end_date", "occupation_code", "occupation_text")
+
 
 def _signal(
     source: Column | str,
@@ -201,11 +204,10 @@ def _with_hospital_stays(
 ) -> DataFrame:
     """Hospital stays, with any other sources of the table read in the same scan."""
     in_hospital = F.col("dataset") == "hospital"
-    coded = (
-        records.where(any_of([in_hospital, *(source.where for source in others)]))
-        .withColumn("text_key", F.when(in_hospital, text_key("occupation_text")))
-        .join(_coded_texts(lookup, "hospital"), "text_key", "left")
+    wanted = records.where(any_of([in_hospital, *(source.where for source in others)])).select(
+        *CONTACT_COLUMNS, F.when(in_hospital, text_key("occupation_text")).alias("text_key")
     )
+    coded = salted_join(wanted, _coded_texts(lookup, "hospital"), ["text_key"], "left")
     return extract(coded, *others, _hospital_stays(rules))
 
 
@@ -300,11 +302,8 @@ def named_parties(life_events: DataFrame) -> DataFrame:
 def from_life_events(life_events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Parents, couples and deceased whose stated occupation was hand-coded as military."""
     military = _coded_texts(lookup, "registry").where(F.col("service_related") == 1)
-    matched = (
-        named_parties(life_events)
-        .withColumn("text_key", text_key("occupation_text"))
-        .join(military, "text_key")
-    )
+    parties = named_parties(life_events).withColumn("text_key", text_key("occupation_text"))
+    matched = salted_join(parties, military, ["text_key"])
     signal = _signal(
         F.col("source"),
         F.col("occupation_text"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortkit.operators.skew import count_copies, repeat_rows, salted_join
+from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
 from cohortkit.plans.qualifications import queries as qualifications
 from cohortkit.plans.service import queries as service
@@ -47,6 +47,20 @@ def test_salted_join_spreads_a_third_of_all_rows(cluster, key, value):
     assert largest_share(salted_join(rows, facts, ["k"], "left").where(uses_facts)) < 0.08
 
 
+def test_many_to_many_join_spreads_a_hot_key_of_either_side(cluster):
+    ids = cluster.range(0, 30_000, numPartitions=32)
+    left = ids.selectExpr("if(id % 3 = 0, 1, id) AS k", "id AS a")
+    right = ids.selectExpr("if(id % 3 = 0, 2, id) AS k", "id AS b")
+    joined = many_to_many_join(left, right, ["k"])
+    assert bag(joined) == bag(left.join(right, "k"))
+    assert largest_share(joined) < 0.08
+
+
+def test_keys_of_different_types_are_refused(cluster):
+    with pytest.raises(TypeError):
+        salted_join(cluster.range(3), cluster.range(3).selectExpr("int(id)"), ["id"])
+
+
 def test_repeating_undoes_counting_and_spreads_a_large_count(cluster):
     counts = [(n, n) for n in (1, 2, 1024, 1025, 2_000_003)]
     counted = cluster.createDataFrame([(0, 0), *counts], "k int, n_copies bigint")
