@@ -22,11 +22,6 @@ def small_enough_to_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A salt from a row's content and partition: it parts copies, yet a retry draws the same."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
-
-
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -72,8 +67,10 @@ def _join_with_salt(
     )
 
     def with_salt(rows: DataFrame, is_larger: Column) -> DataFrame:
+        # Content and partition: the salt parts copies of a row, yet a retry draws it again.
+        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
         salts = (
-            F.when(is_larger, F.array(row_salt(rows)))
+            F.when(is_larger, F.array(drawn))
             .when(~is_larger, F.sequence(F.lit(0), F.lit(N_SALTS - 1)))
             .otherwise(F.lit([0]))
         )

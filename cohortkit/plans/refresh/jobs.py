@@ -30,6 +30,9 @@ TABLES = (
     roll.SUMMARY_TABLE,
 )
 
+# Source columns that none of the ten tables depends on, and that a release may therefore lack.
+UNUSED_COLUMNS = ("received_at", "voyage_id", "registration_id")
+
 
 def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Check the release, run the jobs that are not finished, and count what is stored.
@@ -37,7 +40,7 @@ def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_R
     A job is finished if all its tables are stored in full, from this release and these rules.
     The four jobs that need only the release run side by side; the summary follows them.
     """
-    release.check()
+    release.check(UNUSED_COLUMNS)
 
     def run(job: Callable[..., object], tables: Sequence[str], *parameters: object) -> None:
         origin = release.stamp(*parameters)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag, total
 from cohortkit.operators.reshape import record, stack
-from cohortkit.operators.skew import count_copies, salted_join
+from cohortkit.operators.skew import count_copies, many_to_many_join, salted_join
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ class Crosswalk:
             for name in names
         )
         found = salted_join(_ids(rows, self.routes), facts, ID, "left")
-        return found.groupBy(rows.columns).agg(*spread)
+        return materialize(found.groupBy(rows.columns).agg(*spread))
 
     def n_routes(self, fact: str) -> Column:
         """On how many routes a described row has a count above 0."""
@@ -86,12 +86,9 @@ class Crosswalk:
         widest = F.element_at(ranked, -1)["route"]
         n_known = self.n_routes("people")
         person = [name for name in self.links.columns if name not in (*ID, "n_copies")]
+        narrow_ids = _ids(rows, self.routes).where((F.col("route") != widest) | (n_known == 1))
         candidates = (
-            _ids(rows, self.routes)
-            .where((F.col("route") != widest) | (n_known == 1))
-            .join(self.links, ID)
-            .select(*rows.columns, *person)
-            .distinct()
+            many_to_many_join(narrow_ids, self.links, ID).select(*rows.columns, *person).distinct()
         )
         copies = (
             F.sum(F.when(F.col("route") == r, F.col("n_copies")).otherwise(0)).alias(f"{r}_copies")

@@ -13,7 +13,6 @@ from cohortkit.plans.service.jobs import COHORT_TABLE, build_cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
-from cohortkit.sources.scratch import materialize
 
 LINKS_TABLE = "roll_clean"
 SUMMARY_TABLE = "roll_summary"
@@ -39,7 +38,6 @@ def link_roll(
     crosswalk = all_routes.on(linkage.ID_TYPES)
     rows = linkage.checked_rows(roll, crosswalk)
     if report:
-        rows = materialize(rows)
         report("Preview of the roll", roll.limit(PREVIEW_ROWS))
         report("Repeats and missing ids", profile.completeness(roll))
         report("Agreement of the crosswalks", disagreements.route_agreement(roll, all_routes))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag, product, total
 from cohortkit.operators.reshape import append, record, stack
-from cohortkit.operators.skew import N_SALTS, repeat_rows, row_salt
+from cohortkit.operators.skew import many_to_many_join, repeat_rows
 from cohortkit.plans.roll.crosswalk import ID, Crosswalk
 from cohortkit.plans.roll.profile import ID_COLUMNS, partner_counts
 from cohortkit.sources.release import Release
@@ -63,25 +63,23 @@ def _combinations(fact: str) -> Column:
 
 
 def _with_each_match(rows: DataFrame, crosswalk: Crosswalk, route: str) -> DataFrame:
-    """Left-join the matches on one route, written as an inner join.
+    """Left-join the matches on one route.
 
-    Spark can split a hot id on the crosswalk's side only in an inner join. Rows without a match
-    therefore meet one of several blank matches, chosen by their salt.
+    A hot id on the crosswalk's side can be split only in an inner join, so rows without a match
+    are given a blank one to meet.
     """
-    spark, uid = rows.sparkSession, f"uid_{route}"
     matches = append(
         crosswalk.links.where(F.col("route") == route).selectExpr(
-            "true AS known", "id_value", f"uid AS {uid}", "n_copies AS times"
+            "true AS known", "id_value", f"uid AS uid_{route}", "n_copies AS times"
         ),
-        spark.range(N_SALTS).selectExpr("false AS known", "id AS id_value", "1L AS times"),
+        rows.sparkSession.sql("SELECT false AS known, 0L AS id_value, 1L AS times"),
     )
     known = F.col(f"{route}_people") > 0
-    key = F.when(known, F.col(ID_COLUMNS[route])).otherwise(row_salt(rows))
+    key = {"known": known, "id_value": F.when(known, F.col(ID_COLUMNS[route])).otherwise(0)}
     return (
-        rows.withColumns({"known": known, "id_value": key})
-        .join(matches, ["known", "id_value"])
+        many_to_many_join(rows.withColumns(key), matches, list(key))
         .withColumn("n_copies", F.col("n_copies") * F.col("times"))
-        .drop("known", "id_value", "times")
+        .drop(*key, "times")
     )
 
 

@@ -90,6 +90,14 @@ def roll_recall_by_source(
     return recall.by_source(linkage.members(release), cohort.evidence(release, rules))
 
 
+def roll_recall_by_threshold(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """What a stricter cohort, found by at least so many sources, would cost in recall."""
+    release = Release(spark, release_dir)
+    return recall.by_threshold(linkage.members(release), cohort.evidence(release, rules))
+
+
 def identity_clusters(spark: SparkSession, release_dir: str) -> DataFrame:
     """Groups of person ids that shared agency ids tie together: split or confused identities."""
     release = Release(spark, release_dir)

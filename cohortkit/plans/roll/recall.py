@@ -11,6 +11,7 @@ from cohortkit.operators.reshape import one_way_tables
 from cohortkit.plans.service.cohort import (
     FORMER,
     REPORT_YEAR,
+    SOURCES,
     each_source,
     source_label,
     source_masks,
@@ -46,18 +47,23 @@ def summary_tables(members: DataFrame, people: DataFrame, cohort: DataFrame) ->
     return tables.where(resident | F.col("col1").isin(*for_everyone))
 
 
-def by_source(members: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The members that each source finds, and those whom it alone finds."""
-    patterns = (
+def _patterns(members: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``people`` and roll ``members`` by the sources that find them; the mask is null for none."""
+    return (
         source_masks(evidence)
         .join(members.select("uid", F.lit(1).alias("on_roll")), "uid", "full")
         .groupBy("source_mask")
         .agg(F.count("*").alias("people"), F.count("on_roll").alias("members"))
     )
+
+
+def by_source(members: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The members that each source finds, and those whom it alone finds."""
     finds = F.bit_get("source_mask", "bit")
     members_found = finds * F.col("members")
     return (
-        patterns.select("*", each_source())
+        _patterns(members, evidence)
+        .select("*", each_source())
         .groupBy("source")
         .agg(
             F.sum(finds * F.col("people")).alias("n_found"),
@@ -67,3 +73,20 @@ def by_source(members: DataFrame, evidence: DataFrame) -> DataFrame:
         )
         .where(F.col("n_found") > 0)
     )
+
+
+def by_threshold(members: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The people and members who would stay if the cohort demanded ``min_sources`` sources."""
+    stays = flag(F.bit_count("source_mask") >= F.col("min_sources"))
+    members_kept = F.sum(stays * F.col("members"))
+    return (
+        _patterns(members, evidence)
+        .withColumn("min_sources", F.explode(F.sequence(F.lit(1), F.lit(len(SOURCES)))))
+        .groupBy("min_sources")
+        .agg(
+            F.sum(stays * F.col("people")).alias("n_found"),
+            members_kept.alias("n_on_roll"),
+            F.try_divide(members_kept, F.sum("members")).alias("recall"),
+        )
+        .where(F.col("n_found") > 0)
+    )

@@ -171,3 +171,13 @@ SELECT source, count(*) AS n_found, count(*) FILTER (on_roll) AS n_on_roll,
        n_on_roll / nullif((SELECT count(*) FROM members), 0) AS recall
 FROM found GROUP BY source
 """
+
+ROLL_RECALL_BY_THRESHOLD = f"""
+WITH members AS (SELECT DISTINCT uid FROM ({ROLL_LINKS})), found AS (
+    SELECT uid IN (FROM members) AS on_roll, row_number() OVER (PARTITION BY uid) AS nth_source
+    FROM (SELECT DISTINCT uid, source FROM ({EVIDENCE}))
+)
+SELECT nth_source::INT AS min_sources, count(*) AS n_found, count(*) FILTER (on_roll) AS n_on_roll,
+       n_on_roll / nullif((SELECT count(*) FROM members), 0) AS recall
+FROM found GROUP BY nth_source
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.flags import any_of
+from cohortkit.functions.flags import any_of, flag
 from cohortkit.functions.text import code_in
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.schemas import MONEY_TOTAL
@@ -15,23 +15,29 @@ PENSION, SUPPLEMENT, LUMP_SUM = 1, 2, 3
 # The flag column of each payment tier.
 TIER_FLAGS = {PENSION: "msd_pension", SUPPLEMENT: "msd_supplementary", LUMP_SUM: "msd_lumpsum"}
 
+# War and service pensions that no release has shown so far, and that the rules leave out.
+DORMANT_CODES = ("179", "201", "203", "205", "211")
 
-def service_payments(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
-    """Service-related payments of all three tiers in one shape, with length and total paid.
 
-    A lump sum's dates are application and decision, so its length can be negative.
-    """
+def is_service_payment(rules: ServiceRules = DEFAULT_RULES) -> Column:
+    """Whether a payment's code is listed for its own tier."""
     codes = {
         PENSION: rules.pension_codes,
         SUPPLEMENT: rules.supplement_codes,
         LUMP_SUM: rules.lump_sum_codes,
     }
-    tier, days_paid = F.col("tier"), F.col("period_nbr")
-    listed = any_of((tier == n) & code_in("serv_code", codes[n]) for n in codes)
-    lump_sum = tier == LUMP_SUM
+    return any_of((F.col("tier") == tier) & code_in("serv_code", codes[tier]) for tier in codes)
+
+
+def service_payments(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
+    """Service-related payments of all three tiers in one shape, with length and total paid.
+
+    A lump sum's dates are application and decision, so its length can be negative.
+    """
+    lump_sum, days_paid = F.col("tier") == LUMP_SUM, F.col("period_nbr")
     length = F.when(lump_sum, F.datediff("end_date", "start_date")).otherwise(days_paid)
     paid = F.when(lump_sum, F.col("amount")).otherwise(days_paid * F.col("daily_gross"))
-    return benefits.where(listed).select(
+    return benefits.where(is_service_payment(rules)).select(
         "uid",
         "tier",
         F.rtrim("serv_code").alias("serv_code"),
@@ -62,3 +68,22 @@ def receipt_ranges(payments: DataFrame) -> DataFrame:
     return payments.groupBy("uid", "serv_code").agg(
         F.min("start_date").alias("earliest_receipt"), F.max("end_date").alias("latest_receipt")
     )
+
+
+def code_audit(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
+    """Each service-related code in each tier where it occurs, and whether the rules count it.
+
+    A row with ``counted`` 0 is a dormant code come to life, or a code in an unexpected tier.
+    """
+    related = (*rules.pension_codes, *rules.supplement_codes, *rules.lump_sum_codes, *DORMANT_CODES)
+    return (
+        benefits.where(code_in("serv_code", related))
+        .groupBy("tier", F.rtrim("serv_code").alias("serv_code"))
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.count_distinct("uid").alias("n_people"),
+            F.min("start_date").alias("first_start"),
+            F.max("start_date").alias("last_start"),
+        )
+        .withColumn("counted", flag(is_service_payment(rules)))
+    )

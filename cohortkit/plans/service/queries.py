@@ -125,6 +125,13 @@ def pension_receipt_ranges(
     return pensions.receipt_ranges(pension_payments(spark, release_dir, rules))
 
 
+def pension_code_audit(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Service-related payment codes by tier, to show any that the rules do not count."""
+    return pensions.code_audit(Release(spark, release_dir)["benefit_payments"], rules)
+
+
 def service_cohort_build(
     spark: SparkSession,
     release_dir: str,
@@ -193,6 +200,25 @@ def signal_payroll_timing(
     return reports.signal_timing(signals.from_all_sources(release, rules), employment)
 
 
+def signal_classification_eras(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """From when to when each source coded military occupations in each classification."""
+    return reports.classification_eras(service_signals(spark, release_dir, rules))
+
+
+def service_exit_bounds(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each person's last sign of serving and first sign of having left."""
+    release = Release(spark, release_dir)
+    return reports.exit_bounds(
+        signals.from_all_sources(release, rules),
+        payroll.employment_dates(release["payroll"], rules),
+        pensions.service_payments(release["benefit_payments"], rules),
+    )
+
+
 def cohort_demographic_tables(
     spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -210,6 +210,18 @@ SELECT uid, serv_code, min(start_date) AS earliest_receipt, max(end_date) AS lat
 FROM ({PENSION_PAYMENTS}) GROUP BY ALL
 """
 
+PENSION_CODE_AUDIT = f"""
+WITH payments AS (SELECT * REPLACE (rtrim(serv_code, ' ') AS serv_code) FROM benefit_payments)
+SELECT tier, serv_code, count(*) AS n_payments, count(DISTINCT uid) AS n_people,
+       min(start_date) AS first_start, max(start_date) AS last_start,
+       coalesce(listed, 0) AS counted
+FROM payments
+LEFT JOIN (SELECT DISTINCT tier, serv_code, 1 AS listed FROM ({PENSION_PAYMENTS}))
+     USING (tier, serv_code)
+WHERE regexp_full_match(serv_code, '179|181|20[123589]|21[01]|250|26[03]|27[012]')
+GROUP BY ALL
+"""
+
 
 def _greatest_per_source(flag: str, columns: dict[str, str]) -> str:
     return ", ".join(f"max({flag}) FILTER (source = '{s}') AS {c}" for s, c in columns.items())
@@ -306,6 +318,23 @@ FROM ({SERVICE_SIGNALS}) signal LEFT JOIN ({PAYROLL_TENURE}) paid ON signal.uid
 GROUP BY ALL
 """
 
+SIGNAL_CLASSIFICATION_ERAS = f"""
+SELECT source, occ_standard, min(start_date) AS first_used, max(start_date) AS last_used,
+       count(*) AS n_signals, count(DISTINCT uid) AS n_people
+FROM ({SERVICE_SIGNALS}) GROUP BY ALL
+"""
+
+SERVICE_EXIT_BOUNDS = f"""
+SELECT uid, max(day) FILTER (has_left IS NOT TRUE) AS last_seen_serving,
+       min(day) FILTER (has_left) AS first_seen_out,
+       if(first_seen_out < last_seen_serving, 1, 0) AS conflicting
+FROM (SELECT uid, start_date AS day, ex_service = 1 AS has_left
+      FROM ({SERVICE_SIGNALS}) WHERE occ_flag = 1
+      UNION ALL SELECT uid, period_date, false FROM ({DEFENCE_PAYMENTS})
+      UNION ALL SELECT uid, start_date, true FROM ({PENSION_PAYMENTS}))
+GROUP BY uid
+"""
+
 COHORT_DEMOGRAPHIC_TABLES = f"""
 WITH cohort AS ({SERVICE_COHORT}), former AS (
     SELECT uid, 2019 AS ref_year FROM cohort WHERE former_1_year_2019 = 1

@@ -49,3 +49,9 @@ class Files:
             stream.close()
         if not self._fs.rename(pending, self._path(path)):
             raise OSError(f"could not create {path}")
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a folder that goes with the application. One that exists already is refused."""
+        if self.exists(path) or not self._fs.mkdirs(self._path(path)):
+            raise OSError(f"could not create a new folder {path}")
+        self._fs.deleteOnExit(self._path(path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -49,9 +50,9 @@ class Release:
         """Only the rows loaded from a moment on. Tables without load times stay whole."""
         return replace(self, received_from=moment)
 
-    def check(self) -> None:
+    def check(self, unused_columns: Collection[str] = ()) -> None:
         """Raise a :class:`ReleaseError` that lists every way in which the schemas are broken."""
-        problems = [problem for name in SCHEMAS for problem in self._problems(name)]
+        problems = [problem for name in SCHEMAS for problem in self._problems(name, unused_columns)]
         if problems:
             raise ReleaseError(f"release {self.location} is unusable: {'; '.join(problems)}")
 
@@ -74,7 +75,7 @@ class Release:
             rows = rows.where(F.col("received_at") < self.received_until)
         return rows
 
-    def _problems(self, name: str) -> list[str]:
+    def _problems(self, name: str, unused_columns: Collection[str]) -> list[str]:
         try:
             found = dict(self.spark.read.parquet(self.path(name)).dtypes)
         except AnalysisException as error:
@@ -83,5 +84,5 @@ class Release:
         return [
             f"{name}.{column} is {found.get(column, 'missing')}, expected {kind}"
             for column, kind in declared.items()
-            if found.get(column) != kind
+            if found.get(column) != kind and column not in unused_columns
         ]

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,11 +28,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from the stored result.
+    """Compute ``rows`` now and continue from the result, stored until the application ends.
 
     Like ``checkpoint()`` this cuts the lineage. Being Parquet, the result also tells the planner
     its true size, so a loop gets broadcast joins as soon as one side has become small.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).make_temporary_folder(folder)
+    rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,7 +11,7 @@ from cohortkit.operators.spells import day_before_next, merge_into_spells
 from cohortkit.plans.disability.levels import from_aged_care
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS
 from cohortkit.sources.project_area import ProjectArea
-from cohortkit.streaming.runtime import start
+from cohortkit.streaming.runtime import kept, start
 
 SPELLS_TABLE = "aged_care_spells"
 SPELLS_SCHEMA = f"uid bigint, startdate date, finishdate date, {ANY_LEVEL} int"
@@ -32,9 +32,9 @@ def start_aged_care_spells(
     area.declare(SPELLS_TABLE, StructType.fromDDL(SPELLS_SCHEMA))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        days = batch.groupBy(SPELL_KEY).agg(F.max(ANY_LEVEL).alias(ANY_LEVEL))
-        stored = area.read(SPELLS_TABLE)
-        changes = merge_into_spells(stored, days, key="uid", level=ANY_LEVEL, finish=finish)
-        area.upsert(SPELLS_TABLE, changes, SPELL_KEY)
+        with kept(batch.groupBy(SPELL_KEY).agg(F.max(ANY_LEVEL).alias(ANY_LEVEL))) as days:
+            stored = area.read(SPELLS_TABLE)
+            changes = merge_into_spells(stored, days, key="uid", level=ANY_LEVEL, finish=finish)
+            area.upsert(SPELLS_TABLE, changes, SPELL_KEY)
 
     return start(observations.dropna().writeStream.foreachBatch(merge), area, SPELLS_TABLE, every)

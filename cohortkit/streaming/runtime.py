@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,6 +29,15 @@ def read_deliveries(
     return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache what a batch needs twice, so that its files are read once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start(
     writer: DataStreamWriter, area: ProjectArea, table: str, every: str | None = None
 ) -> StreamingQuery:

@@ -12,7 +12,7 @@ from cohortkit.plans.service.payroll import defence_payments, in_final_year, pay
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.schemas import MONEY_TOTAL
-from cohortkit.streaming.runtime import start
+from cohortkit.streaming.runtime import kept, start
 
 TENURE_TABLE = "payroll_tenure"
 
@@ -39,8 +39,9 @@ def start_tenure(
     area.declare(TENURE_TABLE, StructType.fromDDL(TENURE_SCHEMA))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = _tenure_after(area.read(TENURE_TABLE), batch, batch_id, rules)
-        area.upsert(TENURE_TABLE, changed, ["uid"])
+        with kept(pay_by_day(batch)) as paid:
+            changed = _tenure_after(area.read(TENURE_TABLE), paid, batch_id, rules)
+            area.upsert(TENURE_TABLE, changed, ["uid"])
 
     payments = defence_payments(payroll, rules).select("uid", "period_date", "gross")
     return start(payments.writeStream.foreachBatch(update), area, TENURE_TABLE, every)
@@ -52,10 +53,9 @@ def stored_tenure(area: ProjectArea) -> DataFrame:
 
 
 def _tenure_after(
-    stored: DataFrame, payments: DataFrame, batch_id: int, rules: ServiceRules
+    stored: DataFrame, paid: DataFrame, batch_id: int, rules: ServiceRules
 ) -> DataFrame:
     """New rows for the people paid in a batch; none if the table already holds the batch."""
-    paid = pay_by_day(payments)
     remembered = stored.join(paid, "uid", "left_semi").select(
         "uid", "first_payment", "batch_id", F.inline("final_year")
     )

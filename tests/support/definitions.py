@@ -34,12 +34,15 @@ DEFINITIONS = {
     service.pension_payments: service_sql.PENSION_PAYMENTS,
     service.pension_summary: service_sql.PENSION_SUMMARY,
     service.pension_receipt_ranges: service_sql.PENSION_RECEIPT_RANGES,
+    service.pension_code_audit: service_sql.PENSION_CODE_AUDIT,
     service.service_cohort_build: service_sql.SERVICE_COHORT,
     service.cohort_release_upsert: service_sql.COHORT_CHANGES,
     service.cohort_first_identification: service_sql.COHORT_FIRST_IDENTIFICATION,
     service.cohort_source_labels: service_sql.COHORT_SOURCE_LABELS,
     service.cohort_source_overlap: service_sql.COHORT_SOURCE_OVERLAP,
     service.signal_payroll_timing: service_sql.SIGNAL_PAYROLL_TIMING,
+    service.signal_classification_eras: service_sql.SIGNAL_CLASSIFICATION_ERAS,
+    service.service_exit_bounds: service_sql.SERVICE_EXIT_BOUNDS,
     service.cohort_demographic_tables: service_sql.COHORT_DEMOGRAPHIC_TABLES,
     disability.survey_difficulty_levels: disability_sql.SURVEY_DIFFICULTY_LEVELS,
     disability.support_need_levels: disability_sql.SUPPORT_NEED_LEVELS,
@@ -70,6 +73,7 @@ DEFINITIONS = {
     roll.roll_cohort_flags: roll_sql.ROLL_COHORT_FLAGS,
     roll.roll_summary_report: roll_sql.ROLL_SUMMARY_TABLES,
     roll.roll_recall_by_source: roll_sql.ROLL_RECALL_BY_SOURCE,
+    roll.roll_recall_by_threshold: roll_sql.ROLL_RECALL_BY_THRESHOLD,
     occupations.occupation_text_audit: occupations_sql.OCCUPATION_TEXT_AUDIT,
     occupations.occupation_text_worklist: occupations_sql.OCCUPATION_TEXT_WORKLIST,
     occupations.approx_frequent_occupation_texts: occupations_sql.FREQUENT_OCCUPATION_TEXTS,
