@@ -1 +1 @@
-"""Learned rules: for coding text, for judging who has served, and for fair comparisons."""
+"""Learned rules: for coding text, for telling who has served, and for fair comparisons."""

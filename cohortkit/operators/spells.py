@@ -38,14 +38,13 @@ def merge_into_spells(
     """The spells, ``startdate`` to ``finishdate``, that new observations add or change.
 
     Observations have the columns of the spells but the finish date, which ``finish`` computes.
-    A spell is an observation itself, so only the keys that are touched are rebuilt, and
-    from the spells alone. Where two observations differ only in ``level`` the higher stays; a
-    repeat thus changes nothing.
+    A spell is an observation itself, so histories are rebuilt from the spells alone, and only
+    the spells of the observed keys need be passed. Where two observations differ only in
+    ``level`` the higher stays; a repeat thus changes nothing.
     """
-    touched = spells.join(observations.select(key).distinct(), key, "left_semi")
     identity = [name for name in observations.columns if name != level]
     rebuilt = (
-        append(touched.withColumn("_level", F.col(level)), observations)
+        append(spells.withColumn("_level", F.col(level)), observations)
         .repartition(key)
         .groupBy(*identity)
         .agg(
@@ -92,7 +91,7 @@ def record_high_spells(events: DataFrame, key: str, level: str, day: str) -> Dat
 
     Only the first day of each level matters, so a key has as many rows as there are levels.
     """
-    firsts = events.dropna(subset=[day]).groupBy(key, level).agg(F.min(day).alias("start_date"))
+    firsts = events.where(F.isnotnull(day)).groupBy(key, level).agg(F.min(day).alias("start_date"))
     higher = Window.partitionBy(key).orderBy(F.desc(level))
     surpassed = F.min("start_date").over(higher.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -131,7 +130,7 @@ def join_as_of(
     """
     timeline = append(
         rows.withColumns({"_day": day, "_asks": F.lit(True)}),
-        observations.dropna(subset=[observed_on]).withColumns(
+        observations.where(F.isnotnull(observed_on)).withColumns(
             {"_day": F.col(observed_on), "_asks": F.lit(False)}
         ),
     )

@@ -14,6 +14,9 @@ from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.plans.service.signals import from_border_journeys
 from cohortkit.sources.scratch import materialize
 
+# The members are stored afresh after this many additions, so that their plan stays short.
+UNIONS_PER_STORE = 8
+
 
 @dataclass(frozen=True)
 class GroupRule:
@@ -125,4 +128,6 @@ def association_rounds(
         if newcomers.isEmpty():
             break
         members = members.unionByName(newcomers.withColumn("round_nbr", F.lit(round_nbr)))
+        if round_nbr % UNIONS_PER_STORE == 0:
+            members = materialize(members)
     return members

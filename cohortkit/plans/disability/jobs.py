@@ -11,6 +11,7 @@ from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.histories import SPELL_KEY, SPELL_TYPES, TYPE
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
 
 RECORDS_TABLE = "functional_disability"
 SPELLS_TABLE = "functional_disability_spells"
@@ -33,8 +34,9 @@ def merge_spells(release: Release, area: ProjectArea, since: datetime) -> DataFr
     Returns all spells, compared with the earlier ones.
     """
     before = area.read(SPELLS_TABLE)
-    delivered = levels.records(release, delivery=release.received_since(since))
-    changes = histories.spell_changes(before, delivered)
+    delivered = materialize(levels.records(release, delivery=release.received_since(since)))
+    touched = area.read(SPELLS_TABLE, among=delivered.select("uid"))
+    changes = histories.spell_changes(touched, delivered)
     area.upsert(SPELLS_TABLE, changes, SPELL_KEY, release.stamp())
     publish_views(area)
     return compare_versions(before, area.read(SPELLS_TABLE), SPELL_KEY)

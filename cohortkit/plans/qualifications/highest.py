@@ -36,7 +36,10 @@ def quarter_spells(level_spells: DataFrame) -> DataFrame:
 
 
 def provider_spells(awards: DataFrame, level_spells: DataFrame) -> DataFrame:
-    """The part of each spell during which a provider has awarded its level to the person."""
+    """The part of each spell during which a provider has awarded its level to the person.
+
+    A person has at most one row per level and provider, however many awards they hold.
+    """
     first_awards = (
         awards.where(F.isnotnull("event_date"))
         .groupBy("uid", LEVEL, "provider_code")

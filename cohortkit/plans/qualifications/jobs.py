@@ -20,13 +20,13 @@ def update_master(release: Release, area: ProjectArea) -> DataFrame:
 
     Columns that other jobs have put on this release's master table stay.
     """
-    origin = release.stamp()
-    if not area.has(MASTER_TABLE, origin):
-        area.write(MASTER_TABLE, release["person_quarters"], origin)
+    # The bare copy gets an origin of its own, so that it never passes for the finished table.
+    origin, bare_copy = release.stamp(), release.stamp("bare copy")
+    if not (area.has(MASTER_TABLE, origin) or area.has(MASTER_TABLE, bare_copy)):
+        area.write(MASTER_TABLE, release["person_quarters"], bare_copy)
     all_awards = awards.from_all_sources(release)
     spells = area.write(SPELLS_TABLE, highest.spells(all_awards), origin)
     master = area.write(MASTER_TABLE, highest.with_bands(area.read(MASTER_TABLE), spells), origin)
-    # Written last: the master table exists before it has bands, so it cannot mark the end.
     providers = highest.provider_spells(all_awards, spells)
     area.write(PROVIDERS_TABLE, highest.providers_by_quarter(master, providers), origin)
     publish_views(area)

@@ -30,7 +30,8 @@ def clusters(id_crosswalk: DataFrame, roll: DataFrame) -> DataFrame:
         append(held, listed).groupBy(IDENTIFIER).agg(F.when(is_private, F.min("uid")).alias("uid"))
     )
     people = (
-        append(id_crosswalk.select("uid"), owners.dropna())
+        append(id_crosswalk.select("uid"), owners)
+        .where(F.isnotnull("uid"))
         .groupBy("uid")
         .agg(F.count("kind").alias("n_private"))
     )
@@ -67,7 +68,7 @@ def _tied_people(ties: DataFrame, people: DataFrame) -> DataFrame:
     """The people in the graph, each with the figures of their cluster."""
     uid = F.when(F.col("node.kind") == PERSON, F.col("node.value"))
     nodes = materialize(connected_components(ties).select("component", uid.alias("uid")))
-    members = nodes.dropna()
+    members = nodes.where(F.isnotnull("uid"))
     sizes = (
         append(members.join(people, "uid"), nodes.where(F.isnull("uid")))
         .groupBy("component")

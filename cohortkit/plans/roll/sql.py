@@ -121,13 +121,13 @@ ROLL_DISAGREEMENT_RESOLUTION = f"""
 WITH roll_rows AS ({DISTINCT_ROLL}), named AS (
     SELECT DISTINCT moh_uid, msd_uid, swn_nbr, unnest([uid_moh, uid_msd, uid_swn]) AS person
     FROM ({_MATCHED_ROWS})
-), judged AS (
+), screened AS (
     SELECT named.*, if(birth_year > 1973, NULL, person) AS plausible
     FROM named LEFT JOIN person_details ON person = uid
 )
 SELECT moh_uid, msd_uid, swn_nbr, count(person)::INT AS n_candidates,
        count(plausible)::INT AS n_plausible, if(count(plausible) = 1, max(plausible), NULL) AS uid
-FROM judged GROUP BY ALL HAVING count(person) > 1
+FROM screened GROUP BY ALL HAVING count(person) > 1
 """
 
 ROLL_COHORT_FLAGS = f"""

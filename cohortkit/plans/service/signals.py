@@ -141,7 +141,7 @@ def from_censuses(surveys: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> Da
 
 
 def from_labour_survey(surveys: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
-    """Labour survey interviews, judged by the code columns in use on the day."""
+    """Labour survey interviews, read from the code columns in use on the day."""
     return _of_known_people(surveys, _labour_survey(rules))
 
 

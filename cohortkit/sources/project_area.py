@@ -1,9 +1,9 @@
 """A project's own tables and views, kept as Parquet under one folder.
 
 Plain Parquet cannot be overwritten while it is being read, and a write that stops half-way
-would lose the table. So every write goes to a new folder, ``<root>/<table>/version=<n>``, and
-counts only once the note ``_table.json`` lies beside its files. Nothing is ever deleted here:
-:meth:`ProjectArea.superseded` lists the folders that a retention policy may remove.
+would lose the table. So every write goes to a new folder, ``<root>/<table>/table_version=<n>``,
+and counts only once the note ``_table.json`` lies beside its files. Nothing is ever deleted
+here: :meth:`ProjectArea.superseded` lists the folders that a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from cohortkit.sources.scratch import new_folder
 MAX_VERSIONS_PER_TABLE = 16
 
 NEWEST_PER_KEY = """(
-    SELECT * EXCEPT (version, newness)
-    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY version DESC) AS newness
+    SELECT * EXCEPT (table_version, newness)
+    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY table_version DESC) AS newness
           FROM {versions})
     WHERE newness = 1
 )"""
@@ -60,16 +60,24 @@ class ProjectArea:
         note = self._note(name)
         return note is not None and (origin is None or note.origin in (None, origin))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``among`` holds values of some key columns; other rows are then dropped before upserts
+        are resolved, which spares shuffling the whole table.
+        """
         note = self._required_note(name)
-        reader = self.spark.read.schema(StructType.fromJson(note.schema))
-        folders = [self._folder(name, version) for version in note.versions]
-        if len(folders) == 1:
-            return reader.parquet(*folders)
-        versions = reader.option("basePath", f"{self.root}/{name}").parquet(*folders)
+        rows = (
+            self.spark.read.schema(StructType.fromJson(note.schema))
+            .option("basePath", f"{self.root}/{name}")
+            .parquet(*(self._folder(name, version) for version in note.versions))
+        )
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        if len(note.versions) == 1:
+            return rows.drop("table_version")
         newest = NEWEST_PER_KEY.format(key=", ".join(note.key), versions="{versions}")
-        return self.spark.sql(newest, versions=versions)
+        return self.spark.sql(newest, versions=rows)
 
     def write(self, name: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Replace a table and return it as stored. ``rows`` may be computed from the table.
@@ -97,7 +105,11 @@ class ProjectArea:
         versions = [*note.versions, version]
         self._commit(name, _Note(note.schema, origin or note.origin, versions, list(key)))
         if len(versions) > MAX_VERSIONS_PER_TABLE:
-            self.write(name, self.read(name))
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Fold a table's upserts into one full version, which is cheaper to read."""
+        self.write(name, self.read(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Unlike the other writes, a stop can leave only some of them."""
@@ -141,15 +153,17 @@ class ProjectArea:
         scans = {version: f"parquet.`{self._folder(name, version)}`" for version in note.versions}
         if len(scans) == 1:
             return scans[note.versions[0]]
-        stacked = " UNION ALL ".join(f"SELECT *, {v} AS version FROM {scans[v]}" for v in scans)
+        stacked = " UNION ALL ".join(
+            f"SELECT *, {version} AS table_version FROM {scan}" for version, scan in scans.items()
+        )
         return NEWEST_PER_KEY.format(key=", ".join(note.key), versions=f"({stacked})")
 
     def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/version={version}"
+        return f"{self.root}/{name}/table_version={version}"
 
     def _versions(self, name: str) -> list[int]:
         entries = self._files.names(f"{self.root}/{name}")
-        matches = (re.fullmatch(r"version=(\d+)", entry) for entry in entries)
+        matches = (re.fullmatch(r"table_version=(\d+)", entry) for entry in entries)
         return sorted(int(match[1]) for match in matches if match)
 
     def _next_version(self, name: str) -> int:

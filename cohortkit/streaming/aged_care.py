@@ -33,7 +33,7 @@ def start_aged_care_spells(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with kept(batch.groupBy(SPELL_KEY).agg(F.max(ANY_LEVEL).alias(ANY_LEVEL))) as days:
-            stored = area.read(SPELLS_TABLE)
+            stored = area.read(SPELLS_TABLE, among=days.select("uid"))
             changes = merge_into_spells(stored, days, key="uid", level=ANY_LEVEL, finish=finish)
             area.upsert(SPELLS_TABLE, changes, SPELL_KEY)
 

@@ -7,12 +7,12 @@ of which a batch reads only the months that it reports on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortkit.functions.dates import utc_date
+from cohortkit.functions.dates import OPEN_END, utc_date
 from cohortkit.functions.flags import flag
 from cohortkit.operators.reshape import append
 from cohortkit.operators.skew import small_enough_to_broadcast
@@ -46,10 +46,7 @@ def start_employer_totals(
     area.declare(TOTALS_TABLE, _totals(area.read(LEDGER_TABLE), batch_id=0).schema)
 
     def update(filed: DataFrame, batch_id: int) -> None:
-        first, last = filed.agg(F.min("period_date"), F.max("period_date")).first()
-        if first is None:
-            return
-        in_months = F.col("period_date").between(first.replace(day=1), F.last_day(F.lit(last)))
+        in_months = _in_months_of(filed)
         entries = _new_entries(area.read(LEDGER_TABLE).where(in_months), filed)
         area.append(LEDGER_TABLE, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         totals = _totals(area.read(LEDGER_TABLE).where(in_months), batch_id)
@@ -59,6 +56,13 @@ def start_employer_totals(
     return start(returns.writeStream.foreachBatch(update), area, TOTALS_TABLE, every)
 
 
+def _in_months_of(filed: DataFrame) -> Column:
+    """A filter of constants, which lets the scan skip the ledger's older files."""
+    month = F.trunc("period_date", "month")
+    months = filed.agg(F.collect_set(month)).first()[0]
+    return month.isin(months) & (F.col("period_date") >= min(months, default=OPEN_END))
+
+
 def _new_entries(ledger: DataFrame, filed: DataFrame) -> DataFrame:
     """Payments that the ledger lacks, and late ones that turn out to have been filed in time."""
     if small_enough_to_broadcast(filed):

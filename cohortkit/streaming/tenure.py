@@ -40,8 +40,8 @@ def start_tenure(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with kept(pay_by_day(batch)) as paid:
-            changed = _tenure_after(area.read(TENURE_TABLE), paid, batch_id, rules)
-            area.upsert(TENURE_TABLE, changed, ["uid"])
+            stored = area.read(TENURE_TABLE, among=paid.select("uid"))
+            area.upsert(TENURE_TABLE, _tenure_after(stored, paid, batch_id, rules), ["uid"])
 
     payments = defence_payments(payroll, rules).select("uid", "period_date", "gross")
     return start(payments.writeStream.foreachBatch(update), area, TENURE_TABLE, every)
@@ -56,11 +56,10 @@ def _tenure_after(
     stored: DataFrame, paid: DataFrame, batch_id: int, rules: ServiceRules
 ) -> DataFrame:
     """New rows for the people paid in a batch; none if the table already holds the batch."""
-    remembered = stored.join(paid, "uid", "left_semi").select(
-        "uid", "first_payment", "batch_id", F.inline("final_year")
-    )
+    remembered = stored.select("uid", "first_payment", "batch_id", F.inline("final_year"))
     days = (
         append(remembered, paid.withColumn("first_payment", F.col("period_date")))
+        .repartition("uid")
         .groupBy("uid", "period_date")
         .agg(
             F.sum("gross").cast(MONEY_TOTAL).alias("gross"),

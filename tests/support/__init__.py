@@ -1 +1,5 @@
 """Inputs and comparisons that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

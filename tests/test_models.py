@@ -1,4 +1,4 @@
-"""The models, judged on rows that they have not seen or on made-up people with a known truth."""
+"""The models, tested on rows that they have not seen or on made-up people with a known truth."""
 
 import zlib
 

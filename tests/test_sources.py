@@ -45,12 +45,12 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, area)
 
 
 def test_a_half_written_table_does_not_count(spark, area):
-    rows(spark, (9, "left by a made-up crash")).write.parquet(f"{area.root}/t/version=1")
+    rows(spark, (9, "left by a made-up crash")).write.parquet(f"{area.root}/t/table_version=1")
     assert not area.has("t")
     with pytest.raises(LookupError):
         area.read("t")
     area.write("t", rows(spark, (1, "a")))
-    rows(spark, (9, "left by a made-up crash")).write.parquet(f"{area.root}/t/version=3")
+    rows(spark, (9, "left by a made-up crash")).write.parquet(f"{area.root}/t/table_version=3")
     area.upsert("t", rows(spark, (2, "b")), ["k"])
     assert bag(area.read("t")) == bag([(1, "a"), (2, "b")])
 
@@ -74,6 +74,13 @@ def test_upserts_replace_by_key_and_are_folded_together_in_time(spark, area, mon
     assert superseded == {folder.name for folder in Path(area.root, "t").iterdir()} - in_use
 
 
+def test_reading_among_some_keys_gives_their_newest_rows(spark, area):
+    area.write("t", rows(spark, (1, "a"), (2, "b"), (3, "c")))
+    area.upsert("t", rows(spark, (2, "y"), (3, "z")), ["k"])
+    wanted = rows(spark, (1, ""), (2, ""), (2, "")).select("k")
+    assert bag(area.read("t", among=wanted)) == bag([(1, "a"), (2, "y")])
+
+
 def test_views_in_a_database_outlive_the_session_and_show_upserts(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS project")
     area = ProjectArea(spark, str(tmp_path), database="project")
