@@ -46,7 +46,10 @@ def _moment(text: str) -> datetime:
 
 
 def _rules(path: str) -> ServiceRules:
-    return ServiceRules.from_toml(Path(path).read_text(encoding="utf-8"))
+    try:
+        return ServiceRules.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 # How to read each parameter of an entry point, and what to say about it.

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 25
 TOLERANCE = 1e-4
 
 

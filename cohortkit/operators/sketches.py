@@ -10,6 +10,8 @@ from cohortkit.sources.scratch import materialize
 
 # Sketches with 2^14 entries: a standard error below 1%, and exact for small sets.
 SKETCH_BITS = 14
+# A set that spans a whole table has a sketch per input split, too many for one task to merge.
+MERGE_GROUPS = 256
 
 # With this many buckets for each item that can be frequent, few rare items share one with it.
 BUCKETS_PER_FREQUENT_ITEM = 64
@@ -39,7 +41,12 @@ def set_overlaps(members: DataFrame, name: str, item: str) -> DataFrame:
     Returns ``<name>_a`` before ``<name>_b``, ``approx_a``, ``approx_b`` and ``approx_both``.
     The sets should be few, like the sources of a database; their members are never paired.
     """
-    sketches = materialize(members.groupBy(name).agg(F.theta_sketch_agg(item, SKETCH_BITS)))
+    sketches = materialize(
+        members.groupBy(name, F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.theta_sketch_agg(item, SKETCH_BITS).alias("sketch"))
+        .groupBy(name)
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )
     a, b = f"{name}_a", f"{name}_b"
     pairs = (
         sketches.agg(F.sort_array(F.collect_list(name)).alias("names"))

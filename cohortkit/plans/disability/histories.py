@@ -60,6 +60,11 @@ def spells(records: DataFrame) -> DataFrame:
     return _measurements(records).withColumn("finishdate", _finish()).to(SPELL)
 
 
+def without_empty(all_spells: DataFrame) -> DataFrame:
+    """Only the spells that cover a day: those that are dated and prevail on their first."""
+    return all_spells.where(F.col("startdate") <= F.col("finishdate"))
+
+
 def condensed_spells(records: DataFrame) -> DataFrame:
     """Spells that start only when the level or the source changes."""
     order = ["startdate", *_same_day_order()]

@@ -71,7 +71,8 @@ def with_bands(master: DataFrame, level_spells: DataFrame) -> DataFrame:
 
 def providers_by_quarter(quarters: DataFrame, providers: DataFrame) -> DataFrame:
     """The providers, as ``entity_1``, behind the level held at the end of each quarter."""
-    quarters = quarters.select("uid", "quarter_start")
+    # The master table compresses so well that its file size would get it broadcast when large.
+    quarters = quarters.select("uid", "quarter_start").hint("merge")
     return join_covering(quarters, providers, "uid", quarter_end("quarter_start"), "inner").select(
         "uid", F.col("provider_code").alias("entity_1"), "quarter_start"
     )

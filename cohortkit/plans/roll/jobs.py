@@ -18,7 +18,7 @@ LINKS_TABLE = "roll_clean"
 SUMMARY_TABLE = "roll_summary"
 
 PREVIEW_ROWS = 10
-# More than any report can have: the longest counts at most 40 kinds of rows.
+# More than any report can have, so none is cut short.
 MAX_REPORT_ROWS = 100
 
 Reporter = Callable[[str, DataFrame], None]

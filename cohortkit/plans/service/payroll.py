@@ -124,8 +124,10 @@ def employers_of_members(
     jobs = salted_join(jobs, members.select("uid").distinct(), ["uid"])
     # The extra row of the rollup, without an employer, counts all members.
     counts = jobs.rollup("employer_id").agg(F.count_distinct("uid").alias("n_people"))
-    return counts.where(F.isnotnull("employer_id")).join(_ranks(counts), "n_people").select(
-        "employer_id", "n_people", "people_share", "employer_rank"
+    return (
+        counts.where(F.isnotnull("employer_id"))
+        .join(F.broadcast(_ranks(counts)), "n_people")
+        .select("employer_id", "n_people", "people_share", "employer_rank")
     )
 
 
@@ -133,7 +135,7 @@ def _ranks(counts: DataFrame) -> DataFrame:
     """Share and rank of each headcount.
 
     Headcounts that add up to n take fewer than sqrt(2n) different values, so ranking the values
-    instead of the employers keeps the one global sort tiny.
+    instead of the employers keeps the global sort, and the broadcast of its result, small.
     """
     descending = Window.orderBy(F.desc("n_people"))
     n_employers = F.col("n_employers")

@@ -2,7 +2,7 @@
 
 A payment can be filed again at any time, so every payment has to be remembered. In a state
 store that would take many times the space of the payroll itself; here it is a Parquet ledger,
-of which a batch reads only the months that it reports on.
+of which a batch needs only the months that it reports on.
 """
 
 from __future__ import annotations

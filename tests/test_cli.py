@@ -29,6 +29,13 @@ def test_a_query_takes_rules_from_a_file_and_saves_its_result(spark, release_of,
     assert [row.uid for row in spark.read.parquet(result).collect()] == [2]
 
 
+def test_a_misspelt_rule_is_named(tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("employer = 5")
+    with pytest.raises(SystemExit):
+        cli.main(["payroll_tenure", "--release-dir", "x", "--rules", str(tmp_path / "rules.toml")])
+    assert "'employer'" in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_and_shows_its_table(spark, area, tmp_path, capsys):
     write_table(tmp_path / "inbox" / "january.parquet", "payroll", PAYROLL)
     options = ["--delivery-dir", str(tmp_path / "inbox"), "--output-dir", area.root]

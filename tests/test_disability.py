@@ -1,6 +1,8 @@
 """Spells of functional difficulty, and the tables that hold them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -43,6 +45,14 @@ def test_first_source_prevails_on_a_shared_day_and_equal_levels_stay_apart(recor
     )
 
 
+def test_spells_that_cover_a_day_neither_overlap_nor_leave_gaps(spark, sample_dir):
+    spells = histories.without_empty(histories.spells(levels.records(Release(spark, sample_dir))))
+    ordered = spells.orderBy(*histories.HISTORY, "startdate").collect()
+    for _, history in groupby(ordered, key=itemgetter(*histories.HISTORY)):
+        starts, finishes = zip(*((spell.startdate, spell.finishdate) for spell in history))
+        assert finishes == (*(start - timedelta(days=1) for start in starts[1:]), OPEN_END)
+
+
 def test_condensing_merges_only_neighbours_of_equal_level_and_source(records):
     condensed = of_hearing(histories.condensed_spells(records))
     assert len(condensed) == 4

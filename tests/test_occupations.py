@@ -79,6 +79,11 @@ def sheet(folder: Path, text: str) -> str:
     return str(folder)
 
 
+def rejected_rows(area):
+    (export,) = Path(area.root, jobs.REJECTED_EXPORT).iterdir()
+    return read_spreadsheets(area.spark, str(export), f"{jobs.SPREADSHEET_SCHEMA}, reason string")
+
+
 def test_import_merges_repeats_and_sets_rejected_rows_aside(spark, tmp_path, area):
     lines = ["occ_text_raw,service_related,ex_service", "Cook,0,", "COOK ,1,1", '"a,\nb",1,0']
     rejected = ["  ,1,1", "baker,yes,", "diver,2,", "pilot,,"]
@@ -86,14 +91,21 @@ def test_import_merges_repeats_and_sets_rejected_rows_aside(spark, tmp_path, are
     lookup = jobs.import_lookup(folder, area).drop("dataset")
     assert bag(lookup) == bag([("cook", 2, 1, 1, 1), ("a,\nb", 1, 1, 0, 0)])
 
-    (export,) = Path(area.root, jobs.REJECTED_EXPORT).iterdir()
-    set_aside = read_spreadsheets(spark, str(export), f"{jobs.SPREADSHEET_SCHEMA}, reason string")
     bad_label = "service_related is not 0 or 1"
-    assert bag(set_aside.select("service_related", "reason")) == bag(
+    assert bag(rejected_rows(area).select("service_related", "reason")) == bag(
         [("1", "no text"), ("yes", bad_label), ("2", bad_label), (None, bad_label)]
     )
 
 
+def test_import_accounts_for_every_row(spark, awkward_dir, tmp_path, area):
+    coded = Release(spark, awkward_dir)["occupation_lookup"]
+    coded = coded.union(spark.createDataFrame([(None, "hospital", None, None)], coded.schema))
+    write_spreadsheets(coded, str(tmp_path / "sheets"))
+    lookup = jobs.import_lookup(str(tmp_path / "sheets"), area)
+    n_imported = sum(row.n_rows for row in lookup.collect())
+    assert n_imported + rejected_rows(area).count() == coded.count()
+
+
 def test_import_refuses_a_sheet_with_swapped_columns(tmp_path, area):
     folder = sheet(tmp_path / "sheets", "occ_text_raw,ex_service,service_related\ncook,0,1")
     with pytest.raises(Exception, match="CSV header does not conform"):
