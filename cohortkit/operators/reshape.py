@@ -13,26 +13,49 @@ from cohortkit.functions.flags import any_of, first_case
 
 
 class Extract(NamedTuple):
-    """Which rows of a stacked table belong to a source, and the struct that each one yields."""
+    """One source in a stacked table: its ``dataset`` values, its output, and the rows that count.
 
-    where: Column
-    record: Column
+    ``fields`` maps output names to columns or constants.
+    """
 
+    datasets: Sequence[str]
+    fields: Mapping[str, object]
+    where: Column | bool = True
+
+
+def wanted_by(*sources: Extract) -> Column:
+    """Whether a row counts for its source. The test of ``dataset`` alone reaches the scan."""
+    dataset = F.col("dataset")
+    if len(sources) == 1:
+        return dataset.isin(*sources[0].datasets) & sources[0].where
+    in_any = dataset.isin(*(name for source in sources for name in source.datasets))
+    return in_any & any_of(map(wanted_by, sources))
 
-def record(**fields: object) -> Column:
-    """A struct of columns and constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
+def select_fields(rows: DataFrame, fields: Mapping[str, object]) -> DataFrame:
+    """Select columns and constants by output name."""
+    return rows.select(*_named(fields))
 
-def unpack(rows: DataFrame, fields: Column) -> DataFrame:
-    """Select the fields of a struct as columns."""
-    return rows.select(fields.alias("record")).select("record.*")
+
+def extract(rows: DataFrame, *sources: Extract) -> DataFrame:
+    """Read several sources with the same fields from one stacked table, in one scan."""
+    fields = sources[0].fields
+    if len(sources) > 1:
+        tests = [F.col("dataset").isin(*source.datasets) for source in sources]
+        fields = {
+            name: first_case(zip(tests, (source.fields[name] for source in sources)))
+            for name in fields
+        }
+    return select_fields(rows.where(wanted_by(*sources)), fields)
+
+
+def record(**fields: object) -> Column:
+    """A struct of columns and constants."""
+    return F.struct(*_named(fields))
 
 
-def extract(rows: DataFrame, *extracts: Extract) -> DataFrame:
-    """Read several sources from one stacked table with one scan; the first match decides."""
-    chosen = first_case(extracts) if len(extracts) > 1 else extracts[0].record
-    return unpack(rows.where(any_of(source.where for source in extracts)), chosen)
+def _named(fields: Mapping[str, object]) -> list[Column]:
+    return [F.lit(value).alias(name) for name, value in fields.items()]
 
 
 def stack(rows: DataFrame, keep: Sequence[Column | str], records: Iterable[Column]) -> DataFrame:

@@ -38,9 +38,9 @@ AGENCY_IDS = {LABOUR_SOURCE: "hlfs_uid", NEEDS_SOURCE: "moh_uid"}
 
 def _observation(
     person: str, source: str, day: Column | date, level: Callable[[str], Column]
-) -> Column:
+) -> dict[str, object]:
     levels = {f"dv_{measure}": level(measure) for measure in MEASURES}
-    return record(**{person: F.col(person)}, record_source=source, event_date=day, **levels)
+    return {person: F.col(person), "record_source": source, "event_date": day, **levels}
 
 
 def _interviews(dataset: str, person: str, source: str) -> Extract:
@@ -48,19 +48,20 @@ def _interviews(dataset: str, person: str, source: str) -> Extract:
     observation = _observation(
         person, source, F.col("response_date"), lambda measure: answers[F.rtrim(f"dif_{measure}")]
     )
-    return Extract(F.col("dataset") == dataset, observation)
+    return Extract([dataset], observation)
 
 
 def _census_and_social_survey(surveys: DataFrame) -> DataFrame:
     answers = level_map(scales.CENSUS_ANSWERS)
     census = Extract(
-        (F.col("dataset") == "census_2018") & ~code_in("age_code", scales.UNDER_FIVE),
+        ["census_2018"],
         _observation(
             "uid",
             "CEN2018",
             scales.CENSUS_OBSERVED,
             lambda measure: answers[as_integer(f"dif_{measure}")],
         ),
+        where=~code_in("age_code", scales.UNDER_FIVE),
     )
     return extract(surveys.where(F.isnotnull("uid")), census, _interviews("social", "uid", "GSS"))
 
@@ -132,13 +133,9 @@ def from_aged_care(assessments: DataFrame) -> DataFrame:
         items = [scale_maps[s][F.col(item)] for item, s in scales.AGED_CARE_ITEMS[measure].items()]
         return F.greatest(*items) if len(items) > 1 else items[0]
 
-    counted = (
-        (F.col("dataset") == "aged_care")
-        & F.isnotnull("uid")
-        & ~code_in("assessment_type", [scales.CONTACT_ASSESSMENT])
-    )
+    counted = F.isnotnull("uid") & ~code_in("assessment_type", [scales.CONTACT_ASSESSMENT])
     observation = _observation("uid", "IRAI", F.col("assessment_date"), level)
-    return extract(assessments, Extract(counted, observation))
+    return extract(assessments, Extract(["aged_care"], observation, where=counted))
 
 
 def worst_per_day(observations: DataFrame) -> DataFrame:

@@ -13,9 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import month_start
-from cohortkit.functions.flags import any_of, flag, literal_map
+from cohortkit.functions.flags import flag, literal_map
 from cohortkit.functions.text import code_in, text_key
-from cohortkit.operators.reshape import Extract, append, extract, record, stack, unpack
+from cohortkit.operators.reshape import (
+    Extract,
+    append,
+    extract,
+    record,
+    select_fields,
+    stack,
+    wanted_by,
+)
 from cohortkit.operators.skew import salted_join
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.release import Release
@@ -44,10 +52,10 @@ def _signal(
     occ_standard: Column | str,
     start_date: Column | date,
     **overrides: object,
-) -> Column:
-    """A signal from a source that notes only an occupation, on one day, unless overridden."""
+) -> dict[str, object]:
+    """The fields of a signal: by default an occupation without an industry, on a single day."""
     no_flag = F.lit(None).cast("int")
-    fields = {
+    return {
         "uid": F.col("uid"),
         "source": source,
         "occ_code": occ_code,
@@ -59,8 +67,8 @@ def _signal(
         "occ_flag": 1,
         "ind_flag": no_flag,
         "ex_service": no_flag,
+        **overrides,
     }
-    return record(**{**fields, **overrides})
 
 
 def _censuses(rules: ServiceRules) -> list[Extract]:
@@ -74,8 +82,9 @@ def _censuses(rules: ServiceRules) -> list[Extract]:
     }
     return [
         Extract(
-            (F.col("dataset") == dataset) & (military | in_defence),
+            [dataset],
             _signal(source, F.col("occupation_code"), standard, census_day, **industry),
+            where=military | in_defence,
         )
         for dataset, (source, census_day, standard) in CENSUSES.items()
     ]
@@ -102,21 +111,22 @@ def _labour_survey(rules: ServiceRules) -> Extract:
         occ_flag=flag(military),
         ind_flag=flag(in_defence),
     )
-    return Extract((F.col("dataset") == "labour") & (military | in_defence), signal)
+    return Extract(["labour"], signal, where=military | in_defence)
 
 
 def _social_survey(rules: ServiceRules) -> Extract:
-    any_wave = F.col("dataset").isin("social", "social_2021")
     return Extract(
-        any_wave & code_in("occupation_code", rules.occupations),
+        ["social", "social_2021"],
         _signal("GSS18", F.col("occupation_code"), "ANZSCO 2013 6-digit", F.col("response_date")),
+        where=code_in("occupation_code", rules.occupations),
     )
 
 
 def _accident_claims(rules: ServiceRules) -> Extract:
     return Extract(
-        (F.col("dataset") == "accident") & code_in("occupation_text", rules.accident_labels),
+        ["accident"],
         _signal("ACC", rules.five_digit_occupation, "NZSCO 1999 5-digit", F.col("event_date")),
+        where=code_in("occupation_text", rules.accident_labels),
     )
 
 
@@ -125,10 +135,7 @@ def _border_journeys(rules: ServiceRules) -> Extract:
     military = code_in(code, (*rules.border_occupation_groups, *rules.occupations))
     four_digits = F.length(F.rtrim(code)) == 4
     standard = F.when(four_digits, "ANZSCO 2013 4-digit").otherwise("ANZSCO 2013 6-digit")
-    return Extract(
-        (F.col("dataset") == "border") & military,
-        _signal("Cust", code, standard, F.col("event_date")),
-    )
+    return Extract(["border"], _signal("Cust", code, standard, F.col("event_date")), where=military)
 
 
 def _of_known_people(surveys: DataFrame, *sources: Extract) -> DataFrame:
@@ -196,19 +203,21 @@ def _hospital_stays(rules: ServiceRules) -> Extract:
         end_date=F.col("end_date"),
         ex_service=F.col("ex_service"),
     )
-    return Extract(standard.isNotNull() | (F.col("service_related") == 1), signal)
+    military = standard.isNotNull() | (F.col("service_related") == 1)
+    return Extract(["hospital"], signal, where=military)
 
 
 def _with_hospital_stays(
     records: DataFrame, lookup: DataFrame, rules: ServiceRules, *others: Extract
 ) -> DataFrame:
     """Hospital stays, with any other sources of the table read in the same scan."""
-    in_hospital = F.col("dataset") == "hospital"
-    wanted = records.where(any_of([in_hospital, *(source.where for source in others)])).select(
-        *CONTACT_COLUMNS, F.when(in_hospital, text_key("occupation_text")).alias("text_key")
+    stays = _hospital_stays(rules)
+    key = F.when(F.col("dataset").isin(*stays.datasets), text_key("occupation_text"))
+    candidates = records.where(wanted_by(*others, stays._replace(where=True))).select(
+        *CONTACT_COLUMNS, key.alias("text_key")
     )
-    coded = salted_join(wanted, _coded_texts(lookup, "hospital"), ["text_key"], "left")
-    return extract(coded, *others, _hospital_stays(rules))
+    coded = salted_join(candidates, _coded_texts(lookup, "hospital"), ["text_key"], "left")
+    return extract(coded, *others, stays)
 
 
 def from_hospital_stays(
@@ -238,15 +247,15 @@ def visa_applications(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -
     """
     dataset, code, scheme = F.col("dataset"), F.col("occupation_code"), F.col("scheme_code")
     is_decision = dataset == "visa_decision"
-    is_military = (dataset == "visa_occupation") & (
-        ((scheme == 0) & code_in(code, [rules.five_digit_occupation]))
-        | ((scheme == 1) & code_in(code, rules.occupations))
+    is_military = ((scheme == 0) & code_in(code, [rules.five_digit_occupation])) | (
+        (scheme == 1) & code_in(code, rules.occupations)
     )
     standard = F.when(scheme == 0, "ANZSCO 1999 5-digit").otherwise("ANZSCO 2006 6-digit")
     occupation = record(occ_code=F.rtrim(code), occ_standard=standard)
     decision = record(decision_date=F.col("event_date"))
     return (
-        records.where(F.isnotnull("application_uid") & (is_decision | is_military))
+        records.where(dataset.isin("visa_occupation", "visa_decision"))
+        .where(F.isnotnull("application_uid") & (is_decision | is_military))
         .groupBy("uid", "application_uid")
         .agg(
             F.collect_set(F.when(~is_decision, occupation)).alias("occupations"),
@@ -264,7 +273,7 @@ def decided_occupations(applications: DataFrame) -> DataFrame:
 def from_visa_applications(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """One signal per application, occupation that is military in its scheme, and decision day."""
     signal = _signal("IMMIG", F.col("occ_code"), F.col("occ_standard"), F.col("decision_date"))
-    return unpack(decided_occupations(visa_applications(records, rules)), signal)
+    return select_fields(decided_occupations(visa_applications(records, rules)), signal)
 
 
 def from_visas(records: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
@@ -312,7 +321,7 @@ def from_life_events(life_events: DataFrame, lookup: DataFrame) -> DataFrame:
         end_date=F.col("end_date"),
         ex_service=F.col("ex_service"),
     )
-    return unpack(matched, signal)
+    return select_fields(matched, signal)
 
 
 def from_single_rows(release: Release, lookup: DataFrame, rules: ServiceRules) -> DataFrame:

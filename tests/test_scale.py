@@ -1,5 +1,7 @@
 """Hot keys are spread over tasks, and plans read and shuffle no more than they must."""
 
+import re
+
 import pytest
 
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
@@ -76,6 +78,14 @@ def test_payroll_scan_is_filtered_and_pruned(cluster, sample_dir):
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize("query", [service.service_signals, disability.disability_records])
+def test_every_scan_of_a_stacked_table_is_told_its_datasets(cluster, sample_dir, query):
+    plan = executed_plan(query(cluster, sample_dir))
+    pushed = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
+    assert pushed
+    assert all(re.search(r"(In|EqualTo)\(dataset,", filters) for filters in pushed)
+
+
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
     [
