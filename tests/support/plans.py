@@ -1,17 +1,12 @@
 """Look at how Spark ran a query."""
 
-import contextlib
-import io
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def executed_plan(rows: DataFrame) -> str:
-    """The physical plan; after an action, as adaptive execution left it."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    """The physical plan; after an action, both before and after adaptive execution."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_share(rows: DataFrame) -> float:

@@ -1,6 +1,10 @@
-"""Each query returns what its plain SQL definition returns."""
+"""Each query returns what its plain SQL definition returns.
+
+It runs on a sample release, and on awkward rows with the plans that large tables would get.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,16 +12,27 @@ from tests.support.compare import assert_matches_sql
 from tests.support.definitions import DEFINITIONS
 from tests.support.plans import executed_plan
 
-each_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+
+def compare(query, spark, release):
+    result = query(spark, release)
+    assert_matches_sql(result, release, DEFINITIONS[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", executed_plan(result))
 
 
-@each_query
-def test_on_sample_release(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, DEFINITIONS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling_spark, sample_dir, awkward_dir):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+    inputs = {"sample": (spark, sample_dir), "awkward": (shuffling_spark, awkward_dir)}
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["rows"]): pool.submit(compare, case["query"], *inputs[case["rows"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows_with_the_plans_of_large_tables(shuffling_spark, awkward_dir, query):
-    result = query(shuffling_spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, DEFINITIONS[query])
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", executed_plan(result))
+@pytest.mark.parametrize("rows", ["sample", "awkward"])
+@pytest.mark.parametrize("query", DEFINITIONS)
+def test_query_equals_its_sql(comparisons, query, rows):
+    comparisons[query, rows].result()
