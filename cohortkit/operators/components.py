@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,33 +11,29 @@ from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.skew import salted_join
 from cohortkit.sources.scratch import materialize
 
-# A remainder of at most this many edges is finished in one go instead of in a dozen tiny steps.
-SMALL_REMAINDER = 100_000
 
-
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
-    """Label every ``node`` on the edges ``a`` to ``b``, two structs, with its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` on the stored edges ``a`` to ``b`` with one node of its ``component``.
 
     In each step every node joins the first-ranked node among itself and its neighbours, and the
-    edges move to these leaders. Ranks are drawn afresh each time, so the graph shrinks by a
-    constant factor even along chains, and finished components drop out at once (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). The first step ranks nodes in
-    their natural order: callers save most of the work by letting hubs sort first.
+    edges move to these leaders, until no edge is left. Ranks are drawn afresh each time, so the
+    graph shrinks by a constant factor even along chains, and finished components drop out at once
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first step
+    ranks nodes in their natural order: callers save most of the work by letting hubs sort first.
     """
     steps = []
     for step in count():
         ends = stack(edges, ["a", "b"], [record(node=F.col("a")), record(node=F.col("b"))])
         first = F.min(F.least(_rank("a", step), _rank("b", step)))
-        steps.append(ends.groupBy("node").agg(first["node"].alias("leader")))
+        steps.append(materialize(ends.groupBy("node").agg(first["node"].alias("leader"))))
         edges = materialize(_between_leaders(salted_join(ends, steps[-1], ["node"])))
-        if edges.count() <= small_remainder:
+        if edges.isEmpty():
             break
-    labels = _finish(edges)
+    labels = steps.pop()
     for leaders in reversed(steps):
-        labels = salted_join(leaders, labels.toDF("leader", "final"), ["leader"], "left").select(
-            "node", F.coalesce("final", "leader").alias("component")
-        )
-    return labels
+        followed = salted_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    return labels.toDF("node", "component")
 
 
 def _rank(node: str, step: int) -> Column:
@@ -49,25 +43,3 @@ def _rank(node: str, step: int) -> Column:
 def _between_leaders(ends: DataFrame) -> DataFrame:
     moved = ends.groupBy("a", "b").agg(F.min("leader").alias("low"), F.max("leader").alias("high"))
     return moved.where("low != high").selectExpr("low AS a", "high AS b").distinct()
-
-
-def _finish(few_edges: DataFrame) -> DataFrame:
-    """Edges from each node to the root of its component, by union-find."""
-
-    def to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[tuple, tuple] = {}
-
-        def root(node: tuple) -> tuple:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            for edge in batch.to_pylist():
-                a, b = (root(tuple(node.values())) for node in edge.values())
-                parent[a] = b
-        if parent:
-            yield pa.record_batch([list(parent), list(map(root, parent))], batch.schema)
-
-    return few_edges.coalesce(1).mapInArrow(to_roots, few_edges.schema)
