@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Keys are counted in this many hash buckets, and the fullest few are spread over the salts.
 # That adds a sixteenth to the facts; any skew that is left, adaptive execution can split.
-KEY_BUCKETS = 65_536
-HOT_BUCKETS = 16
+KEY_BUCKETS = 262_144
+HOT_BUCKETS = 64
 N_SALTS = 256
 
 COPIES_PER_CHUNK = 1024
@@ -23,7 +23,11 @@ def small_enough_to_broadcast(rows: DataFrame) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a few ``facts`` per key.
 
@@ -31,17 +35,21 @@ def salted_join(
     salt; all other keys join as usual. Adaptive execution cannot be relied on for this, as it
     splits no join with an aggregate by the same key. Facts small enough for Spark to broadcast
     need no salt, and a stream cannot be counted ahead. ``how`` is ``inner`` or a left join.
+
+    Finding the commonest keys reads ``rows`` a second time, unless the facts have a column
+    ``rows_per_key`` that tells them already.
     """
     if rows.isStreaming or small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
-    return _join_with_salt(rows, facts, on, how, _keys(rows, on, side=1))
+    keys = _keys(facts, on, F.col(rows_per_key)) if rows_per_key else _keys(rows, on, 1)
+    return _join_with_salt(rows, facts, on, how, keys)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys; for each, the larger side is salted."""
     if small_enough_to_broadcast(right) or small_enough_to_broadcast(left):
         return left.join(right, list(on))
-    keys = _keys(left, on, side=1).union(_keys(right, on, side=-1))
+    keys = _keys(left, on, 1).union(_keys(right, on, -1))
     return _join_with_salt(left, right, on, "inner", keys)
 
 
@@ -49,8 +57,9 @@ def _bucket(on: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
 
 
-def _keys(rows: DataFrame, on: Sequence[str], side: int) -> DataFrame:
-    return rows.select(_bucket(on).alias("_bucket"), F.lit(side).alias("_side"))
+def _keys(rows: DataFrame, on: Sequence[str], weight: Column | int) -> DataFrame:
+    """Each row's bucket and weight, which is positive for the left side of the join."""
+    return rows.select(_bucket(on).alias("_bucket"), F.lit(weight).alias("_weight"))
 
 
 def _join_with_salt(
@@ -60,7 +69,7 @@ def _join_with_salt(
         raise TypeError(f"the keys {on} must have the same types on both sides to hash alike")
     hot = (
         keys.groupBy("_bucket")
-        .agg(F.count("*").alias("n"), (F.sum("_side") >= 0).alias("_left_is_larger"))
+        .agg(F.sum(F.abs("_weight")).alias("n"), (F.sum("_weight") >= 0).alias("_left_is_larger"))
         .orderBy(F.desc("n"), "_bucket")
         .limit(HOT_BUCKETS)
         .drop("n")

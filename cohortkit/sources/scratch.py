@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cohortkit-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from the result, stored until the application ends.
 
     Like ``checkpoint()`` this cuts the lineage. Being Parquet, the result also tells the planner
@@ -35,5 +35,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     Files(rows.sparkSession, folder).make_temporary_folder(folder)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
