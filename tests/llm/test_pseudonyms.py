@@ -41,6 +41,12 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
+def is_card(number):
+    figures = [int(figure) for figure in reversed(number)]
+    luhn_sum = sum(figures[::2]) + sum(sum(divmod(2 * n, 10)) for n in figures[1::2])
+    return number[0] in "23456" and luhn_sum % 10 == 0
+
+
 @pytest.fixture(scope="module")
 def replaced(spark):
     """Each valid value with its pseudonym."""
@@ -56,9 +62,7 @@ def test_pseudonyms_differ_but_keep_the_format(replaced):
 
 
 def test_pseudonyms_are_valid(replaced):
-    for card in VALID["card"]:
-        figures = [int(figure) for figure in reversed(digits(replaced[card]))]
-        assert (sum(figures[::2]) + sum(sum(divmod(2 * n, 10)) for n in figures[1::2])) % 10 == 0
+    assert all(is_card(digits(replaced[card])) for card in VALID["card"])
     for iban in VALID["iban"]:
         plain = replaced[iban].replace(" ", "")
         assert int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97 == 1
@@ -108,14 +112,15 @@ def test_the_networks_are_permutations(spark):
 
 def test_sample_loses_its_personal_data_and_nothing_else(spark, sample_dir):
     personal = re.compile(
-        r"\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b4\d{15}\b|\b\d+\.\d+\.\d+\.\d+"
+        r"\S+@\S+\.com|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+"
     )
     with pytest.warns(UserWarning, match="anyone can undo"):
         result = queries.pseudonymised_texts(spark, sample_dir)
     assert not re.search("Python|Arrow", executed_plan(result))
     new = dict(result.select("doc_id", "text").collect())
     for doc_id, text in sample_rows(sample_dir):
-        assert not any(value in new[doc_id] for value in personal.findall(text))
+        for value in personal.findall(text):
+            assert (value in new[doc_id]) == (value.isdigit() and not is_card(value))
         assert personal.sub("", new[doc_id]) == personal.sub("", text)
 
 
