@@ -17,6 +17,8 @@ from cohortkit.sources.scratch import materialize
 # The members are stored afresh after this many additions, so that their plan stays short.
 UNIONS_PER_STORE = 8
 
+CLASS = ["itinerary", "class_size"]
+
 
 @dataclass(frozen=True)
 class GroupRule:
@@ -50,48 +52,59 @@ def companions(
 ) -> DataFrame:
     """The other people on group voyages, with how many known people they travelled beside.
 
-    A person's largest voyage is counted as a whole, without listing anybody. Only what their
-    smaller voyages add to it has to be worked out.
+    People with the same set of group voyages form a class, for which one of them stands; classes
+    are compared, never people. A class's largest voyage is counted as a whole, and only what its
+    smaller voyages add has to be worked out.
     """
     marked = salted_join(all_trips, known.withColumn("known", F.lit(True)), ["uid"], "left")
+    marked = materialize(marked)
     groups = (
         marked.groupBy("voyage_id")
         .agg(F.count("*").alias("n_travellers"), F.count("known").alias("n_known"))
         .where(rule.holds())
     )
-    aboard = materialize(salted_join(marked, groups.drop("n_travellers"), ["voyage_id"]))
-    largest = F.max(F.struct("n_known", "voyage_id"))
-    people = aboard.groupBy("uid").agg(
-        F.count("*").alias("n_voyages"), largest["voyage_id"].alias("largest")
+    aboard = materialize(salted_join(marked, groups, ["voyage_id"], "inner", "n_travellers"))
+    # A set of voyages is named by 128 bits, so that nobody's voyages are gathered in one row.
+    itinerary = F.array(*(F.bit_xor(F.xxhash64(F.lit(n), "known", "voyage_id")) for n in (0, 1)))
+    people = materialize(
+        aboard.groupBy("uid").agg(
+            itinerary.alias("itinerary"),
+            F.count("*").alias("n_voyages"),
+            F.max(F.struct("n_known", "voyage_id"))["voyage_id"].alias("largest"),
+        )
+    )
+    classes = materialize(
+        people.groupBy("itinerary", "n_voyages", "largest").agg(
+            F.min("uid").alias("uid"), F.count("*").alias("class_size")
+        )
     )
-    aboard = materialize(salted_join(aboard, people, ["uid"]))
+    aboard = materialize(salted_join(aboard, classes, ["uid"], "inner", "n_voyages"))
     others = aboard.where(F.isnull("known"))
     on_largest = F.col("voyage_id") == F.col("largest")
     met = append(
-        others.where(on_largest).select("uid", "n_voyages", "n_known"),
+        others.where(on_largest).select(*CLASS, "n_known"),
         _met_elsewhere(others.where(~on_largest), aboard.where("known")),
     )
-    return met.groupBy("uid", "n_voyages").agg(F.sum("n_known").alias("n_companions"))
+    totals = materialize(met.groupBy(CLASS).agg(F.sum("n_known").alias("n_companions")))
+    everyone = salted_join(people, totals, ["itinerary"], "inner", "class_size")
+    return everyone.select("uid", "n_voyages", "n_companions")
 
 
 def _met_elsewhere(side_trips: DataFrame, known_aboard: DataFrame) -> DataFrame:
-    """The known people on someone's smaller voyages who were not on their largest.
+    """The known classes on a class's smaller voyages that were not on its largest, by their sizes.
 
-    Those with a single group voyage cannot be met twice, and stay one count per voyage. The
-    others are compared once per pair of voyages, however many people made both.
+    They are compared once per pair of voyages, however many classes made both.
     """
-    regular = F.when(F.col("n_voyages") > 1, F.col("uid")).alias("regular")
-    parties = known_aboard.groupBy("voyage_id", regular).agg(F.count("*").alias("n_known"))
-    already_met = parties.select(F.col("voyage_id").alias("largest"), "regular")
+    parties = known_aboard.selectExpr("voyage_id", "uid AS party", "class_size AS n_known")
+    already_met = parties.select(F.col("voyage_id").alias("largest"), "party")
     route = ["largest", "voyage_id"]
     on_route = many_to_many_join(side_trips.select(route).distinct(), parties, ["voyage_id"])
-    new_faces = salted_join(on_route, already_met, ["largest", "regular"], "left_anti")
-    one_off_on = F.when(F.isnull("regular"), F.col("voyage_id"))
+    new_faces = materialize(on_route.join(already_met, ["largest", "party"], "left_anti"))
     return (
-        many_to_many_join(new_faces, side_trips.drop("n_known"), route)
-        .select("uid", "n_voyages", "n_known", "regular", one_off_on)
+        many_to_many_join(new_faces, side_trips.select(*CLASS, *route), route)
+        .select(*CLASS, "party", "n_known")
         .distinct()
-        .select("uid", "n_voyages", "n_known")
+        .drop("party")
     )
 
 
