@@ -32,6 +32,20 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     )
 
 
+def compare_after_upsert(
+    old: DataFrame, touched: DataFrame, changes: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """:func:`compare_versions` for ``old`` and ``old`` with ``changes``, without pairing the two.
+
+    ``touched`` is a part of ``old`` with all the rows that the changes replace.
+    """
+    changed = changes.select(F.struct(*key).alias("changed"))
+    rest = old.join(changed, F.struct(*key) == F.col("changed"), "left_anti").withColumns(
+        {"old": F.struct(*old.columns), "n_changed": F.lit(0), "merge_action": F.lit("unchanged")}
+    )
+    return rest.unionByName(compare_versions(touched, changes.select(old.columns), key))
+
+
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of ``new`` that ``old`` does not hold in the same form, nulls being equal."""
     whole_row = F.struct(*new.columns)

@@ -68,11 +68,22 @@ def append(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def one_way_tables(people: DataFrame, by: Sequence[str], tables: Mapping[str, Column]) -> DataFrame:
+def one_way_tables(
+    people: DataFrame,
+    by: Sequence[str],
+    tables: Mapping[str, Column],
+    person_key: Column | None = None,
+) -> DataFrame:
     """Stacked frequency tables: ``col1`` names the table, ``val1`` the value, ``n`` counts rows.
 
     With one row per person these are counts of distinct people, at the price of a single
-    shuffle of partial counts.
+    shuffle of partial counts. A random ``person_key`` adds a ``cell_key``, which is the same for
+    cells of the same people.
     """
     cells = (record(col1=name, val1=value.cast("string")) for name, value in tables.items())
-    return stack(people, by, cells).groupBy(*by, "col1", "val1").agg(F.count("*").alias("n"))
+    counted = (
+        stack(people, [*by, F.lit(person_key).cast("long").alias("key")], cells)
+        .groupBy(*by, "col1", "val1")
+        .agg(F.count("*").alias("n"), F.bit_xor("key").alias("cell_key"))
+    )
+    return counted.drop("cell_key") if person_key is None else counted

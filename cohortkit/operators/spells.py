@@ -21,10 +21,12 @@ def day_before_next(keys: Sequence[str], start: str, ties: Sequence[Column] = ()
     """End date of an observation that holds until the key's next one.
 
     Undated observations come first. Of those on one day the last by ``ties`` prevails, and the
-    others end the day before they start. The last observation of all stays open.
+    others end the day before they start. The last observation of all stays open. One dated at the
+    open end itself is a placeholder, and closes no spell.
     """
     history = Window.partitionBy(*keys).orderBy(start, *ties)
-    return F.lead(F.date_sub(start, 1), 1, OPEN_END).over(history)
+    eve = F.when(F.col(start) == OPEN_END, OPEN_END).otherwise(F.date_sub(start, 1))
+    return F.lead(eve, 1, OPEN_END).over(history)
 
 
 def merge_into_spells(

@@ -16,6 +16,7 @@ from cohortkit.operators.skew import count_copies, salted_join
 from cohortkit.plans.disability.scales import MEASURES
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
+from cohortkit.sources.schemas import SCHEMAS
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -100,7 +101,7 @@ def rows_examined(release: Release) -> DataFrame:
 
 def validate(release: Release, area: ProjectArea) -> DataFrame:
     """Put the failing rows in quarantine, and return how many rows each check saw and failed."""
-    quarantined = area.write(QUARANTINE_TABLE, failing_rows(release), release.stamp())
+    quarantined = area.write(QUARANTINE_TABLE, failing_rows(release), release.stamp(SCHEMAS))
     return (
         append(rows_examined(release), quarantined)
         .groupBy("check_name")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from cohortkit.functions.dates import OPEN_END, quarter_end
+from cohortkit.functions.dates import quarter_end
 from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.spells import day_before_next, join_as_of, merge_into_spells, run_starts
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS, MEASURES
@@ -37,9 +39,7 @@ def _same_day_order() -> list[Column]:
 
 
 def _finish() -> Column:
-    """An observation dated at the open end itself is a placeholder, and closes no spell."""
-    finish = day_before_next(HISTORY, "startdate", _same_day_order())
-    return F.when(F.date_add(finish, 1) == OPEN_END, OPEN_END).otherwise(finish)
+    return day_before_next(HISTORY, "startdate", _same_day_order())
 
 
 def _measurements(records: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def _measurements(records: DataFrame) -> DataFrame:
     return stack(records.repartition("uid"), keep, levels).where(F.isnotnull(LEVEL))
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, per: Sequence[str] = ("uid",)) -> DataFrame:
     """Each person's most recent record, with none of its gaps filled from older ones."""
-    recency = Window.partitionBy("uid").orderBy(F.desc_nulls_last("event_date"), "record_source")
+    recency = Window.partitionBy(*per).orderBy(F.desc_nulls_last("event_date"), "record_source")
     return records.withColumn("n", F.row_number().over(recency)).where(F.col("n") == 1).drop("n")
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from cohortkit.operators.changes import compare_versions
+from cohortkit.operators.changes import changed_rows, compare_after_upsert, compare_versions
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.histories import SPELL_KEY, SPELL_TYPES, TYPE
+from cohortkit.sources.increments import basis_of, increment
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
@@ -16,36 +15,44 @@ from cohortkit.sources.scratch import materialize
 RECORDS_TABLE = "functional_disability"
 SPELLS_TABLE = "functional_disability_spells"
 TABLES = (RECORDS_TABLE, SPELLS_TABLE)
+RECORD_KEY = ("uid", "record_source", "event_date")
+VIEWS = {
+    f"disability_{kind}": f"SELECT * FROM {{table}} WHERE {TYPE} = '{kind}'" for kind in SPELL_TYPES
+}
 
 
 def build_spells(release: Release, area: ProjectArea) -> DataFrame:
     """Store the records and their spells, publish the views, and return the spells."""
-    origin = release.stamp()
-    records = area.write(RECORDS_TABLE, levels.records(release), origin)
-    spells = area.write(SPELLS_TABLE, histories.spells(records), origin)
+    record = release.stamp(levels.INPUTS), basis_of(release, levels.INPUTS)
+    records = area.write(RECORDS_TABLE, levels.records(release), *record)
+    spells = area.write(SPELLS_TABLE, histories.spells(records), *record)
     publish_views(area)
     return spells
 
 
-def merge_spells(release: Release, area: ProjectArea, since: datetime) -> DataFrame:
-    """Merge the rows that arrived ``since`` into the stored spells, however early their dates.
+def merge_spells(release: Release, area: ProjectArea) -> DataFrame:
+    """Merge what a release adds into the stored records and spells, however early its dates.
 
-    Only new and changed spells are written, and merging a delivery again changes nothing.
-    Returns all spells, compared with the earlier ones.
+    Only new and changed rows are written, unless the release does not simply extend the earlier
+    one, as when the crosswalk differs. Returns all spells, compared with the earlier ones.
     """
     before = area.read(SPELLS_TABLE)
-    delivered = materialize(levels.records(release, delivery=release.received_since(since)))
-    touched = area.read(SPELLS_TABLE, among=delivered.select("uid"))
-    changes = histories.spell_changes(touched, delivered)
-    area.upsert(SPELLS_TABLE, changes, SPELL_KEY, release.stamp())
-    publish_views(area)
-    return compare_versions(before, area.read(SPELLS_TABLE), SPELL_KEY)
+    delivery, basis = increment(release, levels.INPUTS, area, TABLES)
+    if delivery is None:
+        return compare_versions(before, build_spells(release, area), SPELL_KEY)
+    record = release.stamp(levels.INPUTS), basis
+    delivered = materialize(levels.records(release, delivery))
+    people = delivered.select("uid")
+    records = area.read(RECORDS_TABLE, among=people)
+    merged = levels.worst_per_day(records.unionByName(delivered))
+    area.upsert(RECORDS_TABLE, changed_rows(records, merged), RECORD_KEY, *record)
+
+    touched = area.read(SPELLS_TABLE, among=people)
+    changes = materialize(histories.spell_changes(touched, delivered))
+    area.upsert(SPELLS_TABLE, changes, SPELL_KEY, *record)
+    return compare_after_upsert(before, touched, changes, SPELL_KEY)
 
 
 def publish_views(area: ProjectArea) -> None:
     """One view of the stored spells per type: ``disability_hearing`` to ``disability_any``."""
-    views = {
-        f"disability_{kind}": f"SELECT * FROM {{table}} WHERE {TYPE} = '{kind}'"
-        for kind in SPELL_TYPES
-    }
-    area.publish(SPELLS_TABLE, views)
+    area.publish(SPELLS_TABLE, VIEWS)

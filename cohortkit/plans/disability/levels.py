@@ -17,6 +17,9 @@ from cohortkit.operators.skew import many_to_many_join, salted_join
 from cohortkit.plans.disability import scales
 from cohortkit.plans.disability.scales import ANY_LEVEL, HIGH, LEVEL_COLUMNS, MEASURES
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
+
+INPUTS = ("survey_responses", "health_assessments", "id_crosswalk")
 
 OBSERVATION = StructType(
     [
@@ -117,7 +120,8 @@ def from_support_needs(assessments: DataFrame, crosswalk: DataFrame) -> DataFram
         *ASSESSMENT, leading_date("completed_text").alias("event_date")
     )
     lines = assessments.where(F.col("dataset") == NEEDS_LINE).select(*ASSESSMENT, "need_code")
-    assessed = many_to_many_join(headers, _links(crosswalk, "moh_uid"), ["moh_uid"])
+    # Stored, or the next join's search for hot keys would run this one again.
+    assessed = materialize(many_to_many_join(headers, _links(crosswalk, "moh_uid"), ["moh_uid"]))
     return (
         many_to_many_join(assessed, lines, ASSESSMENT)
         .withColumns({"record_source": F.lit(NEEDS_SOURCE), **_need_levels()})

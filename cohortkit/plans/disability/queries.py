@@ -68,9 +68,8 @@ def disability_spells_merge(
     """
     release, area = Release(spark, release_dir), ProjectArea(spark, output_dir, database)
     if not area.has(jobs.SPELLS_TABLE):
-        earlier = release.received_before(since)
-        area.write(jobs.SPELLS_TABLE, histories.spells(levels.records(earlier)), earlier.stamp())
-    return jobs.merge_spells(release, area, since).select(*histories.SPELL.names, "merge_action")
+        jobs.build_spells(release.received_before(since), area)
+    return jobs.merge_spells(release, area).select(*histories.SPELL.names, "merge_action")
 
 
 def disability_by_quarter(spark: SparkSession, release_dir: str) -> DataFrame:

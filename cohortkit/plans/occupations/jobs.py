@@ -5,20 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.flags import flag
+from cohortkit.functions.flags import flag, literal_map
 from cohortkit.functions.text import as_integer, text_key
+from cohortkit.operators.changes import compare_versions
 from cohortkit.plans.occupations import texts
+from cohortkit.plans.service.cohort import FORMER, service_cohort
+from cohortkit.plans.service.jobs import build_cohort
+from cohortkit.plans.service.rules import ServiceRules
+from cohortkit.sources.project import LOOKUP_TABLE, with_imported_lookup
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.spreadsheets import read_spreadsheets, write_spreadsheets
 
-LOOKUP_TABLE = "occupation_lookup"
+WORKLIST_INPUTS = ("agency_records", "life_events", LOOKUP_TABLE)
 WORKLIST_TABLE = "occupation_worklist"
 REJECTED_EXPORT = "occupation_lookup_rejected"
 WORKLIST_EXPORT = "occupation_worklist_csv"
 
-# Labels are read as text, so that a rejected row still shows what was typed.
-SPREADSHEET_SCHEMA = "occ_text_raw string, service_related string, ex_service string"
+# Labels are read as text, so that a rejected row still shows what was typed. The counts that
+# a worklist has beside them are for the coders: they are never read, and a sheet may lack them.
+CODING_COLUMNS = ("occ_text_raw", "service_related", "ex_service")
+SPREADSHEET_SCHEMA = """
+    occ_text_raw string, service_related string, ex_service string,
+    n_mentions bigint, n_people bigint
+"""
+
+# The indicators that rest on hand-coded text, and the name for each effect of new coding.
+TEXT_FLAGS = ("occ_birth", "occ_marriage", "occ_civil", "occ_death", "occ_hospital")
+CODING_EFFECTS = {"inserted": "added", "updated": "changed", "unchanged": "unchanged"}
 
 
 def import_lookup(spreadsheet_dir: str, area: ProjectArea) -> DataFrame:
@@ -32,7 +46,8 @@ def import_lookup(spreadsheet_dir: str, area: ProjectArea) -> DataFrame:
         F.when(F.isnull("occ_text_raw") | (F.rtrim("occ_text_raw") == ""), "no text")
         .when(label.isNull() | (label > 1), "service_related is not 0 or 1")
     )
-    rows = read_spreadsheets(area.spark, spreadsheet_dir, SPREADSHEET_SCHEMA)
+    sheets = read_spreadsheets(area.spark, spreadsheet_dir, SPREADSHEET_SCHEMA)
+    rows = sheets.select(*CODING_COLUMNS, "dataset")
     rejected = rows.withColumn("reason", reason).where(F.isnotnull("reason"))
     write_spreadsheets(rejected, area.export_folder(REJECTED_EXPORT))
     lookup = (
@@ -49,8 +64,30 @@ def import_lookup(spreadsheet_dir: str, area: ProjectArea) -> DataFrame:
 
 
 def export_worklist(release: Release, area: ProjectArea) -> DataFrame:
-    """Store the texts that are still to be coded, write them out as CSV, and return them."""
+    """Store the texts that are still to be coded, write sheets to fill in, and return them."""
     uncoded = texts.worklist(texts.mentions(release), release["occupation_lookup"])
-    stored = area.write(WORKLIST_TABLE, uncoded, release.stamp())
-    write_spreadsheets(stored, area.export_folder(WORKLIST_EXPORT))
+    stored = area.write(WORKLIST_TABLE, uncoded, release.stamp(WORKLIST_INPUTS))
+    sheet = stored.selectExpr(
+        "text_key AS occ_text_raw",
+        "string(NULL) AS service_related",
+        "string(NULL) AS ex_service",
+        "n_mentions",
+        "n_people",
+        "dataset",
+    )
+    write_spreadsheets(sheet, area.export_folder(WORKLIST_EXPORT))
     return stored
+
+
+def recode_cohort(
+    release: Release, spreadsheet_dir: str, area: ProjectArea, rules: ServiceRules
+) -> DataFrame:
+    """Import the sheets, store the cohort that they give, and compare it with the release's own.
+
+    Later jobs in this area go on using the imported lookup. The release is not changed.
+    """
+    import_lookup(spreadsheet_dir, area)
+    recoded = build_cohort(with_imported_lookup(release, area), area, rules)
+    compared = compare_versions(service_cohort(release, rules), recoded, ["uid"])
+    effect = literal_map(CODING_EFFECTS)[F.col("merge_action")]
+    return compared.select("uid", *TEXT_FLAGS, FORMER, effect.alias("coding_effect"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans.occupations import jobs, texts
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.project import open_project
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -16,6 +18,18 @@ def import_coded_spreadsheets(
     return jobs.import_lookup(spreadsheet_dir, ProjectArea(spark, output_dir))
 
 
+def apply_hand_coding(
+    spark: SparkSession,
+    release_dir: str,
+    spreadsheet_dir: str,
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Rebuild the cohort on the coded spreadsheets, and show whom the new coding finds."""
+    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir)
+    return jobs.recode_cohort(release, spreadsheet_dir, area, rules)
+
+
 def occupation_text_audit(spark: SparkSession, release_dir: str, word: str = "ARMY") -> DataFrame:
     """Hospital codes beside the texts behind them, to show military ones the coding missed."""
     return texts.codes_given_to(Release(spark, release_dir)["agency_records"], word)
@@ -25,7 +39,7 @@ def occupation_text_worklist(
     spark: SparkSession, release_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The texts that nobody has hand-coded yet, also written as CSV for the coders."""
-    return jobs.export_worklist(Release(spark, release_dir), ProjectArea(spark, output_dir))
+    return jobs.export_worklist(*open_project(spark, release_dir, output_dir))
 
 
 def occupation_text_near_matches(spark: SparkSession, release_dir: str) -> DataFrame:

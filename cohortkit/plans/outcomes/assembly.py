@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from cohortkit.functions.people import resident_between
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.scales import ANY_LEVEL
 from cohortkit.plans.qualifications import awards, highest
+from cohortkit.plans.service import cohort
 from cohortkit.plans.service.cohort import FORMER, service_cohort, with_status
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.schemas import MONEY_TOTAL
 
+INPUTS = (*cohort.INPUTS, *levels.INPUTS, *awards.INPUTS, "person_quarters", "person_details")
 ANALYSIS_TABLE = "analysis_table"
 
 
@@ -29,7 +33,7 @@ def with_earnings(quarters: DataFrame, payroll: DataFrame) -> DataFrame:
     return keyed.join(earnings, ["uid", "quarter"], "left").drop("quarter")
 
 
-def _within_quarters(payroll: DataFrame, quarters: DataFrame) -> DataFrame:
+def within_quarters(payroll: DataFrame, quarters: DataFrame) -> DataFrame:
     """Payroll is the largest table; two constant dates let the scan skip the other years."""
     first_day, last_day = quarters.agg(
         F.trunc(F.min("quarter_start"), "quarter"), quarter_end(F.max("quarter_start"))
@@ -37,13 +41,16 @@ def _within_quarters(payroll: DataFrame, quarters: DataFrame) -> DataFrame:
     return payroll.where(F.col("period_date").between(F.lit(first_day), F.lit(last_day)))
 
 
-def assemble(release: Release, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
+def assemble(
+    release: Release, rules: ServiceRules = DEFAULT_RULES, carry: Sequence[str] = ()
+) -> DataFrame:
     """Cohort status, residence, earnings, disability and qualification at each quarter's end.
 
     After the earnings every step is keyed by person, so they all share one partitioning.
+    ``carry`` names further columns of ``person_quarters`` to keep.
     """
-    quarters = release["person_quarters"].select("uid", "quarter_start")
-    rows = with_earnings(quarters, _within_quarters(release["payroll"], quarters))
+    quarters = release["person_quarters"].select("uid", "quarter_start", *carry)
+    rows = with_earnings(quarters, within_quarters(release["payroll"], quarters))
     rows = histories.levels_by_quarter(rows, levels.records(release), (ANY_LEVEL,))
     rows = highest.level_by_quarter(rows, highest.spells(awards.from_all_sources(release)))
     rows = with_status(rows, service_cohort(release, rules))
@@ -60,10 +67,11 @@ def assemble(release: Release, rules: ServiceRules = DEFAULT_RULES) -> DataFrame
             "earnings",
             ANY_LEVEL,
             awards.LEVEL,
+            *carry,
         )
     )
 
 
 def store(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Store the analysis table in place of an earlier one, and return it."""
-    return area.write(ANALYSIS_TABLE, assemble(release, rules), release.stamp(rules))
+    return area.write(ANALYSIS_TABLE, assemble(release, rules), release.stamp(INPUTS, rules))

@@ -17,6 +17,8 @@ from cohortkit.functions.text import as_integer, code_in
 from cohortkit.operators.skew import salted_join
 from cohortkit.sources.release import Release
 
+INPUTS = ("survey_responses", "education_records")
+
 LEVEL = "qualification_level"
 OVERSEAS = -1
 

@@ -12,6 +12,7 @@ from cohortkit.plans.qualifications.awards import LEVEL
 
 # Bands of levels: school, certificates and diplomas, degrees.
 BANDS = ((1, 3), (4, 6), (7, 10))
+DEGREES = BANDS[-1]
 
 # A level belongs to every quarter whose last day it covers. In SQL, because it is also a view.
 QUARTER_SPELLS = f"""
@@ -25,6 +26,15 @@ WHERE start_date <= end_date
 """
 
 
+def first_awards(awards: DataFrame) -> DataFrame:
+    """A person's first award of each level by each provider: all that matters in this module."""
+    return (
+        awards.where(F.isnotnull("event_date"))
+        .groupBy("uid", LEVEL, "provider_code")
+        .agg(F.min("event_date").alias("event_date"))
+    )
+
+
 def spells(awards: DataFrame) -> DataFrame:
     """Each person's highest level over time, as rising spells without gaps."""
     return record_high_spells(awards, "uid", LEVEL, "event_date")
@@ -40,13 +50,9 @@ def provider_spells(awards: DataFrame, level_spells: DataFrame) -> DataFrame:
 
     A person has at most one row per level and provider, however many awards they hold.
     """
-    first_awards = (
-        awards.where(F.isnotnull("event_date"))
-        .groupBy("uid", LEVEL, "provider_code")
-        .agg(F.min("event_date").alias("start_date"))
-    )
+    firsts = first_awards(awards).withColumnRenamed("event_date", "start_date")
     ends = level_spells.drop("start_date")
-    return salted_join(first_awards, ends, ["uid", LEVEL]).where(
+    return salted_join(firsts, ends, ["uid", LEVEL]).where(
         F.col("start_date") <= F.col("end_date")
     )
 

@@ -7,32 +7,45 @@ from pyspark.sql import DataFrame
 from cohortkit.plans.qualifications import awards, highest
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
+
+INPUTS = (*awards.INPUTS, "person_quarters")
 
 SPELLS_TABLE = "highest_qual"
 PROVIDERS_TABLE = "qual_level_ent"
 MASTER_TABLE = "master_table"
 TABLES = (SPELLS_TABLE, PROVIDERS_TABLE, MASTER_TABLE)
-QUARTER_SPELLS_VIEW = "qualification_quarter_spells"
+QUARTER_SPELLS_VIEW = "qualification_quarters"
 
 
 def update_master(release: Release, area: ProjectArea) -> DataFrame:
     """Set the bands on the master table, store the side tables, and return the master.
 
-    Columns that other jobs have put on this release's master table stay.
+    Columns that other jobs have put on the master table stay. It starts afresh only for another
+    release, or if ``person_quarters`` has changed.
     """
     # The bare copy gets an origin of its own, so that it never passes for the finished table.
-    origin, bare_copy = release.stamp(), release.stamp("bare copy")
-    if not (area.has(MASTER_TABLE, origin) or area.has(MASTER_TABLE, bare_copy)):
-        area.write(MASTER_TABLE, release["person_quarters"], bare_copy)
-    all_awards = awards.from_all_sources(release)
+    origin, bare_copy = release.stamp(INPUTS), release.stamp(["person_quarters"])
+    basis = {"quarters": bare_copy}
+    if not area.has(MASTER_TABLE) or area.basis(MASTER_TABLE) not in ({}, basis):
+        area.write(MASTER_TABLE, release["person_quarters"], bare_copy, basis)
+    all_awards = materialize(highest.first_awards(awards.from_all_sources(release)))
     spells = area.write(SPELLS_TABLE, highest.spells(all_awards), origin)
-    master = area.write(MASTER_TABLE, highest.with_bands(area.read(MASTER_TABLE), spells), origin)
+    banded = highest.with_bands(area.read(MASTER_TABLE), spells)
+    master = area.write(MASTER_TABLE, banded, origin, basis)
     providers = highest.provider_spells(all_awards, spells)
     area.write(PROVIDERS_TABLE, highest.providers_by_quarter(master, providers), origin)
     publish_views(area)
     return master
 
 
+def store_spells(release: Release, area: ProjectArea) -> None:
+    """Store the spells alone, and leave the master table as it is."""
+    area.write(
+        SPELLS_TABLE, highest.spells(awards.from_all_sources(release)), release.stamp(INPUTS)
+    )
+
+
 def publish_views(area: ProjectArea) -> None:
     """The stored spells, aligned to calendar quarters."""
     area.publish(SPELLS_TABLE, {QUARTER_SPELLS_VIEW: highest.QUARTER_SPELLS})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans.qualifications import awards, highest, jobs
 from cohortkit.plans.service.payroll import employment_dates
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -56,8 +57,10 @@ def awards_by_year(spark: SparkSession, release_dir: str) -> DataFrame:
     return awards.yearly_counts(awards.from_providers(education))
 
 
-def qualification_over_service(spark: SparkSession, release_dir: str) -> DataFrame:
+def qualification_over_service(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Each defence employee's highest qualification on entry, on exit and now."""
     release = Release(spark, release_dir)
     spells = highest.spells(awards.from_all_sources(release))
-    return highest.over_service(employment_dates(release["payroll"]), spells)
+    return highest.over_service(employment_dates(release["payroll"], rules), spells)

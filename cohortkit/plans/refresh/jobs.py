@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.reshape import append
 from cohortkit.plans.disability import jobs as disability
+from cohortkit.plans.disability import levels
 from cohortkit.plans.qualifications import jobs as qualifications
 from cohortkit.plans.roll import jobs as roll
+from cohortkit.plans.service import cohort
 from cohortkit.plans.service import jobs as service
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
@@ -37,13 +39,19 @@ UNUSED_COLUMNS = ("received_at", "voyage_id", "registration_id")
 def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Check the release, run the jobs that are not finished, and count what is stored.
 
-    A job is finished if all its tables are stored in full, from this release and these rules.
+    A job is finished if all its tables are stored in full, from these rules and from its own
+    input files as they are now.
     The four jobs that need only the release run side by side; the summary follows them.
     """
     release.check(UNUSED_COLUMNS)
 
-    def run(job: Callable[..., object], tables: Sequence[str], *parameters: object) -> None:
-        origin = release.stamp(*parameters)
+    def run(
+        job: Callable[..., object],
+        inputs: Sequence[str],
+        tables: Sequence[str],
+        *parameters: object,
+    ) -> None:
+        origin = release.stamp(inputs, *parameters)
         if all(area.has(table, origin) for table in tables):
             log.info("already stored: %s", ", ".join(tables))
         else:
@@ -51,20 +59,19 @@ def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_R
             log.info("stored: %s", ", ".join(tables))
 
     independent = [
-        partial(run, roll.link_roll, [roll.LINKS_TABLE]),
-        partial(run, qualifications.update_master, qualifications.TABLES),
-        partial(run, service.build_cohort, service.TABLES, rules),
-        partial(run, disability.build_spells, disability.TABLES),
+        partial(run, roll.link_roll, roll.LINK_INPUTS, [roll.LINKS_TABLE]),
+        partial(run, qualifications.update_master, qualifications.INPUTS, qualifications.TABLES),
+        partial(run, service.build_cohort, cohort.INPUTS, service.TABLES, rules),
+        partial(run, disability.build_spells, levels.INPUTS, disability.TABLES),
     ]
     in_session = inheritable_thread_target(release.spark)
     with ThreadPoolExecutor(len(independent)) as pool:
         for running in [pool.submit(in_session(job)) for job in independent]:
             running.result()
-    run(roll.summarise_roll, [roll.SUMMARY_TABLE], rules)
+    run(roll.summarise_roll, roll.SUMMARY_INPUTS, [roll.SUMMARY_TABLE], rules)
 
-    # Views may have ended with the session of an earlier run.
-    disability.publish_views(area)
-    qualifications.publish_views(area)
+    # A job that was skipped has not named its views in this session.
+    area.attach_views()
     return table_counts(area, TABLES)
 
 

@@ -1,11 +1,13 @@
-"""The entry point for a whole release."""
+"""Entry points for a whole release."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.plans.refresh import views
 from cohortkit.plans.refresh.jobs import refresh
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.project import open_project
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -18,4 +20,13 @@ def release_refresh_run(
     database: str | None = None,
 ) -> DataFrame:
     """Store the ten tables of a release, carrying on after a stop, and count their rows."""
-    return refresh(Release(spark, release_dir), ProjectArea(spark, output_dir, database), rules)
+    return refresh(*open_project(spark, release_dir, output_dir, database), rules)
+
+
+def project_views_publish(
+    spark: SparkSession, release_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the disability and qualification views with the area, and list what they show."""
+    area = ProjectArea(spark, output_dir)
+    views.publish_all(Release(spark, release_dir), area)
+    return views.contents(ProjectArea(spark.newSession(), area.root))

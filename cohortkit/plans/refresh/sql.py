@@ -26,3 +26,18 @@ TABLE_COUNTS = " UNION ALL ".join(
     """
     for name, rows in STORED_TABLES.items()
 )
+
+VIEW_CONTENTS = f"""
+SELECT view_name, level, count(uid) AS n_rows, count(DISTINCT uid) AS n_people,
+       count(*) FILTER (ends = DATE '9999-12-31') AS n_open
+FROM (SELECT unnest(['disability_hearing', 'disability_seeing', 'disability_walking',
+                     'disability_remembering', 'disability_washing', 'disability_communication',
+                     'disability_any', 'qualification_quarters']) AS view_name)
+LEFT JOIN (SELECT 'disability_' || func_disability_type AS view_name, uid,
+                  func_disability_ind AS level, finishdate AS ends
+           FROM ({STORED_TABLES["functional_disability_spells"]})
+           UNION ALL
+           SELECT 'qualification_quarters', uid, qualification_level, end_date
+           FROM ({qualifications.QUALIFICATION_QUARTER_SPELLS})) USING (view_name)
+GROUP BY ALL
+"""

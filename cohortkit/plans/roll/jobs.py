@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame
 from cohortkit.operators.skew import repeat_rows
 from cohortkit.plans.roll import disagreements, linkage, profile, recall
 from cohortkit.plans.roll.crosswalk import Crosswalk
+from cohortkit.plans.service import cohort
 from cohortkit.plans.service.jobs import COHORT_TABLE, build_cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
+LINK_INPUTS = ("service_roll", "id_crosswalk")
+SUMMARY_INPUTS = (*LINK_INPUTS, *cohort.INPUTS, "person_details")
+
 LINKS_TABLE = "roll_clean"
 SUMMARY_TABLE = "roll_summary"
 
@@ -43,17 +47,17 @@ def link_roll(
         report("Agreement of the crosswalks", disagreements.route_agreement(roll, all_routes))
         report("Quality of the linkage", linkage.summary(rows, crosswalk))
     links = repeat_rows(linkage.accepted(rows, crosswalk)).drop("n_copies")
-    return area.write(LINKS_TABLE, links, release.stamp())
+    return area.write(LINKS_TABLE, links, release.stamp(LINK_INPUTS))
 
 
 def summarise_roll(
     release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:
     """Tabulate the stored links against the stored cohort, building either if it is not there."""
-    if not area.has(LINKS_TABLE, release.stamp()):
+    if not area.has(LINKS_TABLE, release.stamp(LINK_INPUTS)):
         link_roll(release, area, report=None)
-    if not area.has(COHORT_TABLE, release.stamp(rules)):
+    if not area.has(COHORT_TABLE, release.stamp(cohort.INPUTS, rules)):
         build_cohort(release, area, rules)
     members = area.read(LINKS_TABLE).select("uid").distinct()
     tables = recall.summary_tables(members, release["person_details"], area.read(COHORT_TABLE))
-    return area.write(SUMMARY_TABLE, tables, release.stamp(rules))
+    return area.write(SUMMARY_TABLE, tables, release.stamp(SUMMARY_INPUTS, rules))

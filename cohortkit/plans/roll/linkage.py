@@ -16,6 +16,7 @@ from cohortkit.operators.skew import many_to_many_join, repeat_rows
 from cohortkit.plans.roll.crosswalk import ID, Crosswalk
 from cohortkit.plans.roll.profile import ID_COLUMNS, partner_counts
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
 
 ID_TYPES = tuple(ID_COLUMNS)
 PARTNER_COUNTS = (
@@ -87,7 +88,8 @@ def candidates(rows: DataFrame, crosswalk: Crosswalk) -> DataFrame:
     """Every candidate in full, with the people that its ids lead to."""
     listed = rows.withColumn("n_copies", F.lit(1))
     for route in ID_TYPES:
-        listed = _with_each_match(listed, crosswalk, route)
+        # Stored, or each later join's search for hot keys would run this one again.
+        listed = materialize(_with_each_match(listed, crosswalk, route))
     uids = [f"uid_{route}" for route in ID_TYPES]
     n_distinct = F.size(F.array_distinct(F.array_compact(F.array(*uids))))
     return repeat_rows(

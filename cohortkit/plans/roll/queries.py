@@ -9,6 +9,7 @@ from cohortkit.plans.roll import disagreements, identities, jobs, linkage, profi
 from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service import cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.project import open_project
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -79,7 +80,7 @@ def roll_summary_report(
     rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How well the cohort found the known former members, in eleven stacked tables."""
-    return jobs.summarise_roll(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)
+    return jobs.summarise_roll(*open_project(spark, release_dir, output_dir), rules)
 
 
 def roll_recall_by_source(

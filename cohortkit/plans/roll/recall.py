@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag
@@ -28,7 +28,9 @@ def with_flags(members: DataFrame, people: DataFrame, cohort: DataFrame) -> Data
     return known.withColumn(RESIDENT, flag(resident_in(REPORT_YEAR)))
 
 
-def summary_tables(members: DataFrame, people: DataFrame, cohort: DataFrame) -> DataFrame:
+def summary_tables(
+    members: DataFrame, people: DataFrame, cohort: DataFrame, person_key: Column | None = None
+) -> DataFrame:
     """Eleven stacked tables of members: two for everyone, nine more for residents."""
     resident = F.col(RESIDENT) == 1
     for_everyone = {
@@ -41,9 +43,8 @@ def summary_tables(members: DataFrame, people: DataFrame, cohort: DataFrame) ->
         "Source": F.when(F.col("identified") == 1, source_label()),
         **demographics(REPORT_YEAR),
     }
-    tables = one_way_tables(
-        with_flags(members, people, cohort), [RESIDENT], {**for_everyone, **for_residents}
-    )
+    flagged = with_flags(members, people, cohort)
+    tables = one_way_tables(flagged, [RESIDENT], {**for_everyone, **for_residents}, person_key)
     return tables.where(resident | F.col("col1").isin(*for_everyone))
 
 

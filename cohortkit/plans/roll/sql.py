@@ -12,10 +12,14 @@ SELECT 'Count of rows' AS label, count(*) AS n FROM service_roll
 UNION ALL
 SELECT 'Count of distinct rows', count(*) FROM ({DISTINCT_ROLL})
 UNION ALL
-SELECT 'Rows identified ' || wording, count(carried)
-FROM (VALUES ('only by swn', 'swn'), ('only by msd', 'msd'), ('only by moh', 'moh'),
-             ('by swn and msd', 'swn msd'), ('by swn and moh', 'swn moh'),
-             ('by msd and moh', 'msd moh'), ('by all three', 'swn msd moh')) AS t(wording, ids)
+SELECT wording, count(carried)
+FROM (VALUES ('Rows identified only by swn', 'swn'),
+             ('Rows identified only by msd', 'msd'),
+             ('Rows identified only by moh', 'moh'),
+             ('Rows identified by swn and msd', 'swn msd'),
+             ('Rows identified by swn and moh', 'swn moh'),
+             ('Rows identified by msd and moh', 'msd moh'),
+             ('Rows identified by all three', 'swn msd moh')) AS t(wording, ids)
 LEFT JOIN (SELECT concat_ws(' ', if(swn_nbr IS NULL, NULL, 'swn'), if(msd_uid IS NULL, NULL, 'msd'),
                             if(moh_uid IS NULL, NULL, 'moh')) AS carried
            FROM ({DISTINCT_ROLL})) ON carried = ids

@@ -7,6 +7,10 @@ and two cohorts built from different rows can be combined without going back to
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +37,24 @@ OCCUPATION_FLAGS = {
 }
 INDUSTRY_FLAGS = {"CEN13": "ind_cen13", "CEN18": "ind_cen18", "HLFS": "ind_hlfs"}
 
+# The source tables that the cohort is built from.
+INPUTS = (
+    "survey_responses",
+    "agency_records",
+    "life_events",
+    "occupation_lookup",
+    "payroll",
+    "benefit_payments",
+)
+
 PAYROLL_SOURCE = "IR"
 PENSION_SOURCE = "MSD"
 # A source's position here is its bit in ``source_mask``.
 SOURCES = tuple(sorted([*OCCUPATION_FLAGS, PAYROLL_SOURCE, PENSION_SOURCE]))
 
-# The year that reports describe, and the status by which former members are told from others.
-REPORT_YEAR = 2021
+# The years that reports describe, the main one, and its status that tells former members apart.
+REPORT_YEARS = (2019, 2021)
+REPORT_YEAR = REPORT_YEARS[-1]
 FORMER = f"former_1_year_{REPORT_YEAR}"
 
 # The indicators behind each kind of data, and the published label of each combination of kinds.
@@ -65,6 +80,17 @@ KIND_LABELS = {
 MANY_KINDS_LABEL = "Three or more sources"
 
 
+def former_in(year: int) -> str:
+    """The status column of the people who had been out of service for a year when a year began."""
+    return f"former_1_year_{year}"
+
+
+def reporting_on(years: Iterable[int], rules: ServiceRules = DEFAULT_RULES) -> ServiceRules:
+    """The rules with a cut-off for each of these years that they have none for."""
+    cutoffs = {former_in(year): date(year - 1, 1, 1) for year in years}
+    return replace(rules, former_cutoffs={**cutoffs, **rules.former_cutoffs})
+
+
 def evidence(
     release: Release, rules: ServiceRules = DEFAULT_RULES, delivery: Release | None = None
 ) -> DataFrame:

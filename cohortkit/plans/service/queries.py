@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.plans.service import cohort, jobs, payroll, pensions, reports, signals
+from cohortkit.plans.service import cohort, eras, exits, jobs, payroll, pensions, reports, signals
 from cohortkit.plans.service.cohort import FORMER
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.project import open_project
 from cohortkit.sources.release import Release
 
 EARLIER_RELEASE = datetime(2020, 10, 1, tzinfo=UTC)
@@ -69,10 +69,14 @@ def life_event_signals(spark: SparkSession, release_dir: str) -> DataFrame:
     return signals.from_life_events(release["life_events"], release["occupation_lookup"])
 
 
-def hospital_signals(spark: SparkSession, release_dir: str) -> DataFrame:
+def hospital_signals(
+    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
     """Hospital stays with a military occupation, coded or in free text."""
     release = Release(spark, release_dir)
-    return signals.from_hospital_stays(release["agency_records"], release["occupation_lookup"])
+    return signals.from_hospital_stays(
+        release["agency_records"], release["occupation_lookup"], rules
+    )
 
 
 def service_signals(
@@ -139,7 +143,7 @@ def service_cohort_build(
     rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store one row of indicators for everyone with any sign of military service."""
-    return jobs.build_cohort(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)
+    return jobs.build_cohort(*open_project(spark, release_dir, output_dir), rules)
 
 
 def cohort_release_upsert(
@@ -153,11 +157,10 @@ def cohort_release_upsert(
 
     If no cohort is stored, the one that held at ``since`` is stored first.
     """
-    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir)
+    release, area = open_project(spark, release_dir, output_dir)
     if not area.has(jobs.COHORT_TABLE):
-        earlier = release.received_before(since)
-        area.write(jobs.COHORT_TABLE, cohort.service_cohort(earlier, rules), earlier.stamp(rules))
-    return jobs.update_cohort(release, area, since, rules).select(
+        jobs.build_cohort(release.received_before(since), area, rules)
+    return jobs.update_cohort(release, area, rules).select(
         "uid",
         "merge_action",
         "n_changed",
@@ -200,23 +203,17 @@ def signal_payroll_timing(
     return reports.signal_timing(signals.from_all_sources(release, rules), employment)
 
 
-def signal_classification_eras(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
-) -> DataFrame:
-    """From when to when each source coded military occupations in each classification."""
-    return reports.classification_eras(service_signals(spark, release_dir, rules))
+def signal_classification_eras(spark: SparkSession, release_dir: str) -> DataFrame:
+    """From when to when each source coded occupations, of any kind, in each classification."""
+    release = Release(spark, release_dir)
+    return eras.classification_eras(release["survey_responses"], release["agency_records"])
 
 
 def service_exit_bounds(
     spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each person's last sign of serving and first sign of having left."""
-    release = Release(spark, release_dir)
-    return reports.exit_bounds(
-        signals.from_all_sources(release, rules),
-        payroll.employment_dates(release["payroll"], rules),
-        pensions.service_payments(release["benefit_payments"], rules),
-    )
+    """Each person's last sign of serving, and the first sign after it of having left."""
+    return exits.exit_bounds(Release(spark, release_dir), rules)
 
 
 def cohort_demographic_tables(

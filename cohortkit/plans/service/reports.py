@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.flags import flag
 from cohortkit.functions.people import demographics, resident_in
-from cohortkit.operators.reshape import append, one_way_tables, record, stack
+from cohortkit.operators.reshape import one_way_tables, record, stack
 from cohortkit.operators.skew import count_copies, salted_join
-from cohortkit.plans.service.cohort import each_source, source_masks
+from cohortkit.plans.service.cohort import REPORT_YEARS, each_source, former_in, source_masks
 
 
 def first_identification(evidence: DataFrame) -> DataFrame:
@@ -68,44 +67,16 @@ def signal_timing(signals: DataFrame, employment_dates: DataFrame) -> DataFrame:
     )
 
 
-def classification_eras(signals: DataFrame) -> DataFrame:
-    """When each source used each classification. Eras that overlap call for care with codes."""
-    return signals.groupBy("source", "occ_standard").agg(
-        F.min("start_date").alias("first_used"),
-        F.max("start_date").alias("last_used"),
-        F.count("*").alias("n_signals"),
-        F.count_distinct("uid").alias("n_people"),
-    )
-
-
-def exit_bounds(signals: DataFrame, employment_dates: DataFrame, pensions: DataFrame) -> DataFrame:
-    """The days between which each person must have left, also where no payroll shows it.
-
-    Pay and a military occupation mean serving; a pension or an occupation that was hand-coded
-    as past means left. ``conflicting`` marks returns to service, and errors.
-    """
-    day, has_left = F.col("start_date"), F.col("ex_service").eqNullSafe(1)
-    sightings = append(
-        signals.where(F.col("occ_flag") == 1).select(
-            "uid", F.when(~has_left, day).alias("serving"), F.when(has_left, day).alias("out")
-        ),
-        employment_dates.select("uid", F.col("last_payment").alias("serving")),
-        pensions.select("uid", day.alias("out")),
-    )
-    return sightings.groupBy("uid").agg(
-        F.max("serving").alias("last_seen_serving"),
-        F.min("out").alias("first_seen_out"),
-        flag(F.min("out") < F.max("serving")).alias("conflicting"),
-    )
-
-
 def demographic_tables(
-    cohort: DataFrame, people: DataFrame, years: Sequence[int] = (2019, 2021)
+    cohort: DataFrame,
+    people: DataFrame,
+    years: Sequence[int] = REPORT_YEARS,
+    person_key: Column | None = None,
 ) -> DataFrame:
     """Age, sex and ethnicity of the residents who had been out of service for a year."""
     cases = (
-        record(ref_year=year, counts=(F.col(f"former_1_year_{year}") == 1) & resident_in(year))
+        record(ref_year=year, counts=(F.col(former_in(year)) == 1) & resident_in(year))
         for year in years
     )
     former = stack(cohort.join(people, "uid"), people.columns, cases).where("counts")
-    return one_way_tables(former, ["ref_year"], demographics(F.col("ref_year")))
+    return one_way_tables(former, ["ref_year"], demographics(F.col("ref_year")), person_key)

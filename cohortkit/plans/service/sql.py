@@ -218,7 +218,8 @@ SELECT tier, serv_code, count(*) AS n_payments, count(DISTINCT uid) AS n_people,
 FROM payments
 LEFT JOIN (SELECT DISTINCT tier, serv_code, 1 AS listed FROM ({PENSION_PAYMENTS}))
      USING (tier, serv_code)
-WHERE regexp_full_match(serv_code, '179|181|20[123589]|21[01]|250|26[03]|27[012]')
+WHERE serv_code IN ('179', '181', '201', '202', '203', '205', '208', '209', '210', '211',
+                    '250', '260', '263', '270', '271', '272')
 GROUP BY ALL
 """
 
@@ -318,21 +319,72 @@ FROM ({SERVICE_SIGNALS}) signal LEFT JOIN ({PAYROLL_TENURE}) paid ON signal.uid
 GROUP BY ALL
 """
 
+
+def _code_form(column: str) -> str:
+    code = f"rtrim({column}, ' ')"
+    return f"""CASE WHEN regexp_full_match({code}, '[0-9]{{1,6}}') THEN length({code}) || '-digit'
+                    WHEN {code} <> '' THEN 'malformed' END"""
+
+
 SIGNAL_CLASSIFICATION_ERAS = f"""
-SELECT source, occ_standard, min(start_date) AS first_used, max(start_date) AS last_used,
-       count(*) AS n_signals, count(DISTINCT uid) AS n_people
-FROM ({SERVICE_SIGNALS}) GROUP BY ALL
+WITH coded AS (
+    SELECT uid, dataset, response_date AS day, {_code_form("occupation_code")} AS classification
+    FROM survey_responses
+    WHERE dataset IN ('census_2013', 'census_2018', 'labour', 'social', 'social_2021')
+    UNION ALL
+    SELECT uid, dataset, response_date, 'old ' || {_code_form("old_occupation_code")}
+    FROM survey_responses
+    WHERE dataset IN ('census_2013', 'census_2018', 'labour', 'social', 'social_2021')
+    UNION ALL
+    SELECT uid, dataset, event_date, {_code_form("occupation_code")}
+    FROM agency_records WHERE dataset IN ('border', 'hospital')
+    UNION ALL
+    SELECT uid, dataset, decided, form
+    FROM (SELECT DISTINCT uid, dataset, application_uid,
+                 'scheme ' || coalesce(scheme_code::VARCHAR, 'unknown') || ' '
+                 || {_code_form("occupation_code")} AS form
+          FROM agency_records WHERE dataset = 'visa_occupation')
+    LEFT JOIN (SELECT uid, application_uid, min(event_date) AS decided FROM agency_records
+               WHERE dataset = 'visa_decision' GROUP BY ALL) USING (uid, application_uid)
+)
+SELECT source, classification, min(coalesce(census_day, day)) AS first_used,
+       max(coalesce(census_day, day)) AS last_used, count(*) AS n_records,
+       count(DISTINCT uid) AS n_people
+FROM coded
+JOIN (VALUES ('census_2013', 'CEN13', DATE '2013-03-05'),
+             ('census_2018', 'CEN18', DATE '2018-03-06'), ('labour', 'HLFS', NULL),
+             ('social', 'GSS18', NULL), ('social_2021', 'GSS18', NULL), ('border', 'Cust', NULL),
+             ('hospital', 'HOSP', NULL), ('visa_occupation', 'IMMIG', NULL)
+     ) AS sources(dataset, source, census_day) USING (dataset)
+WHERE classification IS NOT NULL
+GROUP BY ALL
 """
 
 SERVICE_EXIT_BOUNDS = f"""
-SELECT uid, max(day) FILTER (has_left IS NOT TRUE) AS last_seen_serving,
-       min(day) FILTER (has_left) AS first_seen_out,
-       if(first_seen_out < last_seen_serving, 1, 0) AS conflicting
-FROM (SELECT uid, start_date AS day, ex_service = 1 AS has_left
-      FROM ({SERVICE_SIGNALS}) WHERE occ_flag = 1
-      UNION ALL SELECT uid, period_date, false FROM ({DEFENCE_PAYMENTS})
-      UNION ALL SELECT uid, start_date, true FROM ({PENSION_PAYMENTS}))
-GROUP BY uid
+WITH occupations AS (FROM ({SERVICE_SIGNALS}) WHERE occ_flag = 1),
+paid AS (SELECT uid, max(period_date) AS last_payment FROM ({DEFENCE_PAYMENTS}) GROUP BY uid),
+stated AS (
+    SELECT uid, max(start_date) AS last_stated FROM occupations
+    WHERE source IN ('CEN13', 'CEN18', 'HLFS', 'GSS18', 'ACC', 'Cust', 'IMMIG')
+       OR source IN ('BIR', 'MAR', 'CIV') AND ex_service = 0
+    GROUP BY uid
+), people AS (
+    SELECT uid, last_stated, coalesce(last_payment, last_stated) AS last_seen_serving
+    FROM (SELECT uid FROM occupations UNION SELECT uid FROM paid
+          UNION SELECT uid FROM ({PENSION_PAYMENTS}))
+    LEFT JOIN paid USING (uid) LEFT JOIN stated USING (uid)
+), outside AS (
+    SELECT uid, coalesce(end_date, start_date) AS day FROM occupations WHERE ex_service = 1
+    UNION SELECT uid, start_date FROM ({PENSION_PAYMENTS})
+    UNION SELECT uid, end_date FROM ({LIFE_EVENT_PARTIES}) WHERE party = 'deceased'
+    UNION SELECT uid, last_day(last_payment + INTERVAL 1 MONTH) FROM paid
+          WHERE last_day(last_payment) < (SELECT max(last_payment) FROM paid)
+)
+SELECT uid, last_seen_serving,
+       min(day) FILTER (day >= last_seen_serving OR last_seen_serving IS NULL) AS first_seen_out,
+       if(min(day) < last_seen_serving OR last_stated > first_seen_out, 1, 0) AS conflicting
+FROM people LEFT JOIN outside USING (uid)
+GROUP BY uid, last_seen_serving, last_stated
 """
 
 COHORT_DEMOGRAPHIC_TABLES = f"""

@@ -26,10 +26,17 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
-    def size(self, path: str) -> tuple[int, int]:
-        """Number of files and of bytes at or below a path."""
-        summary = self._fs.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def versions(self, path: str) -> list[tuple[str, int, int]]:
+        """Name, modification time and length of each file at or below a path."""
+        pending, found = [self._path(path)] if self.exists(path) else [], []
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    name = entry.getPath().toString()
+                    found.append((name, entry.getModificationTime(), entry.getLen()))
+        return sorted(found)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -1,0 +1,78 @@
+"""What of a release a job's stored tables cover, and so what a later release adds to them.
+
+A job records, for each source table, the latest load time and the number of rows up to it; for a
+table without load times, a checksum. A later release extends the stored one if these still hold.
+Rows that were corrected in place under their old load time go unnoticed, and need a full build.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.operators.reshape import append
+from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.release import Release
+
+
+class Increment(NamedTuple):
+    """The rows that are new, or none if only a full build will do; and the ``basis`` to record."""
+
+    delivery: Release | None
+    basis: dict
+
+
+def basis_of(release: Release, inputs: Sequence[str], rules: object = None) -> dict:
+    """The record to keep with tables that are built from these inputs under these rules."""
+    return _survey(release, inputs, rules, {})[0]
+
+
+def increment(
+    release: Release,
+    inputs: Sequence[str],
+    area: ProjectArea,
+    tables: Sequence[str],
+    rules: object = None,
+) -> Increment:
+    """What a release adds to a job's tables. Tables built under other rules are refused."""
+    stored, *siblings = (area.basis(name) for name in tables)
+    if stored.get("rules", repr(rules)) != repr(rules):
+        raise ValueError(f"{tables[0]} was built under other rules; build it anew")
+    loaded_until = {name: moment for name, (moment, _) in stored.get("inputs", {}).items()}
+    basis, as_it_was = _survey(release, inputs, rules, loaded_until)
+    if any(recorded != as_it_was for recorded in (stored, *siblings)):
+        return Increment(None, basis)
+    later = {
+        name: release[name].where(F.col("received_at") > F.timestamp_micros(F.lit(moment)))
+        for name, moment in loaded_until.items()
+        if moment is not None
+    }
+    return Increment(release.with_tables(later), basis)
+
+
+def _survey(
+    release: Release, inputs: Sequence[str], rules: object, until: Mapping[str, int | None]
+) -> tuple[dict, dict]:
+    """The record of the whole release, and of its part up to some load times, from one job."""
+
+    def summary(name: str) -> DataFrame:
+        rows = release[name]
+        if "received_at" not in rows.columns:
+            checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)")).cast("string")
+            return rows.agg(F.lit(name).alias("name"), checksum.alias("all"), checksum.alias("old"))
+        loaded = F.unix_micros("received_at")
+        is_new = F.coalesce(loaded > F.lit(until.get(name)), F.isnotnull(loaded))
+        return rows.agg(
+            F.lit(name).alias("name"),
+            F.count("*").cast("string").alias("all"),
+            F.count_if(~is_new).cast("string").alias("old"),
+            F.max(loaded).alias("latest"),
+        )
+
+    found = append(*map(summary, inputs)).collect()
+    whole = {row["name"]: [row["latest"], row["all"]] for row in found}
+    part = {row["name"]: [until.get(row["name"]), row["old"]] for row in found}
+    return {"rules": repr(rules), "inputs": whole}, {"rules": repr(rules), "inputs": part}

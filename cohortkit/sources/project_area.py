@@ -4,6 +4,7 @@ Plain Parquet cannot be overwritten while it is being read, and a write that sto
 would lose the table. So every write goes to a new folder, ``<root>/<table>/table_version=<n>``,
 and counts only once the note ``_table.json`` lies beside its files. Nothing is ever deleted
 here: :meth:`ProjectArea.superseded` lists the folders that a retention policy may remove.
+Views are kept as their definitions, under ``<root>/_views``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cohortkit.sources.scratch import new_folder
 # Upserts are folded into one folder when a table would otherwise span more than this many.
 MAX_VERSIONS_PER_TABLE = 16
 
+VIEWS = "_views"
+
 NEWEST_PER_KEY = """(
     SELECT * EXCEPT (table_version, newness)
     FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY table_version DESC) AS newness
@@ -38,13 +41,14 @@ class _Note:
     origin: str | None
     versions: list[int]
     key: list[str] = field(default_factory=list)
+    basis: dict = field(default_factory=dict)
 
 
 class ProjectArea:
     """Tables that are replaced or changed atomically, with one writer per table at a time.
 
-    Without a ``root`` the area is a new folder under ``spark.checkpoint.dir``. Views go to the
-    catalog ``database`` if one is named, and otherwise last as long as the session.
+    Without a ``root`` the area is a new folder under ``spark.checkpoint.dir``. Views stay with the
+    area. For SQL they are named in the catalog ``database`` if there is one, else in the session.
     """
 
     def __init__(
@@ -60,6 +64,11 @@ class ProjectArea:
         note = self._note(name)
         return note is not None and (origin is None or note.origin in (None, origin))
 
+    def basis(self, name: str) -> dict:
+        """What the job that wrote a table recorded with it; nothing if there is no such table."""
+        note = self._note(name)
+        return note.basis if note else {}
+
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
@@ -79,20 +88,28 @@ class ProjectArea:
         newest = NEWEST_PER_KEY.format(key=", ".join(note.key), versions="{versions}")
         return self.spark.sql(newest, versions=rows)
 
-    def write(self, name: str, rows: DataFrame, origin: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, origin: str | None = None, basis: dict | None = None
+    ) -> DataFrame:
         """Replace a table and return it as stored. ``rows`` may be computed from the table.
 
-        ``origin`` says what the table was built from; leaving it out keeps the earlier one.
+        ``origin`` says what the table was built from, and ``basis`` is what a later update needs to
+        know. Both are committed with the rows; leaving one out keeps the earlier one.
         """
-        if origin is None and (earlier := self._note(name)):
-            origin = earlier.origin
+        if earlier := self._note(name):
+            origin, basis = origin or earlier.origin, basis or earlier.basis
         version = self._next_version(name)
         rows.write.parquet(self._folder(name, version))
-        self._commit(name, _Note(rows.schema.jsonValue(), origin, [version]))
+        self._commit(name, _Note(rows.schema.jsonValue(), origin, [version], basis=basis or {}))
         return self.read(name)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], origin: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        origin: str | None = None,
+        basis: dict | None = None,
     ) -> None:
         """Insert ``rows``, which are unique by ``key``, in place of stored rows with that key.
 
@@ -103,7 +120,8 @@ class ProjectArea:
         columns = StructType.fromJson(note.schema).toNullable()
         rows.select(columns.names).to(columns).write.parquet(self._folder(name, version))
         versions = [*note.versions, version]
-        self._commit(name, _Note(note.schema, origin or note.origin, versions, list(key)))
+        origin, basis = origin or note.origin, basis or note.basis
+        self._commit(name, _Note(note.schema, origin, versions, list(key), basis))
         if len(versions) > MAX_VERSIONS_PER_TABLE:
             self.compact(name)
 
@@ -111,9 +129,9 @@ class ProjectArea:
         """Fold a table's upserts into one full version, which is cheaper to read."""
         self.write(name, self.read(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table. Unlike the other writes, a stop can leave only some of them."""
-        rows.write.mode("append").parquet(self.declare(name, rows.schema))
+        rows.write.partitionBy(*partition_by).parquet(self.declare(name, rows.schema), "append")
 
     def declare(self, name: str, schema: StructType) -> str:
         """Create an empty table unless it exists, and return the folder to append files to."""
@@ -124,16 +142,25 @@ class ProjectArea:
         return self._folder(name, note.versions[0])
 
     def publish(self, name: str, views: Mapping[str, str]) -> None:
-        """Create or replace views from queries in which ``{table}`` is the table as it is now."""
-        if self.database:
-            stored = self._as_sql(name)
-            for view, query in views.items():
-                definition = query.format(table=stored)
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view} AS {definition}")
-        else:
-            table = self.read(name)
-            for view, query in views.items():
-                self.spark.sql(query, table=table).createOrReplaceTempView(view)
+        """Keep views of a table, as queries in which ``{table}`` stands for its current rows."""
+        entry = f"{VIEWS}/{name}"
+        kept = self.basis(entry)
+        if kept != (wanted := {**kept, **views}):
+            self._commit(entry, _Note({}, None, [self._next_version(entry)], basis=wanted))
+        self.attach_views(name)
+
+    def view(self, view: str) -> DataFrame:
+        """The rows of a view, from its table as it is now."""
+        for table in self._files.names(f"{self.root}/{VIEWS}"):
+            if query := self.basis(f"{VIEWS}/{table}").get(view):
+                return self.spark.sql(query, table=self.read(table))
+        raise LookupError(f"no view {view} in {self.root}")
+
+    def attach_views(self, name: str | None = None) -> None:
+        """Make the area's views, or those of one table, known to SQL by their names."""
+        for table in self._files.names(f"{self.root}/{VIEWS}"):
+            if name in (None, table):
+                self._attach(table, self.basis(f"{VIEWS}/{table}"))
 
     def export_folder(self, name: str) -> str:
         """A new folder for files that people will open, such as a worklist or rejected rows."""
@@ -148,6 +175,17 @@ class ProjectArea:
         oldest_in_use = self._required_note(name).versions[0]
         return [self._folder(name, v) for v in self._versions(name) if v < oldest_in_use]
 
+    def _attach(self, name: str, views: Mapping[str, str]) -> None:
+        if self.database:
+            stored = self._as_sql(name)
+            for view, query in views.items():
+                definition = query.format(table=stored)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{view} AS {definition}")
+        else:
+            table = self.read(name)
+            for view, query in views.items():
+                self.spark.sql(query, table=table).createOrReplaceTempView(view)
+
     def _as_sql(self, name: str) -> str:
         note = self._required_note(name)
         scans = {version: f"parquet.`{self._folder(name, version)}`" for version in note.versions}
@@ -185,3 +223,4 @@ class ProjectArea:
     def _commit(self, name: str, note: _Note) -> None:
         path = f"{self._folder(name, note.versions[-1])}/_table.json"
         self._files.write_text(path, json.dumps(asdict(note)))
+        self.attach_views(name)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +22,23 @@ class ReleaseError(ValueError):
 
 @dataclass(frozen=True)
 class Release:
-    """Source tables by name, read with their declared schemas: ``release["payroll"]``."""
+    """Source tables by name, read with their declared schemas: ``release["payroll"]``.
+
+    ``release_id`` tells one release from another; by default its location does.
+    """
 
     spark: SparkSession
     location: str
-    received_from: datetime | None = None
+    release_id: str | None = None
     received_until: datetime | None = None
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
     _tables: dict[str, DataFrame] = field(
         default_factory=dict, init=False, repr=False, compare=False
     )
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.substitutes:
+            return self.substitutes[name]
         if name not in self._tables:
             self._tables[name] = self._read(name)
         return self._tables[name]
@@ -46,9 +51,9 @@ class Release:
         """The release as it stood at an earlier moment. Tables without load times stay whole."""
         return replace(self, received_until=moment)
 
-    def received_since(self, moment: datetime) -> Release:
-        """Only the rows loaded from a moment on. Tables without load times stay whole."""
-        return replace(self, received_from=moment)
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> Release:
+        """The release with other rows in place of some of its tables."""
+        return replace(self, substitutes={**self.substitutes, **tables})
 
     def check(self, unused_columns: Collection[str] = ()) -> None:
         """Raise a :class:`ReleaseError` that lists every way in which the schemas are broken."""
@@ -56,21 +61,18 @@ class Release:
         if problems:
             raise ReleaseError(f"release {self.location} is unusable: {'; '.join(problems)}")
 
-    def stamp(self, *parameters: object) -> str:
-        """Identify results that were built from this release with these parameters."""
-        identity = (self._sizes, self.received_from, self.received_until, parameters)
-        return hashlib.sha256(repr(identity).encode()).hexdigest()
-
-    @cached_property
-    def _sizes(self) -> dict[str, tuple[int, int]]:
+    def stamp(self, inputs: Collection[str], *parameters: object) -> str:
+        """Identify results built from these tables, as their files are now, and parameters."""
         files = Files(self.spark, str(self.location))
-        paths = filter(files.exists, map(self.path, SCHEMAS))
-        return {files.canonical(path): files.size(path) for path in paths}
+        identity = [self.release_id or files.canonical(str(self.location)), self.received_until]
+        for name in sorted(set(inputs)):
+            identity += files.versions(self.path(name))
+            if name in self.substitutes:
+                identity += sorted(self.substitutes[name].inputFiles())
+        return hashlib.sha256(repr((identity, parameters)).encode()).hexdigest()
 
     def _read(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if self.received_from and "received_at" in rows.columns:
-            rows = rows.where(F.col("received_at") >= self.received_from)
         if self.received_until and "received_at" in rows.columns:
             rows = rows.where(F.col("received_at") < self.received_until)
         return rows

@@ -7,6 +7,8 @@ outer spaces come back exactly as they went out.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CSV_DIALECT = {
     "header": True,
@@ -17,12 +19,27 @@ CSV_DIALECT = {
 }
 
 
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder as CSV files with a header."""
+    rows.write.options(**CSV_DIALECT).csv(folder)
+
+
 def write_spreadsheets(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as ``dataset=<name>/*.csv``."""
     rows.write.options(**CSV_DIALECT, quoteAll=True).partitionBy("dataset").csv(folder)
 
 
 def read_spreadsheets(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read ``dataset=<name>/*.csv``. A header that contradicts ``schema`` is an error."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.schema(f"{schema}, dataset string").csv(folder).fillna({"dataset": ""})
+    """Read ``dataset=<name>/*.csv``. A sheet may lack the last columns, but not contradict any."""
+
+    def read(columns: str, header: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True).option("header", header)
+        return reader.schema(f"{columns}, dataset string").csv(folder)
+
+    names = StructType.fromDDL(schema).names
+    lines = read(", ".join(f"{name} string" for name in names), header=False)
+    header = F.first(F.lower(F.concat_ws(",", *names, F.lit("")))).alias("header")
+    headers = lines.groupBy("_metadata.file_path").agg(header)
+    if wrong := headers.where(~F.lit(f"{','.join(names)},").startswith(F.col("header"))).first():
+        raise ValueError(f"CSV header does not conform to {names} in {wrong.file_path}")
+    return read(schema, header=True).fillna({"dataset": ""})

@@ -100,3 +100,48 @@ def test_merge_completes_an_assessment_whose_other_half_came_earlier(spark, rele
     assert of_hearing(queries.disability_spells_merge(spark, release)) == bag(
         [("SOCRATES", 2, day("2012-03-05"), OPEN_END, "inserted")]
     )
+
+
+def test_transitions_and_the_latest_record(records):
+    assert of_hearing(histories.transitions(records)) == bag(
+        [
+            ("IRAI", 2, "CEN2018", 1, 1, 1, 0.0),
+            ("CEN2018", 1, "IRAI", 2, 1, 1, 757.0),
+            ("IRAI", 2, "IRAI", 2, 1, 1, 276.0),
+        ]
+    )
+    assert histories.latest_records(records).first().event_date == day("2021-01-01")
+
+
+def test_five_sources_come_onto_one_scale(spark, release_of):
+    assessment = dict(moh_uid=5, assessment_id=6, client_uid=7)
+    release = release_of(
+        survey_responses=[
+            dict(dataset="census_2018", uid=1, age_code="040", dif_hearing="2", dif_walking="7"),
+            dict(dataset="census_2018", uid=2, age_code="004", dif_hearing="4"),
+            dict(dataset="social", uid=1, dif_hearing="11", dif_walking="14"),
+            dict(dataset="social", uid=1, dif_hearing="12", dif_walking="11"),
+            dict(dataset="labour_disability", hlfs_uid=8, dif_hearing="11"),
+        ],
+        health_assessments=[
+            dict(dataset="aged_care", uid=1, assessment_type="HC", walking=0, stairs_perform=4),
+            dict(dataset="aged_care", uid=2, assessment_type="CA", hearing=4),
+            dict(assessment, dataset="needs_assessment", completed_text="05MAR12"),
+            dict(assessment, dataset="support_need", need_code=1003),
+        ],
+        id_crosswalk=[dict(uid=1, dataset="concordance", moh_uid=5, hlfs_uid=8)],
+    )
+    shown = ["uid", "record_source", "dv_hearing", "dv_walking", "overall_dv_indication"]
+    assert bag(queries.disability_records(spark, release).select(shown)) == bag(
+        [
+            (1, "CEN2018", 1, None, 0),
+            (1, "GSS", 1, 2, 1),
+            (1, "HLFS", 0, None, 0),
+            (1, "IRAI", None, 2, 1),
+            (1, "SOCRATES", 2, None, 1),
+        ]
+    )
+    needs = queries.support_need_levels(spark, release).select("uid", "event_date", "dv_hearing")
+    assert bag(needs) == bag([(1, day("2012-03-05"), 2)])
+    surveyed = queries.survey_difficulty_levels(spark, release).select(shown[1:3])
+    assert bag(surveyed) == bag([("CEN2018", 1), ("GSS", 0), ("GSS", 1), ("HLFS", 0)])

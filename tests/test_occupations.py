@@ -1,5 +1,6 @@
 """Free-text occupations. The texts are made up, and mistyped or garbled on purpose."""
 
+import csv
 import random
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from cohortkit import Release
 from cohortkit.operators.similarity import join_within_two_edits
 from cohortkit.plans.occupations import jobs, queries, sql
+from cohortkit.plans.service.queries import service_cohort_build
 from cohortkit.sources.spreadsheets import read_spreadsheets, write_spreadsheets
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.releases import TEXTS
@@ -81,7 +83,8 @@ def sheet(folder: Path, text: str) -> str:
 
 def rejected_rows(area):
     (export,) = Path(area.root, jobs.REJECTED_EXPORT).iterdir()
-    return read_spreadsheets(area.spark, str(export), f"{jobs.SPREADSHEET_SCHEMA}, reason string")
+    columns = ", ".join(f"{name} string" for name in (*jobs.CODING_COLUMNS, "reason"))
+    return read_spreadsheets(area.spark, str(export), columns)
 
 
 def test_import_merges_repeats_and_sets_rejected_rows_aside(spark, tmp_path, area):
@@ -116,6 +119,39 @@ def test_import_refuses_a_sheet_with_swapped_columns(tmp_path, area):
 def test_worklist_files_hold_the_worklist(spark, awkward_dir, area):
     worklist = jobs.export_worklist(Release(spark, awkward_dir), area)
     (export,) = Path(area.root, jobs.WORKLIST_EXPORT).iterdir()
-    columns = "text_key string, n_mentions bigint, n_people bigint"
-    written = read_spreadsheets(spark, str(export), columns)
+    sheets = read_spreadsheets(spark, str(export), jobs.SPREADSHEET_SCHEMA)
+    written = sheets.withColumnRenamed("occ_text_raw", "text_key")
     assert_matches_sql(written.select(worklist.columns), awkward_dir, sql.OCCUPATION_TEXT_WORKLIST)
+
+
+def test_a_text_labelled_on_the_worklist_reaches_the_cohort(spark, release_of, tmp_path, area):
+    stays = [(1, 'Ex "Navy", cook'), (2, "soldier"), (3, "baker"), (4, 'ex "navy", cook ')]
+    release = release_of(
+        agency_records=[
+            *(dict(dataset="hospital", uid=uid, occupation_text=text) for uid, text in stays),
+            dict(dataset="border", uid=4, occupation_code="4411"),
+        ],
+        life_events=[dict(dataset="birth", party1_uid=5, party1_text='ex "navy", cook')],
+        occupation_lookup=[dict(dataset="hospital", occ_text_raw="Soldier", service_related=1)],
+    )
+    queries.occupation_text_worklist(spark, release, area.root)
+    (exported,) = Path(area.root, jobs.WORKLIST_EXPORT).glob("*/dataset=hospital/*.csv")
+    header, *lines = csv.reader(exported.read_text().splitlines())
+    returned = tmp_path / "returned" / "dataset=hospital"
+    returned.mkdir(parents=True)
+    with (returned / "coded.csv").open("w", newline="") as sheet:
+        labelled = ([text, "1" * ("navy" in text), *rest] for text, _, *rest in lines)
+        csv.writer(sheet).writerows([header, *labelled])
+
+    for _ in range(2):
+        effects = queries.apply_hand_coding(spark, release, str(returned.parent), area.root)
+        assert bag(effects.select("uid", "occ_hospital", "coding_effect")) == bag(
+            [(1, 1, "added"), (2, 1, "unchanged"), (4, 1, "changed")]
+        )
+    assert bag(
+        service_cohort_build(spark, release, area.root).select("uid")
+    ) == bag([[1], [2], [4]])
+    still_open = queries.occupation_text_worklist(spark, release, area.root)
+    assert bag(still_open.select("dataset", "text_key")) == bag(
+        [("hospital", "baker"), ("registry", 'ex "navy", cook')]
+    )

@@ -1,13 +1,17 @@
 """Highest qualifications, and the update of the master table."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import Release
 from cohortkit.functions.dates import OPEN_END
-from cohortkit.plans.qualifications import highest, jobs, sql
+from cohortkit.plans.qualifications import highest, jobs, queries, sql
+from cohortkit.plans.service.rules import ServiceRules
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.releases import day
+from tests.support.releases import day, write_table
 
 
 @pytest.fixture
@@ -79,3 +83,58 @@ def test_update_replaces_bands_and_keeps_the_columns_of_other_jobs(spark, awkwar
 def test_a_new_release_gets_a_new_master_table(spark, awkward_dir, empty_dir, area):
     jobs.update_master(Release(spark, awkward_dir), area)
     assert jobs.update_master(Release(spark, empty_dir), area).isEmpty()
+
+
+def test_awards_of_every_source_and_the_reports_on_them(spark, release_of):
+    leaver = dict(dataset="leaver", award_year=2008, attain_code=24, year_level=12)
+    records = [
+        dict(leaver, eligibility="Domestic ", provider_code=" 12"),
+        dict(leaver, eligibility="FOREIGN"),
+        dict(dataset="tertiary", award_year=2016, level_code=7, provider_code="x"),
+        dict(dataset="school", award_year=2007, level_code=99),
+        dict(dataset="industry", end_date=day("2012-06-30"), awarded_1=0, awarded_4=2),
+    ]
+    paid = dict(uid=1, employer_id=5, gross=Decimal(100))
+    release = release_of(
+        education_records=[dict(record, uid=1) for record in records],
+        survey_responses=[dict(dataset="census_2013", uid=1, highest_qual_code="03")],
+        person_details=[dict(uid=1, birth_year=1991)],
+        payroll=[dict(paid, period_date=day(date)) for date in ("2010-01-31", "2014-01-31")],
+    )
+    assert bag(queries.qualification_awards(spark, release).drop("uid")) == bag(
+        [
+            (12, day("2008-12-01"), 2, "leavers"),
+            (None, day("2012-06-30"), 4, "industry"),
+            (None, day("2013-03-05"), 3, "cen2013"),
+            (None, day("2016-12-01"), 7, "tertiary"),
+        ]
+    )
+    assert bag(queries.awards_by_year(spark, release)) == bag(
+        [
+            (2008, "leavers", 2, 1, 1, 1),
+            (2012, "industry", 4, 1, 1, 0),
+            (2016, "tertiary", 7, 1, 1, 0),
+        ]
+    )
+    moved = queries.census_award_proxy_dates(spark, release)
+    assert bag(moved) == bag([(1, "cen2013", 3, day("2009-12-01"), 1)])
+    over_service = queries.qualification_over_service(
+        spark, release, ServiceRules(employer_ids=(5,))
+    )
+    assert bag(over_service) == bag([(1, day("2010-01-31"), day("2014-01-31"), 2, 4, 7)])
+
+
+def test_only_changed_quarters_restart_the_master_table(spark, release_of, area):
+    quarter = dict(uid=1, quarter_start=day("2020-01-01"))
+    folder = release_of(person_quarters=[quarter])
+    master = jobs.update_master(Release(spark, folder), area)
+    area.write(jobs.MASTER_TABLE, master.withColumn("in_work", F.lit(1)))
+
+    def after_rewriting(table, rows):
+        write_table(Path(folder, f"{table}.parquet"), table, rows)
+        return jobs.update_master(Release(spark, folder), area).first()
+
+    degree = dict(uid=1, dataset="tertiary", award_year=2010, level_code=7)
+    updated = after_rewriting("education_records", [degree])
+    assert (updated.in_work, updated.qual_level__7_10) == (1, 1)
+    assert "in_work" not in after_rewriting("person_quarters", [dict(quarter, uid=2)])

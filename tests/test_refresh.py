@@ -10,6 +10,7 @@ from cohortkit.plans.refresh.queries import release_refresh_run
 from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.sources.release import ReleaseError
 from tests.support.compare import assert_matches_sql
+from tests.support.releases import write_table
 
 
 def tables_written(area, run):
@@ -52,3 +53,15 @@ def test_nothing_is_written_for_a_broken_release(spark, tmp_path, area):
     with pytest.raises(ReleaseError):
         release_refresh_run(spark, str(tmp_path / "no release"), area.root)
     assert not Path(area.root).exists()
+
+
+def test_a_correction_of_the_same_size_redoes_only_the_jobs_that_read_it(spark, release_of, area):
+    pension = dict(uid=1, tier=1, serv_code="181")
+    folder = release_of(benefit_payments=[pension])
+    release_refresh_run(spark, folder, area.root)
+    write_table(
+        Path(folder, "benefit_payments.parquet"), "benefit_payments", [pension | {"uid": 2}]
+    )
+    redone = tables_written(area, lambda: release_refresh_run(spark, folder, area.root))
+    assert redone == {"cohort_population", "cohort_2019", "pension_ranges", "roll_summary"}
+    assert area.read("cohort_population").first().uid == 2

@@ -1,13 +1,18 @@
 """Hot keys are spread over tasks, and plans read and shuffle no more than they must."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortkit.operators.medians import exact_medians
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
 from cohortkit.plans.qualifications import queries as qualifications
+from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.service import queries as service
+from cohortkit.sources.scratch import materialize
 from tests.support.compare import bag
 from tests.support.plans import executed_plan, largest_share
 
@@ -71,6 +76,29 @@ def test_repeating_undoes_counting_and_spreads_a_large_count(cluster):
     assert largest_share(repeated) < 0.08
 
 
+def test_known_counts_spare_the_second_reading_of_the_rows(cluster):
+    rows = cluster.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    joined = salted_join(rows, materialize(rows.groupBy("k").count()), ["k"], "inner", "count")
+    assert executed_plan(joined).count("Range") == 1
+    assert largest_share(joined) < 0.08
+
+
+def test_medians_equal_those_of_gathered_groups(cluster):
+    rows = cluster.range(20_001).selectExpr(
+        "struct(nullif(id % 3 * (id % 4), 1) AS part) AS k",
+        "nullif(CAST(xxhash64(id) % 5000 * (id % 2) + id % 4 AS decimal(12, 2)), 7) AS v",
+    )
+    assert bag(exact_medians(rows, "k", "v")) == bag(rows.groupBy("k").agg(F.median("v")))
+
+
+@pytest.mark.parametrize("query", [roll.roll_link_checks, disability.support_need_levels])
+def test_chained_joins_scan_no_input_more_than_twice_without_broadcasts(cluster, sample_dir, query):
+    result = query(cluster, sample_dir)
+    result.collect()
+    plan, _ = executed_plan(result).split("== Initial Plan ==")
+    assert max(Counter(re.findall(r"Location: \w+\(.*?\)\[(.*?)\]", plan)).values()) <= 2
+
+
 def test_payroll_scan_is_filtered_and_pruned(cluster, sample_dir):
     plan = executed_plan(service.payroll_tenure(cluster, sample_dir))
     assert "EqualTo(employer_id,7600001)" in plan

@@ -137,3 +137,135 @@ def test_upsert_pairs_an_old_visa_occupation_with_a_new_decision(spark, release_
     ]
     changes = queries.cohort_release_upsert(spark, release_of(agency_records=records))
     assert bag(changes) == bag([(1, "inserted", None, None, 1)])
+
+
+def test_exits_are_bracketed_by_pay_statements_pensions_and_death(spark, release_of):
+    def crossing(uid, date):
+        return dict(dataset="border", uid=uid, occupation_code="4411", event_date=day(date))
+
+    death = dict(dataset="death", event_year=2010, event_month=2, deceased_text="soldier")
+    release = release_of(
+        payroll=[pay(1, "2015-01-31"), pay(2, "2022-05-31"), pay(3, "2018-06-30")],
+        benefit_payments=[
+            dict(uid=uid, tier=1, serv_code="181", start_date=day("2005-01-01")) for uid in (3, 4)
+        ],
+        agency_records=[crossing(4, "2001-07-01"), crossing(4, "1999-01-01")],
+        life_events=[
+            dict(death, deceased_uid=5),
+            dict(death, deceased_uid=9, deceased_text="baker"),
+            dict(
+                dataset="marriage", event_date=day("1990-01-01"), party1_uid=6, party1_text="army"
+            ),
+        ],
+        occupation_lookup=[
+            dict(dataset="registry", occ_text_raw="soldier", service_related=1, ex_service=0),
+            dict(dataset="registry", occ_text_raw="army", service_related=1),
+        ],
+    )
+    assert bag(queries.service_exit_bounds(spark, release)) == bag(
+        [
+            (1, day("2015-01-31"), day("2015-02-28"), 0),
+            (2, day("2022-05-31"), None, 0),
+            (3, day("2018-06-30"), day("2018-07-31"), 1),
+            (4, day("2001-07-01"), day("2005-01-01"), 0),
+            (5, None, day("2010-02-28"), 0),
+            (6, None, None, 0),
+        ]
+    )
+
+
+def test_eras_include_those_without_a_military_code(spark, release_of):
+    crossings = [(1, "123", "1997-07-01"), (2, "999 ", "2009-06-30"), (1, "4411", "2009-07-01")]
+    crossings += [(1, "2222", "2018-10-23"), (1, "x", "2000-01-01"), (1, None, "1990-01-01")]
+    visa = dict(uid=1, application_uid=7)
+    records = [
+        *(
+            dict(dataset="border", uid=u, occupation_code=c, event_date=day(d))
+            for u, c, d in crossings
+        ),
+        dict(visa, dataset="visa_occupation", scheme_code=0, occupation_code="12345"),
+        dict(visa, dataset="visa_decision", event_date=day("2003-03-03")),
+    ]
+    assert bag(
+        queries.signal_classification_eras(spark, release_of(agency_records=records))
+    ) == bag(
+        [
+            ("Cust", "3-digit", day("1997-07-01"), day("2009-06-30"), 2, 2),
+            ("Cust", "4-digit", day("2009-07-01"), day("2018-10-23"), 2, 1),
+            ("Cust", "malformed", day("2000-01-01"), day("2000-01-01"), 1, 1),
+            ("IMMIG", "scheme 0 5-digit", day("2003-03-03"), day("2003-03-03"), 1, 1),
+        ]
+    )
+
+
+def test_pensions_count_a_code_only_in_its_own_tier(spark, release_of):
+    january, march, june = day("2010-01-01"), day("2010-03-01"), day("2010-06-01")
+    daily = dict(uid=1, serv_code="181", period_nbr=10, daily_gross=Decimal("2.50"))
+    release = release_of(
+        benefit_payments=[
+            dict(daily, tier=1, start_date=january, end_date=march),
+            dict(daily, tier=1, start_date=march, end_date=june, serv_code="181 "),
+            dict(daily, tier=2, start_date=june),
+            dict(
+                uid=1, tier=3, serv_code="250", start_date=june, end_date=march, amount=Decimal(70)
+            ),
+            dict(uid=2, tier=1, serv_code="100"),
+        ]
+    )
+    paid = queries.pension_payments(spark, release).select("tier", "length_days", "total_payment")
+    assert bag(paid) == bag([(1, 10, 25), (1, 10, 25), (3, -92, 70)])
+    assert bag(queries.pension_summary(spark, release)) == bag(
+        [(1, 1, january, 0, None, 1, june, 1)]
+    )
+    assert bag(queries.pension_receipt_ranges(spark, release)) == bag(
+        [(1, "181", january, june), (1, "250", june, march)]
+    )
+    audit = queries.pension_code_audit(spark, release).select("tier", "n_payments", "counted")
+    assert bag(audit) == bag([(1, 2, 1), (2, 1, 0), (3, 1, 1)])
+
+
+def test_reports_on_three_people_whom_several_sources_find(spark, release_of):
+    def contact(dataset, uid, date, **fields):
+        return dict(dataset=dataset, uid=uid, event_date=day(date), **fields)
+
+    release = release_of(
+        survey_responses=[
+            dict(dataset="census_2013", uid=1, occupation_code="441111"),
+            dict(
+                dataset="social", uid=3, occupation_code="139111", response_date=day("2018-05-01")
+            ),
+        ],
+        agency_records=[
+            contact("accident", 1, "2016-01-01", occupation_text="Armed Forces"),
+            contact("border", 1, "2020-01-01", occupation_code="4411"),
+            contact("border", 2, "2011-01-01", occupation_code="441111"),
+        ],
+        payroll=[pay(1, "2015-01-31"), pay(1, "2019-01-31")],
+    )
+    found = queries.service_signals(spark, release).select("uid", "source", "occ_code")
+    assert bag(found) == bag(
+        [(1, "CEN13", "441111"), (1, "ACC", "51551"), (1, "Cust", "4411")]
+        + [(2, "Cust", "441111"), (3, "GSS18", "139111")]
+    )
+    assert bag(queries.cohort_first_identification(spark, release)) == bag(
+        [
+            (1, day("2013-03-05"), "CEN13", 4),
+            (2, day("2011-01-01"), "Cust", 1),
+            (3, day("2018-05-01"), "GSS18", 1),
+        ]
+    )
+    assert bag(queries.signal_payroll_timing(spark, release).select("source", "timing")) == bag(
+        [("CEN13", "before"), ("ACC", "during"), ("Cust", "after")]
+        + [("Cust", "never paid"), ("GSS18", "never paid")]
+    )
+    overlap = bag(queries.cohort_source_overlap(spark, release))
+    assert len(overlap) == 10 and ("Cust", "IR", 2, 1, 1, 0.5) in overlap
+
+
+def test_hospital_signals_follow_the_given_rules(spark, release_of):
+    stays = [
+        dict(dataset="hospital", uid=n, occupation_code=c) for n, c in enumerate(["0111", "7"])
+    ]
+    rules = ServiceRules(hospital_1990_occupations=("7",))
+    found = queries.hospital_signals(spark, release_of(agency_records=stays), rules)
+    assert bag(found.select("uid")) == bag([(1,)])

@@ -1,5 +1,6 @@
 """Releases, project areas and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -28,13 +29,19 @@ def test_check_names_every_missing_table_missing_column_and_wrong_type(spark, tm
     error.match("service_roll.swn_nbr is missing")
 
 
-def test_stamp_changes_with_the_files_and_with_the_parameters(spark, release_of):
-    folder = release_of()
-    stamp = Release(spark, folder).stamp()
-    assert Release(spark, f"{folder}/").stamp() == stamp
-    assert Release(spark, folder).stamp("other rules") != stamp
-    write_table(Path(folder, "service_roll.parquet"), "service_roll", [dict(moh_uid=1)])
-    assert Release(spark, folder).stamp() != stamp
+def test_stamp_follows_its_own_inputs_even_at_equal_size(spark, release_of):
+    folder = release_of(service_roll=[dict(moh_uid=1)])
+    roll, inputs = Path(folder, "service_roll.parquet"), ["service_roll"]
+    stamp, before = Release(spark, folder).stamp(inputs), roll.stat()
+    assert Release(spark, f"{folder}/").stamp(inputs) == stamp
+    assert Release(spark, folder).stamp(inputs, "other rules") != stamp
+    assert Release(spark, folder, release_id="reissued").stamp(inputs) != stamp
+    write_table(Path(folder, "payroll.parquet"), "payroll", [dict(uid=1)])
+    assert Release(spark, folder).stamp(inputs) == stamp
+    write_table(roll, "service_roll", [dict(moh_uid=2)])
+    os.utime(roll, (before.st_atime, before.st_mtime + 60))
+    assert roll.stat().st_size == before.st_size
+    assert Release(spark, folder).stamp(inputs) != stamp
 
 
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, area):
@@ -89,10 +96,23 @@ def test_views_in_a_database_outlive_the_session_and_show_upserts(spark, tmp_pat
     area.publish("t", views)
     assert bag(spark.newSession().table("project.letters")) == bag(["a", "b"])
     area.upsert("t", rows(spark, (1, "z")), ["k"])
-    area.publish("t", views)
     assert bag(spark.newSession().table("project.letters")) == bag(["z", "b"])
 
 
+def test_views_stay_with_the_area_and_follow_their_table(spark, area):
+    views = {"small_letters": "SELECT v FROM {table} WHERE k < 3"}
+    area.write("t", rows(spark, (1, "a"), (3, "c")))
+    area.publish("t", views)
+    files = set(Path(area.root).rglob("*"))
+    area.publish("t", views)
+    assert set(Path(area.root).rglob("*")) == files
+
+    later = ProjectArea(spark.newSession(), area.root)
+    assert bag(later.view("small_letters")) == bag(["a"])
+    area.write("t", rows(spark, (2, "b")))
+    assert bag(later.view("small_letters")) == bag(spark.table("small_letters")) == bag(["b"])
+
+
 def test_intermediate_results_and_unnamed_areas_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
