@@ -7,21 +7,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 25
+from cohortkit.models.convergence import warn_unconverged
+
 TOLERANCE = 1e-4
 
 
-def with_score(rows: DataFrame, training: DataFrame, penalty: float) -> DataFrame:
+def with_score(
+    rows: DataFrame, training: DataFrame, penalty: float, max_iterations: int = 1000
+) -> DataFrame:
     """Add ``score``, the probability of label 1 given a row's ``features``.
 
     ``training`` has ``features``, ``label`` and ``weight``. If it shows only one label that
-    label is the score, and if it is empty the score is one half.
+    label is the score, and if it is empty the score is one half. The fit runs until the loss
+    settles, and warns if ``max_iterations`` come first.
     """
     share = training.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         return rows.withColumn("score", F.lit(0.5 if share is None else share))
     model = LogisticRegression(
-        weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight", regParam=penalty, maxIter=max_iterations, tol=TOLERANCE
     ).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        warn_unconverged("logistic regression", max_iterations)
     score = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, score.alias("score"))

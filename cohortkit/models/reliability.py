@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag, total
 from cohortkit.functions.people import MALE
+from cohortkit.models.convergence import warn_unconverged
 from cohortkit.plans.service.cohort import SOURCES, each_source, source_masks
 from cohortkit.sources.scratch import materialize
 
@@ -30,7 +31,6 @@ N_GENERATIONS = len(GENERATIONS_FROM) + 2
 PRIOR_PEOPLE = 10.0
 # Without evidence to the contrary, a source wrongly flags one person in this many.
 PRIOR_FALSE_FLAG_ONE_IN = 1000.0
-MAX_ITERATIONS = 1000
 TOLERANCE = 1e-6
 
 
@@ -41,7 +41,7 @@ class Reliability(NamedTuple):
     people: DataFrame
 
 
-def _fit(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit(cells: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of service by generation and sex, and what each source adds, by generation."""
     generation, male, mask, n = cells.T
     found = (mask[:, None] >> np.arange(len(SOURCES)) & 1).astype(float)
@@ -49,7 +49,7 @@ def _fit(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     by_sex = np.eye(2)[male]
     # Starting from "the more sources, the likelier" settles which class is the one that served.
     p_served = 1 - 0.99 * 0.5 ** found.sum(axis=1)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         served, others = (n * p_served)[:, None], (n * (1 - p_served))[:, None]
         overall = ((served * found).sum(axis=0) + 0.5) / (served.sum() + 1)
         hit = (by_generation @ (served * found) + PRIOR_PEOPLE * overall) / (
@@ -64,6 +64,8 @@ def _fit(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         p_served, previous = 1 / (1 + np.exp(-log_odds)), p_served
         if np.allclose(p_served, previous, rtol=0, atol=TOLERANCE):
             break
+    else:
+        warn_unconverged("the reliability model", max_iterations)
     return base, gain
 
 
@@ -76,7 +78,7 @@ def _probability(base: np.ndarray, gain: np.ndarray) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def estimate(people: DataFrame, evidence: DataFrame) -> Reliability:
+def estimate(people: DataFrame, evidence: DataFrame, max_iterations: int = 20_000) -> Reliability:
     """Fit the model to everyone who is on the register or in any source."""
     born = F.col("birth_year")
     generation = F.when(born.isNull(), N_GENERATIONS - 1).otherwise(
@@ -91,7 +93,8 @@ def estimate(people: DataFrame, evidence: DataFrame) -> Reliability:
         )
     )
     cells = population.groupBy("generation", "male", "source_mask").agg(F.count("*").alias("n"))
-    p_served = _probability(*_fit(np.array(sorted(cells.collect()), dtype=int).reshape(-1, 4)))
+    counts = np.array(sorted(cells.collect()), dtype=int).reshape(-1, 4)
+    p_served = _probability(*_fit(counts, max_iterations))
 
     found = F.bit_get("source_mask", "bit")
     served, others = F.col("n") * F.col("p_served"), F.col("n") * (1 - F.col("p_served"))

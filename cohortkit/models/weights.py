@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import flag
 from cohortkit.functions.people import ETHNICITY_COLUMNS
-from cohortkit.plans.service.cohort import FORMER, with_status
+from cohortkit.models.convergence import warn_unconverged
+from cohortkit.plans.service.cohort import REPORT_YEAR, former_in
 from cohortkit.sources.scratch import materialize
 
 BINARY_COVARIATES = ("sex_code", *ETHNICITY_COLUMNS.values())
@@ -24,7 +25,6 @@ BINARY_COVARIATES = ("sex_code", *ETHNICITY_COLUMNS.values())
 RIDGE = 1e-5
 # The search ends when no mean could move further than this, in standard deviations.
 TOLERANCE = 1e-3
-MAX_STEPS = 100
 
 
 class _Moments(NamedTuple):
@@ -55,13 +55,15 @@ def _tilt(slopes: np.ndarray, centre: np.ndarray) -> Column:
     return F.exp(F.expr(" + ".join(terms)))
 
 
-def _balancing_weight(others: DataFrame, fitted: _Moments, target: _Moments) -> Column:
+def _balancing_weight(
+    others: DataFrame, fitted: _Moments, target: _Moments, max_iterations: int
+) -> Column:
     """Tilt the others, whose plain moments are ``fitted``, to the target's means and mass."""
     variance = np.diag(fitted.covariance + target.covariance) / 2 + (fitted.mean - target.mean) ** 2
     variance = np.where(variance > 1e-6, variance, 1.0)
     ridge = RIDGE * variance
     slopes, weight, loss, step_size = np.zeros_like(ridge), F.lit(1.0), np.log(fitted.mass), 1.0
-    for _ in range(MAX_STEPS):
+    for _ in range(max_iterations):
         gradient = fitted.mean - target.mean + ridge * slopes
         if np.max(gradient**2 / variance) < TOLERANCE**2:
             break
@@ -75,25 +77,32 @@ def _balancing_weight(others: DataFrame, fitted: _Moments, target: _Moments) ->
             step_size = min(1.0, 2 * step_size)
         else:
             step_size /= 4
+    else:
+        warn_unconverged("entropy balancing", max_iterations)
     return weight / fitted.mass * target.mass
 
 
-def comparison_weights(people: DataFrame, cohort: DataFrame) -> DataFrame:
+def comparison_weights(
+    people: DataFrame, cohort: DataFrame, year: int = REPORT_YEAR, max_iterations: int = 100
+) -> DataFrame:
     """A ``weight`` for everyone with a birth year: 1 for former members, learned for the rest.
 
-    The others' weights add up to the number of former members.
+    The others' weights add up to the number of those who were former members in ``year``.
     """
     covariates = F.array("birth_year", *(flag(F.col(name) == 1) for name in BINARY_COVARIATES))
     population = materialize(
-        with_status(people.where(F.isnotnull("birth_year")), cohort).select(
-            "uid", F.col(FORMER).alias("is_former"), covariates.cast("array<double>").alias("x")
-        )
+        people.where(F.isnotnull("birth_year"))
+        .join(cohort, "uid", "left")
+        .withColumn("is_former", F.zeroifnull(former_in(year)))
+        .select("uid", "is_former", covariates.cast("array<double>").alias("x"))
     )
     patterns = materialize(population.groupBy("is_former", "x").agg(F.count("*").alias("n")))
     is_former = F.col("is_former") == 1
     others = patterns.where(~is_former)
     target, plain = _moments(patterns.where(is_former)), _moments(others)
-    weight = _balancing_weight(others, plain, target) if target and plain else F.lit(0.0)
+    weight = F.lit(0.0)
+    if target and plain:
+        weight = _balancing_weight(others, plain, target, max_iterations)
     return population.select(
         "uid", "is_former", F.when(is_former, 1.0).otherwise(weight).alias("weight")
     )

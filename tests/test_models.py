@@ -5,15 +5,21 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cohortkit import Release
 from cohortkit.models import membership, occupation_text, queries, reliability, weights
+from cohortkit.models.convergence import ConvergenceWarning
+from cohortkit.models.logistic import with_score
 from cohortkit.plans.occupations.texts import mentions
 from cohortkit.plans.roll.sql import ROLL_LINKS
-from cohortkit.plans.service.cohort import FORMER, SOURCES
+from cohortkit.plans.service.cohort import FORMER, SOURCES, service_cohort
+from cohortkit.plans.service.cohort import evidence as evidence_of
 from tests.support.compare import fetch
 
+pytestmark = pytest.mark.filterwarnings("error:.*did not converge")
+
 
 def men(spark, n, birth_years):
     born = f"1930 + id % {birth_years} AS birth_year"
@@ -148,3 +154,16 @@ def test_reliability_model_favours_the_known_roll_which_it_never_sees(spark, sam
 def test_every_row_gets_a_sound_number(spark, request, release, query, is_sound):
     rows = query(spark, request.getfixturevalue(release))
     assert rows.where(f"({is_sound}) IS NOT TRUE").isEmpty()
+
+
+def test_fits_that_run_out_of_iterations_say_so(spark, sample_dir):
+    release = Release(spark, sample_dir)
+    people = release["person_details"]
+    rows = spark.range(20).selectExpr("*", "int(id > 9) AS label", "1 AS weight")
+    rows = rows.withColumn("features", array_to_vector(F.array("id")))
+    with pytest.warns(ConvergenceWarning, match="logistic"):
+        with_score(rows, rows, penalty=0.01, max_iterations=1)
+    with pytest.warns(ConvergenceWarning, match="balancing"):
+        weights.comparison_weights(people, service_cohort(release), max_iterations=1)
+    with pytest.warns(ConvergenceWarning, match="reliability"):
+        reliability.estimate(people, evidence_of(release), max_iterations=1)
