@@ -1,8 +1,9 @@
 """How complete each employer's monthly payroll is, as returns arrive.
 
 A payment can be filed again at any time, so every payment has to be remembered. In a state
-store that would take many times the space of the payroll itself; here it is a Parquet ledger,
-of which a batch needs only the months that it reports on.
+store that would take many times the space of the payroll itself; here it is a Parquet ledger with
+a folder per month. A batch opens only the months that it reports on, and adds its own entries to
+the stored totals.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortkit.functions.dates import OPEN_END, utc_date
+from cohortkit.functions.dates import utc_date
 from cohortkit.functions.flags import flag
 from cohortkit.operators.reshape import append
 from cohortkit.operators.skew import small_enough_to_broadcast
@@ -23,11 +24,12 @@ from cohortkit.streaming.runtime import start
 TOTALS_TABLE = "employer_month_totals"
 LEDGER_TABLE = "payroll_ledger"
 
+TOTAL = ["employer_id", "month_start"]
 PAYMENT = ["uid", "employer_id", "period_date", "gross"]
 # An entry adds a payment, late or not, or takes its lateness back (0 and -1).
 LEDGER_SCHEMA = """
     uid bigint, employer_id bigint, period_date date, gross decimal(12,2),
-    n_payments int, n_late int, batch_id bigint
+    n_payments int, n_late int, batch_id bigint, month_start date
 """
 
 # A payment is late if it was first received more than this many days after its period.
@@ -39,28 +41,39 @@ def start_employer_totals(
 ) -> StreamingQuery:
     """Keep :data:`TOTALS_TABLE` up to date, counting repeated and refiled rows once.
 
-    A batch that is run again enters only what the ledger still lacks, and gives the same totals.
+    A batch that is run again enters only what the ledger still lacks, and the totals record
+    the last batch that they include, so nothing is counted twice.
     """
     late = F.datediff(utc_date("received_at"), "period_date") > DAYS_TO_FILE
     area.declare(LEDGER_TABLE, StructType.fromDDL(LEDGER_SCHEMA))
-    area.declare(TOTALS_TABLE, _totals(area.read(LEDGER_TABLE), batch_id=0).schema)
+    area.declare(TOTALS_TABLE, _sums(_as_totals(area.read(LEDGER_TABLE))).schema)
 
     def update(filed: DataFrame, batch_id: int) -> None:
+        if area.basis(TOTALS_TABLE).get("batch_id") == batch_id:
+            return
         in_months = _in_months_of(filed)
-        entries = _new_entries(area.read(LEDGER_TABLE).where(in_months), filed)
-        area.append(LEDGER_TABLE, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        totals = _totals(area.read(LEDGER_TABLE).where(in_months), batch_id)
-        area.upsert(TOTALS_TABLE, totals, ["employer_id", "month_start"])
+        entries = _new_entries(area.read(LEDGER_TABLE).where(in_months), filed).withColumns(
+            {"batch_id": F.lit(batch_id).cast("bigint"), "month_start": _month()}
+        )
+        area.append(LEDGER_TABLE, entries.hint("rebalance", "month_start"), ["month_start"])
+        # Read back, so as to include what an attempt that was stopped had entered already.
+        entered = area.read(LEDGER_TABLE).where(in_months & (F.col("batch_id") == batch_id))
+        stored = area.read(TOTALS_TABLE).where(in_months)
+        totals = _sums(append(stored, _as_totals(entered)), F.count("batch_id").alias("n_entries"))
+        changed = totals.where(F.col("n_entries") > 0)
+        area.upsert(TOTALS_TABLE, changed, TOTAL, None, {"batch_id": batch_id})
 
     returns = payroll.select(*PAYMENT, flag(late).alias("is_late"))
     return start(returns.writeStream.foreachBatch(update), area, TOTALS_TABLE, every)
 
 
+def _month() -> Column:
+    return F.trunc("period_date", "month")
+
+
 def _in_months_of(filed: DataFrame) -> Column:
-    """A filter of constants, which lets the scan skip the ledger's older files."""
-    month = F.trunc("period_date", "month")
-    months = filed.agg(F.collect_set(month)).first()[0]
-    return month.isin(months) & (F.col("period_date") >= min(months, default=OPEN_END))
+    """A filter of constants, which prunes the ledger's other folders."""
+    return F.col("month_start").isin(filed.agg(F.collect_set(_month())).first()[0])
 
 
 def _new_entries(ledger: DataFrame, filed: DataFrame) -> DataFrame:
@@ -80,18 +93,14 @@ def _new_entries(ledger: DataFrame, filed: DataFrame) -> DataFrame:
     )
 
 
-def _totals(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The totals of the employers and months for which a batch made entries."""
-    return (
-        ledger.groupBy("employer_id", F.trunc("period_date", "month").alias("month_start"))
-        .agg(
-            F.sum("n_payments").alias("n_payments"),
-            F.sum(F.when(F.col("n_payments") == 1, F.col("gross")))
-            .cast(MONEY_TOTAL)
-            .alias("total_gross"),
-            F.sum("n_late").alias("n_late"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        .where(F.col("batch_id") == batch_id)
-        .drop("batch_id")
+def _as_totals(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("total_gross", F.when(F.col("n_payments") == 1, F.col("gross")))
+
+
+def _sums(parts: DataFrame, *more: Column) -> DataFrame:
+    return parts.groupBy(TOTAL).agg(
+        F.sum("n_payments").alias("n_payments"),
+        F.sum("total_gross").cast(MONEY_TOTAL).alias("total_gross"),
+        F.sum("n_late").alias("n_late"),
+        *more,
     )

@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and made to repeat a batch."""
 
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 from itertools import count
@@ -13,6 +14,7 @@ from cohortkit.sources.schemas import SCHEMAS
 from cohortkit.streaming import aged_care, employer_totals, signals, tenure
 from cohortkit.streaming.runtime import STATE_SETTINGS, read_deliveries
 from tests.support.compare import bag
+from tests.support.plans import executed_plan
 from tests.support.releases import day, write_table
 
 
@@ -88,6 +90,29 @@ def test_totals_count_refiled_rows_once_and_correct_past_months(area, deliver, c
     )
 
 
+def test_one_old_row_opens_only_its_own_month_of_the_ledger(area, deliver, monkeypatch):
+    def start(stream):
+        return employer_totals.start_employer_totals(stream, area)
+
+    deliver(start, "payroll", [pay(1, f"2019-{month:02}-28", 10) for month in range(1, 7)])
+    plans = []
+
+    def noting_plan(write):
+        def noted(self, name, rows, *more):
+            plans.append(executed_plan(rows))
+            write(self, name, rows, *more)
+
+        return noted
+
+    for method in ("append", "upsert"):
+        monkeypatch.setattr(ProjectArea, method, noting_plan(getattr(ProjectArea, method)))
+    deliver(start, "payroll", [pay(2, "2019-02-01", 5)])
+    pruned = re.compile(r"PartitionFilters: \[[^\]]*month_start#\d+ = 2019-02-01")
+    assert [len(pruned.findall(plan)) for plan in plans] == [1, 1]
+    totals = area.read(employer_totals.TOTALS_TABLE).orderBy("month_start").collect()
+    assert [row.total_gross for row in totals] == [10, 15, 10, 10, 10, 10]
+
+
 def test_agency_signals_keep_repeats_but_gain_none_from_a_restart(spark, area, deliver):
     lookup = spark.createDataFrame([("ex navy", "hospital", 1, 1)], SCHEMAS["occupation_lookup"])
 
@@ -131,10 +156,12 @@ def test_a_late_assessment_splits_the_spell_that_it_falls_into(area, deliver):
     table = "health_assessments"
     deliver(start, table, [assessed("2015-01-01", 0), assessed("2020-01-01", 1)])
     deliver(start, table, [assessed("2018-01-01", 0), assessed("2020-01-01", 3)], "upsert")
+    deliver(start, table, [assessed("9999-12-31", 0)])
     assert bag(area.read(aged_care.SPELLS_TABLE)) == bag(
         [
             (1, day("2015-01-01"), day("2017-12-31"), 0),
             (1, day("2018-01-01"), day("2019-12-31"), 0),
             (1, day("2020-01-01"), OPEN_END, 2),
+            (1, OPEN_END, OPEN_END, 0),
         ]
     )
