@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,10 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _years(text: str) -> list[int]:
+    return [int(year) for year in text.split(",")]
+
+
 def _rules(path: str) -> ServiceRules:
     try:
         return ServiceRules.from_toml(Path(path).read_text(encoding="utf-8"))
@@ -60,7 +64,11 @@ OPTIONS = {
     "output_dir": (str, "project area for the stored tables"),
     "database": (str, "catalog database for the views"),
     "rules": (_rules, "TOML file with code lists, employer ids and cut-off dates"),
-    "since": (_moment, "load time, UTC unless stated, from which rows are new"),
+    "since": (_moment, "load time, UTC unless stated, up to which a missing table is first built"),
+    "years": (_years, "the years to report on, such as 2019,2021"),
+    "data_end": (date.fromisoformat, "a day in the last month that the payroll covers"),
+    "seed": (int, "secret number from which the rounding is drawn"),
+    "min_people": (int, "fewest people in a cell that is released"),
     "word": (str, "what to look for in the texts"),
     "min_known": (int, "fewest known travellers on a group voyage"),
     "min_share": (float, "least share of known travellers on a group voyage"),

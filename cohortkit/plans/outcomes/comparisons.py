@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import first_case
 from cohortkit.functions.people import age_in, resident_in
-from cohortkit.operators.reshape import append
-from cohortkit.plans.disability.histories import latest_records
+from cohortkit.operators.reshape import append, record, stack
+from cohortkit.plans.disability import histories
+from cohortkit.plans.outcomes import annual
 from cohortkit.plans.qualifications import highest
 from cohortkit.plans.qualifications.awards import LEVEL, OVERSEAS
 from cohortkit.plans.service.cohort import FORMER, REPORT_YEAR
@@ -23,13 +25,20 @@ def _with_group(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.join(former, "uid", "left").fillna({"cohort_group": "other"})
 
 
+def _age_band(age: Column) -> Column:
+    band = F.when(age >= OLDER_FROM, f"{OLDER_FROM}+").otherwise(f"under {OLDER_FROM}")
+    return band.alias("age_band")
+
+
 def disability(people: DataFrame, records: DataFrame, cohort: DataFrame) -> DataFrame:
     """Disabled shares of residents by group and age band, by their latest record.
 
     Disability rises steeply with age, so ``expected_rate`` is the share that the same people
     would have if each were as likely to be disabled as everyone born in their year.
     """
-    latest = latest_records(records.where(F.col("event_date") <= date(REPORT_YEAR, 12, 31)))
+    latest = histories.latest_records(
+        records.where(F.col("event_date") <= date(REPORT_YEAR, 12, 31))
+    )
     residents = people.where(F.isnotnull("birth_year") & resident_in(REPORT_YEAR))
     cells = (
         _with_group(residents.join(latest, "uid"), cohort)
@@ -38,11 +47,9 @@ def disability(people: DataFrame, records: DataFrame, cohort: DataFrame) -> Data
     )
     same_age = Window.partitionBy("birth_year")
     rate_at_age = F.sum("disabled").over(same_age) / F.sum("people").over(same_age)
-    older = age_in(REPORT_YEAR) >= OLDER_FROM
-    band = F.when(older, f"{OLDER_FROM}+").otherwise(f"under {OLDER_FROM}")
     return (
         cells.withColumn("expected", F.col("people") * rate_at_age)
-        .groupBy("cohort_group", band.alias("age_band"))
+        .groupBy("cohort_group", _age_band(age_in(REPORT_YEAR)))
         .agg(
             F.sum("people").alias("n_people"),
             F.sum("disabled").alias("n_disabled"),
@@ -52,8 +59,13 @@ def disability(people: DataFrame, records: DataFrame, cohort: DataFrame) -> Data
     )
 
 
-def qualifications(quarters: DataFrame, awards: DataFrame, cohort: DataFrame) -> DataFrame:
-    """People by quarter, group and qualification band, with the providers behind each figure."""
+def qualifications(
+    quarters: DataFrame, awards: DataFrame, cohort: DataFrame, person_key: Column | None = None
+) -> DataFrame:
+    """People by quarter, group and qualification band, with the providers behind each figure.
+
+    A random ``person_key`` adds a ``cell_key``, which is the same for cells of the same people.
+    """
     levels = highest.spells(awards)
     providers = highest.provider_spells(awards, levels).where(F.isnotnull("provider_code"))
     # One join serves both counts: in each quarter a person has exactly one row without a
@@ -65,6 +77,7 @@ def qualifications(quarters: DataFrame, awards: DataFrame, cohort: DataFrame) ->
     counts = held.groupBy("quarter_start", "cohort_group", band.alias("band")).agg(
         F.count_if(F.isnull("provider_code")).alias("n_people"),
         F.count_distinct("provider_code").alias("n_providers"),
+        F.bit_xor(F.when(F.isnull("provider_code"), F.lit(person_key).cast("long"))).alias("key"),
     )
     in_group = F.sum("n_people").over(Window.partitionBy("quarter_start", "cohort_group"))
     return counts.select(
@@ -74,4 +87,72 @@ def qualifications(quarters: DataFrame, awards: DataFrame, cohort: DataFrame) ->
         "n_people",
         (F.col("n_people") / in_group).alias("people_share"),
         "n_providers",
+        *([] if person_key is None else [F.col("key").alias("cell_key")]),
+    )
+
+
+def weighted(outcomes: DataFrame, weights: Mapping[int, DataFrame]) -> DataFrame:
+    """Mean outcomes of former members and of others, the others also under each year's weights.
+
+    ``adjusted_gap`` is what is left of the difference once the groups are alike in age, sex and
+    ethnicity. People count for an outcome if it is known; a year without people shows zeros.
+    """
+    by_year = (
+        rows.selectExpr(f"{year} AS ref_year", "uid", "weight") for year, rows in weights.items()
+    )
+    people = outcomes.where(F.isnotnull("age")).join(append(*by_year), annual.KEY)
+    nobody = annual.in_each_year(outcomes.sparkSession.range(1), list(weights))
+    values = {name: F.col(name) for name in ("age", "earnings", "disabled")}
+    values["degree"] = F.col(LEVEL).between(*highest.DEGREES).cast("int")
+    cases = (record(outcome=name, value=value.cast("double")) for name, value in values.items())
+    former, other = (F.when(F.col("is_former") == status, F.col("value")) for status in (1, 0))
+    weight = F.when(other.isNotNull(), F.col("weight"))
+    weighted_mean = F.try_divide(F.sum(weight * other), F.sum(weight))
+    return (
+        stack(append(people, nobody), ["ref_year", "is_former", "weight"], cases)
+        .groupBy("ref_year", "outcome")
+        .agg(
+            F.count(former).alias("n_former"),
+            F.count(other).alias("n_other"),
+            F.avg(former).alias("former_mean"),
+            F.avg(other).alias("other_mean"),
+            weighted_mean.alias("weighted_other_mean"),
+            (F.avg(former) - weighted_mean).alias("adjusted_gap"),
+        )
+    )
+
+
+def by_disability_level(
+    livelihoods: DataFrame, spells: DataFrame, years: Sequence[int]
+) -> DataFrame:
+    """Earnings and benefit receipt by each kind's level of difficulty at the end of the year.
+
+    The expected figures are what the same people would have if each were average for their age.
+    """
+    held = annual.in_each_year(spells, years).where(
+        annual.last_day().between(F.col("startdate"), F.col("finishdate"))
+    )
+    kind = ["ref_year", histories.TYPE]
+    cells = (
+        held.join(livelihoods.where(F.isnotnull("age")), annual.KEY)
+        .groupBy(*kind, F.col(histories.LEVEL).alias("level"), "age")
+        .agg(
+            F.count("*").alias("people"),
+            F.sum("earnings").cast("double").alias("earned"),
+            F.count_if(F.col("benefit_days") > 0).alias("paid"),
+        )
+    )
+    same_age = Window.partitionBy(*kind, "age")
+    share_of_age = F.col("people") / F.sum("people").over(same_age)
+    expected = {f"{x}_at_age": share_of_age * F.sum(x).over(same_age) for x in ("earned", "paid")}
+    return (
+        cells.withColumns(expected)
+        .groupBy(*kind, "level", _age_band(F.col("age")))
+        .agg(
+            F.sum("people").alias("n_people"),
+            (F.sum("earned") / F.sum("people")).alias("mean_earnings"),
+            (F.sum("paid") / F.sum("people")).alias("benefit_rate"),
+            (F.sum("earned_at_age") / F.sum("people")).alias("expected_earnings"),
+            (F.sum("paid_at_age") / F.sum("people")).alias("expected_benefit_rate"),
+        )
     )

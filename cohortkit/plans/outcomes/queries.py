@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.disability import levels
-from cohortkit.plans.outcomes import assembly, comparisons
+from cohortkit.models.weights import comparison_weights
+from cohortkit.plans.disability import histories, levels
+from cohortkit.plans.outcomes import annual, assembly, comparisons, summary, survival
+from cohortkit.plans.outcomes.confidentiality import export, true_counts
 from cohortkit.plans.qualifications import awards
-from cohortkit.plans.service.cohort import service_cohort
+from cohortkit.plans.service.cohort import REPORT_YEARS, evidence, reporting_on, service_cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.project import open_project
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
+
+PAYROLL_END = date(2022, 5, 31)
+MORTALITY_YEARS = tuple(range(2013, 2022))
 
 
 def disability_cohort_comparison(
@@ -40,4 +49,97 @@ def master_table_assembly(
     rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the analysis table, with all indicators for every person and quarter."""
-    return assembly.store(Release(spark, release_dir), ProjectArea(spark, output_dir), rules)
+    return assembly.store(*open_project(spark, release_dir, output_dir), rules)
+
+
+def master_table_summary(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store figures on former members and other residents by quarter, region and deprivation."""
+    release, area = open_project(spark, release_dir, output_dir)
+    origin = release.stamp(assembly.INPUTS, rules)
+    return area.write(summary.SUMMARY_TABLE, summary.summarise(release, rules), origin)
+
+
+def annual_outcomes_build(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = REPORT_YEARS,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store each resident's earnings, benefit and hospital days, disability and qualification.
+
+    Years that are stored already and not asked for stay as they are.
+    """
+    release, area = open_project(spark, release_dir, output_dir)
+    cohort = service_cohort(release, reporting_on(years, rules))
+    return annual.store(annual.outcomes(release, cohort, years, rules), area, years)
+
+
+def weighted_outcome_comparison(
+    spark: SparkSession,
+    release_dir: str,
+    years: Sequence[int] = REPORT_YEARS,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Outcomes of former members against other residents weighted to resemble them, by year."""
+    release = Release(spark, release_dir)
+    cohort = materialize(service_cohort(release, reporting_on(years, rules)))
+    weights = {year: comparison_weights(release["person_details"], cohort, year) for year in years}
+    return comparisons.weighted(annual.outcomes(release, cohort, years, rules), weights)
+
+
+def outcomes_by_disability_level(
+    spark: SparkSession,
+    release_dir: str,
+    years: Sequence[int] = REPORT_YEARS,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Earnings and benefit receipt by level of difficulty, with an adjustment for age."""
+    release = Release(spark, release_dir)
+    spells = histories.spells(levels.records(release))
+    return comparisons.by_disability_level(annual.livelihoods(release, years, rules), spells, years)
+
+
+def time_to_civilian_job(
+    spark: SparkSession,
+    release_dir: str,
+    data_end: date = PAYROLL_END,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """How many months people take to find other paid work after leaving the defence payroll."""
+    release = Release(spark, release_dir)
+    returns, life_events = release["payroll"], release["life_events"]
+    return survival.months_to_civilian_job(returns, life_events, data_end, rules)
+
+
+def cohort_mortality_comparison(
+    spark: SparkSession,
+    release_dir: str,
+    years: Sequence[int] = MORTALITY_YEARS,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Yearly deaths of former members and other residents, against those expected."""
+    release = Release(spark, release_dir)
+    people, life_events = release["person_details"], release["life_events"]
+    return survival.mortality(people, evidence(release, rules), life_events, years)
+
+
+def confidential_output_release(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    seed: int = 0,
+    min_people: int = 6,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the count reports with small cells suppressed and the others randomly rounded.
+
+    For figures that really leave, choose a secret ``seed`` and keep it for the whole project.
+    """
+    release, area = open_project(spark, release_dir, output_dir)
+    return export(true_counts(release, seed, rules), area, min_people)

@@ -4,9 +4,15 @@ from cohortkit.plans.disability.sql import DISABILITY_RECORDS, DISABILITY_SPELLS
 from cohortkit.plans.qualifications.sql import (
     HIGHEST_QUALIFICATION_SPELLS,
     MASTER_WITH_BANDS,
+    QUALIFICATION_AWARDS,
     QUALIFICATION_PROVIDER_ENTITIES,
 )
-from cohortkit.plans.service.sql import SERVICE_COHORT
+from cohortkit.plans.service.sql import (
+    COHORT_FIRST_IDENTIFICATION,
+    LIFE_EVENT_PARTIES,
+    PAYROLL_TENURE,
+    SERVICE_COHORT,
+)
 from cohortkit.plans.sql import QUARTER_END, RESIDENT_SPELLS, RESIDENTS_2021
 
 _COHORT_GROUP = f"""
@@ -60,3 +66,136 @@ LEFT JOIN ({DISABILITY_SPELLS}) d
 LEFT JOIN ({HIGHEST_QUALIFICATION_SPELLS}) h
        ON h.uid = q.uid AND day BETWEEN h.start_date AND h.end_date
 """
+
+MASTER_TABLE_SUMMARY = f"""
+WITH placed AS (
+    SELECT * EXCLUDE (region_code, deprivation_decile),
+           if(breakdown IN ('region', 'both'), region_code, NULL) AS region_code,
+           if(breakdown IN ('deprivation', 'both'), deprivation_decile, NULL) AS deprivation_decile
+    FROM (SELECT *, unnest(['total', 'region', 'deprivation', 'both']) AS breakdown
+          FROM ({ANALYSIS_TABLE}) JOIN person_quarters USING (uid, quarter_start)
+          WHERE resident = 1)
+), jobs AS (
+    SELECT uid AS worker, date_trunc('quarter', period_date) AS paid_in,
+           list(employer_id) AS employers
+    FROM payroll WHERE employer_id IS NOT NULL GROUP BY ALL
+)
+SELECT quarter_start, former_1_year_2021, breakdown, region_code, deprivation_decile,
+       count(*) AS n_people, count(any_functional_disability) AS n_assessed,
+       count(*) FILTER (any_functional_disability = 2) AS n_disabled,
+       count(*) FILTER (qualification_level BETWEEN 7 AND 10) AS n_degree,
+       count(*) FILTER (earnings > 0) AS n_earners,
+       avg(earnings) FILTER (earnings > 0) AS mean_earnings,
+       median(earnings::DOUBLE) FILTER (earnings > 0) AS median_earnings,
+       len(list_distinct(flatten(list(coalesce(employers, []))))) AS n_employers
+FROM placed
+LEFT JOIN jobs ON worker = if(earnings > 0, uid, NULL)
+              AND paid_in = date_trunc('quarter', quarter_start)
+GROUP BY ALL
+"""
+
+
+def _days(table: str, start: str, condition: str) -> str:
+    return f"""
+    SELECT uid, year(day) AS ref_year, count(DISTINCT day)::INT AS n
+    FROM (SELECT uid, unnest(generate_series(greatest({start}, DATE '2019-01-01'),
+                                             least(end_date, DATE '2021-12-31'),
+                                             INTERVAL 1 DAY)) AS day
+          FROM {table} WHERE {condition} AND {start} <= end_date)
+    GROUP BY ALL
+    """
+
+
+ANNUAL_OUTCOMES = f"""
+WITH years(ref_year) AS (VALUES (2019), (2021)), residents AS (
+    SELECT DISTINCT ref_year, uid
+    FROM ({RESIDENT_SPELLS}) JOIN years ON ref_year BETWEEN year(start_date) AND year(end_date)
+), earned AS (
+    SELECT uid, year(period_date) AS ref_year, sum(gross) AS total
+    FROM payroll WHERE gross > 5 GROUP BY ALL
+), assessed AS (
+    SELECT uid, ref_year,
+           first(overall_dv_indication ORDER BY event_date DESC, record_source) AS disabled
+    FROM ({DISABILITY_RECORDS}) JOIN years ON year(event_date) <= ref_year GROUP BY ALL
+), awarded AS (
+    SELECT uid, ref_year, max(qualification_level) AS qualification_level
+    FROM ({QUALIFICATION_AWARDS}) JOIN years ON year(event_date) <= ref_year GROUP BY ALL
+)
+SELECT ref_year, uid,
+       coalesce(if(ref_year = 2019, former_1_year_2019, former_1_year_2021), 0) AS is_former,
+       ref_year - birth_year AS age, coalesce(total, 0)::DECIMAL(22, 2) AS earnings,
+       coalesce(paid.n, 0) AS benefit_days, coalesce(stayed.n, 0) AS hospital_days, disabled,
+       qualification_level
+FROM residents
+JOIN person_details USING (uid)
+LEFT JOIN ({SERVICE_COHORT}) USING (uid)
+LEFT JOIN earned USING (uid, ref_year)
+LEFT JOIN ({_days("benefit_payments", "start_date", "tier = 1")}) paid USING (uid, ref_year)
+LEFT JOIN ({_days("agency_records", "event_date", "dataset = 'hospital'")}) stayed
+     USING (uid, ref_year)
+LEFT JOIN assessed USING (uid, ref_year)
+LEFT JOIN awarded USING (uid, ref_year)
+"""
+
+OUTCOMES_BY_DISABILITY_LEVEL = f"""
+WITH counted AS (
+    SELECT *, avg(earnings) OVER same_age AS usual_earnings,
+           avg((benefit_days > 0)::INT) OVER same_age AS usual_rate
+    FROM ({ANNUAL_OUTCOMES}) JOIN ({DISABILITY_SPELLS}) USING (uid)
+    WHERE age IS NOT NULL AND make_date(ref_year, 12, 31) BETWEEN startdate AND finishdate
+    WINDOW same_age AS (PARTITION BY ref_year, func_disability_type, age)
+)
+SELECT ref_year, func_disability_type, func_disability_ind AS level,
+       if(age >= 65, '65+', 'under 65') AS age_band, count(*) AS n_people,
+       avg(earnings) AS mean_earnings, avg((benefit_days > 0)::INT) AS benefit_rate,
+       avg(usual_earnings) AS expected_earnings, avg(usual_rate) AS expected_benefit_rate
+FROM counted GROUP BY ALL
+"""
+
+MONTHS_TO_CIVILIAN_JOB = f"""
+WITH followed AS (
+    SELECT uid, last_payment,
+           date_diff('month', last_payment, least(min(start_date), DATE '2022-05-31')) AS last_month
+    FROM ({PAYROLL_TENURE})
+    LEFT JOIN (FROM ({LIFE_EVENT_PARTIES}) WHERE party = 'deceased') USING (uid)
+    WHERE ir_prevemployee = 1 GROUP BY uid, last_payment
+), ended AS (
+    SELECT uid, min(paid_in) FILTER (paid_in BETWEEN 1 AND last_month) AS hired_in,
+           coalesce(hired_in, last_month) AS ends_in
+    FROM (SELECT *, date_diff('month', last_payment, period_date) AS paid_in FROM followed
+          LEFT JOIN (FROM payroll WHERE gross > 5 AND employer_id <> 7600001) USING (uid))
+    WHERE last_month >= 1 GROUP BY uid, last_month
+), months AS (
+    SELECT ends_in::INT AS month_nbr,
+           (sum(count(*)) OVER (ORDER BY ends_in DESC))::BIGINT AS n_at_risk,
+           count(hired_in) AS n_hired, count(*) - count(hired_in) AS n_censored
+    FROM ended GROUP BY ends_in
+)
+SELECT *, product(1 - n_hired / n_at_risk) OVER (ORDER BY month_nbr) AS share_not_hired FROM months
+"""
+
+MORTALITY_COMPARISON = f"""
+WITH residents AS (
+    SELECT DISTINCT uid, ref_year::INT AS ref_year
+    FROM ({RESIDENT_SPELLS})
+    JOIN range(2013, 2022) years(ref_year)
+      ON make_date(ref_year, 1, 1) BETWEEN start_date AND end_date
+), deaths AS (
+    SELECT deceased_uid AS uid, min(event_year) AS death_year FROM life_events
+    WHERE dataset = 'death' AND event_year BETWEEN 1 AND 9999 GROUP BY ALL
+), counted AS (
+    SELECT ref_year, if(death_year = ref_year, 1, 0) AS died,
+           if(year(first_date) < ref_year AND coalesce(year(last_payment), 0) < ref_year - 1,
+              'former', 'other') AS cohort_group,
+           avg(died) OVER (PARTITION BY ref_year, birth_year, sex_code) AS risk
+    FROM residents
+    JOIN person_details USING (uid)
+    LEFT JOIN deaths USING (uid)
+    LEFT JOIN ({COHORT_FIRST_IDENTIFICATION}) USING (uid)
+    LEFT JOIN ({PAYROLL_TENURE}) USING (uid)
+    WHERE birth_year IS NOT NULL AND (death_year IS NULL OR death_year >= ref_year)
+)
+SELECT ref_year, cohort_group, count(*) AS n_people, sum(died)::BIGINT AS n_deaths,
+       sum(risk) AS expected_deaths, sum(died) / nullif(sum(risk), 0) AS mortality_ratio
+FROM counted GROUP BY ALL
+"""

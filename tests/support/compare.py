@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from cohortkit.sources.schemas import SCHEMAS
-
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
@@ -17,14 +16,19 @@ def bag(rows: DataFrame | Iterable[Iterable[object]]) -> Counter:
     """The rows with their multiplicities; floats are rounded so that summing order is no issue."""
     if isinstance(rows, DataFrame):
         rows = rows.collect()
-    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(_rounded(v) if isinstance(v, float) else v for v in row) for row in rows)
+
+
+def _rounded(value: float) -> float:
+    """Nine decimals, or for sums of money, where a double has fewer, twelve digits."""
+    return round(value, 9) if abs(value) < 1000 else float(f"{value:.12g}")
 
 
 def database(release_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of a release."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{release_dir}/{table}.parquet").create_view(table)
+    for table in Path(release_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

@@ -12,6 +12,8 @@ from cohortkit.plans.outcomes import queries as outcomes
 from cohortkit.plans.outcomes import sql as outcomes_sql
 from cohortkit.plans.qualifications import queries as quals
 from cohortkit.plans.qualifications import sql as quals_sql
+from cohortkit.plans.refresh import queries as refresh
+from cohortkit.plans.refresh import sql as refresh_sql
 from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.roll import sql as roll_sql
 from cohortkit.plans.service import queries as service
@@ -81,5 +83,11 @@ DEFINITIONS = {
     outcomes.disability_cohort_comparison: outcomes_sql.DISABILITY_COHORT_COMPARISON,
     outcomes.qualification_cohort_comparison: outcomes_sql.QUALIFICATION_COHORT_COMPARISON,
     outcomes.master_table_assembly: outcomes_sql.ANALYSIS_TABLE,
+    outcomes.master_table_summary: outcomes_sql.MASTER_TABLE_SUMMARY,
+    outcomes.annual_outcomes_build: outcomes_sql.ANNUAL_OUTCOMES,
+    outcomes.outcomes_by_disability_level: outcomes_sql.OUTCOMES_BY_DISABILITY_LEVEL,
+    outcomes.time_to_civilian_job: outcomes_sql.MONTHS_TO_CIVILIAN_JOB,
+    outcomes.cohort_mortality_comparison: outcomes_sql.MORTALITY_COMPARISON,
+    refresh.project_views_publish: refresh_sql.VIEW_CONTENTS,
     coverage.source_validation_report: coverage_sql.SOURCE_VALIDATION_REPORT,
 }
