@@ -9,34 +9,36 @@ repeat nothing, and of equal pieces the first stands for all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import arrays
-from cohortkit.llm.anchors import SEED_BYTES, cut_pieces
+from cohortkit.llm.anchors import SEED_BYTES, STRIDE, cut_pieces
 from cohortkit.llm.arrays import Batches
 from cohortkit.llm.burrows_wheeler import least_among_equals
 from cohortkit.llm.frames import count_shards, deal, store, texts
-from cohortkit.operators.reshape import record
-from cohortkit.operators.skew import salted_join
 
+# A task holds this much text at a time, and there is one shard for as much text.
 BATCH_BYTES = 4 << 20
-# The text whose anchors one task counts at a time, and the size of one shard of the index.
-CENSUS_BYTES = 4 << 20
+# A shard is indexed in parts of this size, which fit a processor's cache.
 INDEX_BYTES = 128 << 10
+# Crowded anchors are marked in a table of this many flags. One marked by chance only costs time.
+CROWD_SLOTS = 1 << 24
 NOBODY = np.iinfo(np.int64).max
 
-CENSUS_FIELDS = {
-    "doc_id": "long",
-    "start": "int",
-    "n_windows": "int",
-    "anchor": "long",
-    "content": "long",
-    "is_suspect": "boolean",
-    "is_copy": "boolean",
-}
+CENSUS_LISTS = (
+    "shard long, doc_id array<long>, start array<int>, n_windows array<int>, anchor array<long>,"
+    " content array<long>, is_suspect array<boolean>, is_copy array<boolean>"
+)
+PIECE_LISTS = (
+    "shard long, anchor array<int>, doc_id array<long>, starts array<array<int>>,"
+    " piece array<binary>"
+)
+RUN_FIELDS = "doc_id long, start int, n_windows int"
 RESULT_FIELDS = (
     "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
@@ -54,9 +56,9 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < SEED_BYTES:
         raise ValueError(f"min_bytes must be at least {SEED_BYTES}")
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    suspects = store(_census(corpus.where(F.isnotnull("doc_id")), min_bytes))
-    pieces = store(_pieces_to_index(corpus.join(suspects, "doc_id"), min_bytes))
-    owned = store(_owned_windows(pieces, min_bytes))
+    n_shards = count_shards(corpus, "text", BATCH_BYTES)
+    suspects = store(_census(corpus.where(F.isnotnull("doc_id")), min_bytes, n_shards))
+    owned = store(_owned_windows(corpus, suspects, min_bytes, n_shards))
 
     def cut(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, BATCH_BYTES // 4):
@@ -66,26 +68,24 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return judged.mapInArrow(cut, RESULT_FIELDS)
 
 
-def _census(corpus: DataFrame, window: int) -> DataFrame:
+def _census(corpus: DataFrame, window: int, n_shards: int) -> DataFrame:
     """Per document, the pieces ``suspect`` whose anchor recurs. Later copies have a null anchor."""
-    n_shards = count_shards(corpus, "text", CENSUS_BYTES)
 
     def to_shards(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, BATCH_BYTES):
-            yield _pack_by_shard(batch, window, n_shards)
+            yield _census_entries(batch, window, n_shards)
 
     def suspects_of(shard: pa.Table) -> pa.Table:
-        pieces = {name: np.array(shard[name].combine_chunks().flatten()) for name in CENSUS_FIELDS}
+        pieces = {name: np.array(values) for name, values in _unpack(shard).items()}
         _compare(pieces)
         places = {name: pieces[name] for name in ("doc_id", "start", "n_windows")}
         anchor = pa.array(pieces["anchor"].astype(np.int32), mask=pieces["is_copy"])
         return pa.table({**places, "anchor": anchor}).filter(pieces["is_suspect"])
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in CENSUS_FIELDS.items())
     # In a fixed order, a task that is run again makes the same batches and routes them alike.
-    packed = corpus.sortWithinPartitions("doc_id").mapInArrow(to_shards, f"shard long, {lists}")
+    packed = corpus.sortWithinPartitions("doc_id").mapInArrow(to_shards, CENSUS_LISTS)
     shards = deal(packed, "shard").groupBy("shard")
-    found = shards.applyInArrow(suspects_of, "doc_id long, start int, n_windows int, anchor int")
+    found = shards.applyInArrow(suspects_of, f"{RUN_FIELDS}, anchor int")
     suspect = F.sort_array(F.collect_set(F.struct("start", "n_windows", "anchor")))
     return deal(found, "doc_id").groupBy("doc_id").agg(suspect.alias("suspect"))
 
@@ -104,11 +104,12 @@ def _compare(pieces: dict[str, np.ndarray]) -> np.ndarray:
     return np.delete(by_anchor, firsts)
 
 
-def _pack_by_shard(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
-    """The places and hashes of a batch's pieces, as one row of lists per shard.
+def _census_entries(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
+    """The places and hashes of a batch's pieces, by shard.
 
-    One witness of each anchor goes to the anchor's shard. The others are known to be suspects and
-    are scattered, so that a very common anchor overloads no shard.
+    One witness of each anchor goes to the anchor's shard. The others are known to be suspects, and
+    go where equal pieces go, or anywhere if known to be copies. So nothing common overloads a
+    shard.
     """
     cut = cut_pieces(batch["text"], window)
     pieces = {
@@ -122,81 +123,126 @@ def _pack_by_shard(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.Reco
     }
     met_again = _compare(pieces)
     route = cut.anchor.copy()
-    route[met_again] += pieces["doc_id"][met_again].view(np.uint64)
-    shard = (arrays.mix(route) % n_shards).astype(np.min_scalar_type(n_shards))
+    scatter = np.where(pieces["is_copy"], pieces["doc_id"], pieces["content"])
+    route[met_again] += scatter[met_again].view(np.uint64)
+    return _pack(pieces, route, n_shards)
+
+
+def _pack(columns: Mapping[str, object], route: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """One row of lists per shard: Spark shuffles these much faster than many tiny rows."""
+    shard = (arrays.mix(route.astype(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shard, kind="stable")
     firsts, lengths = arrays.runs(shard[order])
-    offsets = arrays.offsets_of(lengths)
-    lists = {name: arrays.list_array(values[order], offsets) for name, values in pieces.items()}
+    rows, offsets = pa.record_batch(columns).take(order), arrays.offsets_of(lengths)
+    lists = {name: arrays.list_array(rows[name], offsets) for name in columns}
     return pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), **lists})
 
 
-def _pieces_to_index(suspects: DataFrame, window: int) -> DataFrame:
-    """Rows ``doc_id, anchor, piece, starts``, with the bytes of the suspects that are no copies."""
-
-    def spelled_out(place: Column) -> Column:
-        piece = F.substring("text", place["start"] + 1, place["n_windows"] + window - 1)
-        return record(anchor=place["anchor"], piece=piece, starts=F.array(place["start"]))
+def _unpack(shard: pa.Table) -> dict[str, pa.Array]:
+    return {name: shard[name].combine_chunks().flatten() for name in shard.column_names[1:]}
 
-    originals = F.filter("suspect", lambda place: place["anchor"].isNotNull())
-    return suspects.select("doc_id", F.inline(F.transform(originals, spelled_out)))
 
+def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards: int) -> DataFrame:
+    """Per document, the runs of suspect windows ``owned`` that no earlier document has."""
+    crowded = corpus.sparkSession.sparkContext.broadcast(_crowded_anchors(suspects, window))
 
-def _split_crowded(pieces: DataFrame, window: int) -> DataFrame:
-    """Where one anchor alone would overfill a shard, let each distinct window be its own anchor."""
-    crowded = store(
-        pieces.groupBy("anchor")
-        .agg(F.sum(F.length("piece")).alias("n_bytes"))
+    def to_shards(batches: Batches) -> Batches:
+        is_crowded = np.unpackbits(crowded.value).view(bool)
+        for batch in arrays.bounded(batches, BATCH_BYTES):
+            for pieces in _pieces_to_index(batch, window, is_crowded):
+                yield _pack(pieces, pieces["anchor"], n_shards)
+
+    def judge(shard: pa.Table) -> pa.Table:
+        pieces = pa.record_batch(_unpack(shard))
+        part = pieces["anchor"].to_numpy() % (1 + pieces["piece"].nbytes // INDEX_BYTES)
+        parts = (pieces.filter(part == number) for number in arrays.distinct(part))
+        return pa.concat_tables(_owned_runs(some, window) for some in parts).combine_chunks()
+
+    packed = corpus.join(suspects, "doc_id").mapInArrow(to_shards, PIECE_LISTS)
+    owned = deal(packed, "shard").groupBy("shard").applyInArrow(judge, RUN_FIELDS)
+    runs = F.collect_list(F.struct("start", "n_windows"))
+    return deal(owned, "doc_id").groupBy("doc_id").agg(runs.alias("owned"))
+
+
+def _crowded_anchors(suspects: DataFrame, window: int) -> np.ndarray:
+    """Packed flags for the anchors whose pieces alone would overfill a part of the index."""
+    slots = (
+        suspects.select(F.inline("suspect"))
+        .where(F.isnotnull("anchor"))
+        .groupBy("anchor")
+        .agg(F.sum(F.col("n_windows") + window - 1).alias("n_bytes"))
         .where(F.col("n_bytes") > INDEX_BYTES)
+        .select(F.pmod("anchor", F.lit(CROWD_SLOTS)))
+        .distinct()
     )
-    if crowded.isEmpty():
-        return pieces
-    windows = (
-        salted_join(pieces, crowded, ["anchor"], "left_semi", "n_bytes")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - window)))
-        .groupBy("doc_id", F.substring("piece", F.col("shift") + 1, F.lit(window)).alias("piece"))
-        .agg(F.collect_set(F.col("starts")[0] + F.col("shift")).alias("starts"))
-        .groupBy("piece")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("starts", "doc_id").alias("starts"))
-    )
-    others = salted_join(pieces, crowded, ["anchor"], "left_anti", "n_bytes")
-    return others.unionByName(windows.withColumn("anchor", F.hash("piece")))
+    flags = np.zeros(CROWD_SLOTS, bool)
+    flags[slots.toArrow()[0].to_numpy()] = True
+    return np.packbits(flags)
 
 
-def _owned_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """Per document, the runs of suspect windows ``owned`` that no earlier document has."""
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(count_shards(pieces, "piece", INDEX_BYTES)))
-    shards = _split_crowded(pieces, window).withColumn("shard", shard).drop("anchor")
-    owned = (
-        deal(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _judge_shard(shard, window),
-            "doc_id long, starts array<int>, shift int, n_windows int",
-        )
-        .withColumn("start", F.explode("starts"))
-        .selectExpr("doc_id", "struct(start + shift AS start, n_windows) AS run")
-    )
-    return deal(owned, "doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("owned"))
+def _pieces_to_index(batch: pa.RecordBatch, window: int, is_crowded: np.ndarray) -> Iterator[dict]:
+    """The bytes of the suspects that are no copies, each with its ``starts`` in its document.
 
+    Under a crowded anchor, each distinct window becomes a piece, and its own anchor.
+    """
+    data, offsets = arrays.flat_bytes(batch["text"])
+    first, n_windows = _places(batch["suspect"], offsets, window)
+    anchors = batch["suspect"].flatten().field("anchor")
+    wanted = np.array(anchors.is_valid()) & (n_windows > 0)
+    anchors, doc_ids = anchors.fill_null(0).to_numpy(), batch["doc_id"].to_numpy()
+
+    def row_of(positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(offsets, positions, "right") - 1
+
+    def pieces(
+        anchor: np.ndarray, positions: np.ndarray, n_starts: np.ndarray, n_bytes: np.ndarray
+    ) -> dict:
+        groups = arrays.offsets_of(n_starts)
+        starts, one = positions - offsets[row_of(positions)], positions[groups[:-1]]
+        return {
+            "anchor": anchor.astype(np.int32),
+            "doc_id": doc_ids[row_of(one)],
+            "starts": arrays.list_array(starts.astype(np.int32), groups),
+            "piece": arrays.binary_array(
+                data[arrays.ranges(one, n_bytes)], arrays.offsets_of(n_bytes)
+            ),
+        }
 
-def _judge_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The runs of windows in the shard's pieces for which the piece's document is the first."""
-    text, offsets = arrays.flat_bytes(shard["piece"].combine_chunks())
-    n_windows = np.maximum(np.diff(offsets) - window + 1, 0)
-    positions = arrays.ranges(offsets[:-1], n_windows)
+    whole = np.flatnonzero(wanted & ~is_crowded[anchors % CROWD_SLOTS])
+    yield pieces(anchors[whole], first[whole], np.ones_like(whole), n_windows[whole] + window - 1)
+    split = np.flatnonzero(wanted & is_crowded[anchors % CROWD_SLOTS])
+    for some in np.split(split, arrays.runs(np.cumsum(n_windows[split]) // STRIDE)[0][1:]):
+        positions = arrays.ranges(first[some], n_windows[some])
+        hashes = arrays.hash_stretches(data, positions, np.full_like(positions, window))
+        holders = doc_ids[row_of(positions)]
+        order = np.lexsort((holders, hashes))
+        firsts, lengths = arrays.runs(hashes[order])
+        order = order[holders[order] == np.repeat(holders[order[firsts]], lengths)]
+        firsts, lengths = arrays.runs(hashes[order])
+        yield pieces(hashes[order[firsts]], positions[order], lengths, np.full_like(firsts, window))
+
+
+def _owned_runs(pieces: pa.RecordBatch, window: int) -> pa.Table:
+    """The runs of windows in these pieces for which the piece's document is the first."""
+    coded, doc_ids = pieces["piece"].dictionary_encode(), pieces["doc_id"].to_numpy()
+    text, offsets = arrays.flat_bytes(coded.dictionary)
+    code = coded.indices.to_numpy()
+    n_windows = np.diff(offsets)[code] - window + 1
+    piece, positions = arrays.owners_of(n_windows), arrays.ranges(offsets[code], n_windows)
     # Strings that reach into the next piece are not windows, and belong to nobody.
     holder = np.full(len(text), NOBODY)
-    holder[positions] = np.repeat(shard["doc_id"].to_numpy(), n_windows)
-    owned = positions[least_among_equals(text, holder, window)[positions] == holder[positions]]
-    firsts, lengths = arrays.runs(owned - np.arange(len(owned)))
-    piece = np.searchsorted(offsets, owned[firsts], "right") - 1
+    np.minimum.at(holder, positions, doc_ids[piece])
+    owned = np.flatnonzero(least_among_equals(text, holder, window)[positions] == doc_ids[piece])
+
+    firsts, lengths = arrays.runs(owned - np.arange(len(owned)), piece[owned])
+    piece = piece[owned[firsts]]
+    shifts, starts = positions[owned[firsts]] - offsets[code[piece]], pieces["starts"].take(piece)
+    run = arrays.owners_of(starts.value_lengths().to_numpy())
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(piece),
-            "starts": shard["starts"].take(piece),
-            "shift": (owned[firsts] - offsets[piece]).astype(np.int32),
-            "n_windows": lengths.astype(np.int32),
+            "doc_id": doc_ids[piece[run]],
+            "start": (starts.flatten().to_numpy() + shifts[run]).astype(np.int32),
+            "n_windows": lengths[run].astype(np.int32),
         }
     )
 
@@ -205,8 +251,8 @@ def _cut_out(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Remove the bytes under every window that is suspect and not owned."""
     data, offsets = arrays.flat_bytes(batch["text"])
     is_repeat = np.zeros(len(data), bool)
-    is_repeat[_window_positions(batch["suspect"], offsets, window)] = True
-    is_repeat[_window_positions(batch["owned"], offsets, window)] = False
+    is_repeat[arrays.ranges(*_places(batch["suspect"], offsets, window))] = True
+    is_repeat[arrays.ranges(*_places(batch["owned"], offsets, window))] = False
     repeats = np.flatnonzero(is_repeat)
     row = np.searchsorted(offsets, repeats, "right") - 1
     is_apart = (np.diff(repeats, prepend=0) > window) | (np.diff(row, prepend=-1) > 0)
@@ -230,10 +276,10 @@ def _cut_out(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _window_positions(runs: pa.Array, offsets: np.ndarray, window: int) -> np.ndarray:
-    """Where in a batch's bytes the windows of each document's runs start."""
+def _places(runs: pa.Array, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a batch's bytes each run of each document starts, and its number of windows."""
     row = arrays.owners_of(runs.value_lengths().fill_null(0).to_numpy())
     start, n_windows = runs.flatten().field("start"), runs.flatten().field("n_windows")
     first = offsets[row] + start.to_numpy()
     room = np.maximum(offsets[row + 1] - window + 1 - first, 0)
-    return arrays.ranges(first, np.minimum(n_windows.to_numpy(), room))
+    return first, np.minimum(n_windows.to_numpy(), room)
