@@ -8,6 +8,7 @@ from cohortkit.plans.qualifications import highest
 from cohortkit.plans.refresh import sql
 from cohortkit.plans.refresh.queries import release_refresh_run
 from cohortkit.plans.service.rules import ServiceRules
+from cohortkit.sources.project_area import VIEWS
 from cohortkit.sources.release import ReleaseError
 from tests.support.compare import assert_matches_sql
 from tests.support.releases import write_table
@@ -33,7 +34,7 @@ def test_a_stopped_run_carries_on_and_stores_what_an_unbroken_one_would(
         run()
 
     unfinished = {"master_table", "highest_qual", "qual_level_ent", "roll_summary"}
-    assert tables_written(area, run) == unfinished
+    assert tables_written(area, run) == {*unfinished, VIEWS}
     assert tables_written(area, run) == set()
     assert_matches_sql(run(), awkward_dir, sql.TABLE_COUNTS)
     for table, definition in sql.STORED_TABLES.items():
