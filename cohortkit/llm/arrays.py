@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -38,7 +38,12 @@ class Memo(dict):
 def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Batches:
     """Slices of the batches with at most ``max_bytes`` of a column, besides their first row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
+        values = batch[column]
+        if pa.types.is_list(values.type):
+            lengths, width = values.value_lengths(), values.type.value_type.byte_width
+        else:
+            lengths, width = pc.binary_length(values), 1
+        sizes = width * lengths.fill_null(0).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes + ROW_BYTES) // max_bytes)) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             if end > start:
@@ -105,6 +110,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def pack(columns: Mapping[str, object], route: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """One row of lists per ``shard``: Spark shuffles these much faster than many tiny rows."""
+    shard = (mix(route.astype(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shard, kind="stable")
+    firsts, lengths = runs(shard[order])
+    rows, offsets = pa.record_batch(columns).take(order), offsets_of(lengths)
+    lists = {name: list_array(rows[name], offsets) for name in columns}
+    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), **lists})
+
+
+def unpack(shard: pa.Table) -> dict[str, pa.Array]:
+    """The columns of all that :func:`pack` sent to a shard."""
+    return {name: shard[name].combine_chunks().flatten() for name in shard.column_names[1:]}
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

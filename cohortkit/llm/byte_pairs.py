@@ -70,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")
     corpus, pattern, too_new = texts(docs), vocabulary.pattern, _letters_too_new()
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    n_shards = count_shards(corpus, "text", SHARD_BYTES, per_partition=1)
+    n_shards = count_shards(corpus, F.octet_length("text"), SHARD_BYTES, per_partition=1)
 
     def split(batches: Batches) -> Batches:
         numbers = count(TaskContext.get().partitionId() << 32)

@@ -50,9 +50,11 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_partitions(rows), *keys)
 
 
-def count_shards(rows: DataFrame, column: str, bytes_per_shard: int, per_partition: int = 4) -> int:
-    """How many shards give each that many bytes of a column, and every partition a few shards."""
-    total = rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
+def count_shards(
+    rows: DataFrame, n_bytes: Column, bytes_per_shard: int, per_partition: int = 4
+) -> int:
+    """How many shards give each that many of the rows' bytes, and every partition a few shards."""
+    total = rows.agg(F.sum(n_bytes)).first()[0] or 0
     return max(per_partition * n_partitions(rows), total // bytes_per_shard)
 
 

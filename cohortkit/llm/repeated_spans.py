@@ -56,7 +56,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < SEED_BYTES:
         raise ValueError(f"min_bytes must be at least {SEED_BYTES}")
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    n_shards = count_shards(corpus, "text", BATCH_BYTES)
+    n_shards = count_shards(corpus, F.octet_length("text"), BATCH_BYTES)
     suspects = store(_census(corpus.where(F.isnotnull("doc_id")), min_bytes, n_shards))
     owned = store(_owned_windows(corpus, suspects, min_bytes, n_shards))
 
