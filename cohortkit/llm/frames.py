@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Batches
+from cohortkit.operators.skew import estimated_bytes
 from cohortkit.sources.files import Files
 from cohortkit.sources.scratch import materialize, new_folder
 
+SMALLEST_SPLIT = 4 << 20
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,12 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of fewer files than cores out by its first column, so that no core idles."""
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is too small for Spark to split among all cores. Others stay put."""
     n_cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= n_cores:
-        return table
-    return table.repartition(n_cores, table.columns[0])
+    if len(table.inputFiles()) < n_cores and estimated_bytes(table) < n_cores * SMALLEST_SPLIT:
+        return table.repartition(n_cores, key)
+    return table
 
 
 def texts(docs: DataFrame) -> DataFrame:

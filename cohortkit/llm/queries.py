@@ -41,7 +41,7 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
-    extracted = extract_main_text(spread(read_table(spark, corpus_dir, "pages")))
+    extracted = extract_main_text(spread(read_table(spark, corpus_dir, "pages"), "page_id"))
     text = F.array_join("blocks", " ")
     n_chars = F.length(text).cast("long")
     return extracted.select("page_id", "url", text.alias("text"), n_chars.alias("n_chars"))
@@ -104,7 +104,7 @@ def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The documents of a corpus folder."""
-    return spread(read_table(spark, corpus_dir, "documents"))
+    return spread(read_table(spark, corpus_dir, "documents"), "doc_id")
 
 
 def is_held_out() -> Column:
