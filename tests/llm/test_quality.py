@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from cohortkit.llm import quality, queries, sql
+from cohortkit.llm.__main__ import main
 from cohortkit.llm.quality import Policy, Rule
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import bag
@@ -70,6 +71,13 @@ def test_policies_and_ablations_read_only_the_ledger(spark):
     )
 
 
+def test_the_command_line_saves_the_verdicts(spark, tmp_path):
+    documents(spark, [(1, prose(60, 1))]).write.parquet(str(tmp_path / "documents.parquet"))
+    saved = str(tmp_path / "verdicts")
+    main(["quality_verdicts", "--corpus-dir", str(tmp_path), "--save", saved], spark)
+    assert spark.read.parquet(saved).first().kept
+
+
 def test_no_documents(no_docs):
     ledger = quality.build_ledger(no_docs)
     assert quality.apply_policy(ledger).isEmpty()
