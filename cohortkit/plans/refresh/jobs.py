@@ -40,8 +40,8 @@ def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_R
     """Check the release, run the jobs that are not finished, and count what is stored.
 
     A job is finished if all its tables are stored in full, from these rules and from its own
-    input files as they are now.
-    The four jobs that need only the release run side by side; the summary follows them.
+    input files as they are now. The four jobs that need only the release run side by side; the
+    summary follows them.
     """
     release.check(UNUSED_COLUMNS)
 

@@ -14,8 +14,8 @@ from cohortkit.models.convergence import ConvergenceWarning
 from cohortkit.models.logistic import with_score
 from cohortkit.plans.occupations.texts import mentions
 from cohortkit.plans.roll.sql import ROLL_LINKS
-from cohortkit.plans.service.cohort import FORMER, SOURCES, service_cohort
-from cohortkit.plans.service.cohort import evidence as evidence_of
+from cohortkit.plans.service import cohort as service
+from cohortkit.plans.service.cohort import FORMER, SOURCES
 from tests.support.compare import fetch
 
 pytestmark = pytest.mark.filterwarnings("error:.*did not converge")
@@ -164,6 +164,6 @@ def test_fits_that_run_out_of_iterations_say_so(spark, sample_dir):
     with pytest.warns(ConvergenceWarning, match="logistic"):
         with_score(rows, rows, penalty=0.01, max_iterations=1)
     with pytest.warns(ConvergenceWarning, match="balancing"):
-        weights.comparison_weights(people, service_cohort(release), max_iterations=1)
+        weights.comparison_weights(people, service.service_cohort(release), max_iterations=1)
     with pytest.warns(ConvergenceWarning, match="reliability"):
-        reliability.estimate(people, evidence_of(release), max_iterations=1)
+        reliability.estimate(people, service.evidence(release), max_iterations=1)
