@@ -19,6 +19,7 @@ import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -27,13 +28,17 @@ from cohortkit.llm.arrays import Memo
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# Letters up to the end of a stretch or to ASCII punctuation, with which special tokens start too.
+PLAIN_WORD = re.compile(rf"([ \n]?)([^\W\d_]++)(?=[{re.escape(punctuation)}]|\Z)")
+NOT_PLAIN = "\0"
+HANGUL_JAMO = range(0x1100, 0x1200)
 # The longest contraction, such as 'll, and the character after it.
 LOOKAHEAD = 4
-REMEMBERED_STRETCHES = 600_000
-REMEMBERED_CHARS = 1 << 26
+# Counts are forgotten when they take this much memory, at so much each beside their text.
+REMEMBERED_BYTES, ENTRY_BYTES = 128 << 20, 100
 
 # The steps, and the patterns within them, for which the argument above holds.
-KNOWN_STEPS = {"Sequence", "NFC", "Lowercase", "Replace", "Split", "ByteLevel", "WhitespaceSplit"}
+KNOWN_STEPS = {"Sequence", "NFC", "Lowercase", "Replace", "Split", "ByteLevel"}
 KNOWN_PATTERNS = {r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
@@ -48,11 +53,14 @@ def check_definition(definition: str) -> None:
         if step["type"] not in KNOWN_STEPS
         or not set(step.get("pattern", {}).values()) <= KNOWN_PATTERNS
         or step.get("content", " ") != " "
+        or (step.get("behavior", "Removed"), step.get("invert", True)) != ("Removed", True)
         or step.get("add_prefix_space")
     ] + [
         token
         for token in parts["added_tokens"]
-        if token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+        if any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or token["content"][0] not in punctuation
+        or re.search(r"\s", token["content"])
     ]
     if unknown or not splits_words:
         raise ValueError(f"chunks cannot be spliced exactly for this tokenizer: {unknown or steps}")
@@ -74,8 +82,9 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         specials = self.tokenizer.get_added_tokens_decoder().values()
         self.margin = LOOKAHEAD + max((len(token.content) for token in specials), default=0)
-        self.counts = Memo(self._count, REMEMBERED_STRETCHES)
-        self.remembered_chars = 0
+        self.merge_pairs = self.tokenizer.model.tokenize
+        self.leads, self.spellings = Memo(self._lead), Memo(self._spelling)
+        self.counts, self.remembered_bytes = Memo(self._count), 0
 
     def encode(
         self, chunk: str, head: int, tail: int
@@ -86,6 +95,9 @@ class ChunkEncoder:
         """
         stretches = STRETCH.findall(chunk)
         counts = list(map(self.counts.__getitem__, stretches))
+        if self.remembered_bytes > REMEMBERED_BYTES:
+            self.counts.clear()
+            self.remembered_bytes = 0
         if not head and not tail:
             return sum(counts), {}, {}
         starts = list(accumulate(map(len, stretches), initial=0))
@@ -103,11 +115,31 @@ class ChunkEncoder:
         return sum(counts), boundaries(0, head), boundaries(len(chunk) - tail, len(chunk))
 
     def _count(self, stretch: str) -> int:
-        self.remembered_chars += len(stretch)
-        if self.remembered_chars > REMEMBERED_CHARS:
-            self.remembered_chars = 0
-            self.counts.clear()
-        return len(self.tokenizer.encode_batch_fast([stretch], add_special_tokens=False)[0])
+        """A plain word goes straight to the BPE model; the whole tokenizer is five times slower."""
+        self.remembered_bytes += len(stretch) + ENTRY_BYTES
+        if plain := PLAIN_WORD.match(stretch):
+            n_before, prefix = self.leads[plain[1]]
+            spelled = prefix + plain[2].translate(self.spellings)
+            if NOT_PLAIN not in spelled:
+                n_after = self.counts[stretch[plain.end() :]]
+                return n_before + len(self.merge_pairs(spelled)) + n_after
+        return len(self.tokenizer.encode(stretch, add_special_tokens=False))
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text as the BPE model gets them."""
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _lead(self, space: str) -> tuple[int, str]:
+        """The tokens of white space before a word, and what of it becomes part of the word."""
+        *before, word = self._words(f"{space}a")
+        return sum(len(self.merge_pairs(other)) for other in before), word[:-1]
+
+    def _spelling(self, point: int) -> str:
+        """What a letter becomes within a word. Hangul jamo depend on the letters around them."""
+        word, *others = self._words(f"a{chr(point)}a")
+        return NOT_PLAIN if others or point in HANGUL_JAMO else word[1:-1]
 
     def _word_starts(self, stretch: str) -> Iterator[tuple[int, int]]:
         """The offset and token number of each word start that normalisation cannot move."""

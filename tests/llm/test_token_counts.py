@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortkit.llm import queries
-from cohortkit.llm.chunk_encoder import check_definition
+from cohortkit.llm.chunk_encoder import ChunkEncoder, check_definition
 from cohortkit.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support.compare import bag
@@ -37,6 +37,15 @@ def test_tiny_chunks_of_awkward_texts(spark, tokenizer_dir, name):
     assert sum(row.n_chunks > 3 for row in counts) > 200
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_of_any_letters_count_as_in_the_whole_tokenizer(tokenizer_dir, name):
+    encoder = ChunkEncoder(Path(tokenizer_dir, name).read_text())
+    letters = [chr(point) for point in range(0x3400) if chr(point).isalnum()]
+    for first, second in zip(letters, letters[1:] + letters[:1]):
+        text = f"{first}{second} x{first}{second}'s\n{first}<|endoftext|>"
+        assert encoder.encode(text, 0, 0)[0] == len(encoder.tokenizer.encode(text))
+
+
 def test_overlaps_widen_until_they_span_a_long_word(spark, tokenizer_dir):
     rows = [(1, "short words " * 1000), (2, "short words " * 500 + "x" * 500 + " more" * 1100)]
     path = f"{tokenizer_dir}/word_bpe_49k.json"
