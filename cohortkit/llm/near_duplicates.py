@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortkit.llm import bag_minhash
+from cohortkit.llm import arrays, bag_minhash
 from cohortkit.llm.arrays import GOLDEN, Batches, bounded, list_array, mix, owners_of, runs
-from cohortkit.llm.frames import deal, store, texts
+from cohortkit.llm.frames import count_shards, deal, store, texts
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.reshape import record
 from cohortkit.operators.skew import salted_join
@@ -25,6 +25,13 @@ BATCH_BYTES = 2 << 20
 # A task holds about this many pivots and other members of a cell at a time.
 PIVOTS_PER_BLOCK = 64
 MEMBERS_PER_SLICE = 256
+# A shingle with more holders than this is taken for shared, without a look at their classes.
+COMMON_ABOVE = 8
+
+SHINGLE_LISTS = (
+    "shard long, doc_id array<long>, label array<long>, weight array<int>, key array<long>"
+)
+OWN_LISTS = "shard long, doc_id array<long>, weight array<int>"
 
 
 @dataclass(frozen=True)
@@ -143,11 +150,11 @@ def _resolve(cells: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     first_pass = members.withColumn("label", F.col("doc_id"))
     labels = _merge(labels, _links(first_pass, bags, threshold))
 
-    undecided = store(_mixed_cells(members.where("NOT is_pivot").join(labels, "doc_id")))
+    undecided = _mixed_cells(members.where("NOT is_pivot").join(labels, "doc_id"))
     if undecided.isEmpty():
         return labels
-    able = _able_to_link(undecided.select("doc_id", "label").distinct(), bags, threshold)
-    second_pass = _mixed_cells(undecided.join(able, "doc_id", "left_semi"))
+    distinct = _too_distinct(undecided.select("doc_id", "label").distinct(), bags, threshold)
+    second_pass = _mixed_cells(undecided.join(distinct, "doc_id", "left_anti"))
     return _merge(labels, _links(second_pass, bags, threshold))
 
 
@@ -174,24 +181,55 @@ def _mixed_cells(members: DataFrame) -> DataFrame:
     return joined.withColumn("is_pivot", F.col("label") != F.col("largest"))
 
 
-def _able_to_link(labels: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The documents that share enough with all other classes together to be like one of them.
+def _too_distinct(labels: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The documents with so many shingles that no other class has that they can be like none.
 
     This bound is exact, and empties the large cells of texts that only have boilerplate in common.
     """
-    shingles = labels.join(bags, "doc_id").select("doc_id", "label", F.explode("bag").alias("key"))
-    shared = store(
-        shingles.groupBy("key")
-        .agg(F.count("*").alias("n"), (F.min("label") < F.max("label")).alias("is_shared"))
-        .where("is_shared")
-    )
-    return (
-        salted_join(shingles, shared, ["key"], "inner", "n")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_shared"))
-        .join(bags.select("doc_id", F.size("bag").alias("weight")), "doc_id")
-        .where(F.col("n_shared") / F.col("weight") >= threshold)
-    )
+    suspects = store(labels.join(bags, "doc_id"))
+    n_shards = count_shards(suspects, 8 * F.size("bag"), BATCH_BYTES, per_partition=1)
+
+    def by_shingle(batches: Batches) -> Batches:
+        for batch in bounded(batches, BATCH_BYTES, "bag"):
+            weights, keys = batch["bag"].value_lengths(), batch["bag"].flatten().to_numpy()
+            # A few holders speak for a common shingle, which then passes for shared.
+            sent = np.flatnonzero(_among_equals(keys)[0] <= COMMON_ABOVE)
+            holders = batch.select(["doc_id", "label"]).append_column("weight", weights)
+            holders = holders.take(owners_of(weights.to_numpy())[sent])
+            columns = dict(zip(holders.schema.names, holders.columns), key=keys[sent])
+            yield arrays.pack(columns, keys[sent], n_shards)
+
+    def own_by_document(shard: pa.Table) -> pa.Table:
+        held = arrays.unpack(shard)
+        keys, doc_ids = held["key"].to_numpy(), held["doc_id"].to_numpy()
+        _, n_holders = _among_equals(keys)
+        _, n_in_class = _among_equals(keys, held["label"].to_numpy())
+        own = np.flatnonzero((n_in_class == n_holders) & (n_holders <= COMMON_ABOVE))
+        found = {"doc_id": doc_ids[own], "weight": held["weight"].take(own)}
+        return pa.table(arrays.pack(found, doc_ids[own], n_shards))
+
+    def beyond_reach(shard: pa.Table) -> pa.Table:
+        own = pa.table(
+            arrays.unpack(shard)
+        ).group_by(["doc_id", "weight"]).aggregate([([], "count_all")])
+        weights, n_own = own["weight"].to_numpy(), own["count_all"].to_numpy()
+        return own.select(["doc_id"]).filter((weights - n_own) / weights < threshold)
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return deal(rows, "shard").groupBy("shard")
+
+    shingles = by_shard(suspects.mapInArrow(by_shingle, SHINGLE_LISTS))
+    own = by_shard(shingles.applyInArrow(own_by_document, OWN_LISTS))
+    return own.applyInArrow(beyond_reach, "doc_id long")
+
+
+def _among_equals(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row: how many equal rows come before it, and how many there are in all."""
+    order = np.lexsort(columns)
+    _, lengths = runs(*(column[order] for column in columns))
+    before, total = np.empty_like(order), np.empty_like(order)
+    before[order], total[order] = arrays.ranges(0, lengths), np.repeat(lengths, lengths)
+    return before, total
 
 
 def _links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
