@@ -110,13 +110,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def pack(columns: Mapping[str, object], route: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def pack(columns: Mapping | pa.RecordBatch, route: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """One row of lists per ``shard``: Spark shuffles these much faster than many tiny rows."""
     shard = (mix(route.astype(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shard, kind="stable")
     firsts, lengths = runs(shard[order])
     rows, offsets = pa.record_batch(columns).take(order), offsets_of(lengths)
-    lists = {name: list_array(rows[name], offsets) for name in columns}
+    lists = {name: list_array(rows[name], offsets) for name in rows.schema.names}
     return pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), **lists})
 
 
@@ -135,11 +135,16 @@ def hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     """A 64-bit hash of each non-empty stretch of bytes."""
     limbs = eight_bytes_at(data)
     hashes = mix(limbs[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-    long = np.flatnonzero(lengths > 8)
-    n_further = (lengths[long] - 1) // 8
-    owner, skipped = np.repeat(long, n_further), ranges(1, n_further) * 8
-    further = limbs[starts[owner] + skipped] & LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
-    np.add.at(hashes, owner, mix(mix(further) + skipped.astype(np.uint64) * GOLDEN))
+    all_long = np.flatnonzero(lengths > 8)
+    # A few thousand at a time, so that their limbs stay in the cache.
+    for first in range(0, len(all_long), 2048):
+        long = all_long[first : first + 2048]
+        n_further = (lengths[long] - 1) // 8
+        offsets, skipped = offsets_of(n_further), ranges(1, n_further) * 8
+        further = limbs[np.repeat(starts[long], n_further) + skipped]
+        further[offsets[1:] - 1] &= LOW_BYTES[lengths[long] - 8 * n_further]
+        placed = mix(mix(further) + skipped.view(np.uint64) * GOLDEN)
+        hashes[long] += np.add.reduceat(placed, offsets[:-1])
     return hashes
 
 

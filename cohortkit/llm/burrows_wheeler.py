@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cohortkit.llm.arrays import ranges
+from cohortkit.llm.arrays import owners_of
 
 LOW_HALF = 2**32 - 1
 
@@ -59,14 +59,17 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     lows, highs = np.array([0], np.int32), np.array([n], np.int32)
     for level in range(limit):
         sizes = highs - lows
-        rows = ranges(lows, sizes)
+        interval = owners_of(sizes)
+        rows = (highs - np.cumsum(sizes)).take(interval) + np.arange(len(interval))
         # The first and the last row with a given byte bound the extension by that byte.
-        firsts = rows[previous[rows] < np.repeat(lows, sizes)]
-        lasts = rows[following[rows] >= np.repeat(highs, sizes)]
-        lows, highs = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
-        is_new = lengths[highs] == limit
-        lows, highs = lows[is_new], highs[is_new]
-        lengths[highs] = level
+        firsts = rows.compress(previous.take(rows) < lows.take(interval))
+        lasts = rows.compress(following.take(rows) >= highs.take(interval))
+        lows, highs = np.sort(extended.take(firsts)), np.sort(extended.take(lasts)) + 1
+        new = np.flatnonzero(lengths.take(highs) == limit)
+        if not len(new):
+            break
+        lows, highs = lows.take(new), highs.take(new)
+        lengths.put(highs, level)
     return lengths[:-1]
 
 

@@ -9,8 +9,6 @@ repeat nothing, and of equal pieces the first stands for all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +26,8 @@ BATCH_BYTES = 4 << 20
 INDEX_BYTES = 128 << 10
 # Crowded anchors are marked in a table of this many flags. One marked by chance only costs time.
 CROWD_SLOTS = 1 << 24
+# The anchor of a run that need not be indexed.
+NO_ANCHOR = 0
 NOBODY = np.iinfo(np.int64).max
 
 CENSUS_LISTS = (
@@ -38,7 +38,10 @@ PIECE_LISTS = (
     "shard long, anchor array<int>, doc_id array<long>, starts array<array<int>>,"
     " piece array<binary>"
 )
-RUN_FIELDS = "doc_id long, start int, n_windows int"
+RUN_LISTS = (
+    "shard long, doc_id array<long>, start array<int>, n_windows array<int>, anchor array<int>"
+)
+RUNS = "array<struct<start: int, n_windows: int, anchor: int>>"
 RESULT_FIELDS = (
     "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
@@ -69,25 +72,50 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _census(corpus: DataFrame, window: int, n_shards: int) -> DataFrame:
-    """Per document, the pieces ``suspect`` whose anchor recurs. Later copies have a null anchor."""
+    """Per document, the pieces ``suspect`` whose anchor recurs. Later copies have no anchor."""
 
     def to_shards(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, BATCH_BYTES):
             yield _census_entries(batch, window, n_shards)
 
     def suspects_of(shard: pa.Table) -> pa.Table:
-        pieces = {name: np.array(values) for name, values in _unpack(shard).items()}
+        pieces = {name: np.array(values) for name, values in arrays.unpack(shard).items()}
         _compare(pieces)
-        places = {name: pieces[name] for name in ("doc_id", "start", "n_windows")}
-        anchor = pa.array(pieces["anchor"].astype(np.int32), mask=pieces["is_copy"])
-        return pa.table({**places, "anchor": anchor}).filter(pieces["is_suspect"])
+        anchors = np.maximum(pieces["anchor"].astype(np.uint32), 1).view(np.int32)
+        pieces["anchor"] = np.where(pieces["is_copy"], NO_ANCHOR, anchors)
+        return _pack_runs(pa.table(pieces).filter(pieces["is_suspect"]), n_shards)
 
     # In a fixed order, a task that is run again makes the same batches and routes them alike.
     packed = corpus.sortWithinPartitions("doc_id").mapInArrow(to_shards, CENSUS_LISTS)
     shards = deal(packed, "shard").groupBy("shard")
-    found = shards.applyInArrow(suspects_of, f"{RUN_FIELDS}, anchor int")
-    suspect = F.sort_array(F.collect_set(F.struct("start", "n_windows", "anchor")))
-    return deal(found, "doc_id").groupBy("doc_id").agg(suspect.alias("suspect"))
+    return _by_document(shards.applyInArrow(suspects_of, RUN_LISTS), "suspect")
+
+
+def _pack_runs(runs: pa.Table, n_shards: int) -> pa.Table:
+    """Runs of windows on their way back to their documents. Being small, they need fewer shards."""
+    names = ["doc_id", "start", "n_windows", "anchor"]
+    columns = {name: runs[name].combine_chunks() for name in names}
+    return pa.table(arrays.pack(columns, runs["doc_id"].to_numpy(), n_shards // 4))
+
+
+def _by_document(packed: DataFrame, name: str) -> DataFrame:
+    """One list of runs per document, in which neighbours without an anchor have become one."""
+
+    def gather(shard: pa.Table) -> pa.Table:
+        columns = [values.to_numpy() for values in arrays.unpack(shard).values()]
+        order = np.lexsort((columns[1], columns[0]))
+        doc_id, start, n_windows, anchor = (values[order] for values in columns)
+        n_skipped = start - arrays.offsets_of(n_windows)[:-1]
+        own_number = np.where(anchor == NO_ANCHOR, -1, np.arange(len(anchor)))
+        firsts, _ = arrays.runs(doc_id, n_skipped, own_number)
+        fields = [start[firsts], np.add.reduceat(n_windows, firsts, dtype=np.int32), anchor[firsts]]
+        runs = pa.StructArray.from_arrays(fields, ["start", "n_windows", "anchor"])
+        documents, n_runs = arrays.runs(doc_id[firsts])
+        lists = arrays.list_array(runs, arrays.offsets_of(n_runs))
+        return pa.table({"doc_id": doc_id[firsts[documents]], name: lists})
+
+    shards = deal(packed, "shard").groupBy("shard")
+    return shards.applyInArrow(gather, f"doc_id long, {name} {RUNS}")
 
 
 def _compare(pieces: dict[str, np.ndarray]) -> np.ndarray:
@@ -111,6 +139,7 @@ def _census_entries(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.Rec
     go where equal pieces go, or anywhere if known to be copies. So nothing common overloads a
     shard.
     """
+    batch = batch.take(arrays.runs(batch["doc_id"].to_numpy())[0])
     cut = cut_pieces(batch["text"], window)
     pieces = {
         "doc_id": batch["doc_id"].to_numpy()[cut.row],
@@ -125,21 +154,7 @@ def _census_entries(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.Rec
     route = cut.anchor.copy()
     scatter = np.where(pieces["is_copy"], pieces["doc_id"], pieces["content"])
     route[met_again] += scatter[met_again].view(np.uint64)
-    return _pack(pieces, route, n_shards)
-
-
-def _pack(columns: Mapping[str, object], route: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """One row of lists per shard: Spark shuffles these much faster than many tiny rows."""
-    shard = (arrays.mix(route.astype(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shard, kind="stable")
-    firsts, lengths = arrays.runs(shard[order])
-    rows, offsets = pa.record_batch(columns).take(order), arrays.offsets_of(lengths)
-    lists = {name: arrays.list_array(rows[name], offsets) for name in columns}
-    return pa.record_batch({"shard": shard[order[firsts]].astype(np.int64), **lists})
-
-
-def _unpack(shard: pa.Table) -> dict[str, pa.Array]:
-    return {name: shard[name].combine_chunks().flatten() for name in shard.column_names[1:]}
+    return arrays.pack(pieces, route, n_shards)
 
 
 def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards: int) -> DataFrame:
@@ -149,26 +164,25 @@ def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards
     def to_shards(batches: Batches) -> Batches:
         is_crowded = np.unpackbits(crowded.value).view(bool)
         for batch in arrays.bounded(batches, BATCH_BYTES):
-            for pieces in _pieces_to_index(batch, window, is_crowded):
-                yield _pack(pieces, pieces["anchor"], n_shards)
+            pieces = pa.concat_batches(list(_pieces_to_index(batch, window, is_crowded)))
+            yield arrays.pack(pieces, pieces["anchor"].to_numpy(), n_shards)
 
     def judge(shard: pa.Table) -> pa.Table:
-        pieces = pa.record_batch(_unpack(shard))
+        pieces = pa.record_batch(arrays.unpack(shard))
         part = pieces["anchor"].to_numpy() % (1 + pieces["piece"].nbytes // INDEX_BYTES)
         parts = (pieces.filter(part == number) for number in arrays.distinct(part))
-        return pa.concat_tables(_owned_runs(some, window) for some in parts).combine_chunks()
+        return _pack_runs(pa.concat_tables(_owned_runs(some, window) for some in parts), n_shards)
 
     packed = corpus.join(suspects, "doc_id").mapInArrow(to_shards, PIECE_LISTS)
-    owned = deal(packed, "shard").groupBy("shard").applyInArrow(judge, RUN_FIELDS)
-    runs = F.collect_list(F.struct("start", "n_windows"))
-    return deal(owned, "doc_id").groupBy("doc_id").agg(runs.alias("owned"))
+    shards = deal(packed, "shard").groupBy("shard")
+    return _by_document(shards.applyInArrow(judge, RUN_LISTS), "owned")
 
 
 def _crowded_anchors(suspects: DataFrame, window: int) -> np.ndarray:
     """Packed flags for the anchors whose pieces alone would overfill a part of the index."""
     slots = (
         suspects.select(F.inline("suspect"))
-        .where(F.isnotnull("anchor"))
+        .where(F.col("anchor") != NO_ANCHOR)
         .groupBy("anchor")
         .agg(F.sum(F.col("n_windows") + window - 1).alias("n_bytes"))
         .where(F.col("n_bytes") > INDEX_BYTES)
@@ -180,33 +194,33 @@ def _crowded_anchors(suspects: DataFrame, window: int) -> np.ndarray:
     return np.packbits(flags)
 
 
-def _pieces_to_index(batch: pa.RecordBatch, window: int, is_crowded: np.ndarray) -> Iterator[dict]:
+def _pieces_to_index(batch: pa.RecordBatch, window: int, is_crowded: np.ndarray) -> Batches:
     """The bytes of the suspects that are no copies, each with its ``starts`` in its document.
 
     Under a crowded anchor, each distinct window becomes a piece, and its own anchor.
     """
     data, offsets = arrays.flat_bytes(batch["text"])
     first, n_windows = _places(batch["suspect"], offsets, window)
-    anchors = batch["suspect"].flatten().field("anchor")
-    wanted = np.array(anchors.is_valid()) & (n_windows > 0)
-    anchors, doc_ids = anchors.fill_null(0).to_numpy(), batch["doc_id"].to_numpy()
+    anchors = batch["suspect"].flatten().field("anchor").to_numpy()
+    wanted, doc_ids = (anchors != NO_ANCHOR) & (n_windows > 0), batch["doc_id"].to_numpy()
 
     def row_of(positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(offsets, positions, "right") - 1
 
     def pieces(
         anchor: np.ndarray, positions: np.ndarray, n_starts: np.ndarray, n_bytes: np.ndarray
-    ) -> dict:
+    ) -> pa.RecordBatch:
         groups = arrays.offsets_of(n_starts)
         starts, one = positions - offsets[row_of(positions)], positions[groups[:-1]]
-        return {
-            "anchor": anchor.astype(np.int32),
-            "doc_id": doc_ids[row_of(one)],
-            "starts": arrays.list_array(starts.astype(np.int32), groups),
-            "piece": arrays.binary_array(
-                data[arrays.ranges(one, n_bytes)], arrays.offsets_of(n_bytes)
-            ),
-        }
+        piece_bytes = data[arrays.ranges(one, n_bytes)]
+        return pa.record_batch(
+            {
+                "anchor": anchor.astype(np.int32),
+                "doc_id": doc_ids[row_of(one)],
+                "starts": arrays.list_array(starts.astype(np.int32), groups),
+                "piece": arrays.binary_array(piece_bytes, arrays.offsets_of(n_bytes)),
+            }
+        )
 
     whole = np.flatnonzero(wanted & ~is_crowded[anchors % CROWD_SLOTS])
     yield pieces(anchors[whole], first[whole], np.ones_like(whole), n_windows[whole] + window - 1)
@@ -243,6 +257,7 @@ def _owned_runs(pieces: pa.RecordBatch, window: int) -> pa.Table:
             "doc_id": doc_ids[piece[run]],
             "start": (starts.flatten().to_numpy() + shifts[run]).astype(np.int32),
             "n_windows": lengths[run].astype(np.int32),
+            "anchor": np.full(len(run), NO_ANCHOR, np.int32),
         }
     )
 
