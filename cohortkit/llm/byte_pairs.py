@@ -37,6 +37,7 @@ LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 BLOCK_BYTES = 8 << 20
 # The text whose distinct words make one shard.
 SHARD_BYTES = 32 << 20
+DECODING_BYTES = 2 << 20
 # This byte never occurs in UTF-8.
 BETWEEN_WORDS = b"\xff"
 
@@ -110,10 +111,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def join_tokens(batches: Batches) -> Batches:
         known_ids, token_bytes = pa.array(shared.value, pa.int32()), pa.array(shared.value.values())
-        for batch in batches:
+        for batch in arrays.bounded(batches, DECODING_BYTES, "ids"):
             ids = batch["ids"]
-            pieces = token_bytes.take(pc.index_in(ids.values, known_ids))
-            in_order = pa.ListArray.from_arrays(ids.offsets, pieces, mask=ids.is_null())
+            pieces = token_bytes.take(pc.index_in(ids.flatten(), known_ids))
+            offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+            in_order = pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null())
             yield batch.append_column("decoded", pc.binary_join(in_order, b""))
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
@@ -186,6 +188,7 @@ def _reassemble(blocks: pa.Table, parcels: pa.Table) -> pa.Table:
     by_position = by_number.take(_unpack(block["positions"]))
     offsets = by_position.offsets.to_numpy()[arrays.offsets_of(block["n_words"])]
     doc_ids = pa.array(block["doc_ids"], pa.int64())
+    pa.default_memory_pool().release_unused()
     return pa.table({"doc_id": doc_ids, "ids": arrays.list_array(by_position.values, offsets)})
 
 
