@@ -82,7 +82,8 @@ def _join_with_salt(
 
     def with_salt(rows: DataFrame, is_larger: Column) -> DataFrame:
         # Content and partition: the salt parts copies of a row, yet a retry draws it again.
-        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(N_SALTS))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(N_SALTS))
         salts = (
             F.when(is_larger, F.array(drawn))
             .when(~is_larger, F.sequence(F.lit(0), F.lit(N_SALTS - 1)))

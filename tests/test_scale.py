@@ -38,6 +38,12 @@ def test_salted_join_equals_a_plain_join(cluster, how):
     assert bag(salted_join(rows, facts, ["k"], how)) == bag(rows.join(facts, "k", how))
 
 
+def test_salted_join_carries_columns_that_cannot_be_hashed(cluster):
+    rows = cluster.range(30).selectExpr("id % 3 AS k", "array(map('a', id)) AS tags")
+    joined = salted_join(rows, cluster.range(1).toDF("k"), ["k"])
+    assert sorted(row.tags[0]["a"] for row in joined.collect()) == list(range(0, 30, 3))
+
+
 @pytest.mark.parametrize(
     ("key", "value"),
     [("0", "id"), ("NULL", "id"), ("0", "0")],
