@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Batches
-from cohortkit.operators.skew import estimated_bytes
+from cohortkit.operators.skew import estimated_bytes, salted_join
 from cohortkit.sources.files import Files
 from cohortkit.sources.scratch import materialize, new_folder
 
@@ -37,6 +37,29 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have an id; of several with one id, the one whose text sorts first.
+
+    Equal texts are told apart by the other columns, so a task that is run again chooses the same
+    row. Repeats are found from the ids alone, and only their rows are regrouped.
+    """
+    named = docs.where(F.isnotnull("doc_id"))
+    repeated = store(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return named
+    # The other columns are numbered for the while, so that none clashes with a join's own.
+    names = [x if x in ("doc_id", "text") else f"other_{n}" for n, x in enumerate(docs.columns)]
+    rows = named.toDF(*names)
+    order = F.struct(F.coalesce("text", F.lit("")), F.xxhash64(F.to_json(F.struct(*names))))
+    chosen = (
+        salted_join(rows, repeated, ["doc_id"], "left_semi")
+        .groupBy("doc_id")
+        .agg(*(F.min_by(name, order).alias(name) for name in names if name != "doc_id"))
+    )
+    single = salted_join(rows, repeated, ["doc_id"], "left_anti")
+    return single.unionByName(chosen).select(*names).toDF(*docs.columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if a lambda inside the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

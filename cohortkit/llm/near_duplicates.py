@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import arrays, bag_minhash
 from cohortkit.llm.arrays import GOLDEN, Batches, bounded, list_array, mix, owners_of, runs
-from cohortkit.llm.frames import count_shards, deal, store, texts
+from cohortkit.llm.frames import count_shards, deal, one_row_per_id, store, texts
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.reshape import record
 from cohortkit.operators.skew import salted_join
@@ -53,10 +53,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Two documents are linked if the weighted Jaccard similarity of their bags of lower-cased word
     shingles reaches the threshold. A class is all that chains of links connect; its smallest id
     names it and is kept, which also settles ties. Texts shorter than a shingle match only texts
-    with the same words, so null and empty ones form one class. Long texts count whole. A repeated
-    row gets the same answer again, and a row without an id has no class and is kept.
+    with the same words, so null and empty ones form one class. Long texts count whole. Rows with
+    one id are one document and get the same answer; if their texts differ, the one that sorts first
+    is the document's. A row without an id has no class and is kept.
     """
-    corpus = texts(docs).where(F.isnotnull("doc_id"))
+    rows = texts(docs)
+    classes = _classes(one_row_per_id(rows), similarity)
+    labelled = salted_join(rows.select("doc_id"), classes, ["doc_id"], "left")
+    return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of ``docs`` for each class, with all its columns, and the rows without an id."""
+    once = one_row_per_id(docs)
+    kept = _classes(texts(once), similarity).where("doc_id = class_id").select("doc_id")
+    return docs.where(F.isnull("doc_id")).unionByName(once.join(kept, "doc_id", "left_semi"))
+
+
+def _classes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``class_id`` of each ``doc_id`` of a corpus that has one row per id."""
     sketches = store(_sketch(corpus, similarity))
     copies = store(
         sketches.groupBy("digest")
@@ -67,23 +82,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
     cells = store(_cells(sketches.where("doc_id = original")))
     candidates = corpus.join(store(cells.select("doc_id").distinct()), "doc_id", "left_semi")
-    bags = store(_bags(candidates.dropDuplicates(["doc_id"]), similarity))
+    bags = store(_bags(candidates, similarity))
     classes = _resolve(cells, bags, similarity.threshold).toDF("original", "label")
     labelled = salted_join(sketches.select("doc_id", "original"), classes, ["original"], "left")
-    nameless = texts(docs).where(F.isnull("doc_id")).selectExpr("doc_id", "doc_id AS class_id")
-    return (
-        labelled.select("doc_id", F.coalesce("label", "original").alias("class_id"))
-        .union(nameless)
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of ``docs`` for each class, with all its columns, and the rows without an id."""
-    kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id").distinct()
-    once = docs.where(F.isnotnull("doc_id")).dropDuplicates(["doc_id"])
-    survivors = once.join(store(kept), "doc_id", "left_semi")
-    return docs.where(F.isnull("doc_id")).unionByName(survivors)
+    return store(labelled.select("doc_id", F.coalesce("label", "original").alias("class_id")))
 
 
 def _sketch(corpus: DataFrame, similarity: Similarity) -> DataFrame:

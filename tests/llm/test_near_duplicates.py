@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.llm import bag_minhash, near_duplicates
 from cohortkit.llm.arrays import mix
@@ -81,5 +82,17 @@ def test_one_row_of_each_class_stays(odd_docs):
     assert bag(kept.select("doc_id")) == bag([(n,) for n in (-5, 3, 4, 6, 7, 8, 2**62, None, None)])
 
 
+def test_an_id_with_two_texts_takes_no_other_document_with_it(shuffling_spark):
+    first, second, third, fourth = sorted(prose(40, seed) for seed in range(4))
+    rows = [(3, first), (5, second), (5, first), (9, second), (11, fourth), *[(11, third)] * 30]
+    docs = documents(shuffling_spark, rows).withColumn("row", F.create_map(F.lit("a"), "doc_id"))
+    assert bag(near_duplicate_classes(docs)) == bag(
+        [(3, 3, True), (5, 3, False), (5, 3, False), (9, 9, True), *[(11, 11, True)] * 31]
+    )
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept.select("doc_id", "text")) == bag([(3, first), (9, second), (11, third)])
+
+
 def test_no_documents(no_docs):
     assert near_duplicate_classes(no_docs).isEmpty()
