@@ -12,6 +12,7 @@ from cohortkit.session import build_session
 
 COMMANDS = (
     queries.quality_verdicts,
+    queries.quality_ablations,
     queries.near_duplicates,
     queries.main_texts,
     queries.pseudonymised_texts,

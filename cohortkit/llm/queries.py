@@ -34,6 +34,11 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failures", "policy_version")
 
 
+def quality_ablations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What each rule of each policy costs: the documents and words that would stay without it."""
+    return quality.ablations(quality.build_ledger(documents(spark, corpus_dir)))
+
+
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     return near_duplicate_classes(documents(spark, corpus_dir))

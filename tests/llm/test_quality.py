@@ -10,6 +10,7 @@ import pytest
 from cohortkit.llm import quality, queries, sql
 from cohortkit.llm.__main__ import main
 from cohortkit.llm.quality import Policy, Rule
+from cohortkit.llm.queries import quality_ablations
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import bag
 from tests.support.plans import executed_plan
@@ -71,6 +72,22 @@ def test_policies_and_ablations_read_only_the_ledger(spark):
     )
 
 
+def test_sample_ablations_equal_judging_again_without_each_rule(spark, sample_dir):
+    ledger = quality.build_ledger(spark.read.parquet(f"{sample_dir}/documents.parquet")).collect()
+    failed = [{x.name for x in quality.RULES if row.failures >> x.bit & 1} for row in ledger]
+
+    def n_kept(policy, without=None):
+        strict, lenient = set(policy.strict) - {without}, set(policy.lenient) - {without}
+        return sum(not of & strict and len(of & lenient) <= policy.tolerance for of in failed)
+
+    report = quality_ablations(spark, sample_dir)
+    assert bag(report.select("policy_version", "rule", "n_kept", "n_regained")) == bag(
+        (policy.version, rule, n_kept(policy), n_kept(policy, rule) - n_kept(policy))
+        for policy in (quality.BASE_POLICY, quality.CURRENT_POLICY)
+        for rule in policy.strict + policy.lenient
+    )
+
+
 def test_the_command_line_saves_the_verdicts(spark, tmp_path):
     documents(spark, [(1, prose(60, 1))]).write.parquet(str(tmp_path / "documents.parquet"))
     saved = str(tmp_path / "verdicts")
