@@ -1,7 +1,7 @@
 """Prepare text for training language models: filter, deduplicate, pseudonymise and tokenize it.
 
-Operators take a DataFrame with ``doc_id`` and ``text``, or with ``page_id``, ``url`` and ``html``.
-They ignore any other column, whatever its name. An id names one text, though its row may repeat.
+Operators take a DataFrame with ``doc_id`` and ``text``; with ``page_id``, ``url`` and ``html``; or
+with ``conv_id``, ``turn``, ``role`` and ``text``. They ignore any other column, whatever its name.
 Nothing else in the library imports this package.
 """
 

@@ -21,6 +21,9 @@ COMMANDS = (
     queries.byte_pair_digests,
     queries.token_counts,
     queries.benchmark_leaks,
+    queries.formatted_chats,
+    queries.repaired_turns,
+    queries.periodic_runs,
 )
 
 

@@ -1,7 +1,8 @@
 """Entry points that apply each text operator, with its usual settings, to a corpus folder.
 
-The folder holds the Parquet tables ``documents``, ``pages`` and ``benchmark``. Tokenizer files are
-read from ``tokenizer_dir``, by default the folder in the environment variable ``TOKENIZER_DIR``.
+The folder holds the Parquet tables ``documents``, ``pages``, ``conversations`` and ``benchmark``.
+Tokenizer files are read from ``tokenizer_dir``, by default the folder in the environment variable
+``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import byte_pairs, language, quality
+from cohortkit.llm.chat_format import format_chats, typed_messages
+from cohortkit.llm.conversation_repair import repair_conversations
 from cohortkit.llm.decontamination import find_leaks
 from cohortkit.llm.frames import read_table, spread
 from cohortkit.llm.html_extraction import extract_main_text
 from cohortkit.llm.near_duplicates import near_duplicate_classes
+from cohortkit.llm.periodic_runs import find_periodic_runs
 from cohortkit.llm.pseudonyms import pseudonymise
 from cohortkit.llm.repeated_spans import remove_repeated_spans
 from cohortkit.llm.token_counts import count_tokens
@@ -107,6 +111,26 @@ def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return find_leaks(documents(spark, corpus_dir), read_table(spark, corpus_dir, "benchmark"))
 
 
+def formatted_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each conversation as training text, with its loss mask and its attachments."""
+    return format_chats(typed_messages(conversations(spark, corpus_dir)))
+
+
+def repaired_turns(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest edits that make the speakers alternate."""
+    return repair_conversations(conversations(spark, corpus_dir)).turns
+
+
+def periodic_runs(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each document repeats itself back to back, and its text without the repeats."""
+    return find_periodic_runs(documents(spark, corpus_dir))
+
+
+def conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The chat turns of a corpus folder."""
+    return read_table(spark, corpus_dir, "conversations")
+
+
 def documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The documents of a corpus folder."""
     return spread(read_table(spark, corpus_dir, "documents"), "doc_id")

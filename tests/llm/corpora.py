@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 CLASHING = (
     "n_words failures kept label cell bag digest anchor shard start block ids score lang_pred guess"
     " kinds n_bytes n_tokens n_copies item_id draw number host wrapper entry month _salt"
+    " conversation segment place content parts symbols cost runs period"
 ).split()
 
 
@@ -63,3 +64,39 @@ ODD_ROWS = [
     (None, prose(70, 9)),
     (None, None),
 ]
+
+
+def chat_turns(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of conversation id, turn, role and text, with extra columns that invite a clash."""
+    schema = pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    )
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return with_clashing_columns(spark.createDataFrame(table).repartition(3))
+
+
+def by_conversation(rows: Iterable[tuple]) -> dict[int | None, list[tuple[int | None, str, str]]]:
+    """The turn, role and text of each conversation's rows in order; null strings are empty."""
+    grouped: dict[int | None, list] = {}
+    for conv_id, turn, role, text in rows:
+        grouped.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    for turns in grouped.values():
+        turns.sort(key=lambda row: (row[0] is not None, row[0], row[1].encode(), row[2].encode()))
+    return grouped
+
+
+ODD_TURNS = [
+    (1, 1, "assistant", None),
+    (1, None, None, "No number and no role."),
+    (1, 0, "user", ""),
+    (2, 0, "user", "Twice the same."),
+    (2, 0, "user", "Twice the same."),
+    (2, 0, "user", "Another with that number"),
+    (2, 7, "assistant", "naïve 日本語 🙂 \x00 done!\n"),
+    (3, 0, "user", prose(60_000, 3)),
+    (3, 1, "assistant", prose(60_000, 4) + "."),
+    (4, -300, "tool", " \t\r\n"),
+    (4, 2**40, "system", "Far apart?"),
+    (None, 0, "assistant", "No id."),
+    (None, 1000, "user", "No id either."),
+]
