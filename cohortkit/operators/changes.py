@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import all_of, flag, total
+from cohortkit.operators.reshape import append
+
+# The column in which a table of changes tells what each row does.
+ACTION = "_change"
+INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,9 +26,9 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     same = {name: F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in new.columns}
     n_differing = total(flag(~equal) for name, equal in same.items() if name not in key)
     action = (
-        F.when(F.col("n_changed") > 0, "updated")
-        .when(F.col("n_changed") == 0, "unchanged")
-        .otherwise("inserted")
+        F.when(F.col("n_changed") > 0, UPDATED)
+        .when(F.col("n_changed") == 0, UNCHANGED)
+        .otherwise(INSERTED)
     )
     return (
         new.join(before, all_of(same[name] for name in key), "left")
@@ -32,18 +37,50 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     )
 
 
-def compare_after_upsert(
-    old: DataFrame, touched: DataFrame, changes: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """:func:`compare_versions` for ``old`` and ``old`` with ``changes``, without pairing the two.
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes that turn ``old`` into ``new``, both unique by ``key``, each with its action.
 
-    ``touched`` is a part of ``old`` with all the rows that the changes replace.
+    A deleted row keeps its old values. Null equals null, in the key as in the values.
     """
+    before, after = F.col("before"), F.col("after")
+    identity, whole_row = F.struct(*key).alias("key"), F.struct(*new.columns)
+    action = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
+    return (
+        old.select(identity, whole_row.alias("before"))
+        .join(new.select(identity, whole_row.alias("after")), "key", "full")
+        .where(~before.eqNullSafe(after))
+        .select(F.coalesce(after, before).alias("row"), action.alias(ACTION))
+        .select("row.*", ACTION)
+    )
+
+
+def compare_after_changes(old: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`compare_versions` for ``old`` and ``old`` with ``changes``, pairing only those."""
     changed = changes.select(F.struct(*key).alias("changed"))
-    rest = old.join(changed, F.struct(*key) == F.col("changed"), "left_anti").withColumns(
-        {"old": F.struct(*old.columns), "n_changed": F.lit(0), "merge_action": F.lit("unchanged")}
+    is_changed = F.struct(*key) == F.col("changed")
+    rest = old.join(changed, is_changed, "left_anti").withColumns(
+        {"old": F.struct(*old.columns), "n_changed": F.lit(0), "merge_action": F.lit(UNCHANGED)}
+    )
+    written = changes.where(F.col(ACTION) != DELETED).select(old.columns)
+    return rest.unionByName(compare_versions(old.join(changed, is_changed, "semi"), written, key))
+
+
+def effect_by_person(old: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per ``uid``: ``n_before`` and ``n_after`` rows, and the ``merge_action`` on them all."""
+    action = F.col(ACTION)
+    n_before = F.count_if(action.isNull())
+    n_after = n_before + F.count_if(action == INSERTED) - F.count_if(action == DELETED)
+    effect = (
+        F.when(n_before == 0, INSERTED)
+        .when(n_after == 0, DELETED)
+        .when(F.count(action) > 0, UPDATED)
+        .otherwise(UNCHANGED)
+    )
+    return (
+        append(old.select("uid"), changes.select("uid", ACTION))
+        .groupBy("uid")
+        .agg(n_before.alias("n_before"), n_after.alias("n_after"), effect.alias("merge_action"))
     )
-    return rest.unionByName(compare_versions(touched, changes.select(old.columns), key))
 
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:

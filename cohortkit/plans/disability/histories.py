@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from cohortkit.functions.dates import quarter_end
 from cohortkit.operators.reshape import record, stack
-from cohortkit.operators.spells import day_before_next, join_as_of, merge_into_spells, run_starts
+from cohortkit.operators.spells import day_before_next, join_as_of, run_starts
 from cohortkit.plans.disability.scales import ANY_LEVEL, LEVEL_COLUMNS, MEASURES
 
 TYPE = "func_disability_type"
@@ -74,13 +74,6 @@ def condensed_spells(records: DataFrame) -> DataFrame:
     )
 
 
-def spell_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
-    """The spells that further records add to the stored ones, raise in level or cut short."""
-    return merge_into_spells(
-        stored, _measurements(new_records), key="uid", level=LEVEL, finish=_finish()
-    )
-
-
 def levels_by_quarter(
     quarters: DataFrame, records: DataFrame, levels: tuple[str, ...] = tuple(SPELL_TYPES.values())
 ) -> DataFrame:

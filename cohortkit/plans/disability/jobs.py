@@ -1,20 +1,20 @@
-"""Store difficulty records and spells in a project area, and keep the spells up to date."""
+"""Store difficulty records and spells in a project area, and keep them up to date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cohortkit.operators.changes import changed_rows, compare_after_upsert, compare_versions
+from cohortkit.operators.changes import compare_after_changes
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.histories import SPELL_KEY, SPELL_TYPES, TYPE
-from cohortkit.sources.increments import basis_of, increment
+from cohortkit.sources.corrections import Correction, PersonTables, Table
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
-from cohortkit.sources.scratch import materialize
 
 RECORDS_TABLE = "functional_disability"
 SPELLS_TABLE = "functional_disability_spells"
 TABLES = (RECORDS_TABLE, SPELLS_TABLE)
+DIGESTS_TABLE = f"{RECORDS_TABLE}/_digests"
 RECORD_KEY = ("uid", "record_source", "event_date")
 VIEWS = {
     f"disability_{kind}": f"SELECT * FROM {{table}} WHERE {TYPE} = '{kind}'" for kind in SPELL_TYPES
@@ -23,36 +23,27 @@ VIEWS = {
 
 def build_spells(release: Release, area: ProjectArea) -> DataFrame:
     """Store the records and their spells, publish the views, and return the spells."""
-    record = release.stamp(levels.INPUTS), basis_of(release, levels.INPUTS)
-    records = area.write(RECORDS_TABLE, levels.records(release), *record)
-    spells = area.write(SPELLS_TABLE, histories.spells(records), *record)
+    _tables(area).build(levels.linked_observations(release), release.stamp(levels.INPUTS))
     publish_views(area)
-    return spells
+    return area.read(SPELLS_TABLE)
+
+
+def correct_tables(release: Release, area: ProjectArea) -> dict[str, Correction]:
+    """Carry whatever a release adds, corrects or withdraws into the stored records and spells."""
+    return _tables(area).correct(levels.linked_observations(release), release.stamp(levels.INPUTS))
 
 
 def merge_spells(release: Release, area: ProjectArea) -> DataFrame:
-    """Merge what a release adds into the stored records and spells, however early its dates.
-
-    Only new and changed rows are written, unless the release does not simply extend the earlier
-    one, as when the crosswalk differs. Returns all spells, compared with the earlier ones.
-    """
-    before = area.read(SPELLS_TABLE)
-    delivery, basis = increment(release, levels.INPUTS, area, TABLES)
-    if delivery is None:
-        return compare_versions(before, build_spells(release, area), SPELL_KEY)
-    record = release.stamp(levels.INPUTS), basis
-    delivered = materialize(levels.records(release, delivery))
-    people = delivered.select("uid")
-    records = area.read(RECORDS_TABLE, among=people)
-    merged = levels.worst_per_day(records.unionByName(delivered))
-    area.upsert(RECORDS_TABLE, changed_rows(records, merged), RECORD_KEY, *record)
-
-    touched = area.read(SPELLS_TABLE, among=people)
-    changes = materialize(histories.spell_changes(touched, delivered))
-    area.upsert(SPELLS_TABLE, changes, SPELL_KEY, *record)
-    return compare_after_upsert(before, touched, changes, SPELL_KEY)
+    """Correct the stored tables, and compare every spell now stored with the earlier one."""
+    return compare_after_changes(*correct_tables(release, area)[SPELLS_TABLE], SPELL_KEY)
 
 
 def publish_views(area: ProjectArea) -> None:
     """One view of the stored spells per type: ``disability_hearing`` to ``disability_any``."""
     area.publish(SPELLS_TABLE, VIEWS)
+
+
+def _tables(area: ProjectArea) -> PersonTables:
+    spells = Table(SPELLS_TABLE, SPELL_KEY, histories.spells)
+    records = Table(RECORDS_TABLE, RECORD_KEY, levels.worst_per_day, [spells])
+    return PersonTables(area, DIGESTS_TABLE, [records])

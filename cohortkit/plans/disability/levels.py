@@ -152,22 +152,20 @@ def worst_per_day(observations: DataFrame) -> DataFrame:
     )
 
 
-def records(release: Release, delivery: Release | None = None) -> DataFrame:
-    """The records of all five sources.
+def records(release: Release) -> DataFrame:
+    """The records of all five sources."""
+    return worst_per_day(linked_observations(release))
+
+
+def linked_observations(release: Release) -> DataFrame:
+    """The observations of all five sources, by ``uid``. How often one is repeated means nothing.
 
     Observations and links are both reduced before they are joined, so repeats never multiply.
-    With a ``delivery``, a part of the release, only its rows are read, plus the rest of any
-    needs assessment to which it adds a header or a line.
     """
-    rows = delivery or release
-    surveys, assessments = rows["survey_responses"], rows["health_assessments"]
-    whole_assessments = assessments
-    if delivery:
-        delivered = assessments.select(ASSESSMENT).distinct()
-        whole_assessments = salted_join(release["health_assessments"], delivered, ASSESSMENT)
+    surveys, assessments = release["survey_responses"], release["health_assessments"]
     unlinked = append(
         _labour_survey(surveys).withColumnRenamed("hlfs_uid", "agency_id"),
-        _assessed_needs(whole_assessments).withColumnRenamed("moh_uid", "agency_id"),
+        _assessed_needs(assessments).withColumnRenamed("moh_uid", "agency_id"),
     )
     links = stack(
         _links(release["id_crosswalk"], *AGENCY_IDS.values()),
@@ -175,6 +173,5 @@ def records(release: Release, delivery: Release | None = None) -> DataFrame:
         (record(record_source=s, agency_id=F.col(name)) for s, name in AGENCY_IDS.items()),
     ).dropna()
     linked = salted_join(links.distinct(), _worst(unlinked), ["record_source", "agency_id"])
-    return worst_per_day(
-        append(_census_and_social_survey(surveys), from_aged_care(assessments), linked)
-    )
+    direct = _census_and_social_survey(surveys), from_aged_care(assessments)
+    return append(*direct, linked).to(OBSERVATION)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.changes import effect_by_person
+from cohortkit.operators.concurrency import side_by_side
 from cohortkit.operators.reshape import append
 from cohortkit.plans.disability import jobs as disability
 from cohortkit.plans.disability import levels
@@ -64,10 +64,7 @@ def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_R
         partial(run, service.build_cohort, cohort.INPUTS, service.TABLES, rules),
         partial(run, disability.build_spells, levels.INPUTS, disability.TABLES),
     ]
-    in_session = inheritable_thread_target(release.spark)
-    with ThreadPoolExecutor(len(independent)) as pool:
-        for running in [pool.submit(in_session(job)) for job in independent]:
-            running.result()
+    side_by_side(release.spark, independent)
     run(roll.summarise_roll, roll.SUMMARY_INPUTS, [roll.SUMMARY_TABLE], rules)
 
     # A job that was skipped has not named its views in this session.
@@ -75,6 +72,27 @@ def refresh(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_R
     return table_counts(area, TABLES)
 
 
+def apply_corrections(
+    release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """Bring the five stored cohort and disability tables up to a release, however it differs.
+
+    Returns, per table and person in it before or after, their numbers of rows and what happened.
+    """
+    cohort_side, disability_side = side_by_side(
+        release.spark,
+        [
+            partial(service.correct_tables, release, area, rules),
+            partial(disability.correct_tables, release, area),
+        ],
+    )
+    effects = (
+        effect_by_person(*correction).select(F.lit(name).alias("table_name"), "*")
+        for name, correction in (cohort_side | disability_side).items()
+    )
+    return append(*effects)
+
+
 def table_counts(area: ProjectArea, tables: Sequence[str]) -> DataFrame:
     """Rows and distinct people in stored tables; people are null for a table without uids."""
     counts = []

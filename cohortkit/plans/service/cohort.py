@@ -1,8 +1,7 @@
 """The cohort: everyone with any sign of service, as one row of indicators each.
 
 All sources are appended into one narrow table of evidence, and every indicator is a minimum or
-a maximum over it. So the cohort costs one shuffle of partial aggregates and no join by person,
-and two cohorts built from different rows can be combined without going back to the sources.
+a maximum over it. So the cohort costs one shuffle of partial aggregates and no join by person.
 """
 
 from __future__ import annotations
@@ -91,31 +90,26 @@ def reporting_on(years: Iterable[int], rules: ServiceRules = DEFAULT_RULES) -> S
     return replace(rules, former_cutoffs={**cutoffs, **rules.former_cutoffs})
 
 
-def evidence(
-    release: Release, rules: ServiceRules = DEFAULT_RULES, delivery: Release | None = None
-) -> DataFrame:
+def evidence(release: Release, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Signals, defence payments and service pensions as one table.
 
-    Columns: ``uid``, ``source``, ``start_date``, ``occ_flag``, ``ind_flag`` and ``tier``. How
-    often a row is repeated means nothing. With a ``delivery``, a part of the release, only its
-    rows are read, except that visas are still paired over the whole release: the other half of
-    a pair may have come at any time.
+    Columns: ``uid``, ``source``, ``start_date``, ``occ_flag``, ``ind_flag``, and for pensions
+    ``tier``, ``serv_code`` and ``end_date``. How often a row is repeated means nothing.
     """
-    rows = delivery or release
     # A text that was coded many times must not multiply the rows that carry it.
     lookup = signals.coded_once(release["occupation_lookup"])
     occupations = append(
-        signals.from_single_rows(rows, lookup, rules),
+        signals.from_single_rows(release, lookup, rules),
         signals.from_visa_applications(release["agency_records"], rules),
     )
     return append(
         occupations.select("uid", "source", "start_date", "occ_flag", "ind_flag"),
-        payroll.defence_payments(rows["payroll"], rules).select(
+        payroll.defence_payments(release["payroll"], rules).select(
             "uid", F.lit(PAYROLL_SOURCE).alias("source"), F.col("period_date").alias("start_date")
         ),
-        pensions.service_payments(rows["benefit_payments"], rules).select(
-            "uid", F.lit(PENSION_SOURCE).alias("source"), "start_date", "tier"
-        ),
+        pensions.service_payments(release["benefit_payments"], rules)
+        .select("uid", "start_date", "tier", "serv_code", "end_date")
+        .withColumn("source", F.lit(PENSION_SOURCE)),
     )
 
 
@@ -145,18 +139,6 @@ def service_cohort(release: Release, rules: ServiceRules = DEFAULT_RULES) -> Dat
     return indicators(evidence(release, rules), rules)
 
 
-def combine(first: DataFrame, second: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
-    """The cohort that the evidence behind two cohorts would give together."""
-    first_dates = (f"first_t{tier}" for tier in pensions.TIER_FLAGS)
-    falling = {"ir_prevemployee", *first_dates, *rules.former_cutoffs}
-    merged = (
-        (F.min if name in falling else F.max)(name).alias(name)
-        for name in first.columns
-        if name != "uid"
-    )
-    return first.unionByName(second).groupBy("uid").agg(*merged)
-
-
 def with_status(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """Add the cohort's columns by ``uid``; outside it ``identified`` and :data:`FORMER` are 0."""
     found = rows.join(cohort.withColumn("identified", F.lit(1)), "uid", "left")

@@ -3,59 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortkit.operators.changes import changed_rows, compare_after_upsert, compare_versions
+from cohortkit.operators.changes import compare_after_changes
 from cohortkit.plans.service import cohort, pensions
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.increments import basis_of, increment
+from cohortkit.sources.corrections import Correction, PersonTables, Table
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
-from cohortkit.sources.scratch import materialize
 
 COHORT_TABLE = "cohort_population"
 COHORT_2019_TABLE = "cohort_2019"
 PENSION_RANGES_TABLE = "pension_ranges"
 TABLES = (COHORT_TABLE, COHORT_2019_TABLE, PENSION_RANGES_TABLE)
-IN_2019 = "former_2019 = 1"
+DIGESTS_TABLE = f"{COHORT_TABLE}/_digests"
 
 
 def build_cohort(
-    release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
+    release: Release,
+    area: ProjectArea,
+    rules: ServiceRules = DEFAULT_RULES,
+    control_totals: bool = False,
 ) -> DataFrame:
     """Store the cohort, its former members of 2019 and their pensions; return the cohort."""
-    record = release.stamp(cohort.INPUTS, rules), basis_of(release, cohort.INPUTS, rules)
-    stored = area.write(COHORT_TABLE, cohort.service_cohort(release, rules), *record)
-    area.write(COHORT_2019_TABLE, stored.where(IN_2019), *record)
-    payments = pensions.service_payments(release["benefit_payments"], rules)
-    area.write(PENSION_RANGES_TABLE, pensions.receipt_ranges(payments), *record)
-    return stored
+    origin = release.stamp(cohort.INPUTS, rules)
+    _tables(area, rules).build(cohort.evidence(release, rules), origin, control_totals)
+    return area.read(COHORT_TABLE)
+
+
+def correct_tables(
+    release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
+) -> dict[str, Correction]:
+    """Carry whatever a release adds, corrects or withdraws into the three stored tables."""
+    origin = release.stamp(cohort.INPUTS, rules)
+    return _tables(area, rules).correct(cohort.evidence(release, rules), origin)
 
 
 def update_cohort(
     release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Bring all three stored tables up to a release, and compare everyone with their earlier row.
-
-    Only the rows loaded after those that the tables cover are read, and only their people are
-    regrouped. If the release does not simply extend the earlier one, as when the lookup differs,
-    the tables are built anew. Tables built under other rules are refused.
-    """
-    before = area.read(COHORT_TABLE)
-    delivery, basis = increment(release, cohort.INPUTS, area, TABLES, rules)
-    if delivery is None:
-        return compare_versions(before, build_cohort(release, area, rules), ["uid"])
-    record = release.stamp(cohort.INPUTS, rules), basis
-    delivered = materialize(cohort.indicators(cohort.evidence(release, rules, delivery), rules))
-    people = delivered.select("uid")
-    touched = area.read(COHORT_TABLE, among=people)
-    changes = materialize(changed_rows(touched, cohort.combine(touched, delivered, rules)))
-    area.upsert(COHORT_TABLE, changes, ["uid"], *record)
-
-    # People can drop out of this table, which an upsert cannot express.
-    unchanged = area.read(COHORT_2019_TABLE).join(changes, "uid", "left_anti")
-    area.write(COHORT_2019_TABLE, unchanged.unionByName(changes.where(IN_2019)), *record)
-
-    payments = pensions.service_payments(delivery["benefit_payments"], rules)
-    ranges = pensions.widened_ranges(area.read(PENSION_RANGES_TABLE, among=people), payments)
-    area.upsert(PENSION_RANGES_TABLE, ranges, ["uid", "serv_code"], *record)
-    return compare_after_upsert(before, touched, changes, ["uid"])
+    """Correct the stored tables, and compare everyone now in the cohort with their earlier row."""
+    return compare_after_changes(*correct_tables(release, area, rules)[COHORT_TABLE], ["uid"])
+
+
+def _tables(area: ProjectArea, rules: ServiceRules) -> PersonTables:
+    def receipt_ranges(evidence: DataFrame) -> DataFrame:
+        return pensions.receipt_ranges(evidence.where(F.col("source") == cohort.PENSION_SOURCE))
+
+    former = Table(COHORT_2019_TABLE, ["uid"], lambda members: members.where("former_2019 = 1"))
+    members = Table(COHORT_TABLE, ["uid"], lambda rows: cohort.indicators(rows, rules), [former])
+    ranges = Table(PENSION_RANGES_TABLE, ["uid", "serv_code"], receipt_ranges)
+    return PersonTables(area, DIGESTS_TABLE, [members, ranges], rules)

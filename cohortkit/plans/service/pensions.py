@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import any_of, flag
 from cohortkit.functions.text import code_in
-from cohortkit.operators.changes import changed_rows
-from cohortkit.operators.reshape import append
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.schemas import MONEY_TOTAL
 
@@ -72,12 +70,6 @@ def receipt_ranges(payments: DataFrame) -> DataFrame:
     )
 
 
-def widened_ranges(ranges: DataFrame, payments: DataFrame) -> DataFrame:
-    """The receipt ranges that further payments add or widen."""
-    as_payments = ranges.toDF("uid", "serv_code", "start_date", "end_date")
-    return changed_rows(ranges, receipt_ranges(append(as_payments, payments)))
-
-
 def code_audit(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Each service-related code in each tier where it occurs, and whether the rules count it.
 

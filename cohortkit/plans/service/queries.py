@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans.service import cohort, eras, exits, jobs, payroll, pensions, reports, signals
 from cohortkit.plans.service.cohort import FORMER
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project import open_project
+from cohortkit.sources.project import open_project, project_release
 from cohortkit.sources.release import Release
 
 EARLIER_RELEASE = datetime(2020, 10, 1, tzinfo=UTC)
@@ -217,9 +217,12 @@ def service_exit_bounds(
 
 
 def cohort_demographic_tables(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Resident former members of 2019 and 2021 by age, sex and ethnicity."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     members = cohort.service_cohort(release, rules)
     return reports.demographic_tables(members, release["person_details"])

@@ -20,6 +20,13 @@ def open_project(
     return with_imported_lookup(Release(spark, release_dir), area), area
 
 
+def project_release(spark: SparkSession, release_dir: str, output_dir: str | None) -> Release:
+    """The release for a report that stores nothing, with the lookup of an area if one is named."""
+    if output_dir is None:
+        return Release(spark, release_dir)
+    return open_project(spark, release_dir, output_dir)[0]
+
+
 def with_imported_lookup(release: Release, area: ProjectArea) -> Release:
     """Let a lookup imported into the area decide its texts; others keep the release's coding."""
     if not area.has(LOOKUP_TABLE):

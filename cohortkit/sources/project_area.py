@@ -2,22 +2,28 @@
 
 Plain Parquet cannot be overwritten while it is being read, and a write that stops half-way
 would lose the table. So every write goes to a new folder, ``<root>/<table>/table_version=<n>``,
-and counts only once the note ``_table.json`` lies beside its files. Nothing is ever deleted
-here: :meth:`ProjectArea.superseded` lists the folders that a retention policy may remove.
-Views are kept as their definitions, under ``<root>/_views``.
+and counts only once the note ``_table.json`` lies beside its files. A folder holds a whole table,
+some changed rows, or some partitions. Nothing is ever deleted here: :meth:`ProjectArea.superseded`
+lists the folders that a retention policy may remove. Views are kept as their definitions, under
+``<root>/_views``.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortkit.operators.changes import ACTION, DELETED
+from cohortkit.sources.buckets import read_bucketed, write_bucketed
 from cohortkit.sources.files import Files
+from cohortkit.sources.profiles import observed
 from cohortkit.sources.scratch import new_folder
 
 # Upserts are folded into one folder when a table would otherwise span more than this many.
@@ -25,23 +31,52 @@ MAX_VERSIONS_PER_TABLE = 16
 
 VIEWS = "_views"
 
-NEWEST_PER_KEY = """(
-    SELECT * EXCEPT (table_version, newness)
-    FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY table_version DESC) AS newness
-          FROM {versions})
-    WHERE newness = 1
+NEWEST_PER_KEY = f"""(
+    SELECT * EXCEPT (table_version, newness, {ACTION})
+    FROM (SELECT *, row_number() OVER (PARTITION BY {{key}} ORDER BY table_version DESC) AS newness
+          FROM {{versions}})
+    WHERE newness = 1 AND {ACTION} IS DISTINCT FROM '{DELETED}'
 )"""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged, in one of two ways.
+
+    ``partition_by`` names a column of integers or dates, whose values can then be read and replaced
+    singly. A table with a key to ``bucket_by`` joins by it without a shuffle; ``n_buckets`` is by
+    default the number of shuffle partitions when the table is first stored.
+    """
+
+    partition_by: str | None = None
+    bucket_by: str | None = None
+    n_buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.partition_by and self.bucket_by:
+            raise ValueError("a table is either partitioned or bucketed")
+
+
 @dataclass(frozen=True)
 class _Note:
-    """What a table consists of: a full version, then any upserts by ``key``."""
+    """What a table consists of: a full version and any changes by ``key``, or ``partitions``.
+
+    The latter maps the name of each partition's folder to the version that holds it.
+    """
 
     schema: dict
     origin: str | None
     versions: list[int]
     key: list[str] = field(default_factory=list)
     basis: dict = field(default_factory=dict)
+    layout: Layout = Layout()
+    partitions: dict[str, int] = field(default_factory=dict)
+    with_actions: list[int] = field(default_factory=list)
+    profile: dict | None = None
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
 
 
 class ProjectArea:
@@ -69,40 +104,94 @@ class ProjectArea:
         note = self._note(name)
         return note.basis if note else {}
 
+    def profile(self, name: str) -> dict | None:
+        """What was :func:`observed` as a table was written; None after a partial write."""
+        return self._required_note(name).profile
+
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
         ``among`` holds values of some key columns; other rows are then dropped before upserts
         are resolved, which spares shuffling the whole table.
         """
+        if among is None:
+            return self.read_part(name, lambda rows: rows)
+        return self.read_part(name, lambda rows: rows.join(among, among.columns, "left_semi"))
+
+    def read_part(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like :meth:`read`, for any filter ``narrow`` that looks only at key columns."""
         note = self._required_note(name)
-        rows = (
-            self.spark.read.schema(StructType.fromJson(note.schema))
-            .option("basePath", f"{self.root}/{name}")
-            .parquet(*(self._folder(name, version) for version in note.versions))
-        )
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        if len(note.versions) == 1:
-            return rows.drop("table_version")
-        newest = NEWEST_PER_KEY.format(key=", ".join(note.key), versions="{versions}")
-        return self.spark.sql(newest, versions=rows)
+        stored = self._scan(name, note)
+        rows = narrow(stored).select(stored.columns)
+        if note.key:
+            newest = NEWEST_PER_KEY.format(key=", ".join(note.key), versions="{versions}")
+            rows = self.spark.sql(newest, versions=rows)
+        return rows.select(note.columns.names)
 
     def write(
-        self, name: str, rows: DataFrame, origin: str | None = None, basis: dict | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        origin: str | None = None,
+        basis: dict | None = None,
+        layout: Layout | None = None,
+        control_totals: bool = False,
     ) -> DataFrame:
         """Replace a table and return it as stored. ``rows`` may be computed from the table.
 
         ``origin`` says what the table was built from, and ``basis`` is what a later update needs to
-        know. Both are committed with the rows; leaving one out keeps the earlier one.
+        know. They and the ``layout`` are committed with the rows and their :meth:`profile`; leaving
+        one out keeps the earlier one.
         """
-        if earlier := self._note(name):
-            origin, basis = origin or earlier.origin, basis or earlier.basis
+        earlier = self._note(name) or _Note({}, None, [])
+        layout = layout or earlier.layout
+        if layout.bucket_by and not layout.n_buckets:
+            n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout = replace(layout, n_buckets=earlier.layout.n_buckets or n_partitions)
+        if layout.bucket_by:
+            rows = rows.repartition(layout.n_buckets, layout.bucket_by)
         version = self._next_version(name)
-        rows.write.parquet(self._folder(name, version))
-        self._commit(name, _Note(rows.schema.jsonValue(), origin, [version], basis=basis or {}))
+        rows, profile = observed(rows, control_totals)
+        partitions = self._write_files(name, version, rows, layout)
+        note = _Note(
+            rows.schema.jsonValue(),
+            origin or earlier.origin,
+            [version],
+            basis=basis or earlier.basis,
+            layout=layout,
+            partitions=partitions,
+            profile=profile(),
+        )
+        self._commit(name, version, note)
         return self.read(name)
 
+    def replace_partitions(
+        self,
+        name: str,
+        rows: DataFrame,
+        column: str,
+        values: Collection[int | date],
+        origin: str | None = None,
+    ) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with these values, and return them as stored.
+
+        No other partition is written, and all of these change at once or not at all. A missing
+        table is created. One with another layout is rewritten in partitions, this one time.
+        """
+        is_replaced = F.coalesce(F.col(column).isin(*values), F.lit(False))
+        rows, layout, note = rows.where(is_replaced), Layout(partition_by=column), self._note(name)
+        if note is None or note.layout != layout:
+            whole = self.read(name).where(~is_replaced).unionByName(rows) if note else rows
+            return self.write(name, whole, origin, layout=layout).where(is_replaced)
+        version, outdated = self._next_version(name), {f"{column}={value}" for value in values}
+        partitions = {folder: v for folder, v in note.partitions.items() if folder not in outdated}
+        conforming = rows.select(note.columns.names).to(note.columns)
+        partitions |= self._write_files(name, version, conforming, layout)
+        versions = sorted({version, *partitions.values()})
+        note = replace(note, versions=versions, partitions=partitions, profile=None)
+        self._commit(name, version, replace(note, origin=origin or note.origin))
+        return self.read(name).where(is_replaced)
+
     def upsert(
         self,
         name: str,
@@ -110,20 +199,32 @@ class ProjectArea:
         key: Sequence[str],
         origin: str | None = None,
         basis: dict | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Insert ``rows``, which are unique by ``key``, in place of stored rows with that key.
 
-        Only these rows are written. Nulls in the key are equal.
+        A row whose :data:`ACTION` is :data:`DELETED` removes its key instead. Only these rows are
+        written, and they are returned as stored. Nulls in the key are equal.
         """
         note = self._required_note(name)
-        version = self._next_version(name)
-        columns = StructType.fromJson(note.schema).toNullable()
+        if note.layout.partition_by:
+            raise ValueError(f"{name} is partitioned; replace its partitions instead")
+        version, columns = self._next_version(name), note.columns
+        if ACTION in rows.columns:
+            columns = columns.add(ACTION, "string")
+            note = replace(note, with_actions=[*note.with_actions, version])
         rows.select(columns.names).to(columns).write.parquet(self._folder(name, version))
-        versions = [*note.versions, version]
-        origin, basis = origin or note.origin, basis or note.basis
-        self._commit(name, _Note(note.schema, origin, versions, list(key), basis))
-        if len(versions) > MAX_VERSIONS_PER_TABLE:
+        note = replace(note, versions=[*note.versions, version], key=list(key), profile=None)
+        note = replace(note, origin=origin or note.origin, basis=basis or note.basis)
+        self._commit(name, version, note)
+        if len(note.versions) > MAX_VERSIONS_PER_TABLE:
             self.compact(name)
+        return self.spark.read.schema(columns).parquet(self._folder(name, version))
+
+    def confirm(self, name: str, origin: str) -> None:
+        """Record that a table's rows, as they are, are also what another ``origin`` gives."""
+        note = self._required_note(name)
+        if note.origin != origin:
+            self._commit(name, self._next_version(name), replace(note, origin=origin))
 
     def compact(self, name: str) -> None:
         """Fold a table's upserts into one full version, which is cheaper to read."""
@@ -138,7 +239,7 @@ class ProjectArea:
         note = self._note(name)
         if note is None:
             note = _Note(schema.jsonValue(), None, [self._next_version(name)])
-            self._commit(name, note)
+            self._commit(name, note.versions[0], note)
         return self._folder(name, note.versions[0])
 
     def publish(self, name: str, views: Mapping[str, str]) -> None:
@@ -146,7 +247,7 @@ class ProjectArea:
         entry = f"{VIEWS}/{name}"
         kept = self.basis(entry)
         if kept != (wanted := {**kept, **views}):
-            self._commit(entry, _Note({}, None, [self._next_version(entry)], basis=wanted))
+            self._commit(entry, self._next_version(entry), _Note({}, None, [], basis=wanted))
         self.attach_views(name)
 
     def view(self, view: str) -> DataFrame:
@@ -171,9 +272,43 @@ class ProjectArea:
         return f"{self.root}/_checkpoints/{name}"
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of a table that are no longer part of it."""
-        oldest_in_use = self._required_note(name).versions[0]
-        return [self._folder(name, v) for v in self._versions(name) if v < oldest_in_use]
+        """Folders of a table, or of its partitions, that are no longer part of it."""
+        note, outdated = self._required_note(name), []
+        for version in self._versions(name):
+            folder = self._folder(name, version)
+            if version in note.versions:
+                stored = self._partitions(name, version, note.layout)
+                outdated += [f"{folder}/{x}" for x in stored if note.partitions.get(x) != version]
+            elif version < note.versions[-1]:
+                outdated.append(folder)
+        return outdated
+
+    def _write_files(
+        self, name: str, version: int, rows: DataFrame, layout: Layout
+    ) -> dict[str, int]:
+        """Write a version's folder, and return the partitions in it."""
+        folder = self._files.canonical(self._folder(name, version))
+        if layout.bucket_by:
+            write_bucketed(rows, folder, layout.bucket_by, layout.n_buckets)
+        else:
+            rows.write.parquet(folder, partitionBy=layout.partition_by)
+        return self._partitions(name, version, layout)
+
+    def _partitions(self, name: str, version: int, layout: Layout) -> dict[str, int]:
+        entries = self._files.names(self._folder(name, version)) if layout.partition_by else []
+        return {x: version for x in entries if x.startswith(f"{layout.partition_by}=")}
+
+    def _scan(self, name: str, note: _Note) -> DataFrame:
+        """All files of a table, with changes not yet resolved."""
+        key, n_buckets = note.layout.bucket_by, note.layout.n_buckets
+        folders = [f"{self._folder(name, version)}/{x}" for x, version in note.partitions.items()]
+        folders = folders or [self._folder(name, version) for version in note.versions]
+        if key and not note.key:
+            folder = self._files.canonical(folders[0])
+            return read_bucketed(self.spark, folder, note.columns, key, n_buckets)
+        columns = note.columns.add(ACTION, "string") if note.key else note.columns
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders)
 
     def _attach(self, name: str, views: Mapping[str, str]) -> None:
         if self.database:
@@ -188,11 +323,15 @@ class ProjectArea:
 
     def _as_sql(self, name: str) -> str:
         note = self._required_note(name)
+        if note.layout.partition_by:
+            raise ValueError(f"{name} is partitioned, so its views cannot be named in a database")
         scans = {version: f"parquet.`{self._folder(name, version)}`" for version in note.versions}
-        if len(scans) == 1:
+        if not note.key:
             return scans[note.versions[0]]
         stacked = " UNION ALL ".join(
-            f"SELECT *, {version} AS table_version FROM {scan}" for version, scan in scans.items()
+            f"SELECT *{'' if version in note.with_actions else f', string(NULL) AS {ACTION}'}, "
+            f"{version} AS table_version FROM {scan}"
+            for version, scan in scans.items()
         )
         return NEWEST_PER_KEY.format(key=", ".join(note.key), versions=f"({stacked})")
 
@@ -211,7 +350,8 @@ class ProjectArea:
         for version in reversed(self._versions(name)):
             path = f"{self._folder(name, version)}/_table.json"
             if self._files.exists(path):
-                return _Note(**json.loads(self._files.read_text(path)))
+                fields = json.loads(self._files.read_text(path))
+                return _Note(**{**fields, "layout": Layout(**fields.get("layout", {}))})
         return None
 
     def _required_note(self, name: str) -> _Note:
@@ -220,7 +360,7 @@ class ProjectArea:
             raise LookupError(f"no table {name} in {self.root}")
         return note
 
-    def _commit(self, name: str, note: _Note) -> None:
-        path = f"{self._folder(name, note.versions[-1])}/_table.json"
+    def _commit(self, name: str, version: int, note: _Note) -> None:
+        path = f"{self._folder(name, version)}/_table.json"
         self._files.write_text(path, json.dumps(asdict(note)))
         self.attach_views(name)
