@@ -92,11 +92,8 @@ def outcomes(
 
 
 def store(rows: DataFrame, area: ProjectArea, years: Sequence[int]) -> DataFrame:
-    """Put the rows in place of these years in the stored table, and return them as stored."""
-    is_replaced = F.col("ref_year").isin(*years)
-    if area.has(OUTCOMES_TABLE):
-        rows = area.read(OUTCOMES_TABLE).where(~is_replaced).unionByName(rows)
-    return area.write(OUTCOMES_TABLE, rows).where(is_replaced)
+    """Put the rows in place of these years, writing no other year, and return them as stored."""
+    return area.replace_partitions(OUTCOMES_TABLE, rows, "ref_year", years)
 
 
 def _per_resident(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import quarter_end
 from cohortkit.functions.flags import flag
 from cohortkit.functions.people import resident_between
+from cohortkit.operators.changes import compare_versions
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.scales import ANY_LEVEL
 from cohortkit.plans.qualifications import awards, highest
 from cohortkit.plans.service import cohort
 from cohortkit.plans.service.cohort import FORMER, service_cohort, with_status
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.project_area import Layout, ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.schemas import MONEY_TOTAL
 
@@ -73,5 +75,28 @@ def assemble(
 
 
 def store(release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
-    """Store the analysis table in place of an earlier one, and return it."""
-    return area.write(ANALYSIS_TABLE, assemble(release, rules), release.stamp(INPUTS, rules))
+    """Store the analysis table, a folder per quarter, in place of an earlier one; and return it."""
+    origin, by_quarter = release.stamp(INPUTS, rules), Layout(partition_by="quarter_start")
+    return area.write(ANALYSIS_TABLE, assemble(release, rules), origin, layout=by_quarter)
+
+
+def refresh_quarters(
+    release: Release,
+    area: ProjectArea,
+    quarters: Sequence[date],
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Assemble some quarters anew, and return the whole stored table with a ``refresh_action``.
+
+    Only these quarters' payroll is summed and only their folders are written; they all change at
+    once or not at all. Other quarters are ``kept`` as published, even if late records would change
+    them, so the table does not count as a full build of this release.
+    """
+    is_refreshed = F.col("quarter_start").isin(*quarters)
+    before, wanted = area.read(ANALYSIS_TABLE), release["person_quarters"].where(is_refreshed)
+    rows = assemble(release.with_tables({"person_quarters": wanted}), rules)
+    origin = release.stamp(INPUTS, rules, sorted(quarters))
+    refreshed = area.replace_partitions(ANALYSIS_TABLE, rows, "quarter_start", quarters, origin)
+    compared = compare_versions(before.where(is_refreshed), refreshed, ["uid", "quarter_start"])
+    kept = before.where(~is_refreshed).withColumn("refresh_action", F.lit("kept"))
+    return kept.union(compared.select(*before.columns, "merge_action"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortkit.plans.qualifications import awards, highest
-from cohortkit.sources.project_area import ProjectArea
+from cohortkit.sources.project_area import Layout, ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
 
@@ -16,23 +16,25 @@ PROVIDERS_TABLE = "qual_level_ent"
 MASTER_TABLE = "master_table"
 TABLES = (SPELLS_TABLE, PROVIDERS_TABLE, MASTER_TABLE)
 QUARTER_SPELLS_VIEW = "qualification_quarters"
+BY_PERSON = Layout(bucket_by="uid")
 
 
 def update_master(release: Release, area: ProjectArea) -> DataFrame:
     """Set the bands on the master table, store the side tables, and return the master.
 
     Columns that other jobs have put on the master table stay. It starts afresh only for another
-    release, or if ``person_quarters`` has changed.
+    release, or if ``person_quarters`` has changed. It is bucketed by person, so an update moves
+    only the spells, however wide the master has grown.
     """
     # The bare copy gets an origin of its own, so that it never passes for the finished table.
     origin, bare_copy = release.stamp(INPUTS), release.stamp(["person_quarters"])
     basis = {"quarters": bare_copy}
     if not area.has(MASTER_TABLE) or area.basis(MASTER_TABLE) not in ({}, basis):
-        area.write(MASTER_TABLE, release["person_quarters"], bare_copy, basis)
+        area.write(MASTER_TABLE, release["person_quarters"], bare_copy, basis, BY_PERSON)
     all_awards = materialize(highest.first_awards(awards.from_all_sources(release)))
     spells = area.write(SPELLS_TABLE, highest.spells(all_awards), origin)
     banded = highest.with_bands(area.read(MASTER_TABLE), spells)
-    master = area.write(MASTER_TABLE, banded, origin, basis)
+    master = area.write(MASTER_TABLE, banded, origin, basis, BY_PERSON)
     providers = highest.provider_spells(all_awards, spells)
     area.write(PROVIDERS_TABLE, highest.providers_by_quarter(master, providers), origin)
     publish_views(area)
