@@ -8,15 +8,18 @@ figure, in any report, and asking again cannot average the rounding away.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.reshape import append
-from cohortkit.plans.outcomes import comparisons
+from cohortkit.plans.outcomes import comparisons, disclosure
 from cohortkit.plans.qualifications import awards
 from cohortkit.plans.roll import linkage, recall
 from cohortkit.plans.service import reports
-from cohortkit.plans.service.cohort import service_cohort
+from cohortkit.plans.service.cohort import FORMER, service_cohort
 from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
@@ -27,10 +30,22 @@ RELEASED_EXPORT = "released_counts"
 CHECKER_EXPORT = "true_counts_for_checker"
 ROUNDING_BASE = 3
 CELL = ["report", "section", "col1", "val1"]
+PUBLIC_SEED = 0
+
+# Anyone may know the totals of this report's tables. In the others a section's tables share one.
+WITH_KNOWN_TOTALS = "qualification_cohort_comparison"
+# Two cells count the same people: the resident roll members whom the cohort does not find.
+IS_TWIN = f"""
+report = 'roll_summary_report' AND section = '1'
+AND (col1 = 'identified and {FORMER}' AND val1 <=> '0-0' OR col1 = 'Source' AND val1 IS NULL)
+"""
 
 
-def true_counts(release: Release, seed: int, rules: ServiceRules) -> DataFrame:
+def true_counts(release: Release, seed: int | None, rules: ServiceRules) -> DataFrame:
     """The cells of the three count reports, with ``n``, ``n_providers`` and a ``cell_key``."""
+    if seed is None:
+        warnings.warn("no secret seed was given, so anyone can redo this rounding", stacklevel=3)
+        seed = PUBLIC_SEED
     key, people = F.xxhash64(F.lit(seed), "uid"), release["person_details"]
     cohort = materialize(service_cohort(release, rules))
     bands = comparisons.qualifications(
@@ -39,7 +54,7 @@ def true_counts(release: Release, seed: int, rules: ServiceRules) -> DataFrame:
     tables = {
         "cohort_demographic_tables": reports.demographic_tables(cohort, people, person_key=key),
         "roll_summary_report": recall.summary_tables(linkage.members(release), people, cohort, key),
-        "qualification_cohort_comparison": bands,
+        WITH_KNOWN_TOTALS: bands,
     }
     # Each report's first column tells its sections apart.
     labelled = (
@@ -49,16 +64,17 @@ def true_counts(release: Release, seed: int, rules: ServiceRules) -> DataFrame:
     return append(*labelled).select(*CELL, "n", "n_providers", "cell_key")
 
 
-def protect(cells: DataFrame, min_people: int) -> DataFrame:
+def protect(cells: DataFrame, min_people: int, carry: Sequence[str] = ()) -> DataFrame:
     """Each cell with the reason for its ``suppression``, or else its rounded ``n_released``."""
     n = F.col("n")
-    suppression = F.when(n < min_people, "few people").when(
+    suppression = F.when(n < min_people, disclosure.FEW_PEOPLE).when(
         F.col("n_providers") == 1, "one provider"
     )
     rounds_up = F.pmod(F.xxhash64("cell_key"), F.lit(ROUNDING_BASE)) < n % ROUNDING_BASE
     rounded = n - n % ROUNDING_BASE + F.when(rounds_up, ROUNDING_BASE).otherwise(0)
     released = F.when(suppression.isNull(), rounded)
-    return cells.select(*CELL, suppression.alias("suppression"), released.alias("n_released"))
+    verdict = suppression.alias("suppression"), released.alias("n_released")
+    return cells.select(*CELL, *carry, *verdict)
 
 
 def export(cells: DataFrame, area: ProjectArea, min_people: int) -> DataFrame:
@@ -67,3 +83,30 @@ def export(cells: DataFrame, area: ProjectArea, min_people: int) -> DataFrame:
     write_csv(cells.drop("cell_key"), area.export_folder(CHECKER_EXPORT))
     write_csv(protect(cells, min_people), area.export_folder(RELEASED_EXPORT))
     return protect(cells, min_people)
+
+
+def export_with_secondary(cells: DataFrame, area: ProjectArea, min_people: int) -> DataFrame:
+    """Like :func:`export`, with further cells hidden so that no total gives a count away.
+
+    The bounds of all hidden cells are worked out afresh, and nothing is released if they expose
+    one. The checker's copy has them, and marks the cells that no suppression can protect.
+    """
+    total_known = F.col("report") == WITH_KNOWN_TOTALS
+    structure = {
+        "family": F.concat_ws("/", "report", "section", F.when(total_known, F.col("col1"))),
+        "total_known": total_known,
+        "twin": F.expr(IS_TWIN),
+    }
+    related = protect(cells, min_people, carry=["n", "n_providers"]).withColumns(structure)
+    audit = materialize(
+        disclosure.audited(disclosure.with_secondary(related, min_people), min_people)
+        .withColumn("n_released", F.when(F.col("secondary") == 0, F.col("n_released")))
+        .drop(*structure)
+    )
+    write_csv(audit, area.export_folder(CHECKER_EXPORT))
+    if exposed := audit.where("exposed").select(CELL).first():
+        raise disclosure.DisclosureError(f"the count of {tuple(exposed)} could be worked out")
+    # In a fixed order, since that in which the cells were chosen tells their sizes.
+    released = audit.select(*CELL, "suppression", "secondary", "n_released")
+    write_csv(released.orderBy(CELL), area.export_folder(RELEASED_EXPORT))
+    return audit.select(*released.columns, "n_low", "n_high")
