@@ -10,6 +10,7 @@ from cohortkit.plans.qualifications.sql import (
 from cohortkit.plans.service.sql import (
     COHORT_FIRST_IDENTIFICATION,
     LIFE_EVENT_PARTIES,
+    PAYROLL_SERVICE_SPELLS,
     PAYROLL_TENURE,
     SERVICE_COHORT,
 )
@@ -199,3 +200,53 @@ SELECT ref_year, cohort_group, count(*) AS n_people, sum(died)::BIGINT AS n_deat
        sum(risk) AS expected_deaths, sum(died) / nullif(sum(risk), 0) AS mortality_ratio
 FROM counted GROUP BY ALL
 """
+
+TIME_AT_RISK = f"""
+WITH serving AS MATERIALIZED ({PAYROLL_SERVICE_SPELLS}), days AS (
+    SELECT DISTINCT uid, day
+    FROM ({COHORT_FIRST_IDENTIFICATION}) JOIN ({RESIDENT_SPELLS}) USING (uid)
+    JOIN (SELECT unnest(generate_series(DATE '2012-01-01', DATE '2022-05-31', INTERVAL 1 DAY))::DATE
+          AS day) ON day >= first_date AND day BETWEEN start_date AND end_date
+), at_risk AS (
+    SELECT d.uid, day, func_disability_ind AS level, stay.uid IS NOT NULL AS admitted
+    FROM days d
+    ANTI JOIN serving s
+         ON s.uid = d.uid AND day <= s.end_date AND (spell_nbr = 1 OR day >= s.start_date)
+    ANTI JOIN ({LIFE_EVENT_PARTIES}) p ON p.uid = d.uid AND party = 'deceased' AND day > p.end_date
+    LEFT JOIN (FROM ({DISABILITY_SPELLS}) WHERE func_disability_type = 'any') spell
+           ON spell.uid = d.uid AND day BETWEEN startdate AND finishdate
+    LEFT JOIN (SELECT DISTINCT uid, event_date FROM agency_records WHERE dataset = 'hospital') stay
+           ON stay.uid = d.uid AND event_date = day
+)
+SELECT uid, min(day) AS start_date, max(day) AS end_date, level, count(*)::INT AS n_days,
+       count_if(admitted)::INT AS n_admissions
+FROM (SELECT *, day - row_number() OVER (PARTITION BY uid, level ORDER BY day)::INT AS run
+      FROM at_risk)
+GROUP BY uid, level, run
+"""
+
+EARNINGS_AFTER_SERVICE = f"""
+WITH years AS (
+    SELECT uid, year(last_payment)::INT AS exit_year, k::INT AS year_nbr,
+           (date_trunc('month', last_payment) + to_months(12 * k - 11))::DATE AS first_day,
+           last_day(date_trunc('month', last_payment) + to_months(12 * k)) AS final_day
+    FROM ({PAYROLL_TENURE}), range(12) numbers(k)
+    WHERE ir_prevemployee = 1 AND first_day >= DATE '2012-01-01' AND final_day <= DATE '2022-05-31'
+), followed AS (
+    SELECT *,
+           (SELECT coalesce(sum(gross), 0)::DOUBLE FROM payroll p
+            WHERE p.uid = y.uid AND gross > 5 AND period_date BETWEEN first_day AND final_day
+           ) AS earnings,
+           EXISTS (FROM benefit_payments b
+                   WHERE b.uid = y.uid AND tier = 1 AND start_date <= end_date
+                     AND start_date <= final_day AND end_date >= first_day) AS on_benefit
+    FROM years y
+    WHERE NOT EXISTS (FROM ({LIFE_EVENT_PARTIES}) d
+                      WHERE d.uid = y.uid AND party = 'deceased' AND d.start_date <= final_day)
+)
+SELECT exit_year, year_nbr, count(*) AS n_people, count(*) FILTER (earnings > 0) AS n_earners,
+       count(*) FILTER (on_benefit) AS n_on_benefit, avg(earnings) AS mean_earnings,
+       median(earnings / in_service) AS median_ratio
+FROM followed JOIN (SELECT uid, earnings AS in_service FROM followed WHERE year_nbr = 0) USING (uid)
+GROUP BY ALL
+"""

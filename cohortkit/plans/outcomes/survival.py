@@ -15,11 +15,28 @@ from cohortkit.plans.service.cohort import PAYROLL_SOURCE
 from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.plans.service.signals import named_parties
 
+MORTALITY_YEARS = tuple(range(2013, 2022))
 
-def _month_number(day: Column | str) -> Column:
+
+def month_number(day: Column | str) -> Column:
+    """Calendar months, numbered through."""
     return F.year(day) * 12 + F.month(day)
 
 
+def leavers_and_deaths(
+    returns: DataFrame, life_events: DataFrame, rules: ServiceRules
+) -> DataFrame:
+    """Previous defence employees with their ``last_payment``, and the month they ``died`` in."""
+    deaths = (
+        named_parties(life_events)
+        .where(F.col("party") == "deceased")
+        .groupBy("uid")
+        .agg(F.min("start_date").alias("died"))
+    )
+    employees = payroll.employment_dates(returns, rules)
+    return employees.where(F.col("last_payment") < rules.current_from).join(deaths, "uid", "left")
+
+
 def months_to_civilian_job(
     returns: DataFrame, life_events: DataFrame, data_end: date, rules: ServiceRules
 ) -> DataFrame:
@@ -28,21 +45,13 @@ def months_to_civilian_job(
     Leavers are followed until the month of their death or of ``data_end``, and are censored there
     if nobody has hired them. The last step orders one row per month, which the calendar bounds.
     """
-    deaths = (
-        named_parties(life_events)
-        .where(F.col("party") == "deceased")
-        .groupBy("uid")
-        .agg(F.min("start_date").alias("died"))
-    )
     left, until, month = F.col("left"), F.col("until"), F.col("month")
     leavers = (
-        payroll.employment_dates(returns, rules)
-        .where(F.col("last_payment") < rules.current_from)
-        .join(deaths, "uid", "left")
+        leavers_and_deaths(returns, life_events, rules)
         .select(
             "uid",
-            _month_number("last_payment").alias("left"),
-            _month_number(F.least("died", F.lit(data_end))).alias("until"),
+            month_number("last_payment").alias("left"),
+            month_number(F.least("died", F.lit(data_end))).alias("until"),
         )
         .where(until > left)
     )
@@ -50,7 +59,7 @@ def months_to_civilian_job(
         payroll.real_payments(returns, rules)
         .where(~payroll.paid_by_defence(rules))
         .groupBy("uid")
-        .agg(F.collect_set(_month_number("period_date")).alias("months"))
+        .agg(F.collect_set(month_number("period_date")).alias("months"))
     )
     hired = F.array_min(F.filter("months", lambda paid: paid.between(left + 1, until)))
     ends = (
