@@ -4,39 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.models.weights import comparison_weights
+from cohortkit.operators.concurrency import side_by_side
+from cohortkit.operators.reshape import append
 from cohortkit.plans.disability import histories, levels
-from cohortkit.plans.outcomes import annual, assembly, comparisons, summary, survival
-from cohortkit.plans.outcomes.confidentiality import export, true_counts
+from cohortkit.plans.outcomes import (
+    annual,
+    assembly,
+    comparisons,
+    exposure,
+    intervals,
+    summary,
+    survival,
+    trajectories,
+)
+from cohortkit.plans.outcomes.confidentiality import export, export_with_secondary, true_counts
+from cohortkit.plans.outcomes.survival import MORTALITY_YEARS
 from cohortkit.plans.qualifications import awards
-from cohortkit.plans.service.cohort import REPORT_YEARS, evidence, reporting_on, service_cohort
+from cohortkit.plans.roll import linkage
+from cohortkit.plans.roll.jobs import print_report
+from cohortkit.plans.service.cohort import (
+    REPORT_YEARS,
+    evidence,
+    indicators,
+    reporting_on,
+    service_cohort,
+)
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project import open_project
+from cohortkit.sources.project import open_project, project_release
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
 
-PAYROLL_END = date(2022, 5, 31)
-MORTALITY_YEARS = tuple(range(2013, 2022))
+PAYROLL_START, PAYROLL_END = date(2012, 1, 1), date(2022, 5, 31)
 
 
 def disability_cohort_comparison(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Disability among former members and other residents, with an adjustment for age."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     return comparisons.disability(
         release["person_details"], levels.records(release), service_cohort(release, rules)
     )
 
 
 def qualification_cohort_comparison(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Qualification bands of former members and everyone else, quarter by quarter."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     return comparisons.qualifications(
         release["person_quarters"], awards.from_all_sources(release), service_cohort(release, rules)
     )
@@ -52,6 +79,17 @@ def master_table_assembly(
     return assembly.store(*open_project(spark, release_dir, output_dir), rules)
 
 
+def refresh_master_quarters(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str,
+    quarters: Sequence[date],
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Add or restate some quarters of the stored analysis table, and leave the others untouched."""
+    return assembly.refresh_quarters(*open_project(spark, release_dir, output_dir), quarters, rules)
+
+
 def master_table_summary(
     spark: SparkSession,
     release_dir: str,
@@ -85,9 +123,10 @@ def weighted_outcome_comparison(
     release_dir: str,
     years: Sequence[int] = REPORT_YEARS,
     rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Outcomes of former members against other residents weighted to resemble them, by year."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     cohort = materialize(service_cohort(release, reporting_on(years, rules)))
     weights = {year: comparison_weights(release["person_details"], cohort, year) for year in years}
     return comparisons.weighted(annual.outcomes(release, cohort, years, rules), weights)
@@ -122,9 +161,10 @@ def cohort_mortality_comparison(
     release_dir: str,
     years: Sequence[int] = MORTALITY_YEARS,
     rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Yearly deaths of former members and other residents, against those expected."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     people, life_events = release["person_details"], release["life_events"]
     return survival.mortality(people, evidence(release, rules), life_events, years)
 
@@ -133,13 +173,84 @@ def confidential_output_release(
     spark: SparkSession,
     release_dir: str,
     output_dir: str | None = None,
-    seed: int = 0,
+    seed: int | None = None,
     min_people: int = 6,
     rules: ServiceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Write the count reports with small cells suppressed and the others randomly rounded.
 
-    For figures that really leave, choose a secret ``seed`` and keep it for the whole project.
+    Choose a secret ``seed`` and keep it for the whole project. Without one there is a warning.
     """
     release, area = open_project(spark, release_dir, output_dir)
     return export(true_counts(release, seed, rules), area, min_people)
+
+
+def secondary_suppression(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    seed: int | None = None,
+    min_people: int = 6,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the protected count reports, also hiding cells that would give a suppressed one away.
+
+    Choose a secret ``seed`` and keep it for the whole project. Without one there is a warning.
+    The result has each hidden cell's bounds, and is itself not for release.
+    """
+    release, area = open_project(spark, release_dir, output_dir)
+    return export_with_secondary(true_counts(release, seed, rules), area, min_people)
+
+
+def time_at_risk_build(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str | None = None,
+    first_day: date = PAYROLL_START,
+    last_day: date = PAYROLL_END,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store members' spells alive, resident and out of service, and report admission rates."""
+    release, area = open_project(spark, release_dir, output_dir)
+    origin = release.stamp(exposure.INPUTS, rules, first_day, last_day)
+    spells = exposure.time_at_risk(release, first_day, last_day, rules)
+    stored = area.write(exposure.SPELLS_TABLE, spells, origin)
+    rates = area.write(exposure.RATES_TABLE, exposure.admission_rates(stored), origin)
+    print_report("Time at risk and admissions by level of difficulty", rates.orderBy("level"))
+    return stored
+
+
+def earnings_after_service(
+    spark: SparkSession,
+    release_dir: str,
+    data_start: date = PAYROLL_START,
+    data_end: date = PAYROLL_END,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Leavers' earnings and benefit receipt in each later year, against their last in service."""
+    years = trajectories.followed_years(Release(spark, release_dir), data_start, data_end, rules)
+    return trajectories.by_years_since_exit(years)
+
+
+def recall_and_gap_intervals(
+    spark: SparkSession,
+    release_dir: str,
+    seed: int = 0,
+    years: Sequence[int] = REPORT_YEARS,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """95% intervals for each source's recall, and for the age-adjusted gaps in outcomes."""
+    release = project_release(spark, release_dir, output_dir)
+    signs = materialize(evidence(release, rules))
+    cohort = indicators(signs, reporting_on(years, rules))
+    recall, gaps = side_by_side(
+        spark,
+        [
+            lambda: intervals.recall(linkage.members(release), signs, seed),
+            partial(intervals.gaps, annual.outcomes(release, cohort, years, rules), years, seed),
+        ],
+    )
+    kinds = {"recall": recall, "gap": gaps}
+    figures = append(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
+    return figures.select("kind", "item", "ref_year", "n_people", "estimate", "ci_low", "ci_high")

@@ -88,6 +88,8 @@ DEFINITIONS = {
     outcomes.outcomes_by_disability_level: outcomes_sql.OUTCOMES_BY_DISABILITY_LEVEL,
     outcomes.time_to_civilian_job: outcomes_sql.MONTHS_TO_CIVILIAN_JOB,
     outcomes.cohort_mortality_comparison: outcomes_sql.MORTALITY_COMPARISON,
+    outcomes.time_at_risk_build: outcomes_sql.TIME_AT_RISK,
+    outcomes.earnings_after_service: outcomes_sql.EARNINGS_AFTER_SERVICE,
     refresh.project_views_publish: refresh_sql.VIEW_CONTENTS,
     coverage.source_validation_report: coverage_sql.SOURCE_VALIDATION_REPORT,
 }
