@@ -73,20 +73,27 @@ class Crosswalk:
         """On how many routes a described row has a count above 0."""
         return total(flag(F.col(f"{route}_{fact}") > 0) for route in self.routes)
 
+    def widest(self) -> Column:
+        """The ``route`` on which a described row leads to the most ``people``, and their number."""
+        reached = (record(people=F.col(f"{route}_people"), route=route) for route in self.routes)
+        return F.array_max(F.array(*reached))
+
     def agreed_people(self, rows: DataFrame) -> DataFrame:
-        """The people to whom two or more ids of a described row lead, or its only known id.
+        """The people to whom two or more ids of a described row lead, or its only known id."""
+        only_one_known = self.n_routes("people") == 1
+        listed = self.listed_people(rows, only_one_known)
+        return listed.where((self.n_routes("copies") > 1) | only_one_known)
+
+    def listed_people(self, rows: DataFrame, widest_too: Column) -> DataFrame:
+        """The people to whom any id of a described row leads, other than its widest.
 
         Adds the columns of the person and ``<route>_copies``, their matches on each route.
         Whoever lies on two routes lies on one that is not the row's widest, so the widest is
-        only probed for the people of the others and never listed.
+        only probed for the people of the others, and listed only where ``widest_too`` holds.
         """
-        ranked = F.array_sort(
-            F.array(*(record(people=F.col(f"{r}_people"), route=r) for r in self.routes))
-        )
-        widest = F.element_at(ranked, -1)["route"]
-        n_known = self.n_routes("people")
         person = [name for name in self.links.columns if name not in (*ID, "n_copies")]
-        narrow_ids = _ids(rows, self.routes).where((F.col("route") != widest) | (n_known == 1))
+        is_narrow = F.col("route") != self.widest()["route"]
+        narrow_ids = _ids(rows, self.routes).where(is_narrow | widest_too)
         candidates = (
             many_to_many_join(narrow_ids, self.links, ID).select(*rows.columns, *person).distinct()
         )
@@ -98,7 +105,6 @@ class Crosswalk:
             salted_join(_ids(candidates, self.routes), self.links, [*ID, *person])
             .groupBy(candidates.columns)
             .agg(*copies)
-            .where((self.n_routes("copies") > 1) | (n_known == 1))
         )
 
 

@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortkit.operators.reshape import append
 from cohortkit.operators.skew import repeat_rows
-from cohortkit.plans.roll import disagreements, linkage, profile, recall
+from cohortkit.plans.roll import disagreements, linkage, profile, recall, weights
 from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service import cohort
 from cohortkit.plans.service.jobs import COHORT_TABLE, build_cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import materialize
 
 LINK_INPUTS = ("service_roll", "id_crosswalk")
 SUMMARY_INPUTS = (*LINK_INPUTS, *cohort.INPUTS, "person_details")
 
 LINKS_TABLE = "roll_clean"
 SUMMARY_TABLE = "roll_summary"
+WEIGHTED_LINKS_TABLE = "roll_weighted_links"
 
 PREVIEW_ROWS = 10
 # More than any report can have, so none is cut short.
@@ -50,6 +54,26 @@ def link_roll(
     return area.write(LINKS_TABLE, links, release.stamp(LINK_INPUTS))
 
 
+def link_by_weight(
+    release: Release, area: ProjectArea, report: Reporter | None = print_report
+) -> DataFrame:
+    """Store the best one-to-one links beside the accepted ones, and return every distinct row.
+
+    A link is ``recovered`` if the accept rule does not find its person.
+    """
+    rows, crosswalk = linkage.prepare(release)
+    n_people = release["id_crosswalk"].agg(F.count_distinct("uid")).first()[0]
+    reliabilities, weighed = weights.link(rows, crosswalk, n_people)
+    if report:
+        report("Reliability of each id", reliabilities)
+    weighed = materialize(weighed)
+    accepted = linkage.accepted(rows, crosswalk).selectExpr("uid", "0 AS recovered").distinct()
+    links = weighed.where(F.isnotnull("uid")).join(accepted, "uid", "left").fillna(1, "recovered")
+    links = links.select(*weighed.columns, "recovered")
+    stored = area.write(WEIGHTED_LINKS_TABLE, links, release.stamp(LINK_INPUTS))
+    return append(stored, weighed.where(F.isnull("uid")))
+
+
 def summarise_roll(
     release: Release, area: ProjectArea, rules: ServiceRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortkit.plans.roll import disagreements, identities, jobs, linkage, profi
 from cohortkit.plans.roll.crosswalk import Crosswalk
 from cohortkit.plans.service import cohort
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
-from cohortkit.sources.project import open_project
+from cohortkit.sources.project import open_project, project_release
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -53,6 +53,13 @@ def roll_linkage_build(
     return jobs.link_roll(Release(spark, release_dir), ProjectArea(spark, output_dir))
 
 
+def roll_weighted_linkage(
+    spark: SparkSession, release_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Weigh each id by its reliability, and match roll rows to people one to one."""
+    return jobs.link_by_weight(Release(spark, release_dir), ProjectArea(spark, output_dir))
+
+
 def roll_disagreement_resolution(spark: SparkSession, release_dir: str) -> DataFrame:
     """Recover rows that point to several people, by ruling out those born too late."""
     release = Release(spark, release_dir)
@@ -63,10 +70,13 @@ def roll_disagreement_resolution(spark: SparkSession, release_dir: str) -> DataF
 
 
 def roll_cohort_flags(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each link, marked as resident, on the register, found by the cohort and out of service."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     flagged = recall.with_flags(
         linkage.members(release), release["person_details"], cohort.service_cohort(release, rules)
     )
@@ -84,18 +94,24 @@ def roll_summary_report(
 
 
 def roll_recall_by_source(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The share of known former members that each source finds."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     return recall.by_source(linkage.members(release), cohort.evidence(release, rules))
 
 
 def roll_recall_by_threshold(
-    spark: SparkSession, release_dir: str, rules: ServiceRules = DEFAULT_RULES
+    spark: SparkSession,
+    release_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """What a stricter cohort, found by at least so many sources, would cost in recall."""
-    release = Release(spark, release_dir)
+    release = project_release(spark, release_dir, output_dir)
     return recall.by_threshold(linkage.members(release), cohort.evidence(release, rules))
 
 
