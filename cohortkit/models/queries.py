@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.models import membership, occupation_text, reliability, weights
+from cohortkit.models import membership, occupation_text, persistence, reliability, weights
 from cohortkit.operators.reshape import append
+from cohortkit.plans.disability.levels import records
 from cohortkit.plans.occupations.texts import mentions
 from cohortkit.plans.roll.linkage import members
 from cohortkit.plans.service.cohort import evidence, service_cohort
@@ -48,3 +49,8 @@ def source_reliability_model(
         fitted.sources.select(F.lit("source").alias("row_type"), "*"),
         fitted.people.select(F.lit("person").alias("row_type"), "*"),
     )
+
+
+def disability_persistence_model(spark: SparkSession, release_dir: str) -> DataFrame:
+    """The probability that each record of difficulty falls in a lasting one, not a passing one."""
+    return persistence.lasting_difficulty(records(Release(spark, release_dir)))
