@@ -23,6 +23,7 @@ from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.service import queries as service
 from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.session import build_session
+from cohortkit.sources.mapping import read_mapping
 from cohortkit.streaming import queries as streaming
 
 SUBJECTS = (
@@ -49,11 +50,18 @@ def _years(text: str) -> list[int]:
     return [int(year) for year in text.split(",")]
 
 
-def _rules(path: str) -> ServiceRules:
-    try:
-        return ServiceRules.from_toml(Path(path).read_text(encoding="utf-8"))
-    except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+def _days(text: str) -> list[date]:
+    return [date.fromisoformat(day) for day in text.split(",")]
+
+
+def _toml_file(parse: Callable[[str], object]) -> Callable[[str], object]:
+    def read(path: str) -> object:
+        try:
+            return parse(Path(path).read_text(encoding="utf-8"))
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return read
 
 
 # How to read each parameter of an entry point, and what to say about it.
@@ -61,13 +69,18 @@ OPTIONS = {
     "release_dir": (str, "folder with the source tables of a release"),
     "delivery_dir": (str, "folder in which Parquet files of the source table arrive"),
     "spreadsheet_dir": (str, "folder with dataset=<name>/*.csv"),
-    "output_dir": (str, "project area for the stored tables"),
+    "output_dir": (str, "project area, with the stored tables and any imported hand-coding"),
     "database": (str, "catalog database for the views"),
-    "rules": (_rules, "TOML file with code lists, employer ids and cut-off dates"),
+    "rules": (_toml_file(ServiceRules.from_toml), "TOML file with codes, employers and cut-offs"),
+    "mapping": (_toml_file(read_mapping), "TOML file on how the release's structure differs"),
+    "quarters": (_days, "first days of the quarters, such as 2021-10-01,2022-01-01"),
+    "first_day": (date.fromisoformat, "the first day that counts"),
+    "last_day": (date.fromisoformat, "the last day that counts"),
+    "data_start": (date.fromisoformat, "a day in the first month that the payroll covers"),
     "since": (_moment, "load time, UTC unless stated, up to which a missing table is first built"),
     "years": (_years, "the years to report on, such as 2019,2021"),
     "data_end": (date.fromisoformat, "a day in the last month that the payroll covers"),
-    "seed": (int, "secret number from which the rounding is drawn"),
+    "seed": (int, "number from which all chance is drawn; for rounding it must be secret"),
     "min_people": (int, "fewest people in a cell that is released"),
     "word": (str, "what to look for in the texts"),
     "min_known": (int, "fewest known travellers on a group voyage"),
@@ -96,11 +109,13 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             read, purpose = OPTIONS[parameter.name]
+            # A function only warns of a missing secret, but no command runs without it.
+            lacks_secret = parameter.name == "seed" and parameter.default is None
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=read,
                 help=purpose,
-                required=parameter.default is parameter.empty,
+                required=parameter.default is parameter.empty or lacks_secret,
                 default=argparse.SUPPRESS,
             )
         command.add_argument("--save", help="new folder for the result, instead of showing its top")

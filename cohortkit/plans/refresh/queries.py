@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.refresh import views
-from cohortkit.plans.refresh.jobs import refresh
+from cohortkit.plans.refresh import migration, reports, views
+from cohortkit.plans.refresh.jobs import apply_corrections, refresh
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.mapping import TableMapping
 from cohortkit.sources.project import open_project
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
@@ -23,6 +26,46 @@ def release_refresh_run(
     return refresh(*open_project(spark, release_dir, output_dir, database), rules)
 
 
+def apply_release_corrections(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str,
+    rules: ServiceRules = DEFAULT_RULES,
+    database: str | None = None,
+) -> DataFrame:
+    """Carry corrected, withdrawn and added rows into the stored cohort and disability tables."""
+    return apply_corrections(*open_project(spark, release_dir, output_dir, database), rules)
+
+
+def migrate_release(
+    spark: SparkSession,
+    release_dir: str,
+    mapping: Mapping[str, TableMapping],
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Restore a release of another structure, build the cohort from it, and profile the tables."""
+    area = ProjectArea(spark, output_dir)
+    return migration.migrate(Release(spark, release_dir), mapping, area, rules)
+
+
+def show_migration_profile(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The profile that the last migration kept with its tables."""
+    return migration.stored_profiles(ProjectArea(spark, output_dir))
+
+
+def show_coding_impact(
+    spark: SparkSession,
+    release_dir: str,
+    spreadsheet_dir: str,
+    output_dir: str | None = None,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Redo the stored reports on newly coded spreadsheets, and show how far each figure moves."""
+    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir)
+    return reports.coding_impact(release, spreadsheet_dir, area, rules)
+
+
 def project_views_publish(
     spark: SparkSession, release_dir: str, output_dir: str | None = None
 ) -> DataFrame:

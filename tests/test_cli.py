@@ -49,3 +49,10 @@ def test_a_stream_without_deliveries_gives_an_empty_table(spark, area, empty_dir
     lookup_from = [empty_dir] if "agency" in name else []
     table = cli.entry_points()[name](spark, str(tmp_path / "inbox"), area.root, *lookup_from)
     assert table.isEmpty()
+
+
+@pytest.mark.parametrize("command", ["confidential_output_release", "secondary_suppression"])
+def test_nothing_is_released_without_a_secret_seed(capsys, command):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--release-dir", "x"])
+    assert "required: --seed" in capsys.readouterr().err

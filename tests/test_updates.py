@@ -2,17 +2,22 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from cohortkit import Release
+from cohortkit import ProjectArea, Release
 from cohortkit.plans.disability import jobs as disability
+from cohortkit.plans.refresh.queries import apply_release_corrections, release_refresh_run
 from cohortkit.plans.refresh.sql import STORED_TABLES
+from cohortkit.plans.service import cohort
 from cohortkit.plans.service import jobs as service
-from cohortkit.plans.service.rules import ServiceRules
-from cohortkit.sources.increments import basis_of, increment
+from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources import corrections
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.releases import LOAD_TIMES, awkward_tables, day
+from tests.support.releases import LOAD_TIMES, awkward_tables, day, write_table
+
+FIVE_TABLES = (*service.TABLES, *disability.TABLES)
 
 
 def pay(uid, loaded):
@@ -38,11 +43,11 @@ def test_all_five_tables_catch_up_with_a_much_later_release(
     monkeypatch.delattr(disability, "build_spells")
     service.update_cohort(later, area)
     disability.merge_spells(later, area)
-    for table in (*service.TABLES, *disability.TABLES):
+    for table in FIVE_TABLES:
         assert_matches_sql(area.read(table), awkward_dir, STORED_TABLES[table])
 
 
-def test_other_rules_are_refused_and_backdated_rows_force_a_full_build(spark, release_of, area):
+def test_other_rules_are_refused_and_backdated_rows_are_found(spark, release_of, area):
     service.build_cohort(Release(spark, release_of(payroll=[pay(1, 2016)])), area)
     later = Release(spark, release_of(payroll=[pay(1, 2016), pay(2, 2015)]))
     with pytest.raises(ValueError, match="other rules"):
@@ -51,16 +56,118 @@ def test_other_rules_are_refused_and_backdated_rows_force_a_full_build(spark, re
     assert bag(changes) == bag([(1, "unchanged"), (2, "inserted")])
 
 
-def test_only_a_release_that_extends_the_stored_one_is_an_increment(spark, release_of, area):
-    inputs, first = ["payroll", "occupation_lookup"], [pay(1, 2016)]
-    area.write(
-        "t", spark.range(0), basis=basis_of(Release(spark, release_of(payroll=first)), inputs)
+def pension(uid, code="181"):
+    return dict(uid=uid, tier=1, serv_code=code, start_date=day("2010-01-01"))
+
+
+def assessed(uid, date, hearing):
+    form = dict(dataset="aged_care", assessment_type="HC")
+    return dict(form, uid=uid, assessment_date=day(date), hearing=hearing)
+
+
+def test_corrections_in_place_under_the_same_load_times_and_counts(spark, release_of, area):
+    folder = release_of(
+        payroll=[pay(1, 2016), pay(2, 2016)],
+        benefit_payments=[pension(2), pension(4)],
+        health_assessments=[assessed(1, "2015-01-01", 0), assessed(1, "2016-01-01", 3)],
     )
+    service.build_cohort(Release(spark, folder), area)
+    disability.build_spells(Release(spark, folder), area)
+    corrected = {
+        "payroll": [pay(3, 2016), pay(2, 2016)],
+        "benefit_payments": [pension(2, "999"), pension(4)],
+        "health_assessments": [assessed(1, "2015-01-01", 0), assessed(5, "2016-01-01", 3)],
+    }
+    for table, rows in corrected.items():
+        write_table(Path(folder, f"{table}.parquet"), table, rows)
+
+    members = [(1, 1, 0, "deleted"), (2, 1, 1, "updated"), (3, 0, 1, "inserted")]
+    members.append((4, 1, 1, "unchanged"))
+    expected = {
+        "cohort_population": members,
+        "cohort_2019": members,
+        "pension_ranges": [(2, 1, 0, "deleted"), (4, 1, 1, "unchanged")],
+        "functional_disability": [(1, 2, 1, "updated"), (5, 0, 1, "inserted")],
+        "functional_disability_spells": [(1, 4, 2, "updated"), (5, 0, 2, "inserted")],
+    }
+    effects = apply_release_corrections(spark, folder, area.root)
+    assert bag(effects) == bag((table, *row) for table, rows in expected.items() for row in rows)
+    assert bag(area.view("disability_any").select("uid")) == bag([(1,), (5,)])
+
+    def stored_files():
+        return {file for table in FIVE_TABLES for file in Path(area.root, table).rglob("*")}
+
+    files = stored_files()
+    again = apply_release_corrections(spark, folder, area.root)
+    assert {row.merge_action for row in again.collect()} == {"unchanged"}
+    release_refresh_run(spark, folder, area.root)
+    assert stored_files() == files
+    for table in FIVE_TABLES:
+        assert_matches_sql(area.read(table), folder, STORED_TABLES[table])
+
+
+def test_an_unrelated_release_with_another_lookup_and_crosswalk(
+    shuffling_spark, release_of, awkward_dir, tmp_path
+):
+    area = ProjectArea(shuffling_spark, str(tmp_path))
+    unrelated = Release(shuffling_spark, release_of(**awkward_tables(seed=2)))
+    service.build_cohort(unrelated, area)
+    disability.build_spells(unrelated, area)
+    apply_release_corrections(shuffling_spark, awkward_dir, area.root)
+    for table in FIVE_TABLES:
+        assert_matches_sql(area.read(table), awkward_dir, STORED_TABLES[table])
+
+
+def test_only_changed_buckets_are_regrouped_and_only_changed_rows_written(
+    spark, release_of, area, monkeypatch
+):
+    everyone = [pay(uid, 2016) for uid in range(200)]
+    service.build_cohort(Release(spark, release_of(payroll=everyone)), area)
+    regrouped, indicators = [], cohort.indicators
+    monkeypatch.setattr(cohort, "indicators", lambda *x: regrouped.append(x[0]) or indicators(*x))
+    later = Release(spark, release_of(payroll=[*everyone[1:], pay(7, 2016), pay(500, 2017)]))
+    written = service.correct_tables(later, area)[service.COHORT_TABLE].changes
+    assert bag(regrouped[0].select("uid")) == bag([(7,), (7,), (500,)])
+    assert bag((row.uid, row[-1]) for row in written.collect()) == bag(
+        [(0, "deleted"), (500, "inserted")]
+    )
+
+
+def test_a_stopped_correction_is_not_current_and_misleads_no_later_one(
+    spark, release_of, area, monkeypatch
+):
+    first, second = (Release(spark, release_of(payroll=[pay(uid, 2016)])) for uid in (1, 2))
+    service.build_cohort(first, area)
+    upsert = ProjectArea.upsert
+
+    def crash_on_second_table(self, name, *rest):
+        if name == service.COHORT_2019_TABLE:
+            raise RuntimeError("made-up crash")
+        return upsert(self, name, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(ProjectArea, "upsert", crash_on_second_table)
+        service.correct_tables(second, area)
+    assert not area.has(service.COHORT_2019_TABLE, second.stamp(cohort.INPUTS, DEFAULT_RULES))
+
+    # The digests are still those of the first release, but the cohort is not.
+    service.correct_tables(first, area)
+    assert [area.read(table).first().uid for table in service.TABLES[:2]] == [1, 1]
+
+
+def test_equal_contents_elsewhere_become_current_without_a_row_written(spark, release_of, area):
+    first, copy = (Release(spark, release_of(payroll=[pay(1, year)])) for year in (2016, 2020))
+    files = service.build_cohort(first, area).inputFiles()
+    service.correct_tables(copy, area)
+    assert area.has(service.COHORT_TABLE, copy.stamp(cohort.INPUTS, DEFAULT_RULES))
+    assert area.read(service.COHORT_TABLE).inputFiles() == files
+    assert area.superseded(service.COHORT_TABLE) == []
+
 
-    def delivery(stored=("t",), **tables):
-        return increment(Release(spark, release_of(**tables)), inputs, area, stored).delivery
+def test_digests_ignore_order_but_not_where_the_nulls_are(spark):
+    def digests(*rows):
+        facts = spark.createDataFrame(rows, "uid long, a int, b int")
+        return bag(corrections.bucket_digests(facts))
 
-    assert bag(delivery(payroll=[*first, pay(2, 2017)])["payroll"].select("uid")) == bag([(2,)])
-    assert delivery(payroll=[pay(2, 2017)]) is None
-    assert delivery(payroll=first, occupation_lookup=[dict(dataset="hospital")]) is None
-    assert delivery(("t", "missing_sibling"), payroll=first) is None
+    assert digests((1, 5, None), (1, 6, 6)) == digests((1, 6, 6), (1, 5, None))
+    assert digests((1, 5, None)) != digests((1, None, 5))
