@@ -4,10 +4,3 @@ Operators take a DataFrame with ``doc_id`` and ``text``; with ``page_id``, ``url
 with ``conv_id``, ``turn``, ``role`` and ``text``. They ignore any other column, whatever its name.
 Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

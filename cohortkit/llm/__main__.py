@@ -14,6 +14,7 @@ COMMANDS = (
     queries.quality_verdicts,
     queries.quality_ablations,
     queries.near_duplicates,
+    queries.judged_captures,
     queries.main_texts,
     queries.pseudonymised_texts,
     queries.repeated_span_digests,
@@ -37,7 +38,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         command.add_argument("--save", required=True, help="new folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)
-    options.query(spark or build_session(), options.corpus_dir).write.parquet(options.save)
+    spark = spark or build_session()
+    if options.query is queries.pseudonymised_texts and not spark.conf.get(queries.KEY_SETTING, ""):
+        parser.error(f"set {queries.KEY_SETTING}, or anyone could undo the pseudonyms")
+    options.query(spark, options.corpus_dir).write.parquet(options.save)
 
 
 if __name__ == "__main__":

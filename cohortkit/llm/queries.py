@@ -24,9 +24,11 @@ from cohortkit.llm.periodic_runs import find_periodic_runs
 from cohortkit.llm.pseudonyms import pseudonymise
 from cohortkit.llm.repeated_spans import remove_repeated_spans
 from cohortkit.llm.token_counts import count_tokens
+from cohortkit.llm.url_lists import judge_captures
 
 CONTEXT_TOKENS = 2048
 KEY_SETTING = "spark.cohortkit.pseudonyms.secret"
+LANGUAGES_SETTING = "spark.cohortkit.languages"
 DEMONSTRATION_KEY = "public demonstration key"
 
 
@@ -48,6 +50,12 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return near_duplicate_classes(documents(spark, corpus_dir))
 
 
+def judged_captures(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page, judged by the entries of the table ``url_lists`` active at its ``fetched_at``."""
+    pages, entries = (read_table(spark, corpus_dir, name) for name in ("pages", "url_lists"))
+    return judge_captures(pages, entries)
+
+
 def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     extracted = extract_main_text(spread(read_table(spark, corpus_dir, "pages"), "page_id"))
@@ -146,6 +154,11 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
     return language.fit_language_model(docs.where(~is_held_out()))
 
 
+def wanted_languages(spark: SparkSession) -> list[str] | None:
+    """The languages that the session lists, with commas between; None if it lists none."""
+    return spark.conf.get(LANGUAGES_SETTING, "").replace(",", " ").split() or None
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's secret for pseudonyms; without one, a public key and a warning."""
     key = spark.conf.get(KEY_SETTING, None)

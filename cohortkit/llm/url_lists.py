@@ -1,8 +1,9 @@
 """Judge each capture of a URL by the block and allow lists as they stood when it was fetched.
 
 A list is a history of dated entries. An entry names a host, which covers its subdomains, and
-perhaps a path, which covers all below it. Scheme, user, port, query and fragment play no part, nor
-does the case of a host.
+perhaps a path, which covers all below it. With a query it covers only that very path, asked for
+with at least these parameters. Scheme, user, port and fragment play no part, and the rest is
+compared in its normal form, so another spelling evades no entry.
 """
 
 from __future__ import annotations
@@ -11,16 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.frames import store
+from cohortkit.llm.url_forms import normal_form
 from cohortkit.operators.reshape import record, stack
 from cohortkit.operators.skew import salted_join
 
 # From weakest to strongest: of the entries made at one moment, the strongest holds.
 ACTIONS = ("remove", "allow", "block")
-# Scheme and user, then the host as group 1, a port, and the path as group 2.
-URL_PARTS = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
-    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
-)
 ENTRY = ["list_name", "entry"]
 CAPTURE = ["page_id", "url", "fetched_at"]
 
@@ -29,10 +26,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn ``list_name, entry, action, listed_at`` and perhaps ``expires_at`` into intervals.
 
     An entry holds from ``valid_from`` until just before ``valid_to``, which is null if it is open:
-    until it expires, or its list next says anything on the same host and path. Rows without a host,
+    until it expires, or its list next says anything on the same entry. Rows without a host,
     a time or a known action are ignored, repeats count once, and a null name is a list of its own.
     """
-    labels, segments = _url_parts(F.col("entry"))
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
     action = F.lower(F.trim("action"))
     statement = record(
@@ -41,14 +37,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         expires_at=expiry.cast("timestamp"),
         action=action,
     )
+    dated = ["list_name", F.col("listed_at").cast("timestamp").alias("valid_from")]
+    usable = entries.where(F.isnotnull("listed_at") & action.isin(*ACTIONS))
+    query = F.nullif(F.concat_ws("&", "parameters"), F.lit(""))
     changes = (
-        entries.where((F.size(labels) > 0) & F.isnotnull("listed_at") & action.isin(*ACTIONS))
-        .select(
-            "list_name",
-            _entry_text(labels, segments).alias("entry"),
-            F.col("listed_at").cast("timestamp").alias("valid_from"),
-            statement.alias("statement"),
-        )
+        stack(usable, [*dated, statement.alias("statement")], [normal_form(F.col("entry"))])
+        .where(F.size("labels") > 0)
+        .withColumn("entry", _entry_text(F.col("labels"), F.col("segments"), query))
         .groupBy(*ENTRY, "valid_from")
         .agg(F.max("statement").alias("statement"))
     )
@@ -64,45 +59,40 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per distinct ``page_id, url, fetched_at``: whether it is ``blocked``, and by what.
 
     Of the entries active at the fetch, the most specific decides: the longest host, then the
-    longest path. A tie goes to blocking, then to the list whose name sorts last. Its ``list_name``,
-    ``entry``, ``action``, ``valid_from`` and ``valid_to`` are null if none applies, as for a
-    capture without a time or a host. URLs of any length are judged whole.
+    longest path, then the most parameters. A tie goes to blocking, then to the list whose name
+    sorts last. Its ``list_name``, ``entry``, ``action``, ``valid_from`` and ``valid_to`` are null
+    if none applies, as for a capture without a time or a host. URLs of any length are judged whole.
+    Without entries nothing is blocked, and without captures the result is empty.
     """
     intervals = store(validity_intervals(entries))
-    labels, segments = _url_parts(F.col("entry"))
-    deepest = intervals.agg(F.max(F.size(labels)), F.max(F.size(segments))).first()
+    host = F.substring_index(F.substring_index("entry", "?", 1), "/", 1)
+    depths = F.size(F.split(host, r"\.")), F.size(F.split("entry", "/")) - 1
+    deepest = intervals.agg(*map(F.max, depths)).first()
     fetched_at = F.col("fetched_at").cast("timestamp")
     probes = _probes(captures.select("page_id", "url", fetched_at), *(n or 0 for n in deepest))
 
     # Joining by month too shows a capture only the few intervals of its own time.
     month = F.col("month")
-    asked = store(probes.groupBy("entry", "month").agg(F.count("*").alias("n_probes")))
+    asked = store(probes.groupBy("key", "month").agg(F.count("*").alias("n_probes")))
     in_month = (_month("valid_from") <= month) & (F.coalesce(_month("valid_to"), month) >= month)
-    active = store(asked.join(intervals, "entry").where(in_month))
-    met = salted_join(probes, active, ["entry", "month"], "left", "n_probes")
+    # An entry is found under its first parameter, and the others are checked afterwards.
+    required = F.regexp_extract_all("entry", F.lit("[?&]([^&]*)"), 1)
+    keyed = intervals.withColumns({"key": F.substring_index("entry", "&", 1), "required": required})
+    active = store(asked.join(keyed, "key").where(in_month))
+    met = salted_join(probes, active, ["key", "month"], "left", "n_probes")
 
     holds = F.expr("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+    holds &= F.size(F.array_except("required", "parameters")) == 0
     shown = ["action", "list_name", "entry", "valid_from", "valid_to"]
-    deciding = F.max(F.when(holds, F.struct("n_labels", "n_segments", *shown))).alias("deciding")
+    ranked = F.struct("n_labels", "n_segments", F.size("required"), *shown)
+    deciding = F.max(F.when(holds, ranked)).alias("deciding")
     blocked = F.col("deciding.action").eqNullSafe("block").alias("blocked")
     judged = met.groupBy(CAPTURE).agg(deciding)
     return judged.select(*CAPTURE, blocked, *(f"deciding.{name}" for name in shown))
 
 
-def host_of(url: Column) -> Column:
-    """A URL's host in lower case. The scheme may be missing, and no URL is too broken."""
-    return F.lower(F.regexp_extract(url, URL_PARTS, 1))
-
-
-def _url_parts(url: Column) -> tuple[Column, Column]:
-    """The labels of the host and the segments of the path, without empty ones."""
-    labels = F.split(host_of(url), r"\.")
-    segments = F.split(F.regexp_extract(url, URL_PARTS, 2), "/")
-    return F.array_remove(labels, ""), F.array_remove(segments, "")
-
-
-def _entry_text(labels: Column, segments: Column) -> Column:
-    return F.concat_ws("/", F.concat_ws(".", labels), segments)
+def _entry_text(labels: Column, segments: Column, query: Column) -> Column:
+    return F.concat_ws("?", F.concat_ws("/", F.concat_ws(".", labels), segments), query)
 
 
 def _month(moment: str) -> Column:
@@ -126,18 +116,20 @@ def _with_next_change(changes: DataFrame) -> DataFrame:
 
 
 def _probes(captures: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
-    """Each capture once for every entry that could cover it, and at least once."""
-    labels, segments = _url_parts(F.coalesce("url", F.lit("")))
+    """Each capture once for every ``key`` of an entry that could cover it, and at least once."""
     n_labels = F.sequence(
         F.lit(1), F.greatest(F.least(F.size("labels"), F.lit(max_labels)), F.lit(1))
     )
     n_segments = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(max_segments)))
     suffix = F.slice("labels", -F.col("n_labels"), F.col("n_labels"))
-    entry = _entry_text(suffix, F.slice("segments", 1, F.col("n_segments")))
+    key = _entry_text(suffix, F.slice("segments", 1, F.col("n_segments")), F.col("parameter"))
+    none = F.array(F.lit(None).cast("string"))
+    at_full_depth = F.when(F.col("n_segments") == F.size("segments"), F.concat(none, "parameters"))
     return (
-        stack(captures, CAPTURE, [record(labels=labels, segments=segments)])
+        stack(captures, CAPTURE, [normal_form(F.coalesce("url", F.lit("")))])
         .withColumn("n_labels", F.explode(n_labels))
         .withColumn("n_segments", F.explode(n_segments))
-        .withColumns({"entry": entry, "month": _month("fetched_at")})
-        .drop("labels", "segments")
+        .withColumn("parameter", F.explode(at_full_depth.otherwise(none)))
+        .withColumns({"key": key, "month": _month("fetched_at")})
+        .drop("labels", "segments", "parameter")
     )

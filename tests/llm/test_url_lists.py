@@ -3,6 +3,10 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from cohortkit.llm.__main__ import main
+from cohortkit.llm.url_forms import normal_form
 from cohortkit.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import bag
@@ -87,6 +91,42 @@ def test_boundaries_specificity_and_odd_captures(spark):
     assert bag(judged.select("page_id", "blocked")) == bag((row[0], row[3]) for row in expected)
 
 
+def test_no_spelling_evades_an_entry_and_a_query_narrows_it(spark, tmp_path):
+    blocked = ["a.test/secret", "bücher.test", "http://b.test/?p=5", "c.test/x?b=2&a=%31"]
+    expected = {
+        "a.test/%73ecret": True,
+        "a.test/x/../secret/./y": True,
+        "a.test/../%2e%2E/secret": True,
+        "%41.test/secret/100%": True,
+        "a.test/secret/..": False,
+        "a.test/secret%2Fy": False,
+        "www.xn--bcher-kva.test/": True,
+        "B%C3%9Ccher.test": True,
+        "bucher.test": False,
+        "b.test?from=mail&p=5#top": True,
+        "b.test/": False,
+        "b.test/?p=50": False,
+        "b.test/other?p=5": False,
+        "c.test/x?a=1&c=3&b=2": True,
+        "c.test/x?a=1": False,
+    }
+    captures = captures_of(spark, [(n, url, 1) for n, url in enumerate(expected)])
+    captures.write.parquet(f"{tmp_path}/pages.parquet")
+    entries = entries_of(spark, [("l", entry, "block", 0, None) for entry in blocked])
+    entries.write.parquet(f"{tmp_path}/url_lists.parquet")
+    main(["judged_captures", "--corpus-dir", str(tmp_path), "--save", f"{tmp_path}/out"], spark)
+    judged = spark.read.parquet(f"{tmp_path}/out")
+    assert dict(judged.select("url", "blocked").collect()) == expected
+
+
+def test_international_labels_equal_pythons_punycode(spark):
+    draw = random.Random(2)
+    labels = ["ü" + "".join(draw.choices("ab-1éüßя日本🙂", k=draw.randrange(40))) for _ in range(300)]
+    hosts = spark.createDataFrame([(label[::-1],) for label in labels], "label string")
+    for label, form in hosts.select("label", normal_form(F.col("label"))).collect():
+        assert form.labels == [f"xn--{label.encode('punycode').decode()}"]
+
+
 def test_random_histories_equal_a_replay(shuffling_spark):
     draw = random.Random(4)
 
