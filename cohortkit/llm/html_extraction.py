@@ -18,17 +18,15 @@ from cohortkit.llm import html_wrappers
 from cohortkit.llm.arrays import Batches, Memo, bounded
 from cohortkit.llm.frames import deal, store
 from cohortkit.llm.html_tokens import ARTICLE_MARK, FURNITURE_MARK, PROSE_TAGS, tokenize
-from cohortkit.llm.html_wrappers import SLOT, Node, dumps, generalise, loads, parse
-from cohortkit.llm.url_lists import host_of
+from cohortkit.llm.html_wrappers import SLOT, Node, dumps, generalise, loads, parse, prune
+from cohortkit.llm.url_forms import host_of
 from cohortkit.operators.skew import salted_join
 
 WRAPPER_FIELDS = "host string, wrapper string"
 BATCH_BYTES = 1 << 20
-# A wrapper stops growing at this many nodes. A page that it then fails to match is aligned with it
-# at extraction, so the limit costs no page its text.
+# A wrapper keeps this many nodes, those that the most pages have. A page with other parts is
+# aligned with it at extraction, so the limit costs no page its text.
 WRAPPER_NODES = 2000
-# A text belongs to the template once this many pages have had it, and none another, in its place.
-TEMPLATE_PAGES = 8
 # In the search for the article, a text that all pages share counts for this share of its length.
 FIXED_TEXT_WEIGHT = 0.01
 # The factor for holding the headline, and again for holding an element marked as the article.
@@ -60,7 +58,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out.
     By default the wrappers are inferred from ``pages``. A null or empty page has no blocks, a long
     one is read whole, and parts that tie as the article are all taken. Pages without a URL
-    count as one host. Copies of a page count once as evidence, and each gets its row.
+    count as one host. Copies of a page count once as evidence, and each gets its row. An empty
+    table gives an empty one.
     """
     if wrappers is None:
         wrappers = store(infer_wrappers(pages))
@@ -98,9 +97,7 @@ def _align_by_host(wrappers: DataFrame, n_streams: int) -> DataFrame:
             for (host, _), stream in groupby(rows(), lambda row: row[:2]):
                 wrapper = loads(next(stream)[2])
                 for *_, other in stream:
-                    if wrapper.size() >= WRAPPER_NODES:
-                        break
-                    wrapper = generalise(wrapper, loads(other))
+                    wrapper = prune(generalise(wrapper, loads(other)), WRAPPER_NODES)
                 yield {"host": host, "wrapper": dumps(wrapper)}
 
         return (pa.RecordBatch.from_pylist(list(some)) for some in batched(streams(), 256))
@@ -134,27 +131,27 @@ class _Reader:
         self.wrapper = loads(dumped)
         self.evidence: dict[Node, _Evidence] = {}
         self.places: dict[Node, Node] = {}
-        self._weigh(self.wrapper)
+        for node in reversed(self.wrapper.by_level()):
+            self.evidence[node] = self._weigh(node)
 
     def read(self, page: Node) -> list[str] | None:
         """The blocks of a page's article; none if the page does not match."""
         self.places = {}
         if not html_wrappers.match(page, self.wrapper, self.places):
             return None
-        return [block for part in self._article(page) for block in self._blocks(part, part)]
+        return [block for part in self._article(page) for block in self._blocks(part)]
 
     def _weigh(self, node: Node) -> _Evidence:
-        below = [self._weigh(child) for child in node.children]
+        below = [self.evidence[child] for child in node.children]
         counted = [self.evidence[x] for x in node.children if not self._is_furniture(x, below)]
         n_chars = node.n_chars - node.link_chars
         is_headline = node.label == "h1." and not all(map(_is_fixed, node.children))
-        self.evidence[node] = _Evidence(
+        return _Evidence(
             sum(e.varying_chars for e in counted) + n_chars * (not _is_fixed(node)),
             sum(e.fixed_chars for e in counted) + n_chars * _is_fixed(node),
             is_headline or any(e.has_headline for e in counted),
             node.label.endswith(ARTICLE_MARK) or any(e.has_article_mark for e in counted),
         )
-        return self.evidence[node]
 
     def _is_furniture(self, node: Node, siblings: list[_Evidence]) -> bool:
         """The markup's word is taken, unless the node has the headline and a body beneath it."""
@@ -177,39 +174,64 @@ class _Reader:
 
     def _article(self, node: Node) -> list[Node]:
         """Descend while one container dominates; a headline beside it is taken along."""
-        parts = self._content(node)
-        if not parts or node.label.startswith("article."):
-            return [node]
+        before, after = [], []
+        while not _is_article(node) and (best := self._dominant(parts := self._content(node))):
+            headed = [x for x in parts if self.evidence[self.places[x]].has_headline]
+            if best not in headed:
+                before += [x for x in parts[: parts.index(best)] if x in headed]
+                after[:0] = [x for x in parts[parts.index(best) :] if x in headed]
+            node = best
+        return [*before, node, *after]
+
+    def _dominant(self, parts: list[Node]) -> Node | None:
+        if not parts:
+            return None
         seen = {part: self.evidence[self.places[part]] for part in parts}
         best = max(parts, key=self._score)
         amid_prose = any(_is_prose(part) and seen[part].varying_chars for part in parts)
         dominates = self._score(best) > DOMINANT_SHARE * sum(map(self._score, parts))
         if _is_prose(best) or not dominates or amid_prose and not seen[best].has_article_mark:
-            return [node]
-        beside = [] if seen[best].has_headline else [x for x in parts if seen[x].has_headline]
-        return [
-            found
-            for part in parts
-            for found in (self._article(best) if part is best else [part] * (part in beside))
-        ]
-
-    def _blocks(self, node: Node, article: Node) -> Iterator[str]:
-        """The texts below a node, without furniture, menus and the template's own words."""
+            return None
+        return best
+
+    def _blocks(self, article: Node) -> Iterator[str]:
+        """The texts below a node, without furniture.
+
+        Menus and the template's own words go too, but never from the body: that is all within an
+        article element, and the headings, lists and tables that stand among a page's own
+        paragraphs.
+        """
         seen = self.evidence[self.places[article]]
-        for child in self._content(node):
-            if child.label != SLOT:
-                yield from self._blocks(child, article)
+        # Where most of the article is fixed, the pages are copies and not a template.
+        has_template = seen.varying_chars > seen.fixed_chars
+        pending = [(article, article, False)]
+        while pending:
+            node, parent, in_body = pending.pop()
+            if node.label != SLOT:
+                parts, in_body = self._content(node), in_body or _is_article(node)
+                amid_prose = not in_body and any(map(self._is_own_paragraph, parts))
+                pending += [(x, node, in_body or amid_prose and _flows(x)) for x in reversed(parts)]
                 continue
-            slot = self.places[child]
-            is_menu = not _is_prose(node) and slot.link_chars > MENU_LINK_SHARE * slot.n_chars
-            # Where most of the article is fixed, the pages are copies and not a template.
-            is_template = _is_fixed(slot, TEMPLATE_PAGES) and seen.varying_chars > seen.fixed_chars
-            if not is_menu and not is_template:
-                yield child.text
+            slot = self.places[node]
+            is_menu = not _is_prose(parent) and slot.link_chars > MENU_LINK_SHARE * slot.n_chars
+            if in_body or not (is_menu or has_template and _is_fixed(slot)):
+                yield node.text
+
+    def _is_own_paragraph(self, node: Node) -> bool:
+        return node.label == "p." and self.evidence[self.places[node]].varying_chars > 0
+
+
+def _is_fixed(node: Node) -> bool:
+    return node.text is not None and node.n_pages > 1
+
+
+def _is_article(node: Node) -> bool:
+    return node.label.startswith("article.")
 
 
-def _is_fixed(node: Node, min_pages: int = 2) -> bool:
-    return node.text is not None and node.n_pages >= min_pages
+def _flows(node: Node) -> bool:
+    """Whether an element belongs to the running text if it stands among paragraphs."""
+    return node.label.partition(".")[0] in (*PROSE_TAGS, "table", "section")
 
 
 def _is_prose(node: Node) -> bool:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
 # A token is its kind, the label or the text, and how many characters of a text lie in links.
 Token = tuple[str, str, int]
 # Labels end in these signs if the markup calls the element page furniture, or the article.
 FURNITURE_MARK, ARTICLE_MARK = "!", "*"
-MAX_DEPTH = 100
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -24,7 +24,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # Elements that hold running text; those that only hold page furniture; and all that are blocks.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl figure".split())
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = TEXT_TAGS.union("blockquote pre ul ol dl figure".split())
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select".split())
 BLOCK_TAGS = PROSE_TAGS.union(
     FURNITURE_TAGS,
@@ -48,16 +49,24 @@ FURNITURE_WORDS = ADVERT_WORDS.union(
     "footer contentinfo sidebar complementary related share social search".split(),
     "cookie cookies consent notice newsletter subscribe popup modal comment comments".split(),
 )
+# Words that only say where a thing is placed, whose it is, or what shape it has.
+LAYOUT_WORDS = frozenset().union(
+    "top bottom left right side inline sticky mobile main primary secondary global sub".split(),
+    "site page article articles post posts entry story stories user reader content js".split(),
+    "area bar block box button buttons container form icons inner item link links list".split(),
+    "panel section signup slot thread tools unit widget wrap wrapper".split(),
+)
+CONTENT_TAGS = ("article", "main", "section")
 
 
 def tokenize(page: str) -> Iterator[Token]:
     """Block tags and the text between them; inline markup dissolves into its text.
 
     Missing end tags are supplied and stray ones dropped. Texts have their character references
-    decoded and their white space collapsed. Blocks nested deeper than ``MAX_DEPTH`` only part
-    texts.
+    decoded and their white space collapsed. Blocks may nest to any depth.
     """
     open_tags: list[str] = []
+    n_open: Counter[str] = Counter()
     pieces: list[str] = []
     in_link, link_chars = False, 0
     parts = MARKUP.split(page)
@@ -76,36 +85,55 @@ def tokenize(page: str) -> Iterator[Token]:
         if tag == "a":
             in_link = not is_end
         if not is_end:
-            label = _label(tag, attributes, open_tags)
+            label = _label(tag, attributes, n_open)
             ended = ENDS_IMPLICITLY.get(tag, ())
             while depth and tag in BLOCK_TAGS and open_tags[depth - 1] in ("p", *ended):
                 depth -= 1
-        elif tag in open_tags or not tag:
-            depth = depth - 1 - open_tags[::-1].index(tag) if tag else 0
+        elif n_open.get(tag) or not tag:
+            depth = next((at for at in reversed(range(depth)) if open_tags[at] == tag), 0)
         if label or depth < len(open_tags) or tag in BLOCK_TAGS or not tag:
             if block := " ".join("".join(pieces).split()):
                 yield TEXT, block, min(link_chars, len(block))
             pieces, link_chars = [], 0
             while len(open_tags) > depth:
+                n_open[open_tags[-1]] -= 1
                 yield CLOSE, open_tags.pop(), 0
                 in_link = False
-            if label and depth < MAX_DEPTH:
+            if label:
                 open_tags.append(tag)
+                n_open[tag] += 1
                 yield OPEN, label, 0
 
 
-def _label(tag: str, attributes: str, open_tags: list[str]) -> str | None:
+def _label(tag: str, attributes: str, n_open: Counter[str]) -> str | None:
     """The tag, its first class or id without digits, and a mark; none for plain inline markup."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).lower().split()
-    words = set(re.findall("[a-z]+", " ".join(names))) if names else set()
+    # The id of a heading or paragraph is made from its words, and says nothing of its purpose.
+    keys = ("class", "role") if tag in TEXT_TAGS else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys).lower().split()
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    in_content = tag in CONTENT_TAGS or any(map(n_open.get, CONTENT_TAGS))
     if tag not in BLOCK_TAGS:
-        return f"{tag}.{FURNITURE_MARK}" if is_hidden or words & ADVERT_WORDS else None
+        is_advert = _is_named(names, ADVERT_WORDS, in_content)
+        return f"{tag}.{FURNITURE_MARK}" if is_hidden or is_advert else None
     label = f"{tag}.{re.sub('[^a-z]', '', names[0]) if names and tag not in PROSE_TAGS else ''}"
-    is_page_header = "article" not in open_tags and (tag == "header" or "header" in words)
-    if is_hidden or is_page_header or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+    is_page_header = not in_content and (tag == "header" or _is_named(names, {"header"}, False))
+    is_furniture = tag in FURNITURE_TAGS or _is_named(names, FURNITURE_WORDS, in_content)
+    if is_hidden or is_page_header or is_furniture:
         return label + FURNITURE_MARK
     if tag in ("article", "main") or "main" in names or values.get("itemprop") == "articleBody":
         return label + ARTICLE_MARK
     return label
+
+
+def _is_named(names: list[str], telling: Set[str], in_content: bool) -> bool:
+    """Whether a name has a telling word.
+
+    Amid content, names often give the subject, as in ``social-history``. There a name counts only
+    if it has no other words than those of layout.
+    """
+    for name in names:
+        words = set(re.findall("[a-z]+", name))
+        if words & telling and not (in_content and words - FURNITURE_WORDS - LAYOUT_WORDS):
+            return True
+    return False

@@ -3,15 +3,16 @@
 A page is its own first wrapper. Aligning two wrappers generalises them where they mismatch
 (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001): differing texts become a slot, elements whose
 number differs become a repeated group, and elements that one side lacks become optional. Token
-streams are balanced, so an expression nests like the elements and is aligned level by level.
+streams are balanced, so an expression nests like the elements and is aligned level by level,
+without recursion, so pages of any depth are treated alike.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections import Counter, deque
+from collections.abc import Callable, Generator, Iterable
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -44,9 +45,12 @@ class Node:
         """The nodes of a group, or the node itself."""
         return self.children if self.label == GROUP else [self]
 
-    def size(self) -> int:
-        """The number of nodes in the expression."""
-        return 1 + sum(child.size() for child in self.children)
+    def by_level(self) -> list[Node]:
+        """All nodes of the expression, from the top down."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children
+        return nodes
 
     def __str__(self) -> str:
         inside = " ".join(map(str, self.children))
@@ -74,42 +78,64 @@ def parse(tokens: Iterable[Token]) -> Node:
 
 
 def dumps(wrapper: Node) -> str:
-    """A wrapper as JSON, with checksums in place of texts."""
+    """A wrapper as a JSON list of its nodes by level, with checksums in place of texts."""
 
     def plain(node: Node) -> list:
         text = zlib.crc32(node.text.encode()) if isinstance(node.text, str) else node.text
         counts = node.n_chars, node.link_chars, node.n_pages, int(node.optional)
-        return [node.label, text, *counts, [plain(child) for child in node.children]]
+        return [node.label, text, *counts, len(node.children)]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    return json.dumps(list(map(plain, wrapper.by_level())), separators=(",", ":"))
 
 
 def loads(dumped: str) -> Node:
     """The inverse of :func:`dumps`."""
+    listed = json.loads(dumped)
+    nodes, n_placed = [Node(*plain[:-1]) for plain in listed], 1
+    for node, plain in zip(nodes, listed):
+        node.children = nodes[n_placed : n_placed + plain[-1]]
+        n_placed += plain[-1]
+    return nodes[0]
 
-    def node(plain: list) -> Node:
-        return Node(*plain[:-1], [node(child) for child in plain[-1]])
 
-    return node(json.loads(dumped))
+def generalise(wrapper: Node, other: Node) -> Node:
+    """Widen ``wrapper`` to match all that ``other`` matches too. Both are used up."""
+    alignment = _Alignment()
+    alignment.merge(wrapper, other, add)
+    while alignment.pending:
+        node, counterpart, count_pages = alignment.pending.popleft()
+        node.children = alignment.align(node.children, counterpart.children, count_pages)
+    return wrapper
 
 
-def generalise(wrapper: Node, other: Node, count_pages: Callable[[int, int], int] = add) -> Node:
-    """Widen ``wrapper`` to match all that ``other`` matches too. Both are used up."""
-    if wrapper.text != other.text:
-        wrapper.text = None
-    wrapper.n_chars += other.n_chars
-    wrapper.link_chars += other.link_chars
-    wrapper.n_pages = count_pages(wrapper.n_pages, other.n_pages)
-    wrapper.optional |= other.optional
-    if wrapper.label == GROUP:
-        wrapper.children = _one_turn(wrapper.children + other.children, count_pages)
-    elif wrapper.label != SLOT:
-        wrapper.children = _align(wrapper.children, other.children, count_pages)
+def prune(wrapper: Node, max_nodes: int) -> Node:
+    """Forget the parts that the fewest pages have had, the deepest first, down to ``max_nodes``."""
+    nodes = wrapper.by_level()
+    if len(nodes) > max_nodes:
+        ranked = sorted(nodes, key=lambda node: -max(x.n_pages for x in node.members()))
+        kept = set(ranked[:max_nodes])
+        for node in reversed(nodes):
+            node.children = [child for child in node.children if child in kept and child.members()]
     return wrapper
 
 
 def match(page: Node, wrapper: Node, places: dict[Node, Node]) -> bool:
     """Note in ``places`` where each node of a page falls in a wrapper; false on a mismatch."""
+    attempts, fits = [_match_content(page, wrapper, places)], None
+    while attempts:
+        try:
+            attempts.append(_match_content(*attempts[-1].send(fits), places))
+            fits = None
+        except StopIteration as finished:
+            attempts.pop()
+            fits = finished.value
+    return fits
+
+
+def _match_content(
+    page: Node, wrapper: Node, places: dict[Node, Node]
+) -> Generator[tuple[Node, Node], bool, bool]:
+    """Match one level. It yields each child with a place to try, and is sent whether that fits."""
     places[page] = wrapper
     items, position = wrapper.children, 0
     for child in page.children:
@@ -117,7 +143,7 @@ def match(page: Node, wrapper: Node, places: dict[Node, Node]) -> bool:
             item = items[position]
             place = next((node for node in item.members() if node.label == child.label), None)
             position += place is None or item.label != GROUP
-            if place is not None and match(child, place, places):
+            if place is not None and (yield child, place):
                 break
             position += place is not None and item.label == GROUP
         else:
@@ -125,20 +151,62 @@ def match(page: Node, wrapper: Node, places: dict[Node, Node]) -> bool:
     return True
 
 
-def _align(left: list[Node], right: list[Node], count_pages: Callable) -> list[Node]:
-    if _outline(left) == _outline(right):
-        return [generalise(a, b, count_pages) for a, b in zip(left, right)]
-    groups = _repeating_labels(left, right)
-    (left, left_keys), (right, right_keys) = _fold(left, groups), _fold(right, groups)
-    aligned = []
-    for change, a, b, c, d in SequenceMatcher(None, left_keys, right_keys, False).get_opcodes():
-        if change == "equal":
-            aligned += [generalise(*pair, count_pages) for pair in zip(left[a:b], right[c:d])]
-            continue
-        for node in left[a:b] + right[c:d]:
-            node.optional = True
-            aligned.append(node)
-    return aligned
+class _Alignment:
+    """Merges nodes at once, and keeps the contents of merged elements ``pending``, in order."""
+
+    def __init__(self) -> None:
+        self.pending: deque[tuple[Node, Node, Callable]] = deque()
+
+    def merge(self, node: Node, other: Node, count_pages: Callable[[int, int], int]) -> Node:
+        if node.text != other.text:
+            node.text = None
+        node.n_chars += other.n_chars
+        node.link_chars += other.link_chars
+        node.n_pages = count_pages(node.n_pages, other.n_pages)
+        node.optional |= other.optional
+        if node.label == GROUP:
+            node.children = self._one_turn(node.children + other.children, count_pages)
+        elif node.label != SLOT:
+            self.pending.append((node, other, count_pages))
+        return node
+
+    def align(self, left: list[Node], right: list[Node], count_pages: Callable) -> list[Node]:
+        if _outline(left) == _outline(right):
+            return [self.merge(a, b, count_pages) for a, b in zip(left, right)]
+        groups = _repeating_labels(left, right)
+        (left, left_keys), (right, right_keys) = self._fold(left, groups), self._fold(right, groups)
+        aligned = []
+        for change, a, b, c, d in SequenceMatcher(None, left_keys, right_keys, False).get_opcodes():
+            if change == "equal":
+                aligned += [self.merge(*pair, count_pages) for pair in zip(left[a:b], right[c:d])]
+                continue
+            for node in left[a:b] + right[c:d]:
+                node.optional = True
+                aligned.append(node)
+        return aligned
+
+    def _fold(self, nodes: list[Node], groups: dict[str, str]) -> tuple[list[Node], list[str]]:
+        """Replace each group's stretch of nodes by one group node; also give each item a key."""
+        folded, keys = [], []
+        for name, stretch in groupby(nodes, lambda item: groups.get(item.members()[0].label)):
+            stretch = list(stretch)
+            if name is not None:
+                turn = self._one_turn([node for item in stretch for node in item.members()], max)
+                stretch = [Node(GROUP, optional=all(x.optional for x in stretch), children=turn)]
+            folded += stretch
+            keys += [name or item.label for item in stretch]
+        return folded, keys
+
+    def _one_turn(self, nodes: list[Node], count_pages: Callable) -> list[Node]:
+        """The body of the group whose turns make up ``nodes``; all optional without a rhythm."""
+        turn: dict[str, Node] = {}
+        for node in nodes:
+            known = turn.get(node.label)
+            turn[node.label] = self.merge(known, node, count_pages) if known else node
+        if [node.label for node in nodes] != list(turn) * (len(nodes) // len(turn)):
+            for node in turn.values():
+                node.optional = True
+        return list(turn.values())
 
 
 def _outline(nodes: list[Node]) -> list:
@@ -168,28 +236,3 @@ def _repeating_labels(*sides: list[Node]) -> dict[str, str]:
                     members.update(*side[places[0] : places[-1] + 1])
         groups |= dict.fromkeys(members, seed)
     return groups
-
-
-def _fold(nodes: list[Node], groups: dict[str, str]) -> tuple[list[Node], list[str]]:
-    """Replace each group's stretch of nodes by one group node; also give a key for each item."""
-    folded, keys = [], []
-    for name, stretch in groupby(nodes, lambda item: groups.get(item.members()[0].label)):
-        stretch = list(stretch)
-        if name is not None:
-            turn = _one_turn([node for item in stretch for node in item.members()], max)
-            stretch = [Node(GROUP, optional=all(item.optional for item in stretch), children=turn)]
-        folded += stretch
-        keys += [name or item.label for item in stretch]
-    return folded, keys
-
-
-def _one_turn(nodes: list[Node], count_pages: Callable) -> list[Node]:
-    """The body of the group whose turns make up ``nodes``; all optional if they keep no rhythm."""
-    turn: dict[str, Node] = {}
-    for node in nodes:
-        known = turn.get(node.label)
-        turn[node.label] = generalise(known, node, count_pages) if known else node
-    if [node.label for node in nodes] != list(turn) * (len(nodes) // len(turn)):
-        for node in turn.values():
-            node.optional = True
-    return list(turn.values())

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cohortkit.llm import html_extraction, queries
 from cohortkit.llm.html_extraction import extract_main_text, infer_wrappers
 from cohortkit.llm.html_tokens import tokenize
-from cohortkit.llm.html_wrappers import generalise, match, parse
+from cohortkit.llm.html_wrappers import generalise, loads, match, parse
 from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 from tests.support.compare import bag
 
@@ -115,6 +115,49 @@ def test_pages_beyond_a_full_wrapper_keep_their_text(spark, monkeypatch):
     assert texts_of(spark, rows) == bag((n, f"text {n}") for n in range(30))
 
 
+def test_nothing_of_an_article_is_taken_for_furniture(spark):
+    links = "<ul><li><a href=x>One</a></ul><table><tr><td><a href=y>Paris</a><td>2 million</table>"
+    cases = [
+        ("<article><p>A</p><section id=social-history>B</section><div id=binary-search>C", "A B C"),
+        ("<h1>Title</h1><article class='post tag-social'><p>The body</article>", "Title The body"),
+        (f"<article><p>See</p>{links}</article>", "See One Paris 2 million"),
+        (f"<div><h1>Cities</h1><p>See these</p>{links}", "Cities See these One Paris 2 million"),
+        ("<header>Site</header><main><header><h1>Title</h1></header><p>Body", "Title Body"),
+        ("<article><h2 id=comments>Comments</h2><p>In C<div class=share-bar>Like", "Comments In C"),
+    ]
+    page = "<nav>MENU</nav><article><p>Body</p></article><footer>FOOT</footer>"
+    cases += [("<div>" * depth + page, "Body") for depth in (90, 101, 20_000)]
+    cases.append(("<article>" + "<div>x" * 3000 + "<aside>no", " ".join("x" * 3000)))
+    rows = [(n, f"http://h{n}.test", page) for n, (page, _) in enumerate(cases)]
+    assert texts_of(spark, rows) == bag(enumerate(text for _, text in cases))
+
+
+def test_a_repeated_subheading_stays_however_many_pages_have_it(spark):
+    def recipe(n):
+        return [prose(3, n), prose(30, 100 + n), "Ingredients", prose(30, 200 + n)]
+
+    markup = "<nav>Menu</nav><{0}><h1>{1}</h1><p>{2}</p><h2>{3}</h2><p>{4}</p></{0}>"
+    rows = [
+        (n, f"http://{tag}{n_pages}.test", markup.format(tag, *recipe(n)))
+        for tag in ("article", "div")
+        for n_pages in (1, 2, 7, 8, 40)
+        for n in range(n_pages)
+    ]
+    assert texts_of(spark, rows) == bag((n, " ".join(recipe(n))) for n, *_ in rows)
+
+
+def test_a_full_wrapper_still_learns_from_every_page(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "WRAPPER_NODES", 40)
+    clutter = "".join(f"<div class={prose(1, k)}>{k}</div>" for k in range(200))
+    pages = [without_telling_names(n, *article(n)) for n in range(1, 31)]
+    rows = [(n, "a.test", page) for n, page in enumerate(pages, start=1)]
+    wrappers = infer_wrappers(pages_of(spark, [*rows, (0, "a.test", clutter)]), n_salts=1)
+    wrapper = loads(wrappers.first().wrapper)
+    assert wrapper.n_pages == 31 and len(wrapper.by_level()) <= 40
+    extracted = extract_main_text(pages_of(spark, rows), wrappers).collect()
+    assert all(row.blocks == article(row.page_id) for row in extracted)
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     pages = pages_of(
         spark, [(n, "a.test", without_telling_names(n, *article(n))) for n in range(40)]
