@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from cohortkit.llm.frames import let
 
 N_ROUNDS = 10
+# The first and last character of each range within which characters are exchanged: digits, Latin,
+# accented Latin, Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, kana, Han and Hangul.
+ALPHABETS = (
+    *("09", "AZ", "az", "ÀÖ", "ØÞ", "àö", "øþ", "ΑΡ", "ΣΩ", "αρ", "σω", "АЯ", "ая"),
+    *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "अह", "กฮ", "ぁゖ", "ァヺ", "一龥", "가힣"),
+)
 
 
 class Feistel:
@@ -58,7 +64,7 @@ class Feistel:
         return let(digits, permuted)
 
     def characters(self, text: Column, tweak: Column) -> Column:
-        """Permute strings such that ASCII digits stay digits, and letters letters of their case.
+        """Permute strings such that each character stays within its range of :data:`ALPHABETS`.
 
         The halves are the characters at even and at odd places. Case has no effect on the draws.
         """
@@ -89,12 +95,10 @@ def _zero_padded(number: Column, width: Column) -> Column:
 
 
 def _rotate(char: Column, steps: Column) -> Column:
-    def within(first: str, size: int) -> Column:
-        return F.char(F.pmod(F.ascii(char) - ord(first) + steps, F.lit(size)) + ord(first))
-
-    return (
-        F.when(char.between("0", "9"), within("0", 10))
-        .when(char.between("a", "z"), within("a", 26))
-        .when(char.between("A", "Z"), within("A", 26))
-        .otherwise(char)
-    )
+    def within(ends: Column) -> Column:
+        point = F.pmod(F.ascii(char) - ends[0] + steps, ends[1] - ends[0] + 1) + ends[0]
+        return F.decode(F.unhex(F.lpad(F.hex(point), 4, "0")), "UTF-16BE")
+
+    listed = ", ".join(f"array({ord(first)}, {ord(last)})" for first, last in ALPHABETS)
+    own = F.filter(F.expr(f"array({listed})"), lambda ends: F.ascii(char).between(ends[0], ends[1]))
+    return F.coalesce(F.get(F.transform(own, within), 0), char)

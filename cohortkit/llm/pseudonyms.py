@@ -9,8 +9,10 @@ not covered.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,11 @@ DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
     r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
 }
+# A date with its year last and slashes is read in either order.
+SLASHED_DATE, MONTH_FIRST, DAY_FIRST = r"\d\d/\d\d/\d{4}", "MM/dd/yyyy", "dd/MM/yyyy"
+# Three days in five come after the 12th, so this many tries all fail about once in 10^26 times.
+MAX_TRIES = 64
 # By number of digits: the smallest part of an IP address, and how many such parts there are.
 OCTET_FIRST = [0, 10, 100]
 OCTET_COUNT = [10, 90, 156]
@@ -37,13 +42,18 @@ OCTET_COUNT = [10, 90, 156]
 # A number neither starts nor ends inside a word or a longer dotted number.
 BEFORE = r"(?=[0-9+(A-Z])(?<![0-9A-Za-z])(?<!\d\.)"
 AFTER = r"(?![0-9A-SU-Za-z]|T(?!\d)|\.\d)"
+# The characters that numbers are written with, and more than the longest number has of them.
+NUMBER_CHARACTER = r"[0-9A-Z+()./ -]"
+WINDOW = 48
 
 
 class Kind(NamedTuple):
-    """What a value looks like, and its pseudonym, which is null if the value is not valid."""
+    """What a value looks like, whether one that looks so is valid, and a valid one's pseudonym."""
 
+    name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    is_valid: Callable[[Column], Column] = F.isnotnull
 
 
 def _digits(value: Column) -> Column:
@@ -69,43 +79,50 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """All but the top-level domain changes. Letters outside ASCII stay."""
+    """All but the top-level domain changes."""
     ending = F.substring_index(value, ".", -1)
     front = F.left(value, F.length(value) - F.length(ending))
     return F.concat(cipher.characters(front, F.lit("email")), ending)
 
 
+def _is_card(value: Column) -> Column:
+    return _luhn_sum(_digits(value)) % 10 == 0
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which tells the network, stays, and the Luhn digit is worked out anew."""
+    """The digit or two that tell the network stay, and the Luhn digit is worked out anew."""
 
     def with_check_digit(front: Column) -> Column:
         return F.concat(front, F.pmod(-_luhn_sum(F.concat(front, F.lit("0"))), 10).cast("string"))
 
-    digits = _digits(value)
-    network, middle = F.left(digits, F.lit(1)), F.substring(digits, 2, F.length(digits) - 2)
+    network, middle = (F.regexp_extract(_digits(value), "^(2?.)(.*).$", group) for group in (1, 2))
     front = F.concat(network, cipher.digits(middle, F.concat(F.lit("card"), network)))
-    return F.when(_luhn_sum(digits) % 10 == 0, _with_digits(value, let(front, with_check_digit)))
+    return _with_digits(value, let(front, with_check_digit))
 
 
-def _iban(value: Column, cipher: Feistel) -> Column:
-    """The country and any letters stay, and the check digits are worked out anew."""
+def _iban_check_digits(iban: Column) -> Column:
+    def append(rest: Column, char: Column) -> Column:
+        shifted = rest * F.when(char <= "9", 10).otherwise(100)
+        return (shifted + F.conv(char, 36, 10).cast("int")) % 97
+
+    rotated = F.regexp_replace(F.replace(iban, F.lit(" ")), r"^(..)..(.*)$", "$2$1")
+    rest = F.aggregate(F.split(F.concat(rotated, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%02d", 98 - rest)
 
-    def check_digits(iban: Column) -> Column:
-        def append(rest: Column, char: Column) -> Column:
-            shifted = rest * F.when(char <= "9", 10).otherwise(100)
-            return (shifted + F.conv(char, 36, 10).cast("int")) % 97
 
-        rotated = F.regexp_replace(F.replace(iban, F.lit(" ")), r"^(..)..(.*)$", "$2$1")
-        rest = F.aggregate(F.split(F.concat(rotated, F.lit("00")), ""), F.lit(0), append)
-        return F.format_string("%02d", 98 - rest)
+def _is_iban(value: Column) -> Column:
+    is_checked = _iban_check_digits(value) == F.substring(value, 3, 2)
+    return is_checked & F.length(_digits(value)).between(4, 32)
+
+
+def _iban(value: Column, cipher: Feistel) -> Column:
+    """The country and any letters stay, and the check digits are worked out anew."""
 
     def completed(account: Column) -> Column:
         draft = _with_digits(value, F.concat(F.lit("00"), account))
-        return _with_digits(value, F.concat(check_digits(draft), account))
+        return _with_digits(value, F.concat(_iban_check_digits(draft), account))
 
-    account = F.substr(_digits(value), F.lit(3))
-    is_valid = (check_digits(value) == F.substring(value, 3, 2)) & F.length(account).between(2, 30)
-    return F.when(is_valid, let(cipher.digits(account, F.lit("iban")), completed))
+    return let(cipher.digits(F.substr(_digits(value), F.lit(3)), F.lit("iban")), completed)
 
 
 def _ssn(value: Column, cipher: Feistel) -> Column:
@@ -114,13 +131,11 @@ def _ssn(value: Column, cipher: Feistel) -> Column:
     def written(rank: Column) -> Column:
         area = F.floor(rank / (99 * 9999)) + 1
         parts = (area + (area >= 666).cast("int"), F.floor(rank / 9999) % 99 + 1, rank % 9999 + 1)
-        return F.format_string("%03d-%02d-%04d", *parts)
+        return _with_digits(value, F.format_string("%03d%02d%04d", *parts))
 
-    area, group, serial = (F.split(value, "-")[index].cast("long") for index in range(3))
-    is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    area, group, serial = (F.split(value, "[ -]")[index].cast("long") for index in range(3))
     rank = ((area - 1 - (area > 666).cast("int")) * 99 + group - 1) * 9999 + serial - 1
-    moved = cipher.number(rank, F.lit(898 * 99), F.lit(9999), F.lit("ssn"))
-    return F.when(is_valid, let(moved, written))
+    return let(cipher.number(rank, F.lit(898 * 99), F.lit(9999), F.lit("ssn")), written)
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
@@ -162,22 +177,35 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return let(F.split(value, r"\."), permuted)
 
 
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day from 1900 to 2099 has the same pseudonym in every layout."""
+def _date_kind(layouts: Mapping[str, str], first_of_month: int = 1) -> Kind:
+    """Dates by their shapes. A day from 1900 to 2099 has the same pseudonym in every layout.
 
-    def in_layout(convert: Callable[[str], Column]) -> Column:
-        return first_case(
-            (value.rlike(shape), convert(layout)) for shape, layout in DATE_LAYOUTS.items()
-        )
+    A layout that is recognised only from a later ``first_of_month`` on keeps to such days: the
+    permutation is applied again until it gives one.
+    """
+
+    def in_layout(value: Column, convert: Callable[[str], Column]) -> Column:
+        return first_case((value.rlike(shape), convert(x)) for shape, x in layouts.items())
+
+    def rank_of(value: Column) -> Column:
+        return F.datediff(in_layout(value, partial(_read_day, value)), F.lit(FIRST_DAY))
+
+    def pseudonym(value: Column, cipher: Feistel) -> Column:
+        def try_again(rank: Column, number: Column) -> Column:
+            fits = (number > 1) & (F.day(F.date_add(F.lit(FIRST_DAY), rank)) >= first_of_month)
+            moved = cipher.number(rank, *map(F.lit, DAY_FACTORS), F.lit("date")).cast("int")
+            return F.when(fits, rank).otherwise(moved)
+
+        def written(rank: Column) -> Column:
+            return in_layout(value, partial(_write_day, F.date_add(F.lit(FIRST_DAY), rank)))
+
+        tries = F.sequence(F.lit(1), F.lit(MAX_TRIES))
+        return F.aggregate(tries, rank_of(value), try_again, written)
 
-    def permuted(rank: Column) -> Column:
-        moved = cipher.number(rank, *map(F.lit, DAY_FACTORS), F.lit("date"))
-        day = F.date_add(F.lit(FIRST_DAY), moved.cast("int"))
-        written = let(day, lambda day: in_layout(lambda layout: _write_day(day, layout)))
-        return F.when(rank.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), written)
+    def is_valid(value: Column) -> Column:
+        return rank_of(value).between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1)
 
-    day = in_layout(lambda layout: _read_day(value, layout))
-    return let(F.datediff(day, F.lit(FIRST_DAY)), permuted)
+    return Kind("date", "|".join(layouts), pseudonym, is_valid)
 
 
 def _read_day(value: Column, layout: str) -> Column:
@@ -191,76 +219,140 @@ def _write_day(day: Column, layout: str) -> Column:
     return F.format_string(template, F.year(day), F.month(day), F.day(day))
 
 
-def _number(*shapes: str) -> str:
-    return f"{BEFORE}(?:{'|'.join(shapes)}){AFTER}"
-
-
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-MAILBOX = r"[\p{L}0-9._%+-]"
-KINDS = {
-    "email": Kind(
-        rf"(?<!{MAILBOX}){MAILBOX}++@(?:[\p{{L}}0-9-]++\.){{1,20}}[A-Za-z]{{2,}}+", _email
-    ),
-    "iban": Kind(
-        _number(r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?"),
-        _iban,
-    ),
-    "card": Kind(
-        _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
-        _card,
-    ),
-    "ssn": Kind(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "date": Kind(_number(*DATE_LAYOUTS), _date),
-    "ip_address": Kind(_number(rf"{OCTET}(?:\.{OCTET}){{3}}"), _ip_address),
-    "phone": Kind(
-        _number(
-            r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
-            r"\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
-            r"\+[2-9](?:[ ()-]{0,2}\d){7,14}",
-        ),
-        _phone,
-    ),
-}
+MAILBOX = r"[\p{L}\p{M}0-9._%+-]"
+NETWORK = r"(?:2[2-7]|[3-6]\d)"
+EMAIL = rf"(?<!{MAILBOX}){MAILBOX}++@(?:[\p{{L}}\p{{M}}0-9-]++\.){{1,20}}\p{{L}}{{2,}}+"
+IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+CARD = rf"{NETWORK}(?:\d{{11,17}}|\d\d(?:[ -]\d{{4}}){{3}})|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}"
+SSN = r"(?!000|666|9)\d{3}(?:-(?!00)\d\d-| (?!00)\d\d )(?!0000)\d{4}"
+PHONE = (
+    r"(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}|[2-9]\d\d [2-9]\d\d)[ .-]\d{4}"
+    r"|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+    r"|\+[2-9](?:[ ()-]{0,2}\d){7,14}"
+)
+KINDS = ("email", "iban", "card", "ssn", "date", "ip_address", "phone")
+
+
+def number_kinds(day_first: bool) -> list[Kind]:
+    """The kinds of numbers, in the order in which a value is tried."""
+    usual, other = (DAY_FIRST, MONTH_FIRST) if day_first else (MONTH_FIRST, DAY_FIRST)
+    return [
+        Kind("iban", IBAN, _iban, _is_iban),
+        Kind("card", CARD, _card, _is_card),
+        Kind("ssn", SSN, _ssn),
+        _date_kind({**DATE_LAYOUTS, SLASHED_DATE: usual}),
+        _date_kind({SLASHED_DATE: other}, first_of_month=13),
+        Kind("ip_address", rf"{OCTET}(?:\.{OCTET}){{3}}", _ip_address),
+        Kind("phone", PHONE, _phone),
+    ]
 
 
 def pseudonymised(
-    text: Column, key: str, kinds: Collection[str] = tuple(KINDS), inverse: bool = False
+    text: Column,
+    key: str,
+    kinds: Collection[str] = KINDS,
+    inverse: bool = False,
+    day_first: bool = False,
 ) -> Column:
-    """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the values replaced, in order.
+    """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the values replaced.
 
     A digest of the key is part of the query plan, so keep plans and event logs as private as the
-    key. With ``inverse`` the pseudonyms are turned back into the values.
+    key. With ``inverse`` the pseudonyms are turned back into the values; that can miss one only if
+    it forms another valid number with the figures beside it. ``day_first`` says how to read a date
+    such as 05/06/2020. One that is valid only the other way round is replaced all the same.
     """
     cipher = Feistel(key, inverse)
-    chosen = {name: KINDS[name] for name in kinds}
-    any_kind = "|".join(kind.pattern for kind in chosen.values())
-
-    def replacement(value: Column) -> Column:
-        return first_case(
-            (value.rlike(f"^(?:{pattern})$"), record(kind=name, text=pseudonym(value, cipher)))
-            for name, (pattern, pseudonym) in chosen.items()
-        )
-
-    def rewrite(values: Column) -> Column:
-        def assemble(replaced: Column) -> Column:
-            fillings = F.zip_with(replaced, values, lambda new, old: F.coalesce(new["text"], old))
-            valid = F.filter(replaced, lambda new: new["text"].isNotNull())
-            return record(text=_interleave(F.split(text, any_kind), fillings), kinds=valid["kind"])
-
-        return F.when(F.size(values) > 0, let(F.transform(values, replacement), assemble))
-
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(any_kind), 0))
-    return F.coalesce(let(found, rewrite), record(text=text, kinds=F.array().cast("array<string>")))
-
-
-def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
+    if unknown := set(kinds) - set(KINDS):
+        raise ValueError(f"unknown kinds {sorted(unknown)}")
+    numbers = [kind for kind in number_kinds(day_first) if kind.name in kinds]
+    # From where a number may begin, through all figures that follow: candidates overlap only there.
+    figures = f"{_number_start(numbers)}{NUMBER_CHARACTER}++[a-z]?"
+    passes = [("[0-9]", figures, partial(_with_numbers, numbers, cipher))] if numbers else []
+    passes += [("@", EMAIL, partial(_with_address, cipher))] if "email" in kinds else []
+    result = record(text=text, kinds=F.array().cast("array<string>"))
+    for step in passes[:: -1 if inverse else 1]:
+        result = let(result, partial(_replaced, *step))
+    return result
+
+
+def pseudonymise(
+    docs: DataFrame, key: str, kinds: Collection[str] = KINDS, day_first: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the new ``text``, and counts of what was replaced.
 
     These are ``n_replaced`` and one per kind, such as ``n_email``. A text without valid values
-    stays as it is, also if null or empty, and a long one is searched whole. Where two kinds match
-    at one place, the first listed is tried. Repeated rows and null ids are rows like others.
+    stays as it is, also if null or empty, and a long one is searched whole. Of valid numbers that
+    overlap, the leftmost is taken, and then the longest; an invalid one hides nothing, and nor does
+    an address. Repeated rows and null ids are rows like others, and an empty table gives an empty
+    one.
     """
-    rewritten = stack(docs, ["doc_id"], [pseudonymised(docs["text"], key, kinds)])
+    new = pseudonymised(docs["text"], key, kinds, day_first=day_first)
     n_all = F.size("kinds").cast("long")
     counts = [(n_all - F.size(F.array_remove("kinds", kind))).alias(f"n_{kind}") for kind in kinds]
+    rewritten = stack(docs, ["doc_id"], [new])
     return rewritten.select("doc_id", "text", n_all.alias("n_replaced"), *counts)
+
+
+def _replaced(sign: str, pattern: str, replace: Callable[[Column], Column], old: Column) -> Column:
+    """Replace each match in a struct ``text, kinds``. A text without the ``sign`` has none."""
+
+    def assemble(new: Column) -> Column:
+        text = _interleave(F.split(old["text"], pattern), new["text"])
+        kinds = F.concat(old["kinds"], F.flatten(new["kinds"]))
+        return F.when(F.array_size(new) > 0, record(text=text, kinds=kinds)).otherwise(old)
+
+    found = F.when(old["text"].rlike(sign), F.regexp_extract_all(old["text"], F.lit(pattern), 0))
+    return let(F.transform(found, lambda match: replace(match)), assemble)
+
+
+def _with_address(cipher: Feistel, address: Column) -> Column:
+    """An address wholly in a script that is not permuted stays, and does not count."""
+
+    def counted(new: Column) -> Column:
+        return record(text=new, kinds=F.array_compact(F.array(F.when(new != address, "email"))))
+
+    return let(_email(address, cipher), counted)
+
+
+def _number_start(kinds: Sequence[Kind]) -> str:
+    return f"{BEFORE}(?=(?:{'|'.join(kind.pattern for kind in kinds)}){AFTER})"
+
+
+def _with_numbers(kinds: Sequence[Kind], cipher: Feistel, stretch: Column) -> Column:
+    """Go from one possible start of a number to the next, and replace the valid ones."""
+
+    def longest_valid(window: Column) -> Column:
+        def reading(length: Column) -> Column:
+            value = F.left(window, length)
+            cases = (value.rlike(f"^(?:{x.pattern})$") & x.is_valid(value) for x in kinds)
+            ends_here = F.substr(window, length + 1).rlike(f"^{AFTER}")
+            return record(kind=F.when(ends_here, first_case(zip(cases, count()))), value=value)
+
+        readings = F.transform(F.sequence(F.length(window), F.lit(1)), reading)
+        return F.get(F.filter(readings, lambda read: read["kind"].isNotNull()), 0)
+
+    def pseudonym(read: Column) -> Column:
+        return first_case(
+            (read["kind"] == number, record(kind=x.name, text=x.pseudonym(read["value"], cipher)))
+            for number, x in enumerate(kinds)
+        )
+
+    def advance(state: Column, step: Column) -> Column:
+        def written(new: Column) -> Column:
+            ahead = F.coalesce(F.length(new["text"]), state["ahead"])
+            return record(
+                text=F.concat_ws("", state["text"], new["text"], F.substr(step["own"], ahead + 1)),
+                kinds=F.concat(state["kinds"], F.array_compact(F.array(new["kind"]))),
+                ahead=F.greatest(ahead - F.length(step["own"]), F.lit(0)),
+            )
+
+        read = F.when(state["ahead"] == 0, longest_valid(step["window"]))
+        return let(let(read, pseudonym), written)
+
+    # A pseudonym is written at once, and may reach ``ahead`` into the text of the next steps.
+    to_next_start = F.lit(rf"(?=(.{{1,{WINDOW}}})).(?:(?!{_number_start(kinds)}).)*+")
+    own, windows = (F.regexp_extract_all(stretch, to_next_start, group) for group in (0, 1))
+    steps = F.zip_with(own, windows, lambda text, window: record(own=text, window=window))
+    start = record(text="", kinds=F.array().cast("array<string>"), ahead=0)
+    return F.aggregate(steps, start, advance, lambda state: state.dropFields("ahead"))

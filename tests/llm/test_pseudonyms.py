@@ -1,5 +1,6 @@
 """Format-preserving pseudonyms. All numbers, addresses and keys are made up for the tests."""
 
+import random
 import re
 from datetime import date, datetime
 
@@ -7,22 +8,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import queries
+from cohortkit.llm.__main__ import main
 from cohortkit.llm.feistel import Feistel
 from cohortkit.llm.pseudonyms import pseudonymise, pseudonymised
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
+from tests.llm.plain_pseudonyms import PlainPseudonyms, digits, luhn_sum
 from tests.support.compare import bag
 from tests.support.plans import executed_plan
 
 KEY = "made up for the tests"
 VALID = {
-    "email": ["kim.42@mail7.example.com", "KIM.42@Mail7.Example.com", "a@b.org"],
+    "email": ["kim.42@mail7.example.com", "KIM.42@Mail7.Example.com", "a@b.org", "иван@почта.ru"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "6011000990139424"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000"],
-    "ssn": ["078-05-1120", "899-99-9999", "667-01-0001"],
+    "ssn": ["078-05-1120", "899-99-9999", "667-01-0001", "078 05 1120"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "2020/02/29", "1900-01-01", "2099-12-31"],
     "ip_address": ["192.0.2.10", "0.0.0.0", "255.255.255.255"],
     "phone": ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+44 20 7946 0958"],
 }
+VALID["date"].append("25/12/1980")
+VALID["phone"].append("212 555 0142")
 INVALID = [
     "4111111111111112",
     "GB83WEST12345698765432",
@@ -34,17 +39,12 @@ INVALID = [
 
 
 def shape(text):
+    text = re.sub("[а-я]", "я", text)
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
 
 
-def digits(text):
-    return re.sub(r"\D", "", text)
-
-
 def is_card(number):
-    figures = [int(figure) for figure in reversed(number)]
-    luhn_sum = sum(figures[::2]) + sum(sum(divmod(2 * n, 10)) for n in figures[1::2])
-    return number[0] in "23456" and luhn_sum % 10 == 0
+    return number[0] in "23456" and luhn_sum(number) % 10 == 0
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,44 @@ def test_the_key_and_only_the_key_undoes_them(spark):
     assert restored == text != garbled
 
 
+def test_an_invalid_candidate_hides_no_valid_one(spark):
+    settings = {
+        "4111 1111 1111 1111": "paid in 2024 {}",
+        "BE68 5390 0754 7034": "IBAN {} 100 EUR",
+        "5500 0000 0000 0004": "order 4711 {} 12 25",
+    }
+    texts = [text for value, setting in settings.items() for text in (value, setting.format(value))]
+    hidden = pseudonymise(documents(spark, enumerate(texts)), KEY)
+    undone = pseudonymised(F.col("text"), KEY, inverse=True)["text"]
+    _, new, restored = zip(*sorted(hidden.select("doc_id", "text", undone).collect()))
+    assert [setting.format(x) for setting, x in zip(settings.values(), new[::2])] == list(new[1::2])
+    assert not set(new) & set(texts) and list(restored) == texts
+
+
+def test_day_first_links_an_ambiguous_date_the_other_way(spark):
+    docs = documents(spark, [(1, "2020-06-05 05/06/2020 12/25/1980")])
+    iso, slashed, other_way = pseudonymise(docs, KEY, ["date"], day_first=True).first().text.split()
+    assert datetime.strptime(slashed, "%d/%m/%Y") == datetime.fromisoformat(iso)
+    assert other_way != "12/25/1980" and datetime.strptime(other_way, "%m/%d/%Y").day > 12
+
+
+def test_jumbled_values_equal_a_plain_scanner(spark):
+    draw = random.Random(5)
+    pieces = [*sum(VALID.values(), []), *INVALID, "2024", "4711", "1", "EUR", "ab", "王@例.中国"]
+    texts = [
+        "".join(piece + draw.choice([*"   ,-./x", "", "\n"]) for piece in draw.choices(pieces, k=6))
+        for _ in range(400)
+    ]
+    rewritten = pseudonymise(documents(spark, enumerate(texts)), KEY).select("doc_id", "text")
+    assert sorted(rewritten.collect()) == list(enumerate(map(PlainPseudonyms(KEY).rewrite, texts)))
+
+
+def test_the_command_demands_a_secret(spark, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["pseudonymised_texts", "--corpus-dir", sample_dir, "--save", f"{tmp_path}/x"], spark)
+    assert queries.KEY_SETTING in capsys.readouterr().err
+
+
 def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     rows = [*ODD_ROWS, *enumerate([*INVALID, "1" * 50_000, "@a." * 20_000], 100)]
     result = pseudonymise(documents(spark, rows), KEY).select("doc_id", "text", "n_replaced")
