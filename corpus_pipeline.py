@@ -20,8 +20,11 @@ from cohortkit.llm.pseudonyms import pseudonymised
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and drop the texts that are in none of them."""
-    return keep_languages(docs, queries.language_model(docs))
+    """Learn the languages from the labels, and drop the texts that are in none of them.
+
+    If the setting ``spark.cohortkit.languages`` lists some, texts in the others go too.
+    """
+    return keep_languages(docs, queries.language_model(docs), queries.wanted_languages(spark))
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
