@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,9 @@ from cohortkit.operators.skew import salted_join
 from cohortkit.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Label every ``node`` on the stored edges ``a`` to ``b`` with one node of its ``component``.
 
     In each step every node joins the first-ranked node among itself and its neighbours, and the
@@ -20,19 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph shrinks by a constant factor even along chains, and finished components drop out at once
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first step
     ranks nodes in their natural order: callers save most of the work by letting hubs sort first.
+    ``store`` keeps each step's result.
     """
     steps = []
     for step in count():
         ends = stack(edges, ["a", "b"], [record(node=F.col("a")), record(node=F.col("b"))])
         first = F.min(F.least(_rank("a", step), _rank("b", step)))
-        steps.append(materialize(ends.groupBy("node").agg(first["node"].alias("leader"))))
-        edges = materialize(_between_leaders(salted_join(ends, steps[-1], ["node"])))
+        steps.append(store(ends.groupBy("node").agg(first["node"].alias("leader"))))
+        edges = store(_between_leaders(salted_join(ends, steps[-1], ["node"])))
         if edges.isEmpty():
             break
     labels = steps.pop()
     for leaders in reversed(steps):
         followed = salted_join(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        labels = store(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     return labels.toDF("node", "component")
 
 
