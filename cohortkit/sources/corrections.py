@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.changes import ACTION, differences
 from cohortkit.operators.concurrency import side_by_side
 from cohortkit.sources.project_area import ProjectArea
-from cohortkit.sources.scratch import materialize
+from cohortkit.sources.scratch import discard, materialize
 
 # This bounds both the digests and the list of changed buckets, which is broadcast.
 N_BUCKETS = 1 << 20
@@ -76,6 +76,7 @@ class PersonTables:
 
         side_by_side(self.area.spark, (partial(store, table, facts) for table in self.tables))
         self.area.write(self.digests, bucket_digests(facts), origin, basis)
+        discard(facts)
 
     def correct(self, facts: DataFrame, origin: str) -> dict[str, Correction]:
         """Make the stored tables equal to a full build. Those of other rules are refused."""

@@ -62,3 +62,8 @@ class Files:
         if self.exists(path) or not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create a new folder {path}")
         self._fs.deleteOnExit(self._path(path))
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder early, but only one that :meth:`make_temporary_folder` has made."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources.files import Files
 
+# The folder that this process made for each result of `materialize`.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,4 +40,12 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     Files(rows.sparkSession, folder).make_temporary_folder(folder)
     rows.write.mode("append").parquet(folder, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _OWN_FOLDERS[stored] = folder
+    return stored
+
+
+def discard(rows: DataFrame) -> None:
+    """Free a result of :func:`materialize` that nothing will read again. Other tables stay."""
+    if folder := _OWN_FOLDERS.pop(rows, None):
+        Files(rows.sparkSession, folder).remove_temporary_folder(folder)

@@ -17,6 +17,7 @@ from cohortkit.llm.frames import read_table, store
 from cohortkit.llm.language import keep_languages
 from cohortkit.llm.near_duplicates import drop_near_duplicates
 from cohortkit.llm.pseudonyms import pseudonymised
+from cohortkit.sources.scratch import discard
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written as Parquet and read again."""
+    """Apply the stages to ``documents``; each result is written as Parquet and read again.
+
+    A result is freed as soon as the next is stored, so at most two copies of the texts are kept.
+    """
     docs = queries.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs, earlier = store(stage(spark, docs, sf_dir)), docs
+        discard(earlier)
     return docs

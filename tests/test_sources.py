@@ -11,7 +11,7 @@ import pytest
 from cohortkit import ProjectArea, Release
 from cohortkit.sources import project_area
 from cohortkit.sources.release import ReleaseError
-from cohortkit.sources.scratch import materialize, shared_folder
+from cohortkit.sources.scratch import discard, materialize, shared_folder
 from tests.support.compare import bag
 from tests.support.releases import write_table
 
@@ -120,6 +120,17 @@ def test_intermediate_results_and_unnamed_areas_lie_in_the_shared_folder(spark):
     assert ProjectArea(spark).root != ProjectArea(spark).root
 
 
+def test_only_intermediate_results_can_be_discarded(spark, area):
+    table = area.write("t", spark.range(3))
+    step = materialize(table)
+    folder = Path(step.inputFiles()[0].removeprefix("file:")).parent
+    for candidate in (table, step.where("id > 0")):
+        discard(candidate)
+    assert table.count() == step.count() == 3
+    discard(step)
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
