@@ -104,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in entry_points().items():
         doc = inspect.getdoc(function)
-        command = commands.add_parser(name, help=doc.splitlines()[0], description=doc)
+        summary = doc.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=doc)
         command.set_defaults(function=function)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:

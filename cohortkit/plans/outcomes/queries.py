@@ -35,13 +35,12 @@ from cohortkit.plans.service.cohort import (
     reporting_on,
     service_cohort,
 )
+from cohortkit.plans.service.payroll import PAYROLL_END, PAYROLL_START
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.project import open_project, project_release
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
 
-PAYROLL_START, PAYROLL_END = date(2012, 1, 1), date(2022, 5, 31)
-
 
 def disability_cohort_comparison(
     spark: SparkSession,

@@ -14,7 +14,7 @@ from cohortkit.plans.service.sql import (
     PAYROLL_TENURE,
     SERVICE_COHORT,
 )
-from cohortkit.plans.sql import QUARTER_END, RESIDENT_SPELLS, RESIDENTS_2021
+from cohortkit.plans.sql import PAYROLL_DAYS, QUARTER_END, RESIDENT_SPELLS, RESIDENTS_2021
 
 _COHORT_GROUP = f"""
 if(uid IN (SELECT uid FROM ({SERVICE_COHORT}) WHERE former_1_year_2021 = 1), 'former', 'other')
@@ -205,8 +205,7 @@ TIME_AT_RISK = f"""
 WITH serving AS MATERIALIZED ({PAYROLL_SERVICE_SPELLS}), days AS (
     SELECT DISTINCT uid, day
     FROM ({COHORT_FIRST_IDENTIFICATION}) JOIN ({RESIDENT_SPELLS}) USING (uid)
-    JOIN (SELECT unnest(generate_series(DATE '2012-01-01', DATE '2022-05-31', INTERVAL 1 DAY))::DATE
-          AS day) ON day >= first_date AND day BETWEEN start_date AND end_date
+    JOIN ({PAYROLL_DAYS}) ON day >= first_date AND day BETWEEN start_date AND end_date
 ), at_risk AS (
     SELECT d.uid, day, func_disability_ind AS level, stay.uid IS NOT NULL AS admitted
     FROM days d

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.plans.service.signals import CENSUSES
 from cohortkit.sources.schemas import MONEY_TOTAL
 
+# The days that the payroll covers.
+PAYROLL_START, PAYROLL_END = date(2012, 1, 1), date(2022, 5, 31)
+
 
 def real_payments(payroll: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Payroll rows that are more than a token amount or a correction."""

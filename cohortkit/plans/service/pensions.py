@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import any_of, flag
 from cohortkit.functions.text import code_in
+from cohortkit.operators import spell_sets
+from cohortkit.operators.reshape import append
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
 from cohortkit.sources.schemas import MONEY_TOTAL
+from cohortkit.sources.scratch import materialize
 
 PENSION, SUPPLEMENT, LUMP_SUM = 1, 2, 3
 
@@ -70,6 +75,30 @@ def receipt_ranges(payments: DataFrame) -> DataFrame:
     )
 
 
+def spell_checks(
+    payments: DataFrame, serving: DataFrame, people: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Unbroken spells of pensions and supplements within a period, each with its ``finding``.
+
+    All of them are listed as ``paid``. A pension is taken for a sign of past service by a resident,
+    so the parts paid ``while serving`` or while ``not resident`` are listed again.
+    """
+    paid = (
+        payments.where(F.col("tier") != LUMP_SUM)
+        .dropna(subset=spell_sets.DATES)
+        .withColumn("start_date", F.greatest("start_date", F.lit(first_day)))
+        .withColumn("end_date", F.least("end_date", F.lit(last_day)))
+    )
+    paid = materialize(spell_sets.union(paid))
+    resident = people.join(paid, "uid", "left_semi").select("uid", F.inline("resident_spells"))
+    findings = {
+        "paid": paid,
+        "while serving": spell_sets.intersection(paid, serving),
+        "not resident": spell_sets.difference(paid, resident),
+    }
+    return append(*(rows.withColumn("finding", F.lit(name)) for name, rows in findings.items()))
+
+
 def code_audit(benefits: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """Each service-related code in each tier where it occurs, and whether the rules count it.
 

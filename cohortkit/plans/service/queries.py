@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +136,20 @@ def pension_code_audit(
     return pensions.code_audit(Release(spark, release_dir)["benefit_payments"], rules)
 
 
+def pension_spell_checks(
+    spark: SparkSession,
+    release_dir: str,
+    first_day: date = payroll.PAYROLL_START,
+    last_day: date = payroll.PAYROLL_END,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Unbroken spells of service pensions, and the parts paid while serving or not resident."""
+    release = Release(spark, release_dir)
+    payments = pensions.service_payments(release["benefit_payments"], rules)
+    serving = payroll.service_spells(release["payroll"], rules)
+    return pensions.spell_checks(payments, serving, release["person_details"], first_day, last_day)
+
+
 def service_cohort_build(
     spark: SparkSession,
     release_dir: str,

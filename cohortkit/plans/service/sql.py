@@ -1,7 +1,7 @@
 """Signals, payroll, pensions and the cohort in plain DuckDB SQL, under the default rules."""
 
 from cohortkit.plans.service.cohort import INDUSTRY_FLAGS, OCCUPATION_FLAGS
-from cohortkit.plans.sql import RESIDENT_SPELLS, demographic_cells, received_before
+from cohortkit.plans.sql import PAYROLL_DAYS, RESIDENT_SPELLS, demographic_cells, received_before
 
 MILITARY = "'111212', '139111', '139211', '441111'"
 
@@ -223,6 +223,27 @@ WHERE serv_code IN ('179', '181', '201', '202', '203', '205', '208', '209', '210
 GROUP BY ALL
 """
 
+PENSION_SPELL_CHECKS = f"""
+WITH paid AS (
+    SELECT DISTINCT uid, day
+    FROM ({PENSION_PAYMENTS}) JOIN ({PAYROLL_DAYS}) ON day BETWEEN start_date AND end_date
+    WHERE tier < 3
+), found AS (
+    SELECT *, 'paid' AS finding FROM paid
+    UNION ALL
+    SELECT *, 'while serving' FROM paid
+    SEMI JOIN ({PAYROLL_SERVICE_SPELLS}) s
+         ON s.uid = paid.uid AND day BETWEEN start_date AND end_date
+    UNION ALL
+    SELECT *, 'not resident' FROM paid
+    ANTI JOIN ({RESIDENT_SPELLS}) r ON r.uid = paid.uid AND day BETWEEN start_date AND end_date
+)
+SELECT uid, min(day) AS start_date, max(day) AS end_date, finding
+FROM (SELECT *, day - row_number() OVER (PARTITION BY uid, finding ORDER BY day)::INT AS run
+      FROM found)
+GROUP BY uid, finding, run
+"""
+
 
 def _greatest_per_source(flag: str, columns: dict[str, str]) -> str:
     return ", ".join(f"max({flag}) FILTER (source = '{s}') AS {c}" for s, c in columns.items())

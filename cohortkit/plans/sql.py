@@ -2,6 +2,10 @@
 
 QUARTER_END = "last_day(date_trunc('quarter', quarter_start) + INTERVAL 2 MONTH)"
 
+PAYROLL_DAYS = """
+SELECT unnest(generate_series(DATE '2012-01-01', DATE '2022-05-31', INTERVAL 1 DAY))::DATE AS day
+"""
+
 RESIDENT_SPELLS = "SELECT uid, unnest(resident_spells, recursive := true) FROM person_details"
 
 RESIDENTS_2021 = f"""

@@ -37,6 +37,7 @@ DEFINITIONS = {
     service.pension_summary: service_sql.PENSION_SUMMARY,
     service.pension_receipt_ranges: service_sql.PENSION_RECEIPT_RANGES,
     service.pension_code_audit: service_sql.PENSION_CODE_AUDIT,
+    service.pension_spell_checks: service_sql.PENSION_SPELL_CHECKS,
     service.service_cohort_build: service_sql.SERVICE_COHORT,
     service.cohort_release_upsert: service_sql.COHORT_CHANGES,
     service.cohort_first_identification: service_sql.COHORT_FIRST_IDENTIFICATION,
