@@ -65,7 +65,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the token ``ids`` of its whole text.
 
     There are no special tokens, and of equal pairs the leftmost merges first. A null or empty text
-    has no ids. Repeated rows and null ids are rows like others.
+    has no ids. Repeated rows and null ids are rows like others; an empty table gives an empty one.
     """
     if any(bytes([byte]) not in vocabulary.ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for each of the 256 bytes")

@@ -84,6 +84,7 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     This is one scan without a shuffle. A null or empty text measures zero throughout and fails for
     too few words; a long one is measured whole; repeated rows and null ids are rows like others.
+    An empty table gives an empty ledger.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not set(bits) <= set(range(63)):

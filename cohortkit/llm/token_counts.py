@@ -34,7 +34,8 @@ def count_tokens(
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. The counts are what that gives
     for the whole text without added tokens, whatever the sizes of chunks and overlaps. A null or
-    empty text counts 0. Repeated rows and null ids are rows like others.
+    empty text counts 0. Repeated rows and null ids are rows like others, and an empty table gives
+    an empty one.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must be from 1 to chunk_chars")
