@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Batches
@@ -16,6 +21,8 @@ from cohortkit.sources.files import Files
 from cohortkit.sources.scratch import materialize, new_folder
 
 SMALLEST_SPLIT = 4 << 20
+# Shuffle partitions are sized for texts, which are at least so many times as large as their ids.
+TEXT_PER_ID_BYTE = 32
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,7 +51,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     row. Repeats are found from the ids alone, and only their rows are regrouped.
     """
     named = docs.where(F.isnotnull("doc_id"))
-    repeated = store(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    repeated = store_ids(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return named
     # The other columns are numbered for the while, so that none clashes with a join's own.
@@ -75,6 +82,12 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_partitions(rows), *keys)
 
 
+def by_shard(packed: DataFrame, n_shards: int) -> GroupedData:
+    """Group by ``shard`` with a task for each, where hashing would give some tasks several."""
+    numbered = packed.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(n_shards, "shard").groupBy("shard")
+
+
 def count_shards(
     rows: DataFrame, n_bytes: Column, bytes_per_shard: int, per_partition: int = 4
 ) -> int:
@@ -97,6 +110,15 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(RELEASE_SHUFFLES, before)
 
 
+def store_ids(rows: DataFrame) -> DataFrame:
+    """:func:`store` a table of a few numbers per document, in fewer parts than its texts need.
+
+    A file per shuffle partition would be mostly footer, and have the planner take it for large.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return store(rows.coalesce(max(n_cores, n_partitions(rows) // TEXT_PER_ID_BYTE)))
+
+
 def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Materialize a few large rows per task, such that they join by ``key`` without moving."""
     spark, name = rows.sparkSession, f"cohortkit_{uuid.uuid4().hex}"
@@ -109,22 +131,47 @@ def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of bounded size with the jobs that run within the block, and then free it."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy(blocking=True)
+
+
 def sum_over_tasks(
-    rows: DataFrame, summarise: Callable[[Batches], np.ndarray], zero: np.ndarray
+    rows: DataFrame,
+    summarise: Callable[[Batches], np.ndarray],
+    zero: np.ndarray,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
-    """Add up one array of a fixed size per task, in a tree, so no place receives many of them."""
+    """Add up one array like ``zero`` per task, in a tree, so no place receives many of them.
+
+    The last task applies ``finish`` to the sum, and only that result goes to the driver.
+    """
     dtype = zero.dtype
 
-    def partial_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [summarise(batches).astype(dtype).tobytes()]})
+    def packed(array: np.ndarray) -> pa.RecordBatch:
+        np.save(file := io.BytesIO(), array)
+        return pa.record_batch({"total": [zstandard.compress(file.getbuffer(), 1)]})
 
-    def add(batches: Batches) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(x.as_buffer(), dtype) for batch in batches for x in batch["total"])
-        if np.ndim(total := sum(parts)):
-            yield pa.record_batch({"total": [total.tobytes()]})
+    def partial_sum(batches: Batches) -> Batches:
+        yield packed(summarise(batches).astype(dtype, copy=False))
 
-    sums, n_left = rows.mapInArrow(partial_sum, "total binary"), n_partitions(rows)
+    def add(then: Callable, batches: Batches) -> Batches:
+        if np.ndim(total := sum(_unpacked(x.as_py()) for batch in batches for x in batch["total"])):
+            yield packed(then(total))
+
+    sums, n_left = rows.mapInArrow(partial_sum, "total binary"), max(n_partitions(rows), 2)
     while n_left > 1:
         n_left = max(1, n_left // 16)
-        sums = sums.repartition(n_left).mapInArrow(add, "total binary")
-    return sum((np.frombuffer(row[0], dtype).reshape(zero.shape) for row in sums.collect()), zero)
+        step = partial(add, finish if n_left == 1 else np.asarray)
+        sums = sums.repartition(n_left).mapInArrow(step, "total binary")
+    found = sums.collect()
+    return _unpacked(found[0].total) if found else finish(zero)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(zstandard.decompress(data)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import arrays, bag_minhash
 from cohortkit.llm.arrays import GOLDEN, Batches, bounded, list_array, mix, owners_of, runs
-from cohortkit.llm.frames import count_shards, deal, one_row_per_id, store, texts
+from cohortkit.llm.frames import count_shards, deal, one_row_per_id, store, store_ids, texts
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.reshape import record
 from cohortkit.operators.skew import salted_join
@@ -55,7 +55,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     names it and is kept, which also settles ties. Texts shorter than a shingle match only texts
     with the same words, so null and empty ones form one class. Long texts count whole. Rows with
     one id are one document and get the same answer; if their texts differ, the one that sorts first
-    is the document's. A row without an id has no class and is kept.
+    is the document's. A row without an id has no class and is kept. An empty table gives an empty
+    one.
     """
     rows = texts(docs)
     classes = _classes(one_row_per_id(rows), similarity)
@@ -73,19 +74,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``class_id`` of each ``doc_id`` of a corpus that has one row per id."""
     sketches = store(_sketch(corpus, similarity))
-    copies = store(
+    copies = store_ids(
         sketches.groupBy("digest")
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
     sketches = salted_join(sketches, copies, ["digest"], "left", "n_copies")
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
-    cells = store(_cells(sketches.where("doc_id = original")))
-    candidates = corpus.join(store(cells.select("doc_id").distinct()), "doc_id", "left_semi")
-    bags = store(_bags(candidates, similarity))
-    classes = _resolve(cells, bags, similarity.threshold).toDF("original", "label")
+    cells = store_ids(_cells(sketches.where("doc_id = original")))
+    candidates = store_ids(cells.select("doc_id").distinct())
+    bags = store(_bags(corpus.join(candidates, "doc_id", "left_semi"), similarity))
+    classes = _by_smallest(_resolve(candidates, cells, bags, similarity.threshold))
     labelled = salted_join(sketches.select("doc_id", "original"), classes, ["original"], "left")
-    return store(labelled.select("doc_id", F.coalesce("label", "original").alias("class_id")))
+    return store_ids(labelled.select("doc_id", F.coalesce("label", "original").alias("class_id")))
 
 
 def _sketch(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +129,7 @@ def _cells(sketches: DataFrame) -> DataFrame:
     Buckets with the same first document make one cell, so a family is not checked once per band.
     """
     members = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = store(
+    shared = store_ids(
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("cell"), F.count("*").alias("n_members"))
         .where("n_members > 1")
@@ -137,15 +138,17 @@ def _cells(sketches: DataFrame) -> DataFrame:
     return joined.select("cell", "doc_id").distinct()
 
 
-def _resolve(cells: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Every candidate's ``doc_id`` and ``label``, the smallest id of its class.
+def _resolve(
+    candidates: DataFrame, cells: DataFrame, bags: DataFrame, threshold: float
+) -> DataFrame:
+    """Every candidate's ``doc_id`` and ``label``, the id of one member of its class.
 
     The first pass checks each cell against one block of pivots. That finishes small cells, and
     large ones that are a single family. The second pass takes as pivots all members that are still
     outside their cell's largest class, so in the end no pair of a cell is left undecided.
     """
-    labels = bags.select("doc_id", F.col("doc_id").alias("label"))
-    sizes = store(cells.groupBy("cell").agg(F.count("*").alias("n_members")))
+    labels = candidates.select("doc_id", F.col("doc_id").alias("label"))
+    sizes = store_ids(cells.groupBy("cell").agg(F.count("*").alias("n_members")))
     members = salted_join(cells, sizes, ["cell"], "inner", "n_members").withColumns(
         {"is_pivot": _part(F.col("n_members"), PIVOTS_PER_BLOCK) == 0, "n_pivots": F.lit(1)}
     )
@@ -167,8 +170,8 @@ def _part(n_rows: Column, rows_per_part: int) -> Column:
 
 def _mixed_cells(members: DataFrame) -> DataFrame:
     """The members of cells with several classes; those outside the largest class are pivots."""
-    members = store(members.select("cell", "doc_id", "label"))
-    cells = store(
+    members = store_ids(members.select("cell", "doc_id", "label"))
+    cells = store_ids(
         members.groupBy("cell", "label")
         .agg(F.count("*").alias("n"))
         .groupBy("cell")
@@ -255,7 +258,7 @@ def _links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     )
     tiles = deal(seated, *tile).groupBy(tile)
     links = tiles.applyInArrow(lambda rows: _link_tile(rows, threshold), "a long, b long")
-    return store(links.distinct())
+    return store_ids(links.distinct())
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -283,11 +286,20 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give all labels that links connect the smallest among them."""
+    """Give all labels that links connect one among them."""
     if links.isEmpty():
         return labels
-    components = connected_components(links)
-    smallest = store(components.groupBy("component").agg(F.min("node").alias("merged")))
-    merged = store(salted_join(components, smallest, ["component"]).select("node", "merged"))
-    joined = salted_join(labels, merged.toDF("label", "merged"), ["label"], "left")
-    return store(joined.select("doc_id", F.coalesce("merged", "label").alias("label")))
+    merged = connected_components(links, store_ids).toDF("label", "merged")
+    joined = salted_join(labels, merged, ["label"], "left")
+    return store_ids(joined.select("doc_id", F.coalesce("merged", "label").alias("label")))
+
+
+def _by_smallest(labels: DataFrame) -> DataFrame:
+    """Rows ``original, label`` for the documents whose class has a smaller id, their new label."""
+    classes = store_ids(
+        labels.groupBy("label")
+        .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    joined = salted_join(labels, classes, ["label"], "inner", "n").where("doc_id != smallest")
+    return store_ids(joined.selectExpr("doc_id AS original", "smallest AS label"))
