@@ -66,11 +66,61 @@ def test_copies_paraphrases_and_odd_rows(spark):
     leaks = find_leaks(docs, benchmark_of(spark, items))
     assert bag(leaks.select("doc_id", "item_id", "has_answer")) == bag(
         [(100, 1, False), (101, 1, False), (102, 1, True), (None, 1, False)]
-        + [(105, 2, False), (105, None, False)]
+        + [(105, 2, False), (105, None, False), (3, 5, False)]
     )
     kept = drop_leaks(docs, benchmark_of(spark, items))
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == bag([*ODD_ROWS, *enumerate(texts[3:5], 103)])
+    clean = [row for row in ODD_ROWS if row != (3, "one")]
+    assert bag(kept.select("doc_id", "text")) == bag([*clean, *enumerate(texts[3:5], 103)])
+
+
+def test_short_items_unspaced_scripts_and_long_answers(spark):
+    short, japanese = "Who wrote the novel Middlemarch?", "日本で一番高い山の名前と、その高さを答えてください。"
+    question, answer = prose(30, 21), prose(300, 22)
+    reworded = edited(question, [n for n in range(30) if n % 7 in (0, 2, 4)])
+    items = [(1, short, None), (2, japanese, None), (3, question, answer), (4, "Why?", "Because")]
+    inserted = [
+        short,
+        "Who wrote the long novel Middlemarch?",
+        f"次の問題です{japanese}よく考えましょう",
+        f"{reworded} {answer}",
+        f"{reworded} {edited(answer, [3])}",
+        "Why? Because so.",
+        "Why not?",
+    ]
+    texts = [f"{prose(90 + n, n)} {text} {prose(90, 50 + n)}" for n, text in enumerate(inserted)]
+    # Among these, a word that two documents have counts as rare.
+    texts += [prose(20, 1000 + n) for n in range(200)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark_of(spark, items))
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(0, 1), (2, 2), (3, 3), (5, 4)])
+
+
+def test_recall_on_paraphrases_against_checking_all_pairs(spark, sample_dir):
+    draw = random.Random(8)
+    sources = [re.findall(r"[^\W_]+", text.lower()) for _, text in sample_rows(sample_dir)]
+    sources = [words for words in sources if len(set(words)) > 120]
+    items = [words[40 : 60 + n % 40] for n, words in enumerate(sources)]
+
+    def reworded(words):
+        """About a quarter of the words are replaced or dropped, and others are put in."""
+        for word in words:
+            other = draw.choice(draw.choice(sources))
+            yield from draw.choices([[word], [other], [], [word, other]], [65, 17, 8, 10])[0]
+
+    docs = [
+        [*sources[n - 1][100:120], *reworded(item), *sources[n - 2][100:120]]
+        for n, item in enumerate(items)
+    ]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if common_subsequence(item, doc) >= LeakSearch().min_overlap * len(item)
+    }
+    benchmark = benchmark_of(spark, ((n, " ".join(item), None) for n, item in enumerate(items)))
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, docs))), benchmark)
+    found = set(leaks.select("doc_id", "item_id").collect())
+    assert len(found & expected) >= 0.9 * len(expected) > 300
 
 
 def test_recall_when_the_benchmark_far_exceeds_the_rank(spark, sample_dir, monkeypatch):
