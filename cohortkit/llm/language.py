@@ -9,7 +9,7 @@ regressed against all the others, and the largest output wins.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Batches, bounded, distinct
-from cohortkit.llm.frames import store, sum_over_tasks, texts
+from cohortkit.llm.frames import broadcasting, store, sum_over_tasks, texts
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+PLAIN_WORD = r"\b[\p{L}\p{M}]+\b"
 LONGEST_GRAM = 4
 # N-grams are hashed to this many bits. The other 14 of 32 number the texts of a batch.
 GRAM_BITS = 18
@@ -38,11 +39,15 @@ class LanguageModel:
     """The learned languages, and a weight for each n-gram and language.
 
     The kernel is an inner product, so the landmarks and their coefficients multiply out into
-    these weights once, and scoring a batch takes one matrix product instead of two.
+    these weights once, and scoring a batch takes one matrix product instead of two. N-grams that no
+    landmark has share one of the ``rows`` of weights. ``seen`` tells, in the same shape, which
+    n-grams the landmarks of each language have; by default all.
     """
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    rows: np.ndarray = field(default_factory=lambda: np.arange(N_GRAMS))
+    seen: np.ndarray | bool = True
 
 
 def fit_language_model(
@@ -51,17 +56,17 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``, skipping rows without a label or a letter.
 
     At most ``max_examples`` distinct texts are used, whole, chosen by hash and equally many of each
-    language where possible. Without any, the model knows no language.
+    language where possible; more languages than that are refused. Every language gets a landmark,
+    even if that takes more than ``n_landmarks``. Without any text, the model knows no language.
     """
-    examples = _examples(labelled, max_examples, n_landmarks)
+    examples = _examples(labelled, max_examples)
     languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.zeros((N_GRAMS, 0), np.float32))
-    chosen = examples.orderBy("number", "lang").limit(n_landmarks)
-    packed = [row.grams for row in chosen.mapInArrow(_gram_sets, "grams binary").collect()]
-    landmarks = [np.frombuffer(grams, np.uint32) for grams in packed]
+    chosen = examples.orderBy("number", "lang").limit(max(n_landmarks, len(languages)))
+    packed = chosen.mapInArrow(_gram_sets, "lang string, grams binary").collect()
+    landmarks = [np.frombuffer(row.grams, np.uint32) for row in packed]
     m = len(landmarks)
-    shared = labelled.sparkSession.sparkContext.broadcast(landmarks)
 
     def normal_equations(batches: Batches) -> np.ndarray:
         kernel, total = _Kernel(shared.value), np.zeros((m, m + len(languages)))
@@ -73,13 +78,18 @@ def fit_language_model(
         return total
 
     dealt = examples.repartition(max(1, max_examples // EXAMPLES_PER_TASK), "number")
-    sums = sum_over_tasks(dealt, normal_equations, np.zeros((m, m + len(languages))))
+    with broadcasting(labelled.sparkSession, landmarks) as shared:
+        sums = sum_over_tasks(dealt, normal_equations, np.zeros((m, m + len(languages))))
     kernel = _Kernel(landmarks)
     coefficients = np.linalg.lstsq(sums[:, :m] + ridge * kernel.rows(landmarks), sums[:, m:])[0]
-    weights = np.zeros((N_GRAMS, len(languages)))
-    for grams, coefficient in zip(landmarks, coefficients / kernel.norms[:, None]):
-        weights[grams] += coefficient
-    return LanguageModel(languages, weights.astype(np.float32))
+    is_used = kernel.bits.any(axis=1)
+    rows = np.cumsum(is_used, dtype=np.int32) * is_used
+    weights = np.zeros((rows.max() + 1, len(languages)), np.float32)
+    seen = np.zeros(weights.shape, bool)
+    for row, grams, coefficient in zip(packed, landmarks, coefficients / kernel.norms[:, None]):
+        weights[rows[grams]] += coefficient
+        seen[rows[grams], languages.index(row.lang)] = True
+    return LanguageModel(languages, weights, rows, seen)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,8 +97,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text decides, and all of it; a tie goes to the language that sorts first. A text that
     is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    Repeated rows and null ids pass through, and an empty table gives an empty one.
     """
-    guessed = texts(docs).select("doc_id", _guesser(docs, model)("text").alias("guess"))
+    guessed = texts(docs).select("doc_id", _guesser(model)("text").alias("guess"))
     return guessed.select("doc_id", "guess.lang_pred", "guess.score")
 
 
@@ -97,17 +108,22 @@ def keep_languages(
     model: LanguageModel,
     wanted: Sequence[str] | None = None,
     min_score: float = 0.1,
+    sure_score: float = 0.5,
+    min_familiarity: float = 0.55,
 ) -> DataFrame:
     """The rows of ``docs`` in a wanted language, by default any that was learned.
 
-    Texts without letters, and those unlike every learned language, go. A model that knows no
+    Texts without letters go, and those that score under ``min_score``. Up to ``sure_score``, a text
+    may be merely short, or in another language of the same script. It stays if its language has
+    ``min_familiarity`` of the n-grams in its words, numbers and codes aside. A model that knows no
     language can tell nothing, and then only the texts without letters go.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
-    guess = _guesser(docs, model)(F.coalesce("text", F.lit("")))
+    guess = _guesser(model, sure_score)(F.coalesce("text", F.lit("")))
     is_wanted = guess["lang_pred"].isin(*(model.languages if wanted is None else wanted))
-    return docs.where(is_wanted & (guess["score"] >= min_score))
+    needed = F.when(guess["familiarity"] >= min_familiarity, min_score).otherwise(sure_score)
+    return docs.where(is_wanted & (guess["score"] >= needed))
 
 
 def present_grams(batch: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,14 +166,14 @@ class _Kernel:
         return np.array(in_common) / self.norms
 
 
-def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
+def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """The sample to learn from, with each text's ``number`` within its language."""
     rows = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     counted = rows.groupBy("lang").agg(F.approx_count_distinct("draw"))
-    counts = counted.limit(max_languages + 1).collect()
-    if len(counts) > min(max_languages, max_examples):
-        raise ValueError("every language needs a landmark: raise n_landmarks and max_examples")
+    counts = counted.orderBy("lang").limit(max_examples + 1).collect()
+    if len(counts) > max_examples:
+        raise ValueError("every language needs an example: raise max_examples")
     quota = max_examples // max(len(counts), 1)
     # Thinning to about twice the quota first keeps the ranking of a dominant language small.
     rates = F.create_map(*(F.lit(value) for lang, n in counts for value in (lang, 2 * quota / n)))
@@ -169,27 +185,39 @@ def _examples(labelled: DataFrame, max_examples: int, max_languages: int) -> Dat
 def _gram_sets(batches: Batches) -> Batches:
     for batch in bounded(batches, BATCH_BYTES):
         grams, offsets = present_grams(batch["text"].to_pylist())
-        yield pa.record_batch({"grams": [grams[a:b].tobytes() for a, b in pairwise(offsets)]})
+        packed = [grams[start:end].tobytes() for start, end in pairwise(offsets)]
+        yield pa.record_batch({"lang": batch["lang"], "grams": packed})
 
 
-def _guesser(docs: DataFrame, model: LanguageModel) -> Callable[..., Column]:
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
+def _guesser(model: LanguageModel, sure_score: float = 0) -> Callable[..., Column]:
+    """A function that gives ``lang_pred``, ``score`` and, below ``sure_score``, ``familiarity``.
+
+    The model travels inside the plan, and so is freed with it.
+    """
     names = np.array([*model.languages, UNDETERMINED])
 
+    def familiarity(text: str, language: int) -> float:
+        grams, _ = present_grams([" ".join(regex.findall(PLAIN_WORD, text))])
+        return np.broadcast_to(model.seen, model.weights.shape)[model.rows[grams], language].mean()
+
     def guess_batch(batch: list[str]) -> pa.Array:
         has_letter = np.array([bool(regex.search(LETTER, text)) for text in batch])
         grams, offsets = present_grams(batch)
         # The product of the batch's sparse presence matrix with the weights.
-        outputs = np.add.reduceat(weights.value.take(grams, axis=0), offsets[:-1], dtype=float)
+        weights = model.weights.take(model.rows.take(grams), axis=0)
+        outputs = np.add.reduceat(weights, offsets[:-1], dtype=float)
         outputs /= np.sqrt(np.diff(offsets))[:, None]
         outputs = np.column_stack([outputs, np.where(has_letter, -np.inf, np.inf)])
-        scores = np.where(has_letter, outputs.max(axis=1).clip(0, 1), 0).round(4)
+        best, scores = outputs.argmax(1), has_letter * outputs.max(1).clip(0, 1).round(4)
+        familiar = np.ones(len(batch))
+        for row in np.flatnonzero(has_letter & (scores < sure_score)):
+            familiar[row] = familiarity(batch[row], best[row])
         return pa.StructArray.from_arrays(
-            [names[outputs.argmax(1)], scores], ["lang_pred", "score"]
+            [names[best], scores, familiar], ["lang_pred", "score", "familiarity"]
         )
 
     def guess(column: pa.Array) -> pa.Array:
         batches = bounded([pa.record_batch({"text": column})], BATCH_BYTES)
         return pa.concat_arrays([guess_batch(batch["text"].to_pylist()) for batch in batches])
 
-    return F.arrow_udf(guess, "lang_pred string, score double")
+    return F.arrow_udf(guess, "lang_pred string, score double, familiarity double")

@@ -60,3 +60,14 @@ def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, odd_docs, name, e
     assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id in expected)
     assert name == "byte_bpe" or kept.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
+
+
+def test_the_language_stage_classifies_odd_rows_and_keeps_the_wanted(spark, corpus_dir):
+    session, stage = spark.newSession(), dict(corpus_pipeline.STAGES)["language_id"]
+    cyrillic = [(100 + n, prose(60, n, "аеиоубвгдклмн")) for n in range(10)]
+    label = F.when(F.col("doc_id").between(100, 109), "cc").otherwise("aa")
+    docs = documents(session, [*ODD_ROWS, *cyrillic]).withColumn("lang", label)
+    kept = {row.doc_id for row in stage(session, docs, corpus_dir).collect()}
+    assert kept >= {4, 5, 7, *dict(cyrillic)} and not kept & {-5, 1, 2}
+    session.conf.set(queries.LANGUAGES_SETTING, "cc, dd")
+    assert bag(stage(session, docs, corpus_dir).select("doc_id", "text")) == bag(cyrillic)

@@ -65,6 +65,42 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     assert bag(language.keep_languages(docs, model, ["cc"])) == bag(docs.where("doc_id = 1"))
 
 
+def test_scores_equal_dense_kernel_ridge_regression(spark):
+    rows = [(prose(20 + n, n, LETTERS[lang]), lang) for n in range(10) for lang in LETTERS]
+    unseen = [prose(30, 100 + n, letters) for n in range(4) for letters in LETTERS.values()]
+    grams, offsets = language.present_grams([*(text for text, _ in rows), *unseen])
+    sets = [set(part) for part in np.split(grams, offsets[1:-1])]
+    kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets[:30]] for a in sets])
+    targets = np.array([[lang == other for other in LETTERS] for _, lang in rows], float)
+    outputs = kernel[30:] @ np.linalg.solve(kernel[:30] + 0.01 * np.eye(30), targets)
+
+    fitted = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    docs = documents(spark, enumerate(unseen))
+    found = sorted(language.identify_languages(docs, fitted).collect())
+    assert [row.score for row in found] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-4)
+
+
+def test_more_languages_than_landmarks(spark):
+    letters = {f"l{n}": "".join(chr(0x4E00 + 3 * n + k) for k in range(4)) for n in range(300)}
+    rows = [(prose(12, n, own), lang) for lang, own in letters.items() for n in range(2)]
+    fitted = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    docs = documents(spark, enumerate(prose(12, 9, own) for own in letters.values()))
+    predicted = language.identify_languages(docs, fitted)
+    assert bag(predicted.select("doc_id", "lang_pred")) == bag(enumerate(letters))
+
+
+def test_unlearned_languages_in_latin_script_go_and_the_sample_stays(spark, sample_dir):
+    docs = queries.documents(spark, sample_dir)
+    fitted = queries.language_model(docs)
+    foreign = [
+        "Kesällä järven rannalla on hiljaista, ja iltaisin lämmitämme saunan koko perheelle.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi na długi spacer wzdłuż rzeki i do lasu.",
+        "Watoto wanapenda kucheza mpira uwanjani kila jioni baada ya kumaliza masomo yao.",
+    ]
+    assert language.keep_languages(documents(spark, enumerate(foreign)), fitted).isEmpty()
+    assert language.keep_languages(docs, fitted).count() == docs.count()
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     held_out = queries.predicted_languages(spark, sample_dir).where("held_out").collect()
