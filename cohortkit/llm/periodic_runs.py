@@ -9,20 +9,18 @@ root repeats to the right and to the left. Documents are independent, and nothin
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
-from itertools import compress
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortkit.llm import arrays
-from cohortkit.llm.arrays import GOLDEN, Batches
+from cohortkit.llm.arrays import Batches, bounded
 from cohortkit.llm.frames import texts
 from cohortkit.llm.suffix_tree import SuffixTree
 
 BATCH_BYTES = 1 << 19
-WHITE_SPACE = b" \t\n\v\f\r"
 
 RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 SCHEMA = pa.schema(
@@ -30,7 +28,7 @@ SCHEMA = pa.schema(
 )
 
 
-def find_periodic_runs(docs: DataFrame, min_length: int = 12, screen: bool = True) -> DataFrame:
+def find_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``runs`` and the ``collapsed`` text.
 
     Words are parted by ASCII white space, compared exactly and numbered from 0. A run has a
@@ -39,19 +37,14 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 12, screen: bool = Tru
     period. The collapsed text lacks every word that lies in a run after its first period, and has
     one space between words.
 
-    ``screen`` spares the trees of documents that provably have no run, and changes no result.
     A null or empty text has no words, a long one counts whole, repeated rows and null ids pass
     through, and an empty table gives an empty one.
     """
 
     def find(batches: Batches) -> Batches:
-        for batch in arrays.bounded(batches, BATCH_BYTES):
-            suspects = may_hold_run(batch["text"], min_length) if screen else [True] * len(batch)
+        for batch in bounded(batches, BATCH_BYTES):
             split = [text.split() for text in batch["text"].cast(pa.binary()).to_pylist()]
-            found = [
-                runs_of(words, min_length) if is_suspect else []
-                for words, is_suspect in zip(split, suspects)
-            ]
+            found = [runs_of(words, min_length) for words in split]
             n_words, collapsed = list(map(len, split)), list(map(_collapse, split, found))
             yield pa.record_batch([batch["doc_id"], n_words, found, collapsed], SCHEMA)
 
@@ -60,10 +53,10 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 12, screen: bool = Tru
 
 def runs_of(words: Sequence[Hashable], min_length: int) -> list[tuple[int, int, int]]:
     """The start, length and period of each run, by start and then period."""
-    numbers: dict[Hashable, int] = {}
-    symbols = [numbers.setdefault(word, len(numbers)) for word in words]
-    forward, backward = SuffixTree(symbols), SuffixTree(symbols[::-1])
-    root, end = _lyndon_roots(forward.visits[:-1].tolist())
+    # Each word is known by the position at which it first occurs.
+    symbols = list(map({}.setdefault, words, count()))
+    forward, backward = SuffixTree(symbols), SuffixTree(symbols[::-1], in_order=False)
+    root, end = _lyndon_roots(forward.visits[:-1])
     period = end - root
     before = backward.common_extension(len(symbols) - root, len(symbols) - end)
     length = before + period + forward.common_extension(root, end)
@@ -72,54 +65,24 @@ def runs_of(words: Sequence[Hashable], min_length: int) -> list[tuple[int, int,
     return sorted(found, key=lambda run: (run[0], run[2]))
 
 
-def may_hold_run(batch: pa.Array, min_length: int) -> np.ndarray:
-    """False for texts that cannot hold a run.
-
-    A run less its last period equals the run less its first, and each is at least half of it. So
-    all its words lie in windows of half ``min_length`` that come twice within the run. Words
-    outside any such window are ruled out, first by text, then by each stretch that is left. Hashes
-    that collide can only rule out less.
-    """
-    hashes, offsets = arrays.hash_words(batch, WHITE_SPACE)
-    width, owners = max((min_length + 1) // 2, 1), arrays.owners_of(np.diff(offsets))
-    places, stretches = np.arange(len(hashes)), owners
-    for _ in range(2):
-        places = places[_in_repeated_window(hashes[places], stretches, width)]
-        _, lengths = arrays.runs(places - np.arange(len(places)), owners[places])
-        places = places[np.repeat(lengths >= min_length, lengths)]
-        stretches = arrays.owners_of(lengths[lengths >= min_length])
-    return np.bincount(owners[places], minlength=len(batch)) > 0
-
-
-def _in_repeated_window(hashes: np.ndarray, stretches: np.ndarray, width: int) -> np.ndarray:
-    """Whether each word lies in a window that starts twice in one stretch."""
-    n_windows = max(len(hashes) - width + 1, 0)
-    keys = stretches[:n_windows].astype(np.uint64)
-    for shift in range(width):
-        keys = keys * GOLDEN + hashes[shift : shift + n_windows]
-    order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    covered = np.zeros(len(hashes), bool)
-    for shift in range(width):
-        covered[order[twins] + shift] = covered[order[twins + 1] + shift] = True
-    return covered
-
-
-def _lyndon_roots(ranks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _lyndon_roots(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the longest Lyndon word at each position, under both orders.
 
     It ends where the next smaller suffix starts. One that reaches the end of the text is left out,
     as a run there holds an earlier root too.
     """
-    starts, ends = [], []
-    for order in (ranks, [-rank for rank in ranks]):
-        waiting: list[int] = []
-        for position, rank in enumerate(order):
-            while waiting and order[waiting[-1]] > rank:
-                starts.append(waiting.pop())
-                ends.append(position)
-            waiting.append(position)
-    return np.array(starts, np.int64), np.array(ends, np.int64)
+    n, ends = len(ranks), []
+    for order in (ranks, ranks.max(initial=0) - ranks):
+        order, smaller = [*order.tolist(), -1], [n] * n
+        for start in reversed(range(n)):
+            end, rank = start + 1, order[start]
+            while order[end] > rank:
+                end = smaller[end]
+            smaller[start] = end
+        ends += smaller
+    ends = np.fromiter(ends, np.int64, 2 * n)
+    inside = np.flatnonzero(ends < n)
+    return inside % max(n, 1), ends[inside]
 
 
 def _collapse(words: list[bytes], runs: list[tuple[int, int, int]]) -> bytes:

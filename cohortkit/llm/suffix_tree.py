@@ -9,6 +9,7 @@ revisited", 2000).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -20,14 +21,14 @@ class SuffixTree:
     """The suffix tree of a sequence of integers from 0 up.
 
     Inner nodes are numbered from the root, 0. The leaf of the suffix at ``i`` is ``~i``.
-    ``visits[i]`` is when the tour reaches that leaf, so it orders the suffixes.
+    ``visits[i]`` is when the tour reaches that leaf. If the tour is ``in_order``, that
+    sorts the suffixes.
     """
 
-    def __init__(self, symbols: Sequence[int]) -> None:
+    def __init__(self, symbols: Sequence[int], in_order: bool = True) -> None:
         text = [*symbols, END]
-        tour, visits = _euler_tour(*_grow(text), len(text))
-        self.visits = np.array(visits)
-        self._least = _sparse_table(np.array(tour, np.min_scalar_type(len(text))))
+        tour, self.visits = _euler_tour(*_grow(text), in_order)
+        self._least = _sparse_table(tour.astype(np.min_scalar_type(len(text))))
 
     def common_extension(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For pairs of different positions, how many symbols agree from there on."""
@@ -76,23 +77,26 @@ def _grow(text: list[int]) -> tuple[list[dict[int, int]], list[int]]:
 
 
 def _euler_tour(
-    children: list[dict[int, int]], depths: list[int], n_leaves: int
-) -> tuple[list[int], list[int]]:
-    """The path length of each node passed on a walk in symbol order, and when each leaf is."""
-    tour, visits = [0], [0] * n_leaves
-    path = [(0, iter(sorted(children[0].items())))]
-    while path:
-        depth, unvisited = path[-1]
-        tour.append(depth)
-        for _, child in unvisited:
-            if child > 0:
-                path.append((depths[child], iter(sorted(children[child].items()))))
-                break
-            visits[~child] = len(tour)
-            tour += n_leaves - ~child, depth
-        else:
-            path.pop()
-    return tour, visits
+    children: list[dict[int, int]], depths: list[int], in_order: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Walk round the tree: the path length where each step down starts, and when each leaf is met.
+
+    Steps up are not noted, since the next step down starts where they end.
+    """
+    reached, pending = [], [0]
+    while pending:
+        node = pending.pop()
+        reached.append(node)
+        if node >= 0:
+            below = children[node]
+            pending += map(below.get, sorted(below, reverse=True)) if in_order else below.values()
+    # Leaves have negative numbers, and so lie at the far end of these arrays.
+    above, times = np.empty((2, len(reached)), np.int64)
+    offspring = np.fromiter(chain.from_iterable(map(dict.values, children)), np.int64)
+    above[offspring] = np.repeat(depths, list(map(len, children)))
+    order = np.fromiter(reached, np.int64, len(reached))
+    times[order] = np.arange(len(order))
+    return above[order[1:]], times[: len(children) - 1 : -1]
 
 
 def _sparse_table(values: np.ndarray) -> np.ndarray:

@@ -6,13 +6,12 @@ from itertools import product
 from os.path import commonprefix
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortkit.llm.digests import periodic_run_digests
-from cohortkit.llm.periodic_runs import find_periodic_runs, may_hold_run, runs_of
+from cohortkit.llm.periodic_runs import find_periodic_runs, runs_of
 from cohortkit.llm.suffix_tree import SuffixTree
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support.compare import bag
@@ -81,11 +80,9 @@ def test_nested_runs_of_a_fibonacci_word():
 
 
 @pytest.mark.parametrize("min_length", [2, 5, 12, 13])
-def test_the_screen_passes_every_text_with_a_run(min_length):
-    texts = [with_loops(seed) for seed in range(300)]
-    passed = may_hold_run(pa.array(texts), min_length)
-    has_run = np.array([bool(runs_by_trying_every_period(x.split(), min_length)) for x in texts])
-    assert passed[has_run].all() and not passed.all()
+def test_other_least_lengths(min_length):
+    for words in (with_loops(seed).split() for seed in range(300)):
+        assert runs_of(words, min_length) == runs_by_trying_every_period(words, min_length)
 
 
 def test_a_worked_example(spark):
@@ -95,12 +92,11 @@ def test_a_worked_example(spark):
     assert row.collapsed == "start to be or not end" + " ha" * 11
 
 
-def test_digests_equal_brute_force_with_or_without_the_screen(spark):
+def test_digests_equal_brute_force(spark):
     rows = [(seed, with_loops(seed)) for seed in range(200)]
     rows += [row for row in ODD_ROWS if row[0] != 7] + [(7, " ".join(fibonacci_word(2000)))]
     docs = documents(spark, rows)
     assert bag(periodic_run_digests(docs)) == bag(expected_digest(*row) for row in rows)
-    assert find_periodic_runs(docs).exceptAll(find_periodic_runs(docs, screen=False)).isEmpty()
 
 
 def test_long_texts_count_whole(spark):
