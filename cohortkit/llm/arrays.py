@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
+PARCELS = "shard long, parcel binary"
 
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
@@ -125,6 +127,26 @@ def unpack(shard: pa.Table) -> dict[str, pa.Array]:
     return {name: shard[name].combine_chunks().flatten() for name in shard.column_names[1:]}
 
 
+def parcel(rows: pa.RecordBatch, route: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Like :func:`pack`, as :data:`PARCELS`. Compressed by column, they take half the room."""
+    packed = pack(rows, route, n_shards)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    lists, parcels = packed.drop_columns("shard"), []
+    for number in range(len(lists)):
+        with pa.ipc.new_stream(sink := io.BytesIO(), lists.schema, options=options) as stream:
+            stream.write_batch(lists.slice(number, 1))
+        parcels.append(sink.getvalue())
+    return pa.record_batch({"shard": packed["shard"], "parcel": pa.array(parcels, pa.binary())})
+
+
+def unparcel(shard: pa.Table) -> pa.RecordBatch:
+    """All rows that :func:`parcel` sent to a shard."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    streams = (pa.ipc.open_stream(data.as_buffer(), options=options) for data in shard["parcel"])
+    lists = pa.concat_batches([stream.read_next_batch() for stream in streams])
+    return pa.record_batch([column.flatten() for column in lists.columns], lists.schema.names)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -4,11 +4,13 @@ One suffix array of a whole corpus fits no machine, so the index is sharded by c
 cut into pieces such that equal windows have equal anchors, and all pieces with one anchor meet in
 one shard. There, interval expansion on the Burrows-Wheeler transform tells which document has each
 window first. A census of hashes keeps the shards small: a piece whose anchor occurs only once can
-repeat nothing, and of equal pieces the first stands for all.
+repeat nothing, and stays. Hashes remove no byte. Of pieces whose bytes are equal, one is indexed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import arrays
 from cohortkit.llm.anchors import SEED_BYTES, STRIDE, cut_pieces
-from cohortkit.llm.arrays import Batches
+from cohortkit.llm.arrays import PARCELS, Batches
 from cohortkit.llm.burrows_wheeler import least_among_equals
-from cohortkit.llm.frames import count_shards, deal, store, texts
+from cohortkit.llm.frames import by_shard, count_shards, store, texts
 
 # A task holds this much text at a time, and there is one shard for as much text.
 BATCH_BYTES = 4 << 20
@@ -26,22 +28,12 @@ BATCH_BYTES = 4 << 20
 INDEX_BYTES = 128 << 10
 # Crowded anchors are marked in a table of this many flags. One marked by chance only costs time.
 CROWD_SLOTS = 1 << 24
-# The anchor of a run that need not be indexed.
-NO_ANCHOR = 0
 NOBODY = np.iinfo(np.int64).max
 
-CENSUS_LISTS = (
-    "shard long, doc_id array<long>, start array<int>, n_windows array<int>, anchor array<long>,"
-    " content array<long>, is_suspect array<boolean>, is_copy array<boolean>"
-)
-PIECE_LISTS = (
-    "shard long, anchor array<int>, doc_id array<long>, starts array<array<int>>,"
-    " piece array<binary>"
-)
-RUN_LISTS = (
-    "shard long, doc_id array<long>, start array<int>, n_windows array<int>, anchor array<int>"
-)
-RUNS = "array<struct<start: int, n_windows: int, anchor: int>>"
+# Texts that share an id are told apart by a hash, their ``version``.
+DOCUMENT = ["doc_id", "version"]
+RUN_FIELDS = {"start": "int", "n_windows": "int"}
+SUSPECT_FIELDS = {**RUN_FIELDS, "anchor": "int", "is_new": "boolean"}
 RESULT_FIELDS = (
     "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
@@ -55,11 +47,14 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     equal texts the first stays whole, and repeats within one document stay. Spans are maximal and
     half-open, and may cut a character in two. Null, empty and short texts lose nothing, and long
     ones count whole. A repeated row gets the same answer again; one without an id takes no part.
+    Different texts under one id are each judged against the smaller ids. An empty table gives an
+    empty one.
     """
     if min_bytes < SEED_BYTES:
         raise ValueError(f"min_bytes must be at least {SEED_BYTES}")
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    n_shards = count_shards(corpus, F.octet_length("text"), BATCH_BYTES)
+    corpus = corpus.withColumn("version", F.hash("text"))
+    n_shards = count_shards(corpus, F.octet_length("text"), BATCH_BYTES, per_partition=1)
     suspects = store(_census(corpus.where(F.isnotnull("doc_id")), min_bytes, n_shards))
     owned = store(_owned_windows(corpus, suspects, min_bytes, n_shards))
 
@@ -67,94 +62,90 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         for batch in arrays.bounded(batches, BATCH_BYTES // 4):
             yield _cut_out(batch, min_bytes)
 
-    judged = corpus.join(suspects, "doc_id", "left").join(owned, "doc_id", "left")
+    judged = corpus.join(suspects, DOCUMENT, "left").join(owned, DOCUMENT, "left")
     return judged.mapInArrow(cut, RESULT_FIELDS)
 
 
 def _census(corpus: DataFrame, window: int, n_shards: int) -> DataFrame:
-    """Per document, the pieces ``suspect`` whose anchor recurs. Later copies have no anchor."""
+    """Per document, the pieces ``suspect`` whose anchor recurs."""
 
     def to_shards(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, BATCH_BYTES):
             yield _census_entries(batch, window, n_shards)
 
     def suspects_of(shard: pa.Table) -> pa.Table:
-        pieces = {name: np.array(values) for name, values in arrays.unpack(shard).items()}
-        _compare(pieces)
-        anchors = np.maximum(pieces["anchor"].astype(np.uint32), 1).view(np.int32)
-        pieces["anchor"] = np.where(pieces["is_copy"], NO_ANCHOR, anchors)
-        return _pack_runs(pa.table(pieces).filter(pieces["is_suspect"]), n_shards)
+        pieces = arrays.unparcel(shard)
+        anchors = pieces["anchor"].to_numpy()
+        is_suspect = np.array(pieces["is_suspect"]) | _repeats(anchors)[0]
+        runs = pieces.drop_columns(["anchor", "is_suspect"])
+        runs = runs.append_column("anchor", pa.array(anchors.astype(np.int32)))
+        return _pack_runs(runs.filter(is_suspect), n_shards)
 
     # In a fixed order, a task that is run again makes the same batches and routes them alike.
-    packed = corpus.sortWithinPartitions("doc_id").mapInArrow(to_shards, CENSUS_LISTS)
-    shards = deal(packed, "shard").groupBy("shard")
-    return _by_document(shards.applyInArrow(suspects_of, RUN_LISTS), "suspect")
+    packed = corpus.sortWithinPartitions(DOCUMENT).mapInArrow(to_shards, PARCELS)
+    found = by_shard(packed, n_shards).applyInArrow(suspects_of, PARCELS)
+    return _by_document(found, "suspect", SUSPECT_FIELDS, n_shards)
+
+
+def _n_run_shards(n_shards: int) -> int:
+    """Runs of windows are small, and need fewer shards."""
+    return n_shards // 4 + 1
 
 
-def _pack_runs(runs: pa.Table, n_shards: int) -> pa.Table:
-    """Runs of windows on their way back to their documents. Being small, they need fewer shards."""
-    names = ["doc_id", "start", "n_windows", "anchor"]
-    columns = {name: runs[name].combine_chunks() for name in names}
-    return pa.table(arrays.pack(columns, runs["doc_id"].to_numpy(), n_shards // 4))
+def _pack_runs(runs: pa.RecordBatch, n_shards: int) -> pa.Table:
+    """Runs of windows on their way back to their documents."""
+    return pa.table(arrays.parcel(runs, runs["doc_id"].to_numpy(), _n_run_shards(n_shards)))
 
 
-def _by_document(packed: DataFrame, name: str) -> DataFrame:
-    """One list of runs per document, in which neighbours without an anchor have become one."""
+def _by_document(
+    packed: DataFrame, name: str, fields: Mapping[str, str], n_shards: int
+) -> DataFrame:
+    """One list of runs per document."""
 
     def gather(shard: pa.Table) -> pa.Table:
-        columns = [values.to_numpy() for values in arrays.unpack(shard).values()]
-        order = np.lexsort((columns[1], columns[0]))
-        doc_id, start, n_windows, anchor = (values[order] for values in columns)
-        n_skipped = start - arrays.offsets_of(n_windows)[:-1]
-        own_number = np.where(anchor == NO_ANCHOR, -1, np.arange(len(anchor)))
-        firsts, _ = arrays.runs(doc_id, n_skipped, own_number)
-        fields = [start[firsts], np.add.reduceat(n_windows, firsts, dtype=np.int32), anchor[firsts]]
-        runs = pa.StructArray.from_arrays(fields, ["start", "n_windows", "anchor"])
-        documents, n_runs = arrays.runs(doc_id[firsts])
-        lists = arrays.list_array(runs, arrays.offsets_of(n_runs))
-        return pa.table({"doc_id": doc_id[firsts[documents]], name: lists})
-
-    shards = deal(packed, "shard").groupBy("shard")
-    return shards.applyInArrow(gather, f"doc_id long, {name} {RUNS}")
-
-
-def _compare(pieces: dict[str, np.ndarray]) -> np.ndarray:
-    """Mark suspects and later copies among some pieces; return where an anchor is met again."""
-    by_anchor = np.argsort(pieces["anchor"])
-    firsts, lengths = arrays.runs(pieces["anchor"][by_anchor])
-    suspects = by_anchor[np.repeat(lengths > 1, lengths)]
-    suspects = suspects[np.argsort(pieces["content"][suspects], kind="stable")]
-    starts, lengths = arrays.runs(pieces["content"][suspects], pieces["anchor"][suspects])
-    holders = pieces["doc_id"][suspects]
-    first_holders = np.repeat(np.minimum.reduceat(holders, starts), lengths)
-    pieces["is_suspect"][suspects] = True
-    pieces["is_copy"][suspects] |= holders > first_holders
-    return np.delete(by_anchor, firsts)
+        order = [(column, "ascending") for column in (*DOCUMENT, "start")]
+        runs = arrays.unparcel(shard).sort_by(order)
+        firsts, n_runs = arrays.runs(*(runs[column].to_numpy() for column in DOCUMENT))
+        listed = runs.select(list(fields)).to_struct_array()
+        lists = arrays.list_array(listed, arrays.offsets_of(n_runs))
+        return pa.table(runs.select(DOCUMENT).take(firsts).append_column(name, lists))
+
+    run = ", ".join(f"{column}: {kind}" for column, kind in fields.items())
+    schema = f"doc_id long, version int, {name} array<struct<{run}>>"
+    return by_shard(packed, _n_run_shards(n_shards)).applyInArrow(gather, schema)
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and whether it is the one that stands for all."""
+    order = np.argsort(values)
+    firsts, lengths = arrays.runs(values[order])
+    recurs, stands = np.empty(len(values), bool), np.zeros(len(values), bool)
+    recurs[order], stands[order[firsts]] = np.repeat(lengths > 1, lengths), True
+    return recurs, stands
 
 
 def _census_entries(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.RecordBatch:
-    """The places and hashes of a batch's pieces, by shard.
+    """The places and anchors of a batch's pieces, by shard.
 
-    One witness of each anchor goes to the anchor's shard. The others are known to be suspects, and
-    go where equal pieces go, or anywhere if known to be copies. So nothing common overloads a
-    shard.
+    One witness of each anchor goes to the anchor's shard. The others are known to be suspects and
+    go anywhere, so nothing common overloads a shard. One of each set of equal pieces ``is_new``,
+    which only serves to foresee how much the index will get.
     """
-    batch = batch.take(arrays.runs(batch["doc_id"].to_numpy())[0])
+    batch = batch.take(arrays.runs(*(batch[name].to_numpy() for name in DOCUMENT))[0])
     cut = cut_pieces(batch["text"], window)
+    is_suspect, is_witness = _repeats(cut.anchor)
+    is_new = np.ones_like(is_suspect)
+    is_new[is_suspect] = _repeats(cut.content[is_suspect])[1]
     pieces = {
-        "doc_id": batch["doc_id"].to_numpy()[cut.row],
+        **{name: batch[name].to_numpy()[cut.row] for name in DOCUMENT},
         "start": cut.start.astype(np.int32),
         "n_windows": cut.n_windows.astype(np.int32),
         "anchor": cut.anchor.view(np.int64),
-        "content": cut.content.view(np.int64),
-        "is_suspect": np.zeros(len(cut.row), bool),
-        "is_copy": np.zeros(len(cut.row), bool),
+        "is_new": is_new,
+        "is_suspect": is_suspect,
     }
-    met_again = _compare(pieces)
-    route = cut.anchor.copy()
-    scatter = np.where(pieces["is_copy"], pieces["doc_id"], pieces["content"])
-    route[met_again] += scatter[met_again].view(np.uint64)
-    return arrays.pack(pieces, route, n_shards)
+    scatter = np.where(is_witness, 0, pieces["doc_id"]).view(np.uint64)
+    return arrays.parcel(pa.record_batch(pieces), cut.anchor + scatter, n_shards)
 
 
 def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards: int) -> DataFrame:
@@ -165,24 +156,24 @@ def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards
         is_crowded = np.unpackbits(crowded.value).view(bool)
         for batch in arrays.bounded(batches, BATCH_BYTES):
             pieces = pa.concat_batches(list(_pieces_to_index(batch, window, is_crowded)))
-            yield arrays.pack(pieces, pieces["anchor"].to_numpy(), n_shards)
+            yield arrays.parcel(pieces, pieces["anchor"].to_numpy(), n_shards)
 
     def judge(shard: pa.Table) -> pa.Table:
-        pieces = pa.record_batch(arrays.unpack(shard))
+        pieces = arrays.unparcel(shard)
         part = pieces["anchor"].to_numpy() % (1 + pieces["piece"].nbytes // INDEX_BYTES)
         parts = (pieces.filter(part == number) for number in arrays.distinct(part))
-        return _pack_runs(pa.concat_tables(_owned_runs(some, window) for some in parts), n_shards)
+        return _pack_runs(pa.concat_batches([_owned_runs(x, window) for x in parts]), n_shards)
 
-    packed = corpus.join(suspects, "doc_id").mapInArrow(to_shards, PIECE_LISTS)
-    shards = deal(packed, "shard").groupBy("shard")
-    return _by_document(shards.applyInArrow(judge, RUN_LISTS), "owned")
+    packed = corpus.join(suspects, DOCUMENT).mapInArrow(to_shards, PARCELS)
+    found = by_shard(packed, n_shards).applyInArrow(judge, PARCELS)
+    return _by_document(found, "owned", RUN_FIELDS, n_shards)
 
 
 def _crowded_anchors(suspects: DataFrame, window: int) -> np.ndarray:
     """Packed flags for the anchors whose pieces alone would overfill a part of the index."""
     slots = (
         suspects.select(F.inline("suspect"))
-        .where(F.col("anchor") != NO_ANCHOR)
+        .where("is_new")
         .groupBy("anchor")
         .agg(F.sum(F.col("n_windows") + window - 1).alias("n_bytes"))
         .where(F.col("n_bytes") > INDEX_BYTES)
@@ -195,48 +186,56 @@ def _crowded_anchors(suspects: DataFrame, window: int) -> np.ndarray:
 
 
 def _pieces_to_index(batch: pa.RecordBatch, window: int, is_crowded: np.ndarray) -> Batches:
-    """The bytes of the suspects that are no copies, each with its ``starts`` in its document.
+    """The batch's distinct suspects, each with its first document and its ``starts`` in that.
 
     Under a crowded anchor, each distinct window becomes a piece, and its own anchor.
     """
     data, offsets = arrays.flat_bytes(batch["text"])
-    first, n_windows = _places(batch["suspect"], offsets, window)
-    anchors = batch["suspect"].flatten().field("anchor").to_numpy()
-    wanted, doc_ids = (anchors != NO_ANCHOR) & (n_windows > 0), batch["doc_id"].to_numpy()
-
-    def row_of(positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(offsets, positions, "right") - 1
-
-    def pieces(
-        anchor: np.ndarray, positions: np.ndarray, n_starts: np.ndarray, n_bytes: np.ndarray
-    ) -> pa.RecordBatch:
-        groups = arrays.offsets_of(n_starts)
-        starts, one = positions - offsets[row_of(positions)], positions[groups[:-1]]
-        piece_bytes = data[arrays.ranges(one, n_bytes)]
+    doc_ids = batch["doc_id"].to_numpy()
+
+    def bytes_at(positions: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
+        # A few thousand at a time, as their places take eight times the room of their bytes.
+        cuts = range(2048, len(positions), 2048)
+        places = map(arrays.ranges, np.split(positions, cuts), np.split(n_bytes, cuts))
+        spelt = np.concatenate([data[some] for some in places])
+        return arrays.binary_array(spelt, arrays.offsets_of(n_bytes))
+
+    def first_held(positions: np.ndarray, n_bytes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of these strings no smaller id has, grouped by their bytes and row; and both."""
+        codes = bytes_at(positions, n_bytes).dictionary_encode().indices.to_numpy()
+        rows = np.searchsorted(offsets, positions, "right") - 1
+        first_ids = np.full(len(codes), NOBODY)
+        np.minimum.at(first_ids, codes, doc_ids[rows])
+        held = np.flatnonzero(doc_ids[rows] == first_ids[codes])
+        held = held[np.lexsort((rows[held], codes[held]))]
+        return held, codes[held], rows[held]
+
+    def pieces(anchors: np.ndarray, positions: np.ndarray, n_bytes: np.ndarray) -> pa.RecordBatch:
+        held, codes, rows = first_held(positions, n_bytes)
+        firsts, n_starts = arrays.runs(codes, rows)
+        starts, one = (positions[held] - offsets[rows]).astype(np.int32), held[firsts]
         return pa.record_batch(
             {
-                "anchor": anchor.astype(np.int32),
-                "doc_id": doc_ids[row_of(one)],
-                "starts": arrays.list_array(starts.astype(np.int32), groups),
-                "piece": arrays.binary_array(piece_bytes, arrays.offsets_of(n_bytes)),
+                **{name: batch[name].take(rows[firsts]) for name in DOCUMENT},
+                "anchor": anchors[one].astype(np.int32),
+                "starts": arrays.list_array(starts, arrays.offsets_of(n_starts)),
+                "piece": bytes_at(positions[one], n_bytes[one]),
             }
         )
 
-    whole = np.flatnonzero(wanted & ~is_crowded[anchors % CROWD_SLOTS])
-    yield pieces(anchors[whole], first[whole], np.ones_like(whole), n_windows[whole] + window - 1)
-    split = np.flatnonzero(wanted & is_crowded[anchors % CROWD_SLOTS])
+    first, n_windows = _places(batch["suspect"], offsets, window)
+    anchors, n_bytes = batch["suspect"].flatten().field("anchor").to_numpy(), n_windows + window - 1
+    is_split = is_crowded[anchors % CROWD_SLOTS]
+    whole, split = (np.flatnonzero(chosen & (n_windows > 0)) for chosen in (~is_split, is_split))
+    yield pieces(anchors[whole], first[whole], n_bytes[whole])
+    split = split[first_held(first[split], n_bytes[split])[0]]
     for some in np.split(split, arrays.runs(np.cumsum(n_windows[split]) // STRIDE)[0][1:]):
         positions = arrays.ranges(first[some], n_windows[some])
-        hashes = arrays.hash_stretches(data, positions, np.full_like(positions, window))
-        holders = doc_ids[row_of(positions)]
-        order = np.lexsort((holders, hashes))
-        firsts, lengths = arrays.runs(hashes[order])
-        order = order[holders[order] == np.repeat(holders[order[firsts]], lengths)]
-        firsts, lengths = arrays.runs(hashes[order])
-        yield pieces(hashes[order[firsts]], positions[order], lengths, np.full_like(firsts, window))
+        lengths = np.full_like(positions, window)
+        yield pieces(arrays.hash_stretches(data, positions, lengths), positions, lengths)
 
 
-def _owned_runs(pieces: pa.RecordBatch, window: int) -> pa.Table:
+def _owned_runs(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The runs of windows in these pieces for which the piece's document is the first."""
     coded, doc_ids = pieces["piece"].dictionary_encode(), pieces["doc_id"].to_numpy()
     text, offsets = arrays.flat_bytes(coded.dictionary)
@@ -252,12 +251,11 @@ def _owned_runs(pieces: pa.RecordBatch, window: int) -> pa.Table:
     piece = piece[owned[firsts]]
     shifts, starts = positions[owned[firsts]] - offsets[code[piece]], pieces["starts"].take(piece)
     run = arrays.owners_of(starts.value_lengths().to_numpy())
-    return pa.table(
+    return pa.record_batch(
         {
-            "doc_id": doc_ids[piece[run]],
+            **{name: pieces[name].take(piece[run]) for name in DOCUMENT},
             "start": (starts.flatten().to_numpy() + shifts[run]).astype(np.int32),
             "n_windows": lengths[run].astype(np.int32),
-            "anchor": np.full(len(run), NO_ANCHOR, np.int32),
         }
     )
 

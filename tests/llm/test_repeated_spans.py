@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortkit.llm import burrows_wheeler, queries, repeated_spans
+from cohortkit.llm import anchors, arrays, burrows_wheeler, queries, repeated_spans
 from cohortkit.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 from tests.support.compare import bag
@@ -69,6 +69,23 @@ def test_odd_rows_and_edges(spark):
     assert bag(removed_by_spark(spark, rows)) == bag(removed_with_a_dictionary(rows))
 
 
+def test_one_id_with_two_texts_loses_only_what_is_repeated(spark):
+    first, second = prose(40, 1), prose(40, 2)
+    rows = [(1, first), (2, first), (2, second), (2, f"{second} {first}"), (3, second)]
+    assert bag(removed_by_spark(spark, rows)) == bag(removed_with_a_dictionary(rows))
+
+
+def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
+    exact = arrays.hash_stretches
+
+    def colliding(*arguments):
+        return exact(*arguments) % np.uint64(16)
+
+    monkeypatch.setattr(anchors, "hash_stretches", colliding)
+    rows = [(n, f"{prose(30, n)} {prose(12, n % 7)}") for n in range(60)]
+    assert bag(removed_by_spark(spark, rows)) == bag(removed_with_a_dictionary(rows))
+
+
 @pytest.mark.parametrize("length", [8, 21])
 def test_crowded_anchors_are_split_without_loss(shuffling_spark, monkeypatch, length):
     monkeypatch.setattr(repeated_spans, "INDEX_BYTES", 400)
