@@ -8,7 +8,7 @@ day before they are shuffled, which lets the calendar bound a key's rows however
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +20,26 @@ DATES = ["start_date", "end_date"]
 
 
 def sweep(
-    sets: Mapping[str, DataFrame],
+    spells: DataFrame,
     key: str,
+    sets: Sequence[str],
     label: Column,
     day_counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Each key's longest runs of days with one non-null ``label``, with their dates and ``n_days``.
 
-    The label is an expression over one boolean column per set, named like it, that tells whether
-    the set holds the day. Each of ``day_counts`` counts a run's days that meet such a condition.
+    The column ``set_name`` says which of the ``sets`` each spell belongs to. The label is an
+    expression over one boolean column per set, named like it, that tells whether the set holds the
+    day. Each of ``day_counts`` counts a run's days that meet such a condition.
     """
     timeline = Window.partitionBy(key).orderBy("start_date")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = record(start_date=F.col("start_date"), change=1)
+    closes = record(start_date=F.date_add("end_date", 1), change=-1)
     stretches = (
-        append(*(_boundaries(spells, key, name) for name, spells in sets.items()))
+        stack(spells.where("start_date <= end_date"), [key, "set_name"], [opens, closes])
         .groupBy(key, "start_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sets))
+        .agg(*(F.sum(flag(F.col("set_name") == x) * F.col("change")).alias(x) for x in sets))
         .select(
             key,
             "start_date",
@@ -78,11 +82,5 @@ def difference(kept: DataFrame, removed: DataFrame, key: str = "uid") -> DataFra
 
 
 def _days_where(sets: Mapping[str, DataFrame], key: str, condition: Column) -> DataFrame:
-    return sweep(sets, key, F.when(condition, True)).select(key, *DATES)
-
-
-def _boundaries(spells: DataFrame, key: str, name: str) -> DataFrame:
-    """One more spell is open from each first day, and one fewer from the day after each last."""
-    opens = record(start_date=F.col("start_date"), **{name: 1})
-    closes = record(start_date=F.date_add("end_date", 1), **{name: -1})
-    return stack(spells.where(F.col("start_date") <= F.col("end_date")), [key], [opens, closes])
+    named = (rows.select(key, *DATES, F.lit(x).alias("set_name")) for x, rows in sets.items())
+    return sweep(append(*named), key, list(sets), F.when(condition, True)).select(key, *DATES)

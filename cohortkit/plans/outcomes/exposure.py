@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import first_case
-from cohortkit.operators.reshape import record, select_fields
+from cohortkit.operators.reshape import append, record, stack
 from cohortkit.operators.spell_sets import sweep
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.scales import HIGH
-from cohortkit.plans.service import cohort, payroll, reports
+from cohortkit.plans.service import cohort
 from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.plans.service.signals import named_parties
 from cohortkit.sources.release import Release
@@ -32,28 +32,24 @@ def time_at_risk(
     defence payroll, only after and between their spells on it. ``n_admissions`` counts the days of
     a spell on which a hospital stay began.
     """
-    identified = reports.first_identification(cohort.evidence(release, rules))
-    serving = payroll.service_spells(release["payroll"], rules)
     deaths = named_parties(release["life_events"]).where(F.col("party") == "deceased")
     stays = release["agency_records"].where(F.col("dataset") == "hospital")
+    resident = release["person_details"].select("uid", F.inline("resident_spells"))
     assessed = histories.spells(levels.records(release)).where(F.col(histories.TYPE) == "any")
-    assessed = assessed.withColumnsRenamed({"startdate": "start_date", "finishdate": "end_date"})
-
-    known_from = F.when(F.col("first_date") < first_day, first_day).otherwise(F.col("first_date"))
-    not_out_from = F.when(F.col("spell_nbr") == 1, first_day).otherwise(F.col("start_date"))
     at_level = {f"level_{level}": level for level in range(HIGH + 1)}
-    sets = {
-        "followed": _spells(identified, known_from, last_day),
-        "resident": release["person_details"].select("uid", F.inline("resident_spells")),
-        "not_out": _spells(serving, not_out_from, F.col("end_date")),
-        "dead": _spells(deaths, F.date_add("end_date", 1), last_day),
-        "admitted": _spells(stays, F.col("event_date"), F.col("event_date")),
-        **{name: assessed.where(F.col(histories.LEVEL) == n) for name, n in at_level.items()},
-    }
+    own_level = F.concat(F.lit("level_"), histories.LEVEL)
+    timeline = append(
+        _service(cohort.evidence(release, rules), F.lit(first_day), F.lit(last_day)),
+        stack(resident, ["uid"], [_spell("resident", F.col("start_date"), F.col("end_date"))]),
+        stack(deaths, ["uid"], [_spell("dead", F.date_add("end_date", 1), F.lit(last_day))]),
+        stack(stays, ["uid"], [_spell("admitted", F.col("event_date"), F.col("event_date"))]),
+        stack(assessed, ["uid"], [_spell(own_level, F.col("startdate"), F.col("finishdate"))]),
+    )
+    sets = ["followed", "not_out", "resident", "dead", "admitted", *at_level]
     at_risk = F.col("followed") & F.col("resident") & ~F.col("not_out") & ~F.col("dead")
     # In a struct, so that time without a level has a label too.
-    level = record(level=first_case((F.col(name), n) for name, n in at_level.items()))
-    spells = sweep(sets, "uid", F.when(at_risk, level), {"n_admissions": F.col("admitted")})
+    label = F.when(at_risk, record(level=first_case((F.col(x), n) for x, n in at_level.items())))
+    spells = sweep(timeline, "uid", sets, label, {"n_admissions": F.col("admitted")})
     return spells.select("uid", "start_date", "end_date", "label.level", "n_days", "n_admissions")
 
 
@@ -68,5 +64,22 @@ def admission_rates(spells: DataFrame) -> DataFrame:
     )
 
 
-def _spells(rows: DataFrame, start: Column, end: Column | date) -> DataFrame:
-    return select_fields(rows, {"uid": F.col("uid"), "start_date": start, "end_date": end})
+def _service(evidence: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """When each member is ``followed``, and ``not_out``: in a paid month, or before the first."""
+
+    def paid(month: Column, number: Column) -> Column:
+        return _spell("not_out", F.when(number == 0, first_day).otherwise(month), F.last_day(month))
+
+    paid_month = F.when(F.col("source") == cohort.PAYROLL_SOURCE, F.trunc("start_date", "month"))
+    followed = _spell("followed", F.greatest(F.col("first_date"), first_day), last_day)
+    spells = F.array_append(F.transform(F.sort_array("months"), paid), followed)
+    return (
+        evidence.where(F.isnotnull("start_date"))
+        .groupBy("uid")
+        .agg(F.min("start_date").alias("first_date"), F.collect_set(paid_month).alias("months"))
+        .select("uid", F.inline(spells))
+    )
+
+
+def _spell(name: Column | str, start: Column, end: Column) -> Column:
+    return record(set_name=name, start_date=start, end_date=end)
