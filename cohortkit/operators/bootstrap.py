@@ -25,52 +25,49 @@ WEIGHTS_PER_BLOCK = 1 << 19
 def replicate_sums(
     rows: DataFrame,
     unit: str,
-    stratum: Column,
+    strata: Sequence[str],
     values: Mapping[str, Column],
     seed: int,
     n_replicates: int = N_REPLICATES,
 ) -> DataFrame:
-    """Per ``stratum`` and ``replicate``, the weighted sum of each value; a null counts as 0.
+    """By the columns ``strata`` and ``replicate``, the weighted sum of each value.
 
-    Replicate 0 is the data as they are. Rows of one ``unit`` have the same weights in all strata.
-    Sums of whole numbers are exact below 2^53. Rows are sorted into ranges, so a large stratum is
-    split, and a task returns sums only for the few strata that it holds. That reads them twice.
+    A null counts as 0. Replicate 0 is the data as they are. Rows of one ``unit`` have the same
+    weights in all strata. Sums of whole numbers are exact below 2^53. Rows are sorted into ranges,
+    so a large stratum is split, and a task returns sums only for the few strata that it holds. That
+    reads them twice.
     """
+    keys, names = list(strata), list(values)
     drawn = rows.select(
-        F.struct(stratum.alias("value")).alias("stratum"),
-        F.xxhash64(F.lit(seed).cast("long"), unit).alias("draw"),
+        *keys,
         *(F.zeroifnull(value.cast("double")).alias(name) for name, value in values.items()),
+        F.xxhash64(F.lit(seed).cast("long"), unit).alias("draw"),
     )
-    names = list(values)
-    shares = np.cumsum([np.exp(-1) / factorial(k) for k in range(20)])
-    quantiles = np.searchsorted(shares, (np.arange(n_replicates) + 0.5) / n_replicates)
-    strides = np.array([k for k in range(1, n_replicates + 1) if gcd(k, n_replicates) == 1])
     block_rows = max(1, WEIGHTS_PER_BLOCK // n_replicates)
 
-    def block_sums(block: pa.RecordBatch) -> np.ndarray:
-        choice, first = np.divmod(block["draw"].to_numpy(), n_replicates)
-        walks = first[:, None] + np.outer(strides[choice % len(strides)], np.arange(n_replicates))
-        measured = np.array([block[name].to_numpy() for name in names])
-        weights = quantiles.astype(float)[walks % n_replicates]
-        return np.column_stack([measured.sum(axis=1), measured @ weights])
-
     def sum_by_stratum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block_sums(block: pa.RecordBatch) -> np.ndarray:
+            choice, shift = np.divmod(block["draw"].to_numpy(), n_replicates)
+            measured = np.array([block[name].to_numpy() for name in names])
+            weights = walks[choice % len(walks), shift].astype(float)
+            return np.column_stack([measured.sum(axis=1), measured @ weights])
+
+        walks, replicates = _walks(n_replicates), np.arange(n_replicates + 1, dtype=np.int32)
         for batch in batches:
-            strata = batch["stratum"].to_pylist()
-            cuts = [at for at in range(len(batch)) if at == 0 or strata[at] != strata[at - 1]]
+            seen = batch.select(keys).to_pylist()
+            cuts = [at for at in range(len(batch)) if at == 0 or seen[at] != seen[at - 1]]
             for start, end in pairwise([*cuts, len(batch)]):
                 blocks = (batch[at:end][:block_rows] for at in range(start, end, block_rows))
-                replicates = np.arange(n_replicates + 1, dtype=np.int32)
-                key = batch["stratum"].take(np.full(len(replicates), start))
-                sums = sum(map(block_sums, blocks))
-                yield pa.record_batch([key, *sums, replicates], ["stratum", *names, "replicate"])
+                stratum = (pa.repeat(batch[key][start], len(replicates)) for key in keys)
+                columns = [*stratum, *sum(map(block_sums, blocks)), replicates]
+                yield pa.record_batch(columns, [*keys, *names, "replicate"])
 
     schema = StructType(list(drawn.drop("draw").schema)).add("replicate", "integer")
     return (
-        drawn.repartitionByRange("stratum", "draw")
-        .sortWithinPartitions("stratum")
+        drawn.repartitionByRange(*keys, "draw")
+        .sortWithinPartitions(*keys, "draw")
         .mapInArrow(sum_by_stratum, schema)
-        .groupBy(F.col("stratum.value").alias("stratum"), "replicate")
+        .groupBy(*keys, "replicate")
         .agg(*(F.sum(name).alias(name) for name in names))
     )
 
@@ -91,3 +88,12 @@ def percentile_intervals(
         ends[0].alias("ci_low"),
         ends[1].alias("ci_high"),
     )
+
+
+def _walks(n: int) -> np.ndarray:
+    """By stride and start, the weights met on a walk round ``n`` quantiles of Poisson(1)."""
+    shares = np.cumsum([np.exp(-1) / factorial(k) for k in range(20)])
+    quantiles = np.searchsorted(shares, (np.arange(n) + 0.5) / n).astype(np.uint8)
+    steps = np.arange(n)
+    once = np.array([quantiles[k * steps % n] for k in range(1, n + 1) if gcd(k, n) == 1])
+    return np.lib.stride_tricks.sliding_window_view(np.tile(once, 2), n, axis=1)

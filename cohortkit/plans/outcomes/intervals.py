@@ -24,7 +24,7 @@ def recall(members: DataFrame, evidence: DataFrame, seed: int) -> DataFrame:
     """Per source that finds somebody, as ``item``: the share of the members that it finds."""
     people = materialize(members.select("uid").join(source_masks(evidence), "uid", "left"))
     found = {name: F.bit_get("source_mask", F.lit(bit)) for bit, name in enumerate(SOURCES)}
-    sums = replicate_sums(people, "uid", F.lit(0), {"size": F.lit(1), **found}, seed)
+    sums = replicate_sums(people, "uid", [], {"size": F.lit(1), **found}, seed)
     shares = (record(item=name, value=F.try_divide(name, "size")) for name in SOURCES)
     figures = percentile_intervals(stack(sums, ["replicate", "size"], shares), ["item"])
     sources = evidence.select(F.col("source").alias("item")).distinct()
@@ -42,7 +42,7 @@ def gaps(outcomes: DataFrame, years: Sequence[int], seed: int) -> DataFrame:
             values[f"{name}_n_{group}"] = share * flag(F.isnotnull(name))
             values[f"{name}_sum_{group}"] = share * F.col(name) * unit
     people = materialize(outcomes.where(F.isnotnull("age")))
-    by_age = replicate_sums(people, "uid", F.struct("ref_year", "age"), values, seed)
+    by_age = replicate_sums(people, "uid", ["ref_year", "age"], values, seed)
 
     figures = []
     for name, unit in OUTCOME_UNITS.items():
@@ -51,7 +51,7 @@ def gaps(outcomes: DataFrame, years: Sequence[int], seed: int) -> DataFrame:
         gap = F.try_divide(F.sum(excess).cast("double"), F.sum(n_former) * unit)
         figures.append(record(item=name, size=F.sum(f"{name}_n_all"), value=gap))
     replicates = (
-        by_age.groupBy("stratum.ref_year", "replicate")
+        by_age.groupBy("ref_year", "replicate")
         .agg(F.array(*figures).alias("figures"))
         .select("ref_year", "replicate", F.inline("figures"))
     )

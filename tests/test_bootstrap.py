@@ -13,9 +13,9 @@ from tests.support.compare import bag, fetch
 
 def mean_intervals(rows, seed=1, **options):
     values = {"size": F.lit(1), "total": F.col("x")}
-    sums = replicate_sums(rows, "id", F.col("sample"), values, seed, **options)
+    sums = replicate_sums(rows, "id", ["sample"], values, seed, **options)
     means = sums.withColumn("value", F.try_divide("total", "size"))
-    return percentile_intervals(means, ["stratum"])
+    return percentile_intervals(means, ["sample"])
 
 
 def assert_close_to(figure, resampled):
@@ -39,8 +39,8 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
 
 def test_each_row_gets_every_weight_as_often_as_poisson_says(spark):
     alone = spark.range(3).withColumn("x", F.lit(1))
-    sums = replicate_sums(alone, "id", F.col("id"), {"weight": F.col("x")}, 5, n_replicates=1000)
-    counts = sums.where("replicate > 0").groupBy("stratum", "weight").count().drop("stratum")
+    sums = replicate_sums(alone, "id", ["id"], {"weight": F.col("x")}, 5, n_replicates=1000)
+    counts = sums.where("replicate > 0").groupBy("id", "weight").count().drop("id")
     assert bag(counts) == bag(list(zip(range(7), [368, 368, 184, 61, 15, 3, 1])) * 3)
 
 
