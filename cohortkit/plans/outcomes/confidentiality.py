@@ -97,7 +97,7 @@ def export_with_secondary(cells: DataFrame, area: ProjectArea, min_people: int)
         "total_known": total_known,
         "twin": F.expr(IS_TWIN),
     }
-    related = protect(cells, min_people, carry=["n", "n_providers"]).withColumns(structure)
+    related = materialize(protect(cells, min_people, ["n", "n_providers"]).withColumns(structure))
     audit = materialize(
         disclosure.audited(disclosure.with_secondary(related, min_people), min_people)
         .withColumn("n_released", F.when(F.col("secondary") == 0, F.col("n_released")))

@@ -55,7 +55,7 @@ class Correction(NamedTuple):
 class PersonTables:
     """The ``tables`` of one job, derived from its facts under some ``rules``.
 
-    Every run marks the tables that it writes, and writes the table ``digests`` last. So after a
+    Every run puts its own mark on the tables and on the table of ``digests``. So after a
     stop the marks differ, and the next correction trusts no digest and regroups everyone.
     """
 
@@ -74,8 +74,9 @@ class PersonTables:
             for dependant in table.dependants:
                 store(dependant, stored)
 
-        side_by_side(self.area.spark, (partial(store, table, facts) for table in self.tables))
-        self.area.write(self.digests, bucket_digests(facts), origin, basis)
+        keep_digests = partial(self.area.write, self.digests, bucket_digests(facts), origin, basis)
+        writes = (partial(store, table, facts) for table in self.tables)
+        side_by_side(self.area.spark, [*writes, keep_digests])
         discard(facts)
 
     def correct(self, facts: DataFrame, origin: str) -> dict[str, Correction]:
@@ -102,8 +103,9 @@ class PersonTables:
             for dependant in table.dependants:
                 update(dependant, new)
 
-        side_by_side(self.area.spark, (partial(update, x, narrow(facts)) for x in self.tables))
-        self.area.write(self.digests, digests, origin, basis)
+        keep_digests = partial(self.area.write, self.digests, digests, origin, basis)
+        writes = (partial(update, table, narrow(facts)) for table in self.tables)
+        side_by_side(self.area.spark, [*writes, keep_digests])
         return corrections
 
     def _new_basis(self) -> dict:
