@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 KEY_BUCKETS = 262_144
 HOT_BUCKETS = 64
 N_SALTS = 256
+# A stream cannot be counted ahead, so all its keys are spread, over fewer salts.
+N_STREAM_SALTS = 32
 
 COPIES_PER_CHUNK = 1024
 
@@ -39,13 +41,17 @@ def salted_join(
     Rows with the commonest keys get a salt, and the facts for those keys are copied to every
     salt; all other keys join as usual. Adaptive execution cannot be relied on for this, as it
     splits no join with an aggregate by the same key. Facts small enough for Spark to broadcast
-    need no salt, and a stream cannot be counted ahead. ``how`` is ``inner`` or a left join.
+    need no salt. ``how`` is ``inner`` or a left join.
 
     Finding the commonest keys reads ``rows`` a second time, unless the facts have a column
     ``rows_per_key`` that tells them already.
     """
-    if rows.isStreaming or small_enough_to_broadcast(facts):
+    if small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
+    if rows.isStreaming:
+        copies = facts.withColumn("_salt", F.explode(F.lit(list(range(N_STREAM_SALTS)))))
+        salted = rows.withColumn("_salt", _salt(rows, N_STREAM_SALTS))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
     keys = _keys(facts, on, F.col(rows_per_key)) if rows_per_key else _keys(rows, on, 1)
     return _join_with_salt(rows, facts, on, how, keys)
 
@@ -62,6 +68,12 @@ def _bucket(on: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
 
 
+def _salt(rows: DataFrame, n_salts: int) -> Column:
+    """From content and partition: the salt parts copies of a row, yet a retry draws it again."""
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(n_salts))
+
+
 def _keys(rows: DataFrame, on: Sequence[str], weight: Column | int) -> DataFrame:
     """Each row's bucket and weight, which is positive for the left side of the join."""
     return rows.select(_bucket(on).alias("_bucket"), F.lit(weight).alias("_weight"))
@@ -81,11 +93,8 @@ def _join_with_salt(
     )
 
     def with_salt(rows: DataFrame, is_larger: Column) -> DataFrame:
-        # Content and partition: the salt parts copies of a row, yet a retry draws it again.
-        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
-        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(N_SALTS))
         salts = (
-            F.when(is_larger, F.array(drawn))
+            F.when(is_larger, F.array(_salt(rows, N_SALTS)))
             .when(~is_larger, F.sequence(F.lit(0), F.lit(N_SALTS - 1)))
             .otherwise(F.lit([0]))
         )

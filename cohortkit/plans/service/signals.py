@@ -237,7 +237,7 @@ def from_agency_contacts(
     """Accident claims, border crossings and hospital stays. ``records`` may be a stream."""
     others = (_accident_claims(rules), _border_journeys(rules))
     if records.isStreaming:
-        # A stream's join is not salted, so the rows without a text to look up go round it.
+        # A stream's join has few salts, so the rows without a text to look up go round it.
         return append(extract(records, *others), from_hospital_stays(records, lookup, rules))
     return _with_hospital_stays(records, lookup, rules, *others)
 

@@ -6,12 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit import Release
 from cohortkit.operators.medians import exact_medians
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
+from cohortkit.plans.outcomes import exposure
 from cohortkit.plans.qualifications import queries as qualifications
 from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.service import queries as service
+from cohortkit.plans.service.payroll import PAYROLL_END, PAYROLL_START
+from cohortkit.plans.service.rules import DEFAULT_RULES
+from cohortkit.sources.corrections import bucket_digests, in_buckets
 from cohortkit.sources.scratch import materialize
 from tests.support.compare import bag
 from tests.support.plans import executed_plan, largest_share
@@ -105,6 +110,31 @@ def test_chained_joins_scan_no_input_more_than_twice_without_broadcasts(cluster,
     assert max(Counter(re.findall(r"Location: \w+\(.*?\)\[(.*?)\]", plan)).values()) <= 2
 
 
+def test_a_stream_spreads_a_hot_key_over_a_lookup_too_large_to_broadcast(cluster):
+    stored = materialize(cluster.range(3000).selectExpr("0L AS k", "id"))
+    folder = stored.inputFiles()[0].rpartition("/")[0]
+    stream = cluster.readStream.schema(stored.schema).parquet(folder)
+    writer, found = salted_join(stream, cluster.range(5).toDF("k"), ["k"]).writeStream, []
+    writer.foreachBatch(lambda batch, _: found.extend([batch.count(), largest_share(batch)]))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert found[0] == 3000 and found[1] < 0.2
+
+
+def test_time_at_risk_reads_the_payroll_once_and_joins_nothing_by_person(spark, sample_dir):
+    release = Release(spark, sample_dir)
+    plan = executed_plan(exposure.time_at_risk(release, PAYROLL_START, PAYROLL_END, DEFAULT_RULES))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*employer_id", plan)) == 1
+    assert not re.search(r"Join \[uid", plan)
+
+
+def test_digests_of_a_hot_person_are_summed_before_they_move(cluster):
+    facts = cluster.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) uid", "id")
+    digests = bucket_digests(facts)
+    assert "partial_sum" in executed_plan(digests) and largest_share(digests) < 0.08
+    plan = executed_plan(in_buckets(facts, materialize(digests.select("bucket"))))
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_payroll_scan_is_filtered_and_pruned(cluster, sample_dir):
     plan = executed_plan(service.payroll_tenure(cluster, sample_dir))
     assert "EqualTo(employer_id,7600001)" in plan
