@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.flags import flag
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.reshape import append, record, stack
-from cohortkit.operators.skew import salted_join
+from cohortkit.operators.skew import N_SALTS, salted_join
 from cohortkit.sources.scratch import materialize
 
 ARC = ["tail", "head", "weight", "to_pool"]
@@ -165,6 +165,9 @@ def _contenders(arcs: DataFrame) -> DataFrame:
         known.where(is_member), nodes.selectExpr("node AS tail", "n_wanting AS room"), ["tail"]
     ).select(*ARC, F.when(~contested, F.col("tail")).alias("crowd"), "room")
     crowd = F.when(F.isnull("crowd"), F.array("tail", "head")).otherwise(F.array("crowd"))
-    ranking = Window.partitionBy(crowd, is_member).orderBy(F.desc("gain"), "tail", "head")
-    ranked = append(offers, members).withColumn("rank", F.row_number().over(ranking))
-    return ranked.where("rank <= room").select(ARC)
+    kept = append(offers, members)
+    # Each part of a crowd is thinned first, so no task has to sort the whole of it.
+    for part in (F.pmod(F.xxhash64("tail", "head"), F.lit(N_SALTS)), F.lit(0)):
+        ranking = Window.partitionBy(crowd, is_member, part).orderBy(F.desc("gain"), "tail", "head")
+        kept = kept.withColumn("rank", F.row_number().over(ranking)).where("rank <= room")
+    return kept.select(ARC)
