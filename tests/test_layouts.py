@@ -15,7 +15,7 @@ from cohortkit.plans.service.rules import DEFAULT_RULES
 from cohortkit.sources.project_area import Layout
 from tests.support.compare import bag
 from tests.support.plans import executed_plan
-from tests.test_outcomes import pay, resident
+from tests.support.rows import pay, resident
 
 BY_K = Layout(partition_by="k")
 

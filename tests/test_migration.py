@@ -16,7 +16,7 @@ from cohortkit.sources.mapping import read_mapping
 from cohortkit.sources.release import ReleaseError
 from tests.support.compare import bag
 from tests.support.releases import day
-from tests.test_outcomes import resident
+from tests.support.rows import resident
 
 MAPPING = """
 [payroll]

@@ -1,7 +1,6 @@
 """Outcomes, comparisons and protected output, on rows whose answers are worked out by hand."""
 
 import csv
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,27 +8,7 @@ import pytest
 from cohortkit.plans.outcomes import annual, confidentiality, queries
 from tests.support.compare import bag
 from tests.support.releases import day, write_release
-
-
-def resident(uid, born, since="2008-01-01", until="9999-12-31"):
-    spell = dict(start_date=day(since), end_date=day(until))
-    return dict(uid=uid, birth_year=born, sex_code=1, resident_spells=[spell])
-
-
-def pay(uid, date, gross, employer=1):
-    return dict(uid=uid, employer_id=employer, period_date=day(date), gross=Decimal(gross))
-
-
-def served(uid, until="2012-06-30"):
-    return pay(uid, until, 100, employer=7600001)
-
-
-def benefit(uid, start, end):
-    return dict(uid=uid, tier=1, serv_code="100", start_date=day(start), end_date=end and day(end))
-
-
-def died(uid, year, month=6):
-    return dict(dataset="death", deceased_uid=uid, event_year=year, event_month=month)
+from tests.support.rows import benefit, died, pay, resident, served
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from cohortkit.plans.outcomes import exposure, queries
 from tests.support.compare import bag
 from tests.support.plans import executed_plan
 from tests.support.releases import day
-from tests.test_outcomes import benefit, died, pay, resident, served
+from tests.support.rows import benefit, died, pay, resident, served
 
 SPELLS = "uid long, start_date date, end_date date"
 
