@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.flags import first_case, level_map
-from cohortkit.llm.chat_turns import SEGMENT, listed_in_order, place_turns
+from cohortkit.llm.chat_turns import SEGMENT, TURNS_PER_SEGMENT_BITS, listed_in_order, place_turns
 from cohortkit.operators.reshape import record
 
 TURN_START, CONTENT_START, TURN_END = "<turn>", "<content>", "</turn>\n"
@@ -109,12 +109,12 @@ def format_chats(
 ) -> DataFrame:
     """Format ``conv_id``, ``turn``, ``role`` and ``parts``, structs of :data:`PART_FIELDS`.
 
-    Gives a row per ``conv_id`` and ``segment`` of 256 turn numbers; a conversation is its segments
-    end to end. Beside the ``formatted`` text stand the ``loss_spans`` (the trained role's text, no
+    Gives rows of up to 256 turns; a ``conv_id`` is its rows end to end, by ``segment`` and
+    ``part``. Beside the ``formatted`` text stand the ``loss_spans`` (the trained role's text, no
     marker or placeholder), the ``attachments`` in the order of their placeholders, and the sum
     ``n_attachment_tokens``. A ``start`` counts code points of the row's text from 0.
 
-    Turns without a number come first, and those with one number go by role and content; repeated
+    Turns without a number come first, and those with one number go by role and text; repeated
     rows are all kept. Null roles, texts and lists of parts are empty, and rows without an id form
     one conversation. Texts of any length are kept whole. An empty table gives an empty one.
     """
@@ -126,23 +126,24 @@ def format_chats(
     def marker(text: Column | str) -> Column:
         return F.array(record(rendered=text, attachment=None, trains=False))
 
-    visited = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part))
+    parts, is_trained = F.coalesce("parts", F.array()), F.col("role") == trained_role
     pieces = F.concat(
         marker(F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(CONTENT_START))),
-        F.transform("content", lambda part: piece(part, F.col("role") == trained_role)),
+        F.transform("content", lambda part: piece(visitor.visit(part), is_trained)),
         marker(TURN_END),
     )
     length = F.length("rendered").cast("long")
-    so_far = Window.partitionBy(*SEGMENT).orderBy("place", "number")
+    so_far = Window.partitionBy(*SEGMENT, "part").orderBy("place", "number")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     span = F.when(F.col("trains"), record(start=F.col("start"), length=length))
     attachment = F.col("attachment").withField("start", F.col("start"))
     return (
-        place_turns(messages, visited)
+        place_turns(messages, parts, F.concat_ws("", "content.text"))
         .select(*SEGMENT, "place", F.posexplode(pieces).alias("number", "piece"))
         .select(*SEGMENT, "place", "number", "piece.*")
+        .withColumn("part", F.shiftright(F.col("place") - 1, TURNS_PER_SEGMENT_BITS))
         .withColumn("start", F.sum(length).over(so_far) - length)
-        .groupBy(SEGMENT)
+        .groupBy(*SEGMENT, "part")
         .agg(
             F.array_join(listed_in_order(F.col("rendered"), "start"), "").alias("formatted"),
             listed_in_order(span, "start").alias("loss_spans"),

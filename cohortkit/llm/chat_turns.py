@@ -29,14 +29,15 @@ def segment_keys() -> list[Column]:
     ]
 
 
-def place_turns(turns: DataFrame, content: Column) -> DataFrame:
+def place_turns(turns: DataFrame, content: Column, *ties: Column) -> DataFrame:
     """:data:`SEGMENT`, ``turn``, ``role``, ``content`` and each row's ``place`` in its segment.
 
-    Rows are ordered by turn, nulls first, then by role and content. A null role is empty.
+    Rows are ordered by turn, nulls first, then by role, any ``ties``, and content. A null role is
+    empty.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
     rows = turns.select(*segment_keys(), F.col("turn").cast("long"), role, content.alias("content"))
-    in_order = Window.partitionBy(*SEGMENT).orderBy("turn", "role", "content")
+    in_order = Window.partitionBy(*SEGMENT).orderBy("turn", "role", *ties, "content")
     return rows.withColumn("place", F.row_number().over(in_order))
 
 
@@ -52,16 +53,17 @@ def conversation_digests(
     """Per ``conversation`` of ``turns``: the SHA-256 of its segments' texts, and sums of the rest.
 
     ``separators`` names the text columns, and what stands between two segments. A digest cannot be
-    made in parts, so the texts of a conversation of several segments meet in one task. All other
+    made in parts, so the texts of a conversation that may have been cut meet in one task. All other
     conversations are digested where they lie.
     """
     long = store(
         turns.select(segment_keys())
         .groupBy("conversation")
-        .agg(F.count_distinct("segment").alias("n_segments"))
-        .where("n_segments > 1")
+        .agg(F.count("*").alias("n_rows"), (F.min("segment") < F.max("segment")).alias("is_cut"))
+        .where(F.col("is_cut") | (F.col("n_rows") > 1 << TURNS_PER_SEGMENT_BITS))
+        .drop("is_cut")
     )
-    is_long = F.isnotnull("n_segments")
+    is_long = F.isnotnull("n_rows")
     counts = [name for name in segments.columns if name not in (*SEGMENT, *separators)]
     early = {name: F.when(is_long, F.col(name)).otherwise(F.sha2(name, 256)) for name in separators}
 
@@ -70,9 +72,9 @@ def conversation_digests(
         return F.when(is_long, F.sha2(whole, 256)).otherwise(whole).alias(f"{name}_sha256")
 
     return (
-        salted_join(segments, long, ["conversation"], "left", "n_segments")
+        salted_join(segments, long, ["conversation"], "left", "n_rows")
         .withColumns(early)
-        .groupBy("conversation", "n_segments")
+        .groupBy("conversation", "n_rows")
         .agg(*map(digest, separators), *(F.sum(name).alias(name) for name in counts))
-        .drop("n_segments")
+        .drop("n_rows")
     )

@@ -11,7 +11,7 @@ from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,7 +55,8 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Re
     these, the ``gaps`` in the turn numbers and the ``illegal`` neighbours. It gives the least
     ``cost``, and an ``audit`` of the edits in order: Delete, Insert an empty turn, Keep or Rerole.
     Of equally cheap audits the one that sorts first is taken. Each repaired turn names its ``edit``
-    and its earlier ``turn``; their order is that of ``segment`` and ``position``.
+    and its earlier ``turn``; their order is that of ``segment`` and ``position``. They come
+    partitioned by :data:`SEGMENT`, so grouping by it moves no text.
 
     Turns without a number come first, and those with one number go by role and text, so a repeated
     row is a duplicate. A null text is blank, a null role is empty, and rows without an id form one
@@ -67,14 +68,17 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Re
 
 
 def _sequences(rows: DataFrame) -> DataFrame:
-    """Each segment's ``symbols`` and ``initials``, and what it holds of turn numbers."""
+    """Each segment's ``symbols`` and ``initials``, and what it holds of turn numbers.
+
+    Duplicates are not marked yet: they are the rows whose place is not among the ``originals``.
+    """
     last = F.right(F.rtrim("content", F.lit(WHITE_SPACE)), F.lit(1))
     initial = F.left("role", F.lit(1))
     initial = F.when(initial.isin(*ROLE_SYMBOLS), initial).otherwise(OTHER_ROLE)
     symbol = F.when(last == "", BLANK).when(last.isin(*SENTENCE_ENDS), initial)
     symbol = symbol.otherwise(F.upper(initial))
     segments = rows.groupBy(SEGMENT).agg(
-        listed_in_order(symbol, "place").alias("symbols"),
+        F.array_join(listed_in_order(symbol, "place"), "").alias("symbols"),
         F.array_join(listed_in_order(initial, "place"), "").alias("initials"),
         F.min("turn").alias("first_turn"),
         F.max("turn").alias("last_turn"),
@@ -87,33 +91,32 @@ def _sequences(rows: DataFrame) -> DataFrame:
         .groupBy("conversation", "first.segment")
         .agg(F.collect_list("first.place").alias("originals"))
     )
-
-    def unless_duplicate(own: Column, index: Column) -> Column:
-        stands = (own == BLANK) | F.array_contains("originals", index + 1)
-        return F.when(stands, own).otherwise(DUPLICATE)
-
-    return (
-        segments.join(originals, SEGMENT, "left")
-        .withColumn("symbols", F.array_join(F.transform("symbols", unless_duplicate), ""))
-        .drop("originals")
-    )
+    return segments.join(originals, SEGMENT, "left")
 
 
 def _with_transfer(segments: DataFrame, costs: EditCosts) -> DataFrame:
-    """Add each segment's ``transfer`` matrix."""
+    """Mark each segment's duplicates in its symbols, and add its ``transfer`` matrix."""
+
+    def marked(symbols: str, originals: list[int] | None) -> str:
+        firsts = set(originals or ())
+        places = enumerate(symbols, start=1)
+        return "".join(own if at in firsts or own == BLANK else DUPLICATE for at, own in places)
 
     def entries(matrix: edit_matrices.Matrix) -> list[tuple]:
         return [(*ends, cost, edit_matrices.spell(rope)) for ends, (cost, rope) in matrix.items()]
 
     def evaluate(batches: Batches) -> Batches:
         for batch in bounded(batches, BATCH_BYTES, "symbols"):
-            encoded = batch["symbols"].dictionary_encode()
+            sequences = pa.array(map(marked, *batch.select(replaced).to_pydict().values()))
+            encoded = sequences.dictionary_encode()
             distinct = encoded.dictionary.to_pylist()
             matrices = edit_matrices.transfer_matrices(distinct, costs)
             listed = pa.array([entries(matrices[symbols]) for symbols in distinct], TRANSFER.type)
-            yield batch.append_column(TRANSFER, listed.take(encoded.indices))
+            rest = batch.drop_columns(replaced).append_column("symbols", sequences)
+            yield rest.append_column(TRANSFER, listed.take(encoded.indices))
 
-    return segments.mapInArrow(evaluate, _extended(segments, pa.schema([TRANSFER])))
+    replaced, added = ["symbols", "originals"], pa.schema([("symbols", pa.string()), TRANSFER])
+    return segments.mapInArrow(evaluate, _extended(segments.drop(*replaced), added))
 
 
 def _plans(segments: DataFrame, costs: EditCosts) -> DataFrame:
@@ -163,7 +166,7 @@ def _edited(rows: DataFrame, plans: DataFrame) -> DataFrame:
         .select(*rows.columns, F.posexplode(letters).alias("step", "letter"))
         .select(
             "conversation.conv_id",
-            "segment",
+            *SEGMENT,
             F.struct("place", "step").alias("position"),
             F.when(edit != "insert", F.col("turn")).alias("turn"),
             F.coalesce(new_role, "role").alias("role"),

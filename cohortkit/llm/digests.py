@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import chat_format
-from cohortkit.llm.chat_turns import conversation_digests, listed_in_order
+from cohortkit.llm.chat_turns import SEGMENT, conversation_digests, listed_in_order
 from cohortkit.llm.conversation_repair import COUNTS, repair_conversations
 from cohortkit.llm.periodic_runs import find_periodic_runs
 from cohortkit.operators.reshape import record
@@ -17,7 +17,7 @@ def formatted_chat_digests(turns: DataFrame) -> DataFrame:
     chats = chat_format.format_chats(chat_format.typed_messages(turns))
     read_back = chats.select(
         _conversation(),
-        "segment",
+        F.struct("segment", "part").alias("segment"),
         chat_format.read_turns(chats["formatted"], chats["attachments"]).alias("turns"),
         chat_format.text_under_loss(chats["formatted"], chats["loss_spans"]).alias("loss"),
         F.length("formatted").alias("formatted_chars"),
@@ -46,9 +46,7 @@ def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
     """
     report, repaired = repair_conversations(turns)
     lines = listed_in_order(F.concat_ws(":", "role", "text"), "position")
-    segments = repaired.groupBy(_conversation(), "segment").agg(
-        F.array_join(lines, "\n").alias("repaired")
-    )
+    segments = repaired.groupBy(SEGMENT).agg(F.array_join(lines, "\n").alias("repaired"))
     return (
         expected.select(_conversation())
         .distinct()

@@ -97,17 +97,9 @@ def count_shards(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize rows in the shared folder, and free the shuffle files that made them at once.
-
-    Otherwise these files stay on the executors' disks until the next garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
+    """Materialize rows in the shared folder, and free the shuffle files that made them at once."""
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, compression="zstd")
-    finally:
-        settings.set(RELEASE_SHUFFLES, before)
 
 
 def store_ids(rows: DataFrame) -> DataFrame:
@@ -119,12 +111,17 @@ def store_ids(rows: DataFrame) -> DataFrame:
     return store(rows.coalesce(max(n_cores, n_partitions(rows) // TEXT_PER_ID_BYTE)))
 
 
-def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Materialize a few large rows per task, such that they join by ``key`` without moving."""
+def store_bucketed(rows: DataFrame, *keys: str, **options: str) -> DataFrame:
+    """Materialize rows such that they join by ``keys`` without moving.
+
+    Each task writes a file per bucket that it has rows for, so it should have rows for few.
+    """
     spark, name = rows.sparkSession, f"cohortkit_{uuid.uuid4().hex}"
     folder = new_folder(spark, "buckets")
     Files(spark, folder).make_temporary_folder(folder)
-    rows.write.bucketBy(n_partitions(rows), key).saveAsTable(name, "parquet", path=folder)
+    writer = rows.write.bucketBy(n_partitions(rows), *keys)
+    with _releasing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=folder, **options)
     stored = spark.table(name)
     # The plan now knows the files and their bucketing, so the catalog entry can go.
     spark.sql(f"DROP TABLE {name}")
@@ -173,5 +170,16 @@ def sum_over_tasks(
     return _unpacked(found[0].total) if found else finish(zero)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise shuffle files stay on the executors' disks until the next garbage collection."""
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def _unpacked(data: bytes) -> np.ndarray:
     return np.load(io.BytesIO(zstandard.decompress(data)))

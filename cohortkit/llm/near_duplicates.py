@@ -8,6 +8,7 @@ links that join two classes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import arrays, bag_minhash
 from cohortkit.llm.arrays import GOLDEN, Batches, bounded, list_array, mix, owners_of, runs
-from cohortkit.llm.frames import count_shards, deal, one_row_per_id, store, store_ids, texts
+from cohortkit.llm.frames import (
+    count_shards,
+    deal,
+    n_partitions,
+    one_row_per_id,
+    store,
+    store_ids,
+    texts,
+)
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.reshape import record
 from cohortkit.operators.skew import salted_join
@@ -27,6 +36,10 @@ PIVOTS_PER_BLOCK = 64
 MEMBERS_PER_SLICE = 256
 # A shingle with more holders than this is taken for shared, without a look at their classes.
 COMMON_ABOVE = 8
+# Links are far fewer than the bytes of their texts, so a task takes those of many partitions. It
+# holds so many batches of them at a time.
+PARTITIONS_PER_LINK_TASK = 1024
+LINK_BATCHES = 128
 
 SHINGLE_LISTS = (
     "shard long, doc_id array<long>, label array<long>, weight array<int>, key array<long>"
@@ -129,7 +142,7 @@ def _cells(sketches: DataFrame) -> DataFrame:
     Buckets with the same first document make one cell, so a family is not checked once per band.
     """
     members = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = store_ids(
+    shared = store(
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("cell"), F.count("*").alias("n_members"))
         .where("n_members > 1")
@@ -258,7 +271,25 @@ def _links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     )
     tiles = deal(seated, *tile).groupBy(tile)
     links = tiles.applyInArrow(lambda rows: _link_tile(rows, threshold), "a long, b long")
-    return store_ids(links.distinct())
+    n_parts = 1 + n_partitions(links) // PARTITIONS_PER_LINK_TASK
+    return store(links.distinct().coalesce(n_parts).mapInArrow(_as_stars, "a long, b long"))
+
+
+def _as_stars(batches: Batches) -> Batches:
+    """Point each label of some links straight at the smallest that they connect it with.
+
+    The classes stay the same, but chains that lie within a task need no rounds of joins any more.
+    """
+    for some in batched(batches, LINK_BATCHES):
+        links = pa.concat_batches(some)
+        labels, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
+        own = np.arange(len(labels))
+        leader = own.copy()
+        while np.diff(led := leader[ends], axis=0).any():
+            np.minimum.at(leader, led.max(axis=0), led.min(axis=0))
+            while (leader[leader] != leader).any():
+                leader = leader[leader]
+        yield pa.record_batch({"a": labels[leader], "b": labels}).filter(leader != own)
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:

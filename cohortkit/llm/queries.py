@@ -126,7 +126,7 @@ def formatted_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def repaired_turns(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The turns of each conversation after the cheapest edits that make the speakers alternate."""
-    return repair_conversations(conversations(spark, corpus_dir)).turns
+    return repair_conversations(conversations(spark, corpus_dir)).turns.drop("conversation")
 
 
 def periodic_runs(spark: SparkSession, corpus_dir: str) -> DataFrame:

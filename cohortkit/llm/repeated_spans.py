@@ -20,7 +20,8 @@ from cohortkit.llm import arrays
 from cohortkit.llm.anchors import SEED_BYTES, STRIDE, cut_pieces
 from cohortkit.llm.arrays import PARCELS, Batches
 from cohortkit.llm.burrows_wheeler import least_among_equals
-from cohortkit.llm.frames import by_shard, count_shards, store, texts
+from cohortkit.llm.frames import by_shard, count_shards, deal, store, store_bucketed, texts
+from cohortkit.sources.scratch import discard
 
 # A task holds this much text at a time, and there is one shard for as much text.
 BATCH_BYTES = 4 << 20
@@ -56,14 +57,17 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     corpus = corpus.withColumn("version", F.hash("text"))
     n_shards = count_shards(corpus, F.octet_length("text"), BATCH_BYTES, per_partition=1)
     suspects = store(_census(corpus.where(F.isnotnull("doc_id")), min_bytes, n_shards))
-    owned = store(_owned_windows(corpus, suspects, min_bytes, n_shards))
+    # The texts move this once, and stay in their buckets from then on.
+    marked = deal(corpus, *DOCUMENT).join(suspects, DOCUMENT, "left")
+    marked = store_bucketed(marked, *DOCUMENT, compression="zstd")
+    discard(suspects)
+    owned = store(_owned_windows(marked.where(F.isnotnull("suspect")), min_bytes, n_shards))
 
     def cut(batches: Batches) -> Batches:
         for batch in arrays.bounded(batches, BATCH_BYTES // 4):
             yield _cut_out(batch, min_bytes)
 
-    judged = corpus.join(suspects, DOCUMENT, "left").join(owned, DOCUMENT, "left")
-    return judged.mapInArrow(cut, RESULT_FIELDS)
+    return marked.join(owned, DOCUMENT, "left").mapInArrow(cut, RESULT_FIELDS)
 
 
 def _census(corpus: DataFrame, window: int, n_shards: int) -> DataFrame:
@@ -148,9 +152,9 @@ def _census_entries(batch: pa.RecordBatch, window: int, n_shards: int) -> pa.Rec
     return arrays.parcel(pa.record_batch(pieces), cut.anchor + scatter, n_shards)
 
 
-def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards: int) -> DataFrame:
+def _owned_windows(marked: DataFrame, window: int, n_shards: int) -> DataFrame:
     """Per document, the runs of suspect windows ``owned`` that no earlier document has."""
-    crowded = corpus.sparkSession.sparkContext.broadcast(_crowded_anchors(suspects, window))
+    crowded = marked.sparkSession.sparkContext.broadcast(_crowded_anchors(marked, window))
 
     def to_shards(batches: Batches) -> Batches:
         is_crowded = np.unpackbits(crowded.value).view(bool)
@@ -164,7 +168,7 @@ def _owned_windows(corpus: DataFrame, suspects: DataFrame, window: int, n_shards
         parts = (pieces.filter(part == number) for number in arrays.distinct(part))
         return _pack_runs(pa.concat_batches([_owned_runs(x, window) for x in parts]), n_shards)
 
-    packed = corpus.join(suspects, DOCUMENT).mapInArrow(to_shards, PARCELS)
+    packed = marked.mapInArrow(to_shards, PARCELS)
     found = by_shard(packed, n_shards).applyInArrow(judge, PARCELS)
     return _by_document(found, "owned", RUN_FIELDS, n_shards)
 

@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import chat_format
@@ -109,7 +110,7 @@ def test_hostile_odd_and_very_long_chats_read_back(shuffling_spark):
     rows = ODD_TURNS + [
         (conv_id, turn, draw.choice(["user", "assistant", "assistant", hostile()]), hostile())
         for conv_id in range(10, 150)
-        for turn in range(900 if conv_id == 10 else 4)
+        for turn in {10: range(900), 11: [None] * 600}.get(conv_id, range(4))
     ]
     assert bag(digests(shuffling_spark, rows)) == bag(expected_digests(rows))
 
@@ -121,8 +122,9 @@ def test_the_sample_reads_back_without_python_in_tasks(spark, sample_dir):
     assert not re.search("Python|Pandas|InArrow", executed_plan(result))
 
 
-def test_a_huge_conversation_is_formatted_in_bounded_rows(spark):
-    turns = spark.range(10_000).selectExpr("1 conv_id", "id turn", "'user' role", "'Hi.' text")
+@pytest.mark.parametrize("number", ["id AS turn", "0 AS turn"])
+def test_a_huge_conversation_is_formatted_in_bounded_rows(spark, number):
+    turns = spark.range(10_000).selectExpr("1 conv_id", number, "'user' role", "'Hi.' text")
     chats = format_chats(typed_messages(turns))
     n_turns = F.regexp_count("formatted", F.lit("<turn>"))
     assert chats.agg(F.max(n_turns), F.sum(n_turns)).first() == (256, 10_000)

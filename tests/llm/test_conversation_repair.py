@@ -159,6 +159,14 @@ def test_one_huge_conversation_is_spread_over_tasks(spark):
     assert largest_share(repaired) < 0.5
 
 
+def test_a_flood_of_rows_without_turn_numbers(spark):
+    turns = spark.range(100_000).selectExpr(
+        "1 AS conv_id", "NULL AS turn", "'user' AS role", "id % 50000 || '.' AS text"
+    )
+    report, repaired = repair_conversations(turns)
+    assert report.first().audit == "KDRD" * 25_000 and repaired.count() == 50_000
+
+
 def test_free_edits_are_refused():
     with pytest.raises(ValueError, match="must cost"):
         EditCosts(insert=0)

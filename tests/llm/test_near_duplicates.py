@@ -76,6 +76,17 @@ def test_large_cells_lose_no_link(shuffling_spark, monkeypatch):
     assert bag(found) == bag(classes_from_all_pairs(rows))
 
 
+def test_a_chain_whose_links_lie_in_many_tasks_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PARTITIONS_PER_LINK_TASK", 1)
+    monkeypatch.setattr(near_duplicates, "LINK_BATCHES", 1)
+    session, words = spark.newSession(), prose(400, 6).split()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    ids = random.Random(2).sample(range(1000), 40)
+    rows = [(doc_id, " ".join(words[7 * n : 7 * n + 100])) for n, doc_id in enumerate(ids)]
+    found = near_duplicate_classes(documents(session, rows))
+    assert {row.class_id for row in found.collect()} == {min(ids)}
+
+
 def test_one_row_of_each_class_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
