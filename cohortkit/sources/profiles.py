@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,25 +15,33 @@ def observed(rows: DataFrame, control_totals: bool = False) -> tuple[DataFrame,
     A profile has ``n_rows``, and by column ``n_null`` and ``control_total``. The latter is the
     exact sum of a column of integers or decimals, as text, or None if the column has no values.
     """
+    observation, (aggregates, as_profile) = Observation(), _measures(rows, control_totals)
+    return rows.observe(observation, *aggregates), lambda: as_profile(observation.get)
+
+
+def measured(rows: DataFrame) -> dict:
+    """The profile, with control totals, of rows that are not being written. This reads them."""
+    aggregates, as_profile = _measures(rows, control_totals=True)
+    return as_profile(rows.agg(*aggregates).first().asDict())
+
+
+def _measures(rows: DataFrame, control_totals: bool) -> tuple[list[Column], Callable]:
     totals: dict[str, Column] = {}
     for column in rows.schema if control_totals else ():
         if isinstance(column.dataType, IntegralType | DecimalType):
             widest = DecimalType(38, getattr(column.dataType, "scale", 0))
             totals[column.name] = F.sum(rows[column.name].cast(widest)).cast("string")
-    observation = Observation()
-    watched = rows.observe(
-        observation,
+    aggregates = [
         F.count("*").alias("n_rows"),
         F.expr(f"array({', '.join(f'count(`{name}`)' for name in rows.columns)}) AS n_values"),
         F.array(*totals.values()).alias("totals"),
-    )
+    ]
 
-    def profile() -> dict:
-        seen = observation.get
+    def as_profile(seen: Mapping) -> dict:
         return {
             "n_rows": seen["n_rows"],
             "n_null": {name: seen["n_rows"] - n for name, n in zip(rows.columns, seen["n_values"])},
             "control_total": dict(zip(totals, seen["totals"])),
         }
 
-    return watched, profile
+    return aggregates, as_profile

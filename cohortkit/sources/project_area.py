@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.operators.changes import ACTION, DELETED
+from cohortkit.operators.reshape import append
 from cohortkit.sources.buckets import read_bucketed, write_bucketed
 from cohortkit.sources.files import Files
-from cohortkit.sources.profiles import observed
+from cohortkit.sources.profiles import measured, observed
 from cohortkit.sources.scratch import new_folder
 
 # Upserts are folded into one folder when a table would otherwise span more than this many.
@@ -44,8 +45,8 @@ class Layout:
     """How a table's files are arranged, in one of two ways.
 
     ``partition_by`` names a column of integers or dates, whose values can then be read and replaced
-    singly. A table with a key to ``bucket_by`` joins by it without a shuffle; ``n_buckets`` is by
-    default the number of shuffle partitions when the table is first stored.
+    singly. A table with a key to ``bucket_by`` joins by it without a shuffle, also after upserts;
+    ``n_buckets`` is by default the number of shuffle partitions when the table is first stored.
     """
 
     partition_by: str | None = None
@@ -104,9 +105,9 @@ class ProjectArea:
         note = self._note(name)
         return note.basis if note else {}
 
-    def profile(self, name: str) -> dict | None:
-        """What was :func:`observed` as a table was written; None after a partial write."""
-        return self._required_note(name).profile
+    def profile(self, name: str) -> dict:
+        """What was :func:`observed` as a table was written. After a partial write, it is read."""
+        return self._required_note(name).profile or measured(self.read(name))
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
@@ -212,7 +213,10 @@ class ProjectArea:
         if ACTION in rows.columns:
             columns = columns.add(ACTION, "string")
             note = replace(note, with_actions=[*note.with_actions, version])
-        rows.select(columns.names).to(columns).write.parquet(self._folder(name, version))
+        rows = rows.select(columns.names).to(columns)
+        if note.layout.bucket_by:
+            rows = rows.repartition(note.layout.n_buckets, note.layout.bucket_by)
+        self._write_files(name, version, rows, note.layout)
         note = replace(note, versions=[*note.versions, version], key=list(key), profile=None)
         note = replace(note, origin=origin or note.origin, basis=basis or note.basis)
         self._commit(name, version, note)
@@ -301,12 +305,19 @@ class ProjectArea:
     def _scan(self, name: str, note: _Note) -> DataFrame:
         """All files of a table, with changes not yet resolved."""
         key, n_buckets = note.layout.bucket_by, note.layout.n_buckets
+        columns = note.columns.add(ACTION, "string") if note.key else note.columns
+
+        def buckets_of(version: int) -> DataFrame:
+            folder = self._files.canonical(self._folder(name, version))
+            rows = read_bucketed(self.spark, folder, columns, key, n_buckets)
+            return rows.withColumn("table_version", F.lit(version)).withColumnRenamed(key, "_key")
+
+        if key:
+            # Spark appends tables that are bucketed alike bucket by bucket, so no row moves. It
+            # sees the likeness only once a new name has freed the key of its table's name.
+            return append(*map(buckets_of, note.versions)).withColumnRenamed("_key", key)
         folders = [f"{self._folder(name, version)}/{x}" for x, version in note.partitions.items()]
         folders = folders or [self._folder(name, version) for version in note.versions]
-        if key and not note.key:
-            folder = self._files.canonical(folders[0])
-            return read_bucketed(self.spark, folder, note.columns, key, n_buckets)
-        columns = note.columns.add(ACTION, "string") if note.key else note.columns
         reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*folders)
 

@@ -125,15 +125,32 @@ def test_the_master_update_shuffles_only_the_spells(shuffling_spark, awkward_dir
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_key"]
 
 
-def test_a_bucketed_table_takes_upserts_and_gets_its_buckets_back(shuffling_spark, tmp_path):
+def test_a_bucketed_table_keeps_its_buckets_through_upserts(shuffling_spark, tmp_path):
     spark, area = shuffling_spark, ProjectArea(shuffling_spark, str(tmp_path))
     area.write("t", rows(spark, (1, "a"), (2, "b")), layout=Layout(bucket_by="k", n_buckets=3))
     area.upsert("t", rows(spark, (2, "x")), ["k"])
     assert bag(area.read("t")) == bag([(1, "a"), (2, "x")])
+    for wanted in ([(k, "y") for k in (None, *range(2, 20))], [(5, "y")], [(5, "y")]):
+        area.upsert("t", differences(area.read("t"), rows(spark, *wanted), ["k"]), ["k"])
+        assert bag(area.read("t")) == bag(wanted)
+        assert bag(area.read("t").where("k = 5")) == bag([(5, "y")])
+        assert "Exchange" not in executed_plan(area.read("t").groupBy("k").count())
     area.compact("t")
     assert "Exchange" not in executed_plan(area.read("t").groupBy("k").count())
 
 
+def test_a_profile_follows_partial_writes(spark, area):
+    area.write("t", rows(spark, (1, "a"), (2, "b")))
+    area.upsert("t", differences(area.read("t"), rows(spark, (2, None), (7, "c")), ["k"]), ["k"])
+    expected = {"n_rows": 2, "n_null": {"k": 0, "v": 1}, "control_total": {"k": "9"}}
+    assert area.profile("t") == expected
+    area.upsert("t", differences(area.read("t"), rows(spark), ["k"]), ["k"])
+    assert area.profile("t")["n_rows"] == 0
+    area.write("t", rows(spark))
+    area.upsert("t", rows(spark), ["k"])
+    assert area.profile("t")["n_rows"] == 0
+
+
 @pytest.mark.parametrize("layout", [Layout(), BY_K, Layout(bucket_by="k")])
 def test_a_write_keeps_its_profile_from_a_single_pass(spark, area, layout):
     n_computed = spark.sparkContext.accumulator(0)
