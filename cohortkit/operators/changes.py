@@ -40,17 +40,19 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that turn ``old`` into ``new``, both unique by ``key``, each with its action.
 
-    A deleted row keeps its old values. Null equals null, in the key as in the values.
+    A deleted row keeps its old values. Null equals null, in the key as in the values. Columns that
+    only ``old`` has are not compared: they keep their values, and are null in an inserted row.
     """
     before, after = F.col("before"), F.col("after")
     identity, whole_row = F.struct(*key).alias("key"), F.struct(*new.columns)
     action = F.when(before.isNull(), INSERTED).when(after.isNull(), DELETED).otherwise(UPDATED)
+    others = F.struct(*(name for name in old.columns if name not in new.columns)).alias("others")
     return (
-        old.select(identity, whole_row.alias("before"))
+        old.select(identity, whole_row.alias("before"), others)
         .join(new.select(identity, whole_row.alias("after")), "key", "full")
         .where(~before.eqNullSafe(after))
-        .select(F.coalesce(after, before).alias("row"), action.alias(ACTION))
-        .select("row.*", ACTION)
+        .select(F.coalesce(after, before).alias("row"), "others", action.alias(ACTION))
+        .select("row.*", "others.*", ACTION)
     )
 
 

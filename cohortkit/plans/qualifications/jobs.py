@@ -1,10 +1,15 @@
-"""Put qualification bands onto the stored person-by-quarter master table."""
+"""Put qualification bands onto the stored person-by-quarter master table, and keep them right."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from cohortkit.operators.concurrency import side_by_side
+from cohortkit.operators.reshape import append
 from cohortkit.plans.qualifications import awards, highest
+from cohortkit.sources.corrections import Correction, PersonTables, Table
 from cohortkit.sources.project_area import Layout, ProjectArea
 from cohortkit.sources.release import Release
 from cohortkit.sources.scratch import materialize
@@ -15,6 +20,7 @@ SPELLS_TABLE = "highest_qual"
 PROVIDERS_TABLE = "qual_level_ent"
 MASTER_TABLE = "master_table"
 TABLES = (SPELLS_TABLE, PROVIDERS_TABLE, MASTER_TABLE)
+DIGESTS_TABLE = f"{MASTER_TABLE}/_digests"
 QUARTER_SPELLS_VIEW = "qualification_quarters"
 BY_PERSON = Layout(bucket_by="uid")
 
@@ -28,26 +34,65 @@ def update_master(release: Release, area: ProjectArea) -> DataFrame:
     """
     # The bare copy gets an origin of its own, so that it never passes for the finished table.
     origin, bare_copy = release.stamp(INPUTS), release.stamp(["person_quarters"])
-    basis = {"quarters": bare_copy}
-    if not area.has(MASTER_TABLE) or area.basis(MASTER_TABLE) not in ({}, basis):
-        area.write(MASTER_TABLE, release["person_quarters"], bare_copy, basis, BY_PERSON)
+    tables, quarters = _tables(release, area), release["person_quarters"]
+    copied_from = area.basis(MASTER_TABLE).get("quarters", bare_copy)
+    if not area.has(MASTER_TABLE) or copied_from != bare_copy:
+        area.write(MASTER_TABLE, quarters, bare_copy, tables.new_basis(), BY_PERSON)
+    basis = tables.new_basis()
     all_awards = materialize(highest.first_awards(awards.from_all_sources(release)))
-    spells = area.write(SPELLS_TABLE, highest.spells(all_awards), origin)
+    spells = area.write(SPELLS_TABLE, highest.spells(all_awards), origin, basis)
     banded = highest.with_bands(area.read(MASTER_TABLE), spells)
     master = area.write(MASTER_TABLE, banded, origin, basis, BY_PERSON)
-    providers = highest.provider_spells(all_awards, spells)
-    area.write(PROVIDERS_TABLE, highest.providers_by_quarter(master, providers), origin)
+    providers = highest.providers_by_quarter(master, highest.provider_spells(all_awards, spells))
+    facts = append(all_awards, master.select([x for x in quarters.columns if x in master.columns]))
+    last_writes = [
+        partial(area.write, PROVIDERS_TABLE, providers, origin, basis),
+        partial(tables.keep_digests, facts, origin, basis),
+    ]
+    side_by_side(area.spark, last_writes)
     publish_views(area)
     return master
 
 
+def correct_tables(release: Release, area: ProjectArea) -> dict[str, Correction]:
+    """Carry added, corrected and withdrawn awards and quarters into the three stored tables.
+
+    Unlike :func:`update_master` this writes only the rows that change, and keeps the columns of
+    other jobs from one release to the next.
+    """
+    all_awards = highest.first_awards(awards.from_all_sources(release))
+    facts = append(all_awards, release["person_quarters"])
+    return _tables(release, area).correct(facts, release.stamp(INPUTS))
+
+
 def store_spells(release: Release, area: ProjectArea) -> None:
     """Store the spells alone, and leave the master table as it is."""
-    area.write(
-        SPELLS_TABLE, highest.spells(awards.from_all_sources(release)), release.stamp(INPUTS)
-    )
+    spells = highest.spells(awards.from_all_sources(release))
+    area.write(SPELLS_TABLE, spells, release.stamp(INPUTS), _tables(release, area).new_basis())
 
 
 def publish_views(area: ProjectArea) -> None:
     """The stored spells, aligned to calendar quarters."""
     area.publish(SPELLS_TABLE, {QUARTER_SPELLS_VIEW: highest.QUARTER_SPELLS})
+
+
+def _tables(release: Release, area: ProjectArea) -> PersonTables:
+    """A person's facts are their first awards, which are dated, and their quarters."""
+
+    def quarters(facts: DataFrame) -> DataFrame:
+        return facts.where("event_date IS NULL").select(release["person_quarters"].columns)
+
+    def banded(facts: DataFrame) -> DataFrame:
+        return highest.with_bands(quarters(facts), highest.spells(facts))
+
+    def providers(facts: DataFrame) -> DataFrame:
+        awarding = highest.provider_spells(facts, highest.spells(facts))
+        return highest.providers_by_quarter(quarters(facts), awarding)
+
+    tables = [
+        Table(SPELLS_TABLE, ("uid", awards.LEVEL), highest.spells),
+        Table(PROVIDERS_TABLE, ("uid", "entity_1", "quarter_start"), providers),
+        Table(MASTER_TABLE, ("uid", "quarter_start"), banded),
+    ]
+    notes = {"quarters": release.stamp(["person_quarters"])}
+    return PersonTables(area, DIGESTS_TABLE, tables, notes=notes)

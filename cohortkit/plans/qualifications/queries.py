@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.plans.qualifications import awards, highest, jobs
 from cohortkit.plans.service.payroll import employment_dates
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.corrections import effects
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -44,6 +45,17 @@ def qualification_master_update(
     return jobs.update_master(Release(spark, release_dir), ProjectArea(spark, output_dir, database))
 
 
+def apply_qualification_corrections(
+    spark: SparkSession, release_dir: str, output_dir: str, database: str | None = None
+) -> DataFrame:
+    """Carry corrected, withdrawn and added awards and quarters into the stored master table.
+
+    Its two side tables are corrected with it. The result shows what happened to whom in each.
+    """
+    release, area = Release(spark, release_dir), ProjectArea(spark, output_dir, database)
+    return effects(jobs.correct_tables(release, area))
+
+
 def census_award_proxy_dates(spark: SparkSession, release_dir: str) -> DataFrame:
     """Census qualifications, those from school dated to the December of the eighteenth year."""
     release = Release(spark, release_dir)

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.changes import effect_by_person
 from cohortkit.operators.concurrency import side_by_side
 from cohortkit.operators.reshape import append
 from cohortkit.plans.disability import jobs as disability
@@ -19,6 +18,7 @@ from cohortkit.plans.roll import jobs as roll
 from cohortkit.plans.service import cohort
 from cohortkit.plans.service import jobs as service
 from cohortkit.plans.service.rules import DEFAULT_RULES, ServiceRules
+from cohortkit.sources.corrections import effects
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
 
@@ -86,11 +86,7 @@ def apply_corrections(
             partial(disability.correct_tables, release, area),
         ],
     )
-    effects = (
-        effect_by_person(*correction).select(F.lit(name).alias("table_name"), "*")
-        for name, correction in (cohort_side | disability_side).items()
-    )
-    return append(*effects)
+    return effects(cohort_side | disability_side)
 
 
 def table_counts(area: ProjectArea, tables: Sequence[str]) -> DataFrame:

@@ -10,16 +10,17 @@ differ are regrouped, and only the rows that then differ are written.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.changes import ACTION, differences
+from cohortkit.operators.changes import ACTION, differences, effect_by_person
 from cohortkit.operators.concurrency import side_by_side
+from cohortkit.operators.reshape import append
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.scratch import discard, materialize
 
@@ -56,17 +57,19 @@ class PersonTables:
     """The ``tables`` of one job, derived from its facts under some ``rules``.
 
     Every run puts its own mark on the tables and on the table of ``digests``. So after a
-    stop the marks differ, and the next correction trusts no digest and regroups everyone.
+    stop the marks differ, and the next correction trusts no digest and regroups everyone. Any
+    ``notes`` of the job's own are kept with the mark.
     """
 
     area: ProjectArea
     digests: str
     tables: Sequence[Table]
     rules: object = None
+    notes: Mapping[str, str] = field(default_factory=dict)
 
     def build(self, facts: DataFrame, origin: str, control_totals: bool = False) -> None:
         """Store all tables in full, with ``control_totals`` in their profiles if asked."""
-        facts, basis = materialize(facts), self._new_basis()
+        facts, basis = materialize(facts), self.new_basis()
 
         def store(table: Table, source: DataFrame) -> None:
             rows = table.derive(source)
@@ -74,18 +77,21 @@ class PersonTables:
             for dependant in table.dependants:
                 store(dependant, stored)
 
-        keep_digests = partial(self.area.write, self.digests, bucket_digests(facts), origin, basis)
+        keep_digests = partial(self.keep_digests, facts, origin, basis)
         writes = (partial(store, table, facts) for table in self.tables)
         side_by_side(self.area.spark, [*writes, keep_digests])
         discard(facts)
 
     def correct(self, facts: DataFrame, origin: str) -> dict[str, Correction]:
-        """Make the stored tables equal to a full build. Those of other rules are refused."""
+        """Make the stored tables equal to a full build. Those of other rules are refused.
+
+        Columns that other jobs have added to a table stay as they are, and are null in new rows.
+        """
         before = {name: self.area.read(name) for table in self.tables for name in table.names()}
         marks = [self.area.basis(name) for name in before]
         if any(mark.get("rules", repr(self.rules)) != repr(self.rules) for mark in marks):
             raise ValueError(f"{', '.join(before)} were built under other rules; build them anew")
-        facts, basis = materialize(facts), self._new_basis()
+        facts, basis = materialize(facts), self.new_basis()
         digests, changed = bucket_digests(facts), None
         if all(mark and mark == self.area.basis(self.digests) for mark in marks):
             differing = differences(self.area.read(self.digests), digests, ["bucket"])
@@ -108,14 +114,28 @@ class PersonTables:
         side_by_side(self.area.spark, [*writes, keep_digests])
         return corrections
 
-    def _new_basis(self) -> dict:
-        return {"rules": repr(self.rules), "run": uuid.uuid4().hex}
+    def new_basis(self) -> dict:
+        """The mark of a new run, which a job that writes the tables itself puts on all of them."""
+        return {**self.notes, "rules": repr(self.rules), "run": uuid.uuid4().hex}
+
+    def keep_digests(self, facts: DataFrame, origin: str, basis: dict) -> None:
+        """Record the facts from which the tables with this mark are derived."""
+        self.area.write(self.digests, bucket_digests(facts), origin, basis)
 
     def _confirmed(self, name: str, rows: DataFrame, origin: str) -> Correction:
         self.area.confirm(name, origin)
         return Correction(rows, rows.limit(0).withColumn(ACTION, F.lit(None).cast("string")))
 
 
+def effects(corrections: Mapping[str, Correction]) -> DataFrame:
+    """Per table and person in it before or after: their numbers of rows, and what happened."""
+    by_table = (
+        effect_by_person(*correction).select(F.lit(name).alias("table_name"), "*")
+        for name, correction in sorted(corrections.items())
+    )
+    return append(*by_table)
+
+
 def person_bucket() -> Column:
     """The bucket of a row's ``uid``."""
     return F.pmod(F.xxhash64("uid"), F.lit(N_BUCKETS))
