@@ -24,6 +24,7 @@ from cohortkit.plans.outcomes import (
     trajectories,
 )
 from cohortkit.plans.outcomes.confidentiality import export, export_with_secondary, true_counts
+from cohortkit.plans.outcomes.editions import export_edition
 from cohortkit.plans.outcomes.survival import MORTALITY_YEARS
 from cohortkit.plans.qualifications import awards
 from cohortkit.plans.roll import linkage
@@ -201,6 +202,23 @@ def secondary_suppression(
     return export_with_secondary(true_counts(release, seed, rules), area, min_people)
 
 
+def revised_output_release(
+    spark: SparkSession,
+    release_dir: str,
+    output_dir: str,
+    seed: int,
+    min_people: int = 6,
+    rules: ServiceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the next edition of the protected counts, hiding small changes since earlier ones.
+
+    Use it for every edition, the first included, with one area and one secret ``seed``. The result
+    has the true counts, and is itself not for release.
+    """
+    release, area = open_project(spark, release_dir, output_dir)
+    return export_edition(true_counts(release, seed, rules), area, min_people)
+
+
 def time_at_risk_build(
     spark: SparkSession,
     release_dir: str,

@@ -7,7 +7,9 @@ from cohortkit.plans.qualifications.sql import (
     QUALIFICATION_AWARDS,
     QUALIFICATION_PROVIDER_ENTITIES,
 )
+from cohortkit.plans.roll.sql import ROLL_SUMMARY_TABLES
 from cohortkit.plans.service.sql import (
+    COHORT_DEMOGRAPHIC_TABLES,
     COHORT_FIRST_IDENTIFICATION,
     LIFE_EVENT_PARTIES,
     PAYROLL_SERVICE_SPELLS,
@@ -50,6 +52,21 @@ FROM banded LEFT JOIN ({QUALIFICATION_PROVIDER_ENTITIES}) USING (uid, quarter_st
 GROUP BY quarter_start, cohort_group, band
 """
 
+REPORT_CELLS = f"""
+SELECT * EXCLUDE n_providers,
+       CASE WHEN n < 6 THEN 'few people' WHEN n_providers = 1 THEN 'one provider' END AS suppression
+FROM (SELECT 'cohort_demographic_tables' AS report, ref_year::VARCHAR AS section, col1, val1, n,
+             NULL AS n_providers
+      FROM ({COHORT_DEMOGRAPHIC_TABLES})
+      UNION ALL
+      SELECT 'roll_summary_report', res_pop_2021::VARCHAR, col1, val1, n, NULL
+      FROM ({ROLL_SUMMARY_TABLES})
+      UNION ALL
+      SELECT 'qualification_cohort_comparison', quarter_start::VARCHAR, cohort_group, band,
+             n_people, n_providers
+      FROM ({QUALIFICATION_COHORT_COMPARISON}))
+"""
+
 ANALYSIS_TABLE = f"""
 WITH quarters AS (SELECT *, {QUARTER_END} AS day FROM person_quarters)
 SELECT q.uid, quarter_start, (cohort.uid IS NOT NULL)::INT AS identified,
