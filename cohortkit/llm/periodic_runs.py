@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortkit.llm.arrays import Batches, bounded
+from cohortkit.llm.arrays import Batches, bounded, offsets_of, owners_of
 from cohortkit.llm.frames import texts
-from cohortkit.llm.suffix_tree import SuffixTree
+from cohortkit.llm.suffix_tree import SuffixForest
 
-BATCH_BYTES = 1 << 19
+# The trees of this much text fit a processor's cache.
+BATCH_BYTES = 1 << 17
+
+Run = tuple[int, int, int]
 
 RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 SCHEMA = pa.schema(
@@ -44,48 +47,62 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     def find(batches: Batches) -> Batches:
         for batch in bounded(batches, BATCH_BYTES):
             split = [text.split() for text in batch["text"].cast(pa.binary()).to_pylist()]
-            found = [runs_of(words, min_length) for words in split]
+            found = runs_of(split, min_length)
             n_words, collapsed = list(map(len, split)), list(map(_collapse, split, found))
             yield pa.record_batch([batch["doc_id"], n_words, found, collapsed], SCHEMA)
 
     return texts(docs).mapInArrow(find, from_arrow_schema(SCHEMA))
 
 
-def runs_of(words: Sequence[Hashable], min_length: int) -> list[tuple[int, int, int]]:
-    """The start, length and period of each run, by start and then period."""
+def runs_of(documents: Sequence[Sequence[Hashable]], min_length: int) -> list[list[Run]]:
+    """For each list of words: the start, length and period of its runs, by start and period."""
     # Each word is known by the position at which it first occurs.
-    symbols = list(map({}.setdefault, words, count()))
-    forward, backward = SuffixTree(symbols), SuffixTree(symbols[::-1], in_order=False)
-    root, end = _lyndon_roots(forward.visits[:-1])
-    period = end - root
-    before = backward.common_extension(len(symbols) - root, len(symbols) - end)
+    symbols = [list(map({}.setdefault, words, count())) for words in documents]
+    forward = SuffixForest(symbols)
+    backward = SuffixForest([sequence[::-1] for sequence in symbols], in_order=False)
+    sizes = np.array(list(map(len, symbols))) + 1
+    offsets = offsets_of(sizes)
+    root, end = _lyndon_roots(forward.visits, offsets[1:] - 1)
+    document, period = owners_of(sizes)[root], end - root
+    mirror = (offsets[:-1] + offsets[1:] - 1)[document]
+    before = backward.common_extension(mirror - root, mirror - end)
     length = before + period + forward.common_extension(root, end)
-    extended = np.column_stack([root - before, length, period])
-    found = set(map(tuple, extended[length >= np.maximum(min_length, 2 * period)].tolist()))
-    return sorted(found, key=lambda run: (run[0], run[2]))
+
+    is_run = np.flatnonzero(length >= np.maximum(min_length, 2 * period))
+    columns = (document, root - before - offsets[document], period, length)
+    found = [[] for _ in documents]
+    for number, start, step, n_words in sorted(set(zip(*(x[is_run].tolist() for x in columns)))):
+        found[number].append((start, n_words, step))
+    return found
 
 
-def _lyndon_roots(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lyndon_roots(ranks: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the longest Lyndon word at each position, under both orders.
 
-    It ends where the next smaller suffix starts. One that reaches the end of the text is left out,
-    as a run there holds an earlier root too.
+    It ends where the next smaller suffix starts, which under one order is the very next. One that
+    reaches the end of its text is left out, as a run there holds an earlier root too.
     """
-    n, ends = len(ranks), []
-    for order in (ranks, ranks.max(initial=0) - ranks):
-        order, smaller = [*order.tolist(), -1], [n] * n
-        for start in reversed(range(n)):
-            end, rank = start + 1, order[start]
-            while order[end] > rank:
+    is_word = np.ones(len(ranks), bool)
+    is_word[text_ends] = False
+    falling, rising = (np.where(is_word, ranks, stop).tolist() for stop in (-1, ranks.max() + 1))
+    smaller = list(range(1, len(ranks)))
+    larger, farther = smaller.copy(), smaller.copy()
+    for start in reversed(range(len(smaller))):
+        end, rank = start + 1, falling[start]
+        if falling[end] > rank:
+            while falling[end] > rank:
                 end = smaller[end]
-            smaller[start] = end
-        ends += smaller
-    ends = np.fromiter(ends, np.int64, 2 * n)
-    inside = np.flatnonzero(ends < n)
-    return inside % max(n, 1), ends[inside]
+            smaller[start] = farther[start] = end
+        else:
+            while rising[end] < rank:
+                end = larger[end]
+            larger[start] = farther[start] = end
+    starts = np.flatnonzero(is_word)
+    ends = np.concatenate([starts + 1, np.fromiter(farther, np.int64, len(farther))[starts]])
+    return np.tile(starts, 2)[is_word[ends]], ends[is_word[ends]]
 
 
-def _collapse(words: list[bytes], runs: list[tuple[int, int, int]]) -> bytes:
+def _collapse(words: list[bytes], runs: list[Run]) -> bytes:
     if not runs:
         return b" ".join(words)
     kept = np.ones(len(words), bool)

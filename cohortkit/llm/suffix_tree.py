@@ -1,6 +1,6 @@
-"""Longest common extensions in constant time, from a suffix tree.
+"""Longest common extensions in constant time, from suffix trees.
 
-The tree is built online (Ukkonen, "On-line construction of suffix trees", 1995). Two suffixes agree
+A tree is built online (Ukkonen, "On-line construction of suffix trees", 1995). Two suffixes agree
 for as long as the path to their lowest common ancestor, and that ancestor is the shallowest node
 that an Euler tour passes between their leaves (Bender and Farach-Colton, "The LCA problem
 revisited", 2000).
@@ -17,21 +17,22 @@ import numpy as np
 END = -1
 
 
-class SuffixTree:
-    """The suffix tree of a sequence of integers from 0 up.
+class SuffixForest:
+    """A suffix tree for each of one or more sequences of integers from 0 up, toured in one go.
 
-    Inner nodes are numbered from the root, 0. The leaf of the suffix at ``i`` is ``~i``.
-    ``visits[i]`` is when the tour reaches that leaf. If the tour is ``in_order``, that
-    sorts the suffixes.
+    Positions count through the sequences end to end, each followed by :data:`END`. Inner nodes are
+    numbered from 0, which has the trees' roots below it. The leaf of the suffix at ``i`` is ``~i``.
+    ``visits[i]`` is when the tour reaches that leaf. If the tour is ``in_order``, that sorts the
+    suffixes of each sequence.
     """
 
-    def __init__(self, symbols: Sequence[int], in_order: bool = True) -> None:
-        text = [*symbols, END]
-        tour, self.visits = _euler_tour(*_grow(text), in_order)
-        self._least = _sparse_table(tour.astype(np.min_scalar_type(len(text))))
+    def __init__(self, sequences: Sequence[Sequence[int]], in_order: bool = True) -> None:
+        tour, self.visits = _euler_tour(*_grow(sequences), in_order)
+        longest = max(map(len, sequences)) + 1
+        self._least = _sparse_table(tour.astype(np.min_scalar_type(longest)), 2 * longest)
 
     def common_extension(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """For pairs of different positions, how many symbols agree from there on."""
+        """For pairs of different positions in one sequence, how many symbols agree from there."""
         one, other = self.visits[first], self.visits[second]
         start, end = np.minimum(one, other), np.maximum(one, other)
         level = np.frexp(end - start)[1] - 1
@@ -39,69 +40,90 @@ class SuffixTree:
         return depths.astype(np.int64)
 
 
-def _grow(text: list[int]) -> tuple[list[dict[int, int]], list[int]]:
+def _grow(sequences: Sequence[Sequence[int]]) -> tuple[list[dict[int, int]], list[int]]:
     """Each inner node's children by first symbol, and the length of its path.
 
     No edge label is stored: a node's path is spelt from ``starts[node]``, a leaf's from its suffix.
     """
-    children, depths, starts, links = [{}], [0], [0], [0]
-    node = suffix = 0
-    for position, symbol in enumerate(text):
-        unlinked = 0
-        while suffix <= position:
-            below, first = children[node], text[suffix + depths[node]]
-            child = below.get(first)
-            if child is None:
-                below[first], parent = ~suffix, node
+    children, depths, starts, links, text = [{}], [0], [0], [0], []
+    for number, symbols in enumerate(sequences):
+        root = node = children[0][number] = len(children)
+        below_root, suffix = {}, len(text)
+        for column, value in ((children, below_root), (depths, 0), (starts, 0), (links, root)):
+            column.append(value)
+        text += [*symbols, END]
+        for position, symbol in enumerate(text[suffix:], suffix):
+            unlinked = 0
+            while suffix < position:
+                below, first = children[node], text[suffix + depths[node]]
+                child = below.get(first)
+                if child is None:
+                    below[first], parent = ~suffix, node
+                else:
+                    matched = position - suffix
+                    if child > 0 and depths[child] <= matched:
+                        node = child
+                        continue
+                    expected = text[(starts[child] if child > 0 else ~child) + matched]
+                    if expected == symbol:
+                        if unlinked:
+                            links[unlinked] = node
+                        break
+                    below[first] = parent = len(children)
+                    children.append({expected: child, symbol: ~suffix})
+                    depths.append(matched)
+                    starts.append(suffix)
+                    links.append(root)
+                if unlinked:
+                    links[unlinked] = parent
+                unlinked = 0 if parent == node else parent
+                suffix += 1
+                node = links[node]
             else:
-                matched = position - suffix
-                if child > 0 and depths[child] <= matched:
-                    node = child
-                    continue
-                expected = text[(starts[child] if child > 0 else ~child) + matched]
-                if expected == symbol:
-                    if unlinked:
-                        links[unlinked] = node
-                    break
-                below[first] = parent = len(children)
-                children.append({expected: child, symbol: ~suffix})
-                depths.append(matched)
-                starts.append(suffix)
-                links.append(0)
-            if unlinked:
-                links[unlinked] = parent
-            unlinked = 0 if parent == node else parent
-            suffix += 1
-            node = links[node]
+                # The last suffix is the symbol alone, and hangs from the root.
+                if symbol not in below_root:
+                    below_root[symbol] = ~suffix
+                    suffix += 1
     return children, depths
 
 
 def _euler_tour(
     children: list[dict[int, int]], depths: list[int], in_order: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Walk round the tree: the path length where each step down starts, and when each leaf is met.
+    """Walk round all nodes: the path length where each step down starts, and when each leaf is met.
 
-    Steps up are not noted, since the next step down starts where they end.
+    Steps up are not noted, since the next step down starts where they end. A node is met after its
+    parent and the subtrees of its elder siblings, so only the inner nodes are walked one by one.
     """
-    reached, pending = [], [0]
-    while pending:
-        node = pending.pop()
-        reached.append(node)
-        if node >= 0:
-            below = children[node]
-            pending += map(below.get, sorted(below, reverse=True)) if in_order else below.values()
+    n_inner, n_below, lengths = len(children), list(map(len, children)), np.array(depths)
+    parents = np.repeat(np.arange(n_inner), n_children := np.array(n_below))
+    offspring = np.fromiter(chain.from_iterable(map(dict.values, children)), np.int64, len(parents))
+    if in_order:
+        symbols = np.fromiter(chain.from_iterable(children), np.int64, len(parents))
+        offspring = offspring[np.argsort(parents * (symbols.max() + 2) + symbols, kind="stable")]
     # Leaves have negative numbers, and so lie at the far end of these arrays.
-    above, times = np.empty((2, len(reached)), np.int64)
-    offspring = np.fromiter(chain.from_iterable(map(dict.values, children)), np.int64)
-    above[offspring] = np.repeat(depths, list(map(len, children)))
-    order = np.fromiter(reached, np.int64, len(reached))
-    times[order] = np.arange(len(order))
-    return above[order[1:]], times[: len(children) - 1 : -1]
-
-
-def _sparse_table(values: np.ndarray) -> np.ndarray:
+    parent, size, time = np.ones((3, len(offspring) + 1), np.int64)
+    parent[offspring] = parents
+    downwards = np.argsort(lengths, kind="stable")[1:]
+    nodes, nodes_above = downwards.tolist(), parent[downwards].tolist()
+    for node, above in zip(reversed(nodes), reversed(nodes_above)):
+        n_below[above] += n_below[node]
+    size[:n_inner] += n_below
+
+    before = np.cumsum(sizes := size[offspring]) - sizes
+    time[offspring] = delays = 1 + before - before[np.cumsum(n_children) - n_children][parents]
+    reached = [0, *time[1:n_inner].tolist()]
+    for node, above in zip(nodes, nodes_above):
+        reached[node] += reached[above]
+    time[offspring] = met = delays + np.array(reached)[parents]
+    tour = np.empty_like(offspring)
+    tour[met - 1] = lengths[parents]
+    return tour, time[: n_inner - 1 : -1].copy()
+
+
+def _sparse_table(values: np.ndarray, widest: int) -> np.ndarray:
     """Row ``k`` holds the least of the ``2**k`` values from each place that has so many."""
-    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+    table = np.empty((min(len(values), widest).bit_length(), len(values)), values.dtype)
     table[0] = values
     for level, above in enumerate(table[:-1]):
         half = 1 << level

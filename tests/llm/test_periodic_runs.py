@@ -7,12 +7,12 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortkit.llm.digests import periodic_run_digests
 from cohortkit.llm.periodic_runs import find_periodic_runs, runs_of
-from cohortkit.llm.suffix_tree import SuffixTree
+from cohortkit.llm.suffix_tree import SuffixForest
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support.compare import bag
 from tests.support.plans import executed_plan
@@ -58,31 +58,38 @@ def with_loops(seed):
     return "".join(word + draw.choice([" ", "\n", "\t \r"]) for word in pieces)
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=40))
-def test_the_tree_orders_suffixes_and_measures_their_common_extensions(symbols):
-    tree, positions = SuffixTree(symbols), range(len(symbols) + 1)
-    assert np.argsort(tree.visits).tolist() == sorted(positions, key=lambda at: symbols[at:])
-    pairs = [(a, b) for a in positions for b in positions if a != b]
-    expected = [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in pairs]
-    assert tree.common_extension(*np.array(pairs).T).tolist() == expected
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=40), min_size=1, max_size=3))
+@settings(deadline=None, database=None)
+def test_the_trees_order_suffixes_and_measure_their_common_extensions(sequences):
+    ordered, unordered, offset = SuffixForest(sequences), SuffixForest(sequences, False), 0
+    for symbols in sequences:
+        positions = range(len(symbols) + 1)
+        visits = ordered.visits[offset : offset + len(positions)]
+        assert np.argsort(visits).tolist() == sorted(positions, key=lambda at: symbols[at:])
+        pairs = [(a, b) for a in positions for b in positions if a != b]
+        expected = [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in pairs]
+        for forest in (ordered, unordered):
+            assert forest.common_extension(*offset + np.array(pairs).T).tolist() == expected
+        offset += len(positions)
 
 
-def test_every_short_sequence_of_two_or_three_words():
+def test_every_short_sequence_of_two_or_three_words_alone_and_together():
     for letters, longest in [("ab", 11), ("abc", 6)]:
-        for n in range(longest + 1):
-            for words in product(letters, repeat=n):
-                assert runs_of(words, 2) == runs_by_trying_every_period(words, 2)
+        texts = [words for n in range(longest + 1) for words in product(letters, repeat=n)]
+        expected = [runs_by_trying_every_period(words, 2) for words in texts]
+        assert [runs_of([words], 2)[0] for words in texts] == expected
+        assert runs_of([*texts, (), ()], 2) == [*expected, [], []]
 
 
 def test_nested_runs_of_a_fibonacci_word():
     words = list(fibonacci_word(900))
-    assert runs_of(words, 12) == runs_by_trying_every_period(words)
+    assert runs_of([words], 12) == [runs_by_trying_every_period(words)]
 
 
 @pytest.mark.parametrize("min_length", [2, 5, 12, 13])
 def test_other_least_lengths(min_length):
-    for words in (with_loops(seed).split() for seed in range(300)):
-        assert runs_of(words, min_length) == runs_by_trying_every_period(words, min_length)
+    texts = [with_loops(seed).split() for seed in range(300)]
+    assert runs_of(texts, min_length) == [runs_by_trying_every_period(x, min_length) for x in texts]
 
 
 def test_a_worked_example(spark):
