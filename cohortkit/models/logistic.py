@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.models.convergence import warn_unconverged
+from cohortkit.sources.files import Files
+from cohortkit.sources.scratch import new_folder
 
 TOLERANCE = 1e-4
 
@@ -30,4 +32,19 @@ def with_score(
     if model.summary.totalIterations >= max_iterations:
         warn_unconverged("logistic regression", max_iterations)
     score = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, score.alias("score"))
+    scored = _without_summary(rows.sparkSession, model).transform(rows)
+    return scored.select(*rows.columns, score.alias("score"))
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary refers to the session, and a session that has once observed a write can no longer
+    be sent to the tasks that score.
+    """
+    folder = new_folder(spark, "model")
+    Files(spark, folder).make_temporary_folder(folder)
+    model.write().session(spark).save(f"{folder}/fitted")
+    return LogisticRegressionModel.read().session(spark).load(f"{folder}/fitted")

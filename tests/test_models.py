@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cohortkit import Release
+from cohortkit import ProjectArea, Release
 from cohortkit.models import membership, occupation_text, queries, reliability, weights
 from cohortkit.models.convergence import ConvergenceWarning
 from cohortkit.models.logistic import with_score
@@ -41,6 +41,24 @@ def largest_imbalance(weighted: pd.DataFrame) -> float:
     return ((others - x[former].mean()).abs() / x.std()).max()
 
 
+@pytest.fixture
+def used_session(spark, tmp_path):
+    """A session that has stored a table, and so has observed a write."""
+    session = spark.newSession()
+    ProjectArea(session, str(tmp_path)).write("earlier", session.range(3))
+    return session
+
+
+def test_classifier_scores_after_a_table_was_stored(used_session):
+    lookup = used_session.range(60).selectExpr(
+        "concat(if(id % 2 = 1, 'soldier ', 'baker '), id) AS occ_text_raw",
+        "int(id % 2) AS service_related",
+    )
+    uncoded = used_session.createDataFrame([("soldier",), ("baker",)], "text_key string")
+    scored = occupation_text.classify(uncoded, lookup).where("data_split = 'uncoded'").collect()
+    assert {row.text_key: row.predicted for row in scored} == {"soldier": 1, "baker": 0}
+
+
 def test_classifier_ranks_held_out_texts_without_seeing_their_labels(spark, sample_dir):
     scored = queries.occupation_text_classifier(spark, sample_dir).toPandas().set_index("text_key")
     held_out = scored[scored.data_split == "test"]
