@@ -99,6 +99,15 @@ def test_membership_scores_depend_only_on_inputs_and_training_labels(spark):
     assert scores[0].nunique() == 14
 
 
+def test_membership_model_scores_after_a_table_was_stored(used_session):
+    people = men(used_session, 200, birth_years=7)
+    members = people.where("uid % 2 = 0")
+    cohort = members.select("uid", F.lit(1).alias("occ_any"))
+    scored = membership.score_people(people, cohort, members).toPandas()
+    assert len(scored) == 200
+    assert ((scored.score > 0.5) == (scored.uid % 2 == 0)).all()
+
+
 def test_weights_balance_the_covariates(spark, sample_dir):
     people = Release(spark, sample_dir)["person_details"]
     weighted = queries.comparison_group_weights(spark, sample_dir).join(people, "uid").toPandas()
