@@ -32,7 +32,7 @@ def with_earnings(quarters: DataFrame, payroll: DataFrame) -> DataFrame:
         F.sum("gross").cast(MONEY_TOTAL).alias("earnings")
     )
     keyed = quarters.withColumn("quarter", F.trunc("quarter_start", "quarter"))
-    return keyed.join(earnings, ["uid", "quarter"], "left").drop("quarter")
+    return keyed.join(earnings.hint("merge"), ["uid", "quarter"], "left").drop("quarter")
 
 
 def within_quarters(payroll: DataFrame, quarters: DataFrame) -> DataFrame:
@@ -49,17 +49,20 @@ def assemble(
     """Cohort status, residence, earnings, disability and qualification at each quarter's end.
 
     After the earnings every step is keyed by person, so they all share one partitioning.
+    Tables of people compress so well that their file size would get millions of rows broadcast,
+    so every join is told to merge.
     ``carry`` names further columns of ``person_quarters`` to keep.
     """
     quarters = release["person_quarters"].select("uid", "quarter_start", *carry)
     rows = with_earnings(quarters, within_quarters(release["payroll"], quarters))
     rows = histories.levels_by_quarter(rows, levels.records(release), (ANY_LEVEL,))
-    rows = highest.level_by_quarter(rows, highest.spells(awards.from_all_sources(release)))
-    rows = with_status(rows, service_cohort(release, rules))
+    level_spells = highest.spells(awards.from_all_sources(release))
+    rows = highest.level_by_quarter(rows, level_spells.hint("merge"))
+    rows = with_status(rows, service_cohort(release, rules).hint("merge"))
     last_day = F.col("last_day")
     return (
         rows.withColumn("last_day", quarter_end("quarter_start"))
-        .join(release["person_details"], "uid", "left")
+        .join(release["person_details"].hint("merge"), "uid", "left")
         .select(
             "uid",
             "quarter_start",
@@ -97,6 +100,7 @@ def refresh_quarters(
     rows = assemble(release.with_tables({"person_quarters": wanted}), rules)
     origin = release.stamp(INPUTS, rules, sorted(quarters))
     refreshed = area.replace_partitions(ANALYSIS_TABLE, rows, "quarter_start", quarters, origin)
-    compared = compare_versions(before.where(is_refreshed), refreshed, ["uid", "quarter_start"])
+    replaced = before.where(is_refreshed).hint("merge")
+    compared = compare_versions(replaced, refreshed, ["uid", "quarter_start"])
     kept = before.where(~is_refreshed).withColumn("refresh_action", F.lit("kept"))
     return kept.union(compared.select(*before.columns, "merge_action"))

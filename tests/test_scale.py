@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cohortkit import Release
 from cohortkit.operators.medians import exact_medians
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
-from cohortkit.plans.outcomes import exposure
+from cohortkit.plans.outcomes import assembly, exposure
 from cohortkit.plans.qualifications import queries as qualifications
 from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.service import queries as service
@@ -20,6 +21,9 @@ from cohortkit.sources.corrections import bucket_digests, in_buckets
 from cohortkit.sources.scratch import materialize
 from tests.support.compare import bag
 from tests.support.plans import executed_plan, largest_share
+from tests.support.rows import pay
+
+QUARTERS = [date(2021, month, 1) for month in (1, 4, 7, 10)]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,18 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture
+def earners(spark, release_of):
+    """A release of 500 residents in four quarters, each paid once in the last."""
+    people, always = range(1, 501), [dict(start_date=date.min, end_date=date.max)]
+    folder = release_of(
+        person_details=[dict(uid=uid, resident_spells=always) for uid in people],
+        person_quarters=[dict(uid=uid, quarter_start=day) for uid in people for day in QUARTERS],
+        payroll=[pay(uid, "2021-11-30", uid) for uid in people],
+    )
+    return Release(spark, folder)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(cluster, how):
     rows = cluster.range(3000).selectExpr("nullif(id % 250 * (id % 3), 7) AS k", "id % 90 AS v")
@@ -127,6 +143,14 @@ def test_time_at_risk_reads_the_payroll_once_and_joins_nothing_by_person(spark,
     assert not re.search(r"Join \[uid", plan)
 
 
+def test_a_refresh_broadcasts_no_people_however_small_their_files(earners, area):
+    assert "BroadcastHashJoin [uid" not in executed_plan(assembly.assemble(earners))
+    assembly.store(earners, area)
+    table = assembly.refresh_quarters(earners, area, QUARTERS[-1:])
+    assert "Broadcast" not in executed_plan(table)
+    assert bag(table.groupBy("refresh_action").count()) == bag([("kept", 1500), ("unchanged", 500)])
+
+
 def test_digests_of_a_hot_person_are_summed_before_they_move(cluster):
     facts = cluster.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) uid", "id")
     digests = bucket_digests(facts)
