@@ -35,6 +35,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     rows_per_key: str | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, any share of which may have one key, to a few ``facts`` per key.
 
@@ -44,16 +45,17 @@ def salted_join(
     need no salt. ``how`` is ``inner`` or a left join.
 
     Finding the commonest keys reads ``rows`` a second time, unless the facts have a column
-    ``rows_per_key`` that tells them already.
+    ``rows_per_key`` that tells them already. Turn ``may_broadcast`` off for facts that compress so
+    well that their file size says little about the memory they take.
     """
-    if small_enough_to_broadcast(facts):
+    if may_broadcast and small_enough_to_broadcast(facts):
         return rows.join(facts, list(on), how)
     if rows.isStreaming:
         copies = facts.withColumn("_salt", F.explode(F.lit(list(range(N_STREAM_SALTS)))))
         salted = rows.withColumn("_salt", _salt(rows, N_STREAM_SALTS))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return _join_salted(salted, copies, on, how, may_broadcast)
     keys = _keys(facts, on, F.col(rows_per_key)) if rows_per_key else _keys(rows, on, 1)
-    return _join_with_salt(rows, facts, on, how, keys)
+    return _join_with_salt(rows, facts, on, how, keys, may_broadcast)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -80,7 +82,12 @@ def _keys(rows: DataFrame, on: Sequence[str], weight: Column | int) -> DataFrame
 
 
 def _join_with_salt(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, keys: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    keys: DataFrame,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"the keys {on} must have the same types on both sides to hash alike")
@@ -103,6 +110,13 @@ def _join_with_salt(
 
     left_is_larger = F.col("_left_is_larger")
     left, right = with_salt(left, left_is_larger), with_salt(right, ~left_is_larger)
+    return _join_salted(left, right, on, how, may_broadcast)
+
+
+def _join_salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, may_broadcast: bool
+) -> DataFrame:
+    right = right if may_broadcast else right.hint("merge")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 

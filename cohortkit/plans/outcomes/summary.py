@@ -75,6 +75,6 @@ def _employers(earners: DataFrame, payroll: DataFrame) -> DataFrame:
     )
     finest = ["quarter_start", FORMER, *PLACE]
     keyed = earners.select("uid", F.trunc("quarter_start", "quarter").alias("quarter"), *finest)
-    employed = salted_join(jobs, keyed, ["uid", "quarter"]).select(*finest, "employer_id")
-    by_cell = _in_cells(employed.distinct()).groupBy("cell")
+    employed = salted_join(jobs, keyed, ["uid", "quarter"], may_broadcast=False)
+    by_cell = _in_cells(employed.select(*finest, "employer_id").distinct()).groupBy("cell")
     return by_cell.agg(F.count_distinct("employer_id").alias("n_employers"))

@@ -11,7 +11,7 @@ from cohortkit import Release
 from cohortkit.operators.medians import exact_medians
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
-from cohortkit.plans.outcomes import assembly, exposure
+from cohortkit.plans.outcomes import assembly, exposure, summary
 from cohortkit.plans.qualifications import queries as qualifications
 from cohortkit.plans.roll import queries as roll
 from cohortkit.plans.service import queries as service
@@ -151,6 +151,13 @@ def test_a_refresh_broadcasts_no_people_however_small_their_files(earners, area)
     assert bag(table.groupBy("refresh_action").count()) == bag([("kept", 1500), ("unchanged", 500)])
 
 
+def test_the_summary_broadcasts_no_earners_however_small_their_files(earners):
+    figures = summary.summarise(earners)
+    assert "BroadcastHashJoin [uid" not in executed_plan(figures)
+    paid = figures.where("breakdown = 'total' AND n_earners > 0")
+    assert bag(paid.select("n_earners", "median_earnings", "n_employers")) == bag([(500, 250.5, 1)])
+
+
 def test_digests_of_a_hot_person_are_summed_before_they_move(cluster):
     facts = cluster.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) uid", "id")
     digests = bucket_digests(facts)
