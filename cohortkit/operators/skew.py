@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ N_SALTS = 256
 N_STREAM_SALTS = 32
 
 COPIES_PER_CHUNK = 1024
+ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,6 +31,23 @@ def small_enough_to_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def count_tasks(rows: DataFrame) -> int | None:
+    """How many tasks sort these rows in bounded memory; None if a task per core is enough.
+
+    Adaptive execution sizes a task by compressed bytes, which can stand for many millions of rows.
+    The count is not below the session's shuffle partitions, to which a join would otherwise revert.
+    """
+    spark, n_tasks = rows.sparkSession, ceil(rows.count() / ROWS_PER_TASK)
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    return max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_tasks(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
+    """The rows partitioned by ``keys`` into so many tasks; without a count, as they are."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import OPEN_END
 from cohortkit.functions.flags import flag
 from cohortkit.operators.reshape import append
+from cohortkit.operators.skew import in_tasks
 
 
 def day_before_next(keys: Sequence[str], start: str, ties: Sequence[Column] = ()) -> Column:
@@ -124,11 +125,13 @@ def join_as_of(
     observed_on: str,
     values: Sequence[str],
     ties: Sequence[Column] = (),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add, for each of ``values`` on its own, its latest non-null observation up to ``day``.
 
     Rows and observations are sorted into one timeline per key, so no row is ever paired with
     all observations. Of observations on one day the last by ``ties`` counts; undated ones don't.
+    The timelines are sorted in ``n_tasks`` tasks, by default in as many as Spark chooses.
     """
     timeline = append(
         rows.withColumns({"_day": day, "_asks": F.lit(True)}),
@@ -136,6 +139,7 @@ def join_as_of(
             {"_day": F.col(observed_on), "_asks": F.lit(False)}
         ),
     )
+    timeline = in_tasks(timeline, n_tasks, key)
     so_far = (
         Window.partitionBy(key)
         .orderBy("_day", "_asks", *ties)

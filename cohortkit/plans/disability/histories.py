@@ -75,7 +75,10 @@ def condensed_spells(records: DataFrame) -> DataFrame:
 
 
 def levels_by_quarter(
-    quarters: DataFrame, records: DataFrame, levels: tuple[str, ...] = tuple(SPELL_TYPES.values())
+    quarters: DataFrame,
+    records: DataFrame,
+    levels: tuple[str, ...] = tuple(SPELL_TYPES.values()),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add the levels that held on the last day of each person's quarter."""
     return join_as_of(
@@ -86,6 +89,7 @@ def levels_by_quarter(
         observed_on="event_date",
         values=levels,
         ties=_same_day_order(),
+        n_tasks=n_tasks,
     )
 
 

@@ -12,6 +12,7 @@ from cohortkit.functions.dates import quarter_end
 from cohortkit.functions.flags import flag
 from cohortkit.functions.people import resident_between
 from cohortkit.operators.changes import compare_versions
+from cohortkit.operators.skew import count_tasks, in_tasks
 from cohortkit.plans.disability import histories, levels
 from cohortkit.plans.disability.scales import ANY_LEVEL
 from cohortkit.plans.qualifications import awards, highest
@@ -26,12 +27,13 @@ INPUTS = (*cohort.INPUTS, *levels.INPUTS, *awards.INPUTS, "person_quarters", "pe
 ANALYSIS_TABLE = "analysis_table"
 
 
-def with_earnings(quarters: DataFrame, payroll: DataFrame) -> DataFrame:
+def with_earnings(quarters: DataFrame, payroll: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Add each person's pay from all employers in the quarter; null without any."""
     earnings = payroll.groupBy("uid", F.trunc("period_date", "quarter").alias("quarter")).agg(
         F.sum("gross").cast(MONEY_TOTAL).alias("earnings")
     )
     keyed = quarters.withColumn("quarter", F.trunc("quarter_start", "quarter"))
+    keyed, earnings = (in_tasks(side, n_tasks, "uid", "quarter") for side in (keyed, earnings))
     return keyed.join(earnings.hint("merge"), ["uid", "quarter"], "left").drop("quarter")
 
 
@@ -50,12 +52,13 @@ def assemble(
 
     After the earnings every step is keyed by person, so they all share one partitioning.
     Tables of people compress so well that their file size would get millions of rows broadcast,
-    so every join is told to merge.
+    so every join is told to merge. For the same reason tasks are sized by rows, not by bytes.
     ``carry`` names further columns of ``person_quarters`` to keep.
     """
     quarters = release["person_quarters"].select("uid", "quarter_start", *carry)
-    rows = with_earnings(quarters, within_quarters(release["payroll"], quarters))
-    rows = histories.levels_by_quarter(rows, levels.records(release), (ANY_LEVEL,))
+    n_tasks = count_tasks(quarters)
+    rows = with_earnings(quarters, within_quarters(release["payroll"], quarters), n_tasks)
+    rows = histories.levels_by_quarter(rows, levels.records(release), (ANY_LEVEL,), n_tasks)
     level_spells = highest.spells(awards.from_all_sources(release))
     rows = highest.level_by_quarter(rows, level_spells.hint("merge"))
     rows = with_status(rows, service_cohort(release, rules).hint("merge"))

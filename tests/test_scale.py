@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit import Release
+from cohortkit.operators import skew
 from cohortkit.operators.medians import exact_medians
 from cohortkit.operators.skew import count_copies, many_to_many_join, repeat_rows, salted_join
 from cohortkit.plans.disability import queries as disability
@@ -158,6 +159,15 @@ def test_the_summary_broadcasts_no_earners_however_small_their_files(earners):
     assert bag(paid.select("n_earners", "median_earnings", "n_employers")) == bag([(500, 250.5, 1)])
 
 
+def test_a_larger_analysis_table_gets_more_tasks_and_the_same_rows(earners, monkeypatch):
+    expected = bag(assembly.assemble(earners))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    table = assembly.assemble(earners)
+    assert bag(table) == expected
+    sizes = Counter(row.task for row in table.withColumn("task", F.spark_partition_id()).collect())
+    assert len(sizes) == 20 and max(sizes.values()) < 200
+
+
 def test_digests_of_a_hot_person_are_summed_before_they_move(cluster):
     facts = cluster.range(0, 30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) uid", "id")
     digests = bucket_digests(facts)
