@@ -35,7 +35,6 @@ CLOSING_WORDS = 3
 CHANCE_WORDS = 2
 # A short item is a candidate wherever a passage seems to hold this much of it.
 MIN_CONTAINMENT = 0.5
-FITTING_TASKS = 4
 
 ITEM_SCHEMA = pa.schema(
     {"item_id": pa.int64(), "words": pa.list_(pa.int64()), "answer": pa.list_(pa.int64())}
@@ -55,8 +54,8 @@ LEAK_SCHEMA = pa.schema(
 class LeakSearch:
     """How leaks are looked for, and what counts as one.
 
-    The space has ``rank`` dimensions. It is fitted on up to ``fitted_passages`` of the benchmark
-    and about as many of the corpus, the latter with ``corpus_weight`` times the former's mass.
+    The space has ``rank`` dimensions. It is fitted on every passage of the benchmark and of the
+    corpus, the latter with ``corpus_weight`` times the former's mass.
     A candidate leaks if it holds ``min_overlap`` of an item passage's words in order, or
     ``min_overlap_with_answer`` of them and the answer. Either way it needs ``min_words`` in order,
     and ``min_coverage`` of the passage's words by rarity, so that common words prove nothing.
@@ -66,7 +65,6 @@ class LeakSearch:
     """
 
     rank: int = 256
-    fitted_passages: int = 2048
     corpus_weight: float = 0.5
     min_cosine: float = 0.25
     min_overlap: float = 0.6
@@ -92,7 +90,7 @@ def find_leaks(
     if n_passages == 0:
         return spark.createDataFrame(LEAK_SCHEMA.empty_table())
     weights, n_docs = latent_space.term_weights(corpus)
-    fitted = _fitting_sample(corpus, n_docs, items, n_passages, search)
+    fitted = _fitting_rows(corpus, n_docs, items, n_passages, search)
     basis = latent_space.right_singular_vectors(fitted, weights, search.rank)
 
     def search_block(block: DataFrame) -> DataFrame:
@@ -230,27 +228,15 @@ def _item_passages(benchmark: DataFrame) -> DataFrame:
     return items.mapInArrow(split, from_arrow_schema(ITEM_SCHEMA)).distinct()
 
 
-def _fitting_sample(
+def _fitting_rows(
     corpus: DataFrame, n_docs: int, items: DataFrame, n_passages: int, search: LeakSearch
 ) -> DataFrame:
-    """Rows ``words, scale``: benchmark passages, and one passage each of some documents."""
-
-    def one_passage_each(batches: Batches) -> Batches:
-        for batch in bounded(batches, BATCH_BYTES):
-            hashes, offsets = Words.of(batch["text"])
-            passages = [
-                hashes[max(start, (start + end) // 2 - STRIP_WORDS) : end][: 2 * STRIP_WORDS]
-                for start, end in pairwise(offsets)
-            ]
-            words = [passage.view(np.int64) for passage in passages if len(passage)]
-            yield pa.record_batch({"words": pa.array(words, pa.list_(pa.int64()))})
-
-    def first_by_hash(passages: DataFrame, scale: float) -> DataFrame:
-        chosen = passages.select("words").distinct().orderBy(F.xxhash64("words")).limit(limit)
-        return chosen.withColumn("scale", F.lit(scale))
-
-    limit = search.fitted_passages
-    drawn = corpus.where(F.pmod(F.xxhash64("text"), F.lit(max(n_docs, 1))) < limit)
-    mass = search.corpus_weight * min(n_passages, limit) / min(max(n_docs, 1), limit)
-    background = first_by_hash(drawn.mapInArrow(one_passage_each, "words array<long>"), mass**0.5)
-    return store(first_by_hash(items, 1.0).union(background)).repartition(FITTING_TASKS)
+    """The ``words`` of every benchmark passage and the ``text`` of every document, with a scale."""
+    mass = search.corpus_weight * n_passages / max(n_docs, 1)
+    # Every task hands on a matrix of several megabytes, so there is only one for each core.
+    n_cores = corpus.sparkSession.sparkContext.defaultParallelism
+    n_item_tasks = min(n_cores, ceil(n_passages / PASSAGES_PER_BLOCK))
+    return append(
+        corpus.select("text", F.lit(mass**0.5).alias("scale")).coalesce(n_cores),
+        items.select("words", F.lit(1.0).alias("scale")).coalesce(n_item_tasks),
+    )

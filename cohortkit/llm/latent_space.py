@@ -7,7 +7,8 @@ matrix of a fixed size, and only the sum of these products is decomposed in one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 # The scripts that are written without spaces between words.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 OVERSAMPLING = 16
+# The fit multiplies this many passages at a time, and gathers as many of them as stay in the cache.
+BLOCK_ROWS = 8192
+GATHERED_ROWS = 256
 
 
 class Words(NamedTuple):
@@ -115,7 +119,9 @@ def right_singular_vectors(
 ) -> np.ndarray:
     """The leading directions of the passages ``words``, as unit TF-IDF rows times ``scale``.
 
-    They are kept in half precision, whose error is far below that of the truncation.
+    A row may have a ``text`` instead. It stands for all its passages, which share its squared scale
+    by their numbers of words. The directions are kept in half precision, whose error is far below
+    that of the truncation.
     """
     width = rank + OVERSAMPLING
 
@@ -123,11 +129,14 @@ def right_singular_vectors(
         weights, basis = shared.value
         if basis is None:
             basis = np.random.default_rng(0).standard_normal((N_COLUMNS, width), np.float32)
-        total = np.zeros(basis.shape, np.float32)
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                matrix, columns = _dense_rows(batch.slice(start, 256), weights)
-                total[columns] += matrix.T @ (matrix @ basis[columns].astype(np.float32))
+        basis, total = basis.astype(np.float32, copy=False), np.zeros(basis.shape, np.float32)
+        for all_terms, scales in _passage_rows(batches):
+            for start in range(0, len(all_terms), BLOCK_ROWS):
+                terms = all_terms[start : start + BLOCK_ROWS]
+                latent = project(terms, weights, basis)
+                factors = scales[start : start + BLOCK_ROWS] / norms(terms, weights)
+                latent *= np.square(factors, dtype=np.float32)[:, None]
+                _add_by_column(total, terms, weights, latent)
         return total
 
     basis, zero = None, np.zeros((N_COLUMNS, width), np.float32)
@@ -137,14 +146,38 @@ def right_singular_vectors(
     return np.ascontiguousarray(basis[:, :rank])
 
 
-def _dense_rows(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Some rows of the passage matrix, and the columns in which they have entries."""
-    terms = padded_terms(batch["words"].to_numpy(zero_copy_only=False))
-    columns, places = np.unique(terms & N_COLUMNS - 1, return_inverse=True)
-    matrix = np.zeros((len(terms), len(columns)), np.float32)
-    scales = batch["scale"].to_numpy() / norms(terms, weights)
-    np.add.at(matrix, (np.arange(len(terms))[:, None], places), weights[terms] * scales[:, None])
-    return matrix, columns
+def _passage_rows(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms and the scale of each given passage, and of each passage of the given texts."""
+    length = 2 * STRIP_WORDS
+    for batch in batches:
+        if len(given := batch.select(["words", "scale"]).drop_null()):
+            terms = padded_terms(given["words"].to_numpy(zero_copy_only=False))
+            yield terms, given["scale"].to_numpy()
+        for part in arrays.bounded([batch], BATCH_BYTES) if "text" in batch.schema.names else ():
+            hashes, offsets = Words.of(part["text"])
+            n_words = np.diff(offsets)
+            n_passages = -(-n_words // length)
+            starts = arrays.offsets_of(n_passages) * length
+            terms = np.zeros(starts[-1], np.int32)
+            terms[arrays.ranges(starts[:-1], n_words)] = terms_of(hashes)
+            terms, owners = terms.reshape(-1, length), arrays.owners_of(n_passages)
+            shares = np.count_nonzero(terms, axis=1) / n_words[owners]
+            yield terms, part["scale"].to_numpy()[owners] * np.sqrt(shares)
+
+
+def _add_by_column(
+    total: np.ndarray, terms: np.ndarray, weights: np.ndarray, latent: np.ndarray
+) -> None:
+    """Add the transposed TF-IDF matrix of these rows of terms, times ``latent``, to ``total``."""
+    places = np.flatnonzero(terms)
+    entries = terms.ravel()[places]
+    columns = (entries & N_COLUMNS - 1).astype(np.uint16)
+    order = np.argsort(columns, kind="stable")
+    columns, rows, values = columns[order], places[order] // terms.shape[1], weights[entries[order]]
+    starts, _ = arrays.runs(columns, np.arange(len(rows)) // GATHERED_ROWS)
+    stretches = pairwise([*starts.tolist(), len(rows)])
+    for column, (start, end) in zip(columns[starts].tolist(), stretches):
+        total[column] += values[start:end].dot(latent.take(rows[start:end], axis=0))
 
 
 def _left_singular_vectors(thin: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortkit.llm import latent_space
 from tests.llm.corpora import ODD_ROWS, documents
 
 
@@ -20,3 +21,16 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def fitted_spaces(monkeypatch):
+    """The basis of each latent space that is fitted during the test."""
+    fit, bases = latent_space.right_singular_vectors, []
+
+    def recording_fit(*arguments):
+        bases.append(fit(*arguments))
+        return bases[-1]
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", recording_fit)
+    return bases

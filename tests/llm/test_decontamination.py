@@ -2,14 +2,17 @@
 
 import random
 import re
+from itertools import batched, islice, permutations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortkit.llm import decontamination, latent_space, queries
 from cohortkit.llm.decontamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows
+from tests.llm.spaces import kept_shares
 from tests.support.compare import bag
 
 
@@ -42,6 +45,33 @@ def test_randomised_svd_captures_what_the_exact_one_does(spark):
     assert ((matrix @ basis[:100]) ** 2).sum() > 0.999 * best
 
 
+def test_a_text_is_fitted_as_all_its_passages(spark):
+    texts = [prose(n_words, n_words) for n_words in (0, 1, 32, 33, 100)]
+    weights = np.minimum(np.arange(latent_space.N_TERMS), 1).astype(np.float32)
+    rows = spark.createDataFrame(
+        [(None, text, 1.0) for text in texts], "words array<long>, text string, scale double"
+    )
+    basis, matrix = latent_space.right_singular_vectors(rows, weights, rank=5), []
+    for text in texts:
+        terms = latent_space.terms_of(latent_space.Words.of(pa.array([text])).hashes)
+        for passage in batched(terms % latent_space.N_COLUMNS, 2 * latent_space.STRIP_WORDS):
+            counts = np.bincount(passage, minlength=latent_space.N_COLUMNS)
+            matrix.append(counts / np.linalg.norm(counts) * (len(passage) / len(terms)) ** 0.5)
+    best = np.linalg.svd(matrix, compute_uv=False)[:5]
+    assert np.allclose(np.linalg.norm(matrix @ basis, axis=0), best, atol=1e-3)
+
+
+def test_the_space_is_fitted_on_every_item_and_on_every_document_to_its_end(spark, fitted_spaces):
+    common, rare = prose(64, 1), [f"rare{n}" for n in range(40)]
+    # Far more items than dimensions, but those without a rare word all point the same way.
+    orders = islice(permutations(prose(8, 2).split()), 5000)
+    items = [*map(" ".join, orders), *rare[:20]]
+    texts = [*[common] * 5000, *(f"{common} {word}" for word in rare[20:])]
+    benchmark = benchmark_of(spark, ((n, item, None) for n, item in enumerate(items)))
+    find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert min(kept_shares(*fitted_spaces, rare)) > 0.99
+
+
 def test_copies_paraphrases_and_odd_rows(spark):
     question, long_item, filler = prose(30, 21), prose(400, 22), prose(100, 23)
     reworded = edited(question, [n for n in range(30) if n % 7 in (0, 2, 4)])
