@@ -115,8 +115,9 @@ def keep_languages(
 
     Texts without letters go, and those that score under ``min_score``. Up to ``sure_score``, a text
     may be merely short, or in another language of the same script. It stays if its language has
-    ``min_familiarity`` of the n-grams in its words, numbers and codes aside. A model that knows no
-    language can tell nothing, and then only the texts without letters go.
+    ``min_familiarity`` of the n-grams in its words, numbers and codes aside; or, if it is so long
+    that it has more n-grams than were seen of its language, if it has that share of those. A model
+    that knows no language can tell nothing, and then only the texts without letters go.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
@@ -195,10 +196,12 @@ def _guesser(model: LanguageModel, sure_score: float = 0) -> Callable[..., Colum
     The model travels inside the plan, and so is freed with it.
     """
     names = np.array([*model.languages, UNDETERMINED])
+    n_seen = np.broadcast_to(model.seen, model.weights.shape).sum(axis=0)
 
     def familiarity(text: str, language: int) -> float:
         grams, _ = present_grams([" ".join(regex.findall(PLAIN_WORD, text))])
-        return np.broadcast_to(model.seen, model.weights.shape)[model.rows[grams], language].mean()
+        is_seen = np.broadcast_to(model.seen, model.weights.shape)[model.rows[grams], language]
+        return is_seen.sum() / min(len(grams), n_seen[language])
 
     def guess_batch(batch: list[str]) -> pa.Array:
         has_letter = np.array([bool(regex.search(LETTER, text)) for text in batch])
