@@ -32,8 +32,9 @@ OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 # The scripts that are written without spaces between words.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 OVERSAMPLING = 16
-# The fit multiplies this many passages at a time, and gathers as many of them as stay in the cache.
-BLOCK_ROWS = 8192
+# The fit visits every column once per block, so blocks are large; what it gathers fits the cache.
+BLOCK_BYTES = 1 << 21
+BLOCK_ROWS = 1 << 14
 GATHERED_ROWS = 256
 
 
@@ -153,7 +154,7 @@ def _passage_rows(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if len(given := batch.select(["words", "scale"]).drop_null()):
             terms = padded_terms(given["words"].to_numpy(zero_copy_only=False))
             yield terms, given["scale"].to_numpy()
-        for part in arrays.bounded([batch], BATCH_BYTES) if "text" in batch.schema.names else ():
+        for part in arrays.bounded([batch], BLOCK_BYTES) if "text" in batch.schema.names else ():
             hashes, offsets = Words.of(part["text"])
             n_words = np.diff(offsets)
             n_passages = -(-n_words // length)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortkit.llm import byte_pairs, queries
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
+from tests.llm.spaces import kept_shares
 from tests.support.compare import bag
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*anyone can undo")
@@ -62,6 +63,15 @@ def test_each_stage_on_odd_rows_and_on_none(spark, corpus_dir, odd_docs, name, e
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
 
 
+def test_the_decontamination_stage_learns_from_every_document(spark, corpus_dir, fitted_spaces):
+    common, rare = prose(64, 1), [f"rare{n}" for n in range(20)]
+    texts = [*[common] * 5000, *(f"{common} {word}" for word in rare)]
+    stage = dict(corpus_pipeline.STAGES)["decontamination"]
+    kept = stage(spark, documents(spark, enumerate([*texts, ITEM])), corpus_dir)
+    assert bag(kept.select("doc_id", "text")) == bag(enumerate(texts))
+    assert min(kept_shares(*fitted_spaces, rare)) > 0.99
+
+
 def test_the_language_stage_classifies_odd_rows_and_keeps_the_wanted(spark, corpus_dir):
     session, stage = spark.newSession(), dict(corpus_pipeline.STAGES)["language_id"]
     cyrillic = [(100 + n, prose(60, n, "аеиоубвгдклмн")) for n in range(10)]
