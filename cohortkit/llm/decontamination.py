@@ -23,8 +23,11 @@ from cohortkit.llm.arrays import Batches, bounded
 from cohortkit.llm.frames import broadcasting, store, store_ids, texts
 from cohortkit.llm.latent_space import STRIP_WORDS, Words
 from cohortkit.operators.reshape import append
+from cohortkit.sources.scratch import discard
 
-BATCH_BYTES = 1 << 17
+BATCH_BYTES = 1 << 21
+# So many passages of the documents are compared with the items at a time, however long a text is.
+COMPARED_PASSAGES = 512
 # Items are cut into passages of at most this many words, and searched for in blocks of about this
 # many passages. That bounds what is broadcast, whatever the size of the benchmark.
 PASSAGE_WORDS = 64
@@ -89,9 +92,12 @@ def find_leaks(
     n_passages, n_answer_words = items.agg(F.count("*"), F.sum(F.size("answer"))).first()
     if n_passages == 0:
         return spark.createDataFrame(LEAK_SCHEMA.empty_table())
-    weights, n_docs = latent_space.term_weights(corpus)
-    fitted = _fitting_rows(corpus, n_docs, items, n_passages, search)
+    # The weights and each pass of the fit need the same terms, so the texts are split only once.
+    terms = store(latent_space.as_terms(corpus))
+    weights, n_docs = latent_space.term_weights(terms)
+    fitted = _fitting_rows(terms, n_docs, items, n_passages, search)
     basis = latent_space.right_singular_vectors(fitted, weights, search.rank)
+    discard(terms)
 
     def search_block(block: DataFrame) -> DataFrame:
         def scan(batches: Batches) -> Batches:
@@ -151,41 +157,59 @@ class _Matcher:
         self.enough = np.where(is_short, MIN_CONTAINMENT * lengths, np.inf).astype(np.float32)
         # Scaled so that a passage scores 1 with itself, however much of it the space has lost.
         self.targets = (latent / np.maximum((latent**2).sum(axis=1), 1e-6)[:, None]).T.copy()
+        # With fewer items than dimensions, it is less work to project straight onto the items.
+        if len(queries) <= basis.shape[1]:
+            self.basis, self.targets = basis @ self.targets, None
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[dict]:
         words = Words.of(batch["text"])
         strips, strip_offsets = words.strips()
-        latent = latent_space.project(strips, self.weights, self.basis)
-        lengths = latent_space.norms(np.hstack([strips[:-1], strips[1:]]), self.weights)
-        products = (latent[:-1] + latent[1:]) @ self.targets
-        is_close = products >= self.search.min_cosine * lengths[:, None]
-        found = np.flatnonzero(is_close | (products >= self.enough))
-        for passage, query in zip(*np.divmod(found, len(self.queries))):
+        for passage, query, closeness in self._candidates(strips):
             row = np.searchsorted(strip_offsets, passage + 1, "right") - 1
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]].view(np.int64)
             start, item = (passage - strip_offsets[row]) * STRIP_WORDS, self.queries[query]
             reach = len(item["words"])
             around = slice(max(start - reach, 0), start + 2 * STRIP_WORDS + reach)
             if evidence := self._check(item, text, around):
-                cosine = round(min(float(products[passage, query] / lengths[passage]), 1), 2)
+                cosine = round(min(float(closeness), 1), 2)
                 doc_id = batch["doc_id"][row].as_py()
                 yield {"doc_id": doc_id, "item_id": item["item_id"], "cosine": cosine, **evidence}
 
+    def _candidates(self, strips: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The numbers of each passage and query that are close in the space, and their cosine."""
+        all_lengths = latent_space.norms(np.hstack([strips[:-1], strips[1:]]), self.weights)
+        for first in range(0, len(all_lengths), COMPARED_PASSAGES):
+            end = first + COMPARED_PASSAGES
+            latent = latent_space.project(strips[first : end + 1], self.weights, self.basis)
+            products, lengths = latent[:-1] + latent[1:], all_lengths[first:end]
+            if self.targets is not None:
+                products = products @ self.targets
+            is_close = products >= self.search.min_cosine * lengths[:, None]
+            found = np.flatnonzero(is_close | (products >= self.enough))
+            passages, queries = np.divmod(found, len(self.queries))
+            yield from zip(first + passages, queries, products.ravel()[found] / lengths[passages])
+
     def _check(self, item: dict, text: np.ndarray, place: slice) -> dict | None:
         search, words, answer = self.search, item["words"], item["answer"]
         around = text[place].tolist()
-        in_order = common_subsequence(words, around)
-        overlap = in_order / len(words)
-        if in_order < min(search.min_words, len(words)) or overlap < search.min_overlap_with_answer:
+        is_present = list(map(set(around).__contains__, words))
+
+        def too_few(n: int) -> bool:
+            fewest = min(search.min_words, len(words))
+            return n < fewest or n / len(words) < search.min_overlap_with_answer
+
+        # No more words can be there in order than are there at all, which is quicker to count.
+        if too_few(sum(is_present)) or too_few(in_order := common_subsequence(words, around)):
             return None
+        overlap = in_order / len(words)
         nearby = text[max(place.start - len(answer), 0) : place.stop + len(answer)]
         has_answer = bool(answer) and _holds(nearby, answer)
         if len(words) < search.min_words:
             is_telling = len(words) > CHANCE_WORDS or has_answer or len(text) == len(words)
             if not (is_telling and _holds(text[place], words)):
                 return None
-        rarity, present = abs(self.weights[latent_space.terms_of(np.array(words))]), set(around)
-        coverage = np.average([word in present for word in words], weights=rarity)
+        rarity = abs(self.weights[latent_space.terms_of(np.array(words))])
+        coverage = np.average(is_present, weights=rarity)
         if coverage >= search.min_coverage and (has_answer or overlap >= search.min_overlap):
             return {"overlap": overlap, "has_answer": has_answer}
         return None
@@ -231,12 +255,12 @@ def _item_passages(benchmark: DataFrame) -> DataFrame:
 def _fitting_rows(
     corpus: DataFrame, n_docs: int, items: DataFrame, n_passages: int, search: LeakSearch
 ) -> DataFrame:
-    """The ``words`` of every benchmark passage and the ``text`` of every document, with a scale."""
+    """The ``words`` of every benchmark passage and the ``terms`` of every text, with a scale."""
     mass = search.corpus_weight * n_passages / max(n_docs, 1)
     # Every task hands on a matrix of several megabytes, so there is only one for each core.
     n_cores = corpus.sparkSession.sparkContext.defaultParallelism
     n_item_tasks = min(n_cores, ceil(n_passages / PASSAGES_PER_BLOCK))
     return append(
-        corpus.select("text", F.lit(mass**0.5).alias("scale")).coalesce(n_cores),
+        corpus.select("terms", F.lit(mass**0.5).alias("scale")).coalesce(n_cores),
         items.select("words", F.lit(1.0).alias("scale")).coalesce(n_item_tasks),
     )

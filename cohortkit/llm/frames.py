@@ -24,6 +24,7 @@ SMALLEST_SPLIT = 4 << 20
 # Shuffle partitions are sized for texts, which are at least so many times as large as their ids.
 TEXT_PER_ID_BYTE = 32
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -138,6 +139,17 @@ def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
         shared.destroy(blocking=True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Jobs within the block hand Python about so many bytes at a time, which spares memory."""
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_BYTES, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, before)
+
+
 def sum_over_tasks(
     rows: DataFrame,
     summarise: Callable[[Batches], np.ndarray],

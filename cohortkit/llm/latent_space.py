@@ -7,8 +7,8 @@ matrix of a fixed size, and only the sum of these products is decomposed in one
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 
 from cohortkit.llm import arrays
 from cohortkit.llm.arrays import Batches
-from cohortkit.llm.frames import broadcasting, sum_over_tasks
+from cohortkit.llm.frames import broadcasting, small_batches, sum_over_tasks
 
-BATCH_BYTES = 1 << 20
 # Words are hashed to terms for their rarity, and terms fold with a sign into fewer columns.
 # Term 0 pads passages and has no weight.
 N_TERMS = 1 << 20
-N_COLUMNS = 1 << 13
+COLUMN_BITS = 13
+N_COLUMNS = 1 << COLUMN_BITS
 # A passage is two strips, so each starts half way through the one before.
 STRIP_WORDS = 16
 NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -36,6 +36,16 @@ OVERSAMPLING = 16
 BLOCK_BYTES = 1 << 21
 BLOCK_ROWS = 1 << 14
 GATHERED_ROWS = 256
+# A table of all pairs of columns takes 136 MB, and repays its fixed cost from so many passages on.
+MIN_TABLE_ROWS = 1 << 16
+# Its sums have single precision, so after this many passages the next ones get a new table.
+ROWS_PER_TABLE = 1 << 20
+BAND_COLUMNS = 128
+# Batches of a little less than a block leave a task room for its table.
+FIT_BATCH_BYTES = BLOCK_BYTES * 7 // 8
+
+# Rows of terms, and the scale of each.
+Block = tuple[np.ndarray, np.ndarray]
 
 
 class Words(NamedTuple):
@@ -72,21 +82,30 @@ def padded_terms(passages: Sequence[np.ndarray]) -> np.ndarray:
     return terms
 
 
+def as_terms(corpus: DataFrame) -> DataFrame:
+    """Each ``text`` as packed ``terms``, which can stand in for it in the weights and the fit."""
+
+    def split(batches: Batches) -> Batches:
+        for _, terms, offsets in _terms_by_text(batches):
+            yield pa.record_batch({"terms": arrays.binary_array(terms, offsets)})
+
+    return corpus.select("text").mapInArrow(split, "terms binary")
+
+
 def term_weights(corpus: DataFrame) -> tuple[np.ndarray, int]:
     """Each term's inverse frequency among all documents, with its sign; and their number."""
 
     def document_frequencies(batches: Batches) -> np.ndarray:
         counts = np.zeros(N_TERMS, np.int64)
-        for batch in arrays.bounded(batches, BATCH_BYTES):
-            words = Words.of(batch["text"])
-            present = arrays.owners_of(np.diff(words.offsets)) * N_TERMS + terms_of(words.hashes)
+        for batch, terms, offsets in _terms_by_text(batches):
+            present = arrays.owners_of(np.diff(offsets)) * N_TERMS + terms
+            present = present.astype(np.min_scalar_type(len(batch) * N_TERMS))
             np.add.at(counts, arrays.distinct(present) & N_TERMS - 1, 1)
             counts[0] += len(batch)
         return counts
 
-    counts = sum_over_tasks(
-        corpus.select("text"), document_frequencies, np.zeros(N_TERMS, np.int64)
-    )
+    rows = corpus.select("terms" if "terms" in corpus.columns else "text")
+    counts = sum_over_tasks(rows, document_frequencies, np.zeros(N_TERMS, np.int64))
     signs = 1 - 2 * (np.arange(N_TERMS) // N_COLUMNS % 2)
     weights = signs * (1 + np.log((1 + counts[0]) / (1 + counts)))
     weights[0] = 0
@@ -95,19 +114,13 @@ def term_weights(corpus: DataFrame) -> tuple[np.ndarray, int]:
 
 def norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The length of the TF-IDF vector of each row of terms; 1 for an empty row."""
-    ordered = np.sort(terms, axis=1)
-    is_first = np.ones(terms.shape, bool)
-    is_first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    entries = np.diff(firsts, append=terms.size) * weights[ordered.ravel()[firsts]]
-    squares = np.add.reduceat(entries**2, arrays.offsets_of(is_first.sum(axis=1))[:-1])
-    return np.sqrt(np.maximum(squares, 1)).astype(np.float32)
+    return _lengths(_entries(terms, weights)[1])
 
 
 def project(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The TF-IDF vector of each row of terms, in the coordinates of the latent space."""
     latent = np.empty((len(terms), 1, basis.shape[1]), np.float32)
-    factors, columns = weights[terms][:, None], terms & N_COLUMNS - 1
+    factors, columns = weights.take(terms)[:, None], (terms & N_COLUMNS - 1).astype(np.intp)
     # A few rows at a time, so that the basis rows which they gather stay in the cache.
     for start in range(0, len(terms), 16):
         rows = slice(start, start + 16)
@@ -120,47 +133,108 @@ def right_singular_vectors(
 ) -> np.ndarray:
     """The leading directions of the passages ``words``, as unit TF-IDF rows times ``scale``.
 
-    A row may have a ``text`` instead. It stands for all its passages, which share its squared scale
-    by their numbers of words. The directions are kept in half precision, whose error is far below
-    that of the truncation.
+    A row may have a ``text``, or its ``terms``, instead. It stands for all its passages, which
+    share its squared scale by their numbers of words. The directions are kept in half precision,
+    whose error is far below that of the truncation.
     """
-    width = rank + OVERSAMPLING
+    spark, width = passages.sparkSession, rank + OVERSAMPLING
 
     def gram_product(batches: Batches) -> np.ndarray:
         weights, basis = shared.value
         if basis is None:
             basis = np.random.default_rng(0).standard_normal((N_COLUMNS, width), np.float32)
-        basis, total = basis.astype(np.float32, copy=False), np.zeros(basis.shape, np.float32)
-        for all_terms, scales in _passage_rows(batches):
-            for start in range(0, len(all_terms), BLOCK_ROWS):
-                terms = all_terms[start : start + BLOCK_ROWS]
-                latent = project(terms, weights, basis)
-                factors = scales[start : start + BLOCK_ROWS] / norms(terms, weights)
-                latent *= np.square(factors, dtype=np.float32)[:, None]
-                _add_by_column(total, terms, weights, latent)
-        return total
+        blocks = (
+            (terms[start : start + BLOCK_ROWS], scales[start : start + BLOCK_ROWS])
+            for terms, scales in _passage_rows(batches)
+            for start in range(0, len(terms), BLOCK_ROWS)
+        )
+        return times_gram_matrix(blocks, weights, basis.astype(np.float32, copy=False))
 
     basis, zero = None, np.zeros((N_COLUMNS, width), np.float32)
     for _ in range(n_passes):
-        with broadcasting(passages.sparkSession, (weights, basis)) as shared:
+        with broadcasting(spark, (weights, basis)) as shared, small_batches(spark, FIT_BATCH_BYTES):
             basis = sum_over_tasks(passages, gram_product, zero, _left_singular_vectors)
     return np.ascontiguousarray(basis[:, :rank])
 
 
-def _passage_rows(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def times_gram_matrix(
+    blocks: Iterator[Block], weights: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
+    """``A.T @ A @ basis``, where ``A`` has the scaled unit TF-IDF rows of all the blocks.
+
+    ``A.T @ (A @ basis)`` moves two rows of the basis's width for each word. ``(A.T @ A) @ basis``
+    adds one number for each pair of words in a passage, which is far less once there are many.
+    """
+    total = np.zeros(basis.shape, np.float32)
+    while first := list(_next_blocks(blocks, MIN_TABLE_ROWS)):
+        if (n_rows := sum(len(terms) for terms, _ in first)) >= MIN_TABLE_ROWS:
+            many = chain(first, _next_blocks(blocks, ROWS_PER_TABLE - n_rows))
+            _add_by_pairs(total, many, weights, basis)
+            continue
+        for terms, scales in first:
+            latent = project(terms, weights, basis)
+            latent *= np.square(scales / norms(terms, weights), dtype=np.float32)[:, None]
+            _add_by_column(total, terms, weights, latent)
+    return total
+
+
+def _entries(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and TF-IDF values of each row of terms, by rising column, both transposed.
+
+    A term that a row repeats has all its value in its last place, and 0 in the others.
+    """
+    # Rotated so that the column is in the leading bits.
+    keys, other_bits = terms.astype(np.uint32), 32 - COLUMN_BITS
+    keys = np.sort(keys << other_bits | keys >> COLUMN_BITS, axis=1).T.copy()
+    columns = keys >> other_bits
+    values = weights.take(keys << COLUMN_BITS | columns)
+    for (earlier, later), is_repeat in zip(pairwise(values), keys[1:] == keys[:-1]):
+        moved = earlier * is_repeat
+        earlier -= moved
+        later += moved
+    return columns, values
+
+
+def _lengths(values: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(np.square(values).sum(axis=0), 1))
+
+
+def _next_blocks(blocks: Iterator[Block], n_rows: int) -> Iterator[Block]:
+    """Take blocks until they hold that many rows, or none is left."""
+    while n_rows > 0 and (block := next(blocks, None)):
+        n_rows -= len(block[0])
+        yield block
+
+
+def _terms_by_text(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, the terms of their texts end to end, and the offsets between texts."""
+    for batch in batches:
+        if "terms" in batch.schema.names:
+            for part in arrays.bounded([batch], BLOCK_BYTES, "terms"):
+                data, offsets = arrays.flat_bytes(part["terms"])
+                terms = data.view(np.int32)
+                yield part, terms, offsets // terms.itemsize
+        elif "text" in batch.schema.names:
+            for part in arrays.bounded([batch], BLOCK_BYTES):
+                hashes, offsets = Words.of(part["text"])
+                yield part, terms_of(hashes), offsets
+
+
+def _passage_rows(batches: Batches) -> Iterator[Block]:
     """The terms and the scale of each given passage, and of each passage of the given texts."""
     length = 2 * STRIP_WORDS
     for batch in batches:
         if len(given := batch.select(["words", "scale"]).drop_null()):
             terms = padded_terms(given["words"].to_numpy(zero_copy_only=False))
             yield terms, given["scale"].to_numpy()
-        for part in arrays.bounded([batch], BLOCK_BYTES) if "text" in batch.schema.names else ():
-            hashes, offsets = Words.of(part["text"])
+        for part, all_terms, offsets in _terms_by_text([batch]):
             n_words = np.diff(offsets)
             n_passages = -(-n_words // length)
             starts = arrays.offsets_of(n_passages) * length
             terms = np.zeros(starts[-1], np.int32)
-            terms[arrays.ranges(starts[:-1], n_words)] = terms_of(hashes)
+            terms[arrays.ranges(starts[:-1], n_words)] = all_terms
             terms, owners = terms.reshape(-1, length), arrays.owners_of(n_passages)
             shares = np.count_nonzero(terms, axis=1) / n_words[owners]
             yield terms, part["scale"].to_numpy()[owners] * np.sqrt(shares)
@@ -181,6 +255,38 @@ def _add_by_column(
         total[column] += values[start:end].dot(latent.take(rows[start:end], axis=0))
 
 
+def _add_by_pairs(
+    total: np.ndarray, blocks: Iterable[Block], weights: np.ndarray, basis: np.ndarray
+) -> None:
+    """Add the Gram matrix of these blocks, times ``basis``, to ``total``.
+
+    The matrix is a lower triangle plus its transpose. The triangle is kept in rectangular bands.
+    """
+    # NumPy's `add.at` is many times slower on the copy of a dtype that an unpickled array has.
+    weights = weights.view(np.float32).reshape(-1, N_COLUMNS)
+    # Common columns are numbered last, so that most pairs fall in a few rows of the triangle.
+    order = np.argsort(np.exp(-abs(weights)).sum(axis=0))
+    numbers, weights = np.argsort(order).astype(np.int32), weights[:, order].ravel()
+    starts = arrays.offsets_of((np.arange(N_COLUMNS) // BAND_COLUMNS + 1) * BAND_COLUMNS)
+    triangle = np.full(starts[-1], 0, np.float32)
+    for terms, scales in blocks:
+        renumbered = terms & -N_COLUMNS | numbers.take(terms & N_COLUMNS - 1)
+        columns, values = _entries(renumbered, weights)
+        values *= (scales / _lengths(values)).astype(np.float32)
+        columns = columns.astype(np.intp)
+        for place, (column, value) in enumerate(zip(columns, values)):
+            start = starts[column]
+            np.add.at(triangle, start + column, value * value / 2)
+            for earlier in range(place):
+                np.add.at(triangle, start + columns[earlier], value * values[earlier])
+    basis, product = basis[order], np.zeros_like(total)
+    for low, high in pairwise(range(0, N_COLUMNS + 1, BAND_COLUMNS)):
+        band = triangle[starts[low] : starts[high]].reshape(BAND_COLUMNS, high)
+        product[low:high] += band @ basis[:high]
+        product[:high] += band.T @ basis[low:high]
+    total += product[numbers]
+
+
 def _left_singular_vectors(thin: np.ndarray) -> np.ndarray:
     """By falling singular value, without the directions that hold only rounding errors."""
     thin = thin.astype(float)

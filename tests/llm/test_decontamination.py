@@ -2,10 +2,13 @@
 
 import random
 import re
+import time
 from itertools import batched, islice, permutations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,6 +75,87 @@ def test_the_space_is_fitted_on_every_item_and_on_every_document_to_its_end(spar
     assert min(kept_shares(*fitted_spaces, rare)) > 0.99
 
 
+@pytest.mark.parametrize("min_table_rows, rows_per_table", [(1, 1000), (60, 100), (1000, 1000)])
+def test_the_gram_product_equals_the_dense_one(monkeypatch, min_table_rows, rows_per_table):
+    monkeypatch.setattr(latent_space, "MIN_TABLE_ROWS", min_table_rows)
+    monkeypatch.setattr(latent_space, "ROWS_PER_TABLE", rows_per_table)
+    draw = np.random.default_rng(3)
+    n_terms, n_columns = latent_space.N_TERMS, latent_space.N_COLUMNS
+    weights = (draw.uniform(1, 9, n_terms) * draw.choice([-1, 1], n_terms)).astype(np.float32)
+    weights[0] = 0
+    # Padding, terms that share a column, and the first and the last column, all often repeated.
+    awkward = [0, 5, 5 + n_columns, n_columns, n_terms - 1]
+    vocabulary = [*awkward * 30, *draw.integers(1, n_terms, 300)]
+    blocks = [(draw.choice(vocabulary, (50, n)), draw.random(50)) for n in (32, 1, 64, 7, 32)]
+    rows = []
+    for terms, scale in (row for block in blocks for row in zip(*block)):
+        present, counts = np.unique(terms, return_counts=True)
+        values = counts * weights[present]
+        unit = values / (np.linalg.norm(values) or 1)
+        rows.append(np.bincount(present % n_columns, scale * unit, n_columns))
+    basis = draw.standard_normal((n_columns, 6), np.float32)
+    product = latent_space.times_gram_matrix(iter(blocks), weights, basis)
+    assert np.allclose(product, np.transpose(rows) @ (rows @ basis), atol=1e-4)
+
+
+def test_many_passages_are_fitted_faster_than_word_by_word(spark):
+    draw = np.random.default_rng(4)
+    blocks = [(draw.integers(1, 200, (10_000, 32), np.int32), np.ones(10_000))] * 24
+    basis = draw.standard_normal((latent_space.N_COLUMNS, 272), np.float32)
+    weights = np.ones(latent_space.N_TERMS, np.float32)
+
+    def timed_product(min_table_rows):
+        # Tasks get the library by value, so there a function has its own copy of the constants.
+        with patch.dict(latent_space.times_gram_matrix.__globals__, MIN_TABLE_ROWS=min_table_rows):
+            start = time.thread_time()
+            product = latent_space.times_gram_matrix(iter(blocks), weights, basis)
+            return product, time.thread_time() - start
+
+    # Timed in a task, which has unpickled weights and one thread for its linear algebra.
+    limits = spark.sparkContext.parallelize([latent_space.MIN_TABLE_ROWS, 1 << 30], 1)
+    (product, seconds), (by_word, seconds_by_word) = limits.map(timed_product).collect()
+    assert np.linalg.norm(product - by_word) < 1e-4 * np.linalg.norm(by_word)
+    assert seconds < seconds_by_word
+
+
+def test_a_large_fit_does_not_project_each_word(spark, monkeypatch):
+    def in_this_process(rows, summarise, zero, finish):
+        return finish(summarise(iter(rows.toArrow().combine_chunks().to_batches())))
+
+    monkeypatch.setattr(latent_space, "sum_over_tasks", in_this_process)
+    monkeypatch.setattr(latent_space, "project", lambda *_: pytest.fail("projected word by word"))
+    rare = [f"rare{n}" for n in range(5)]
+    texts = [*[prose(640, 1)] * 4000, *rare]
+    rows = spark.createDataFrame(
+        [(None, text, 1.0) for text in texts], "words array<long>, text string, scale double"
+    )
+    weights = np.minimum(np.arange(latent_space.N_TERMS), 1).astype(np.float32)
+    assert min(kept_shares(latent_space.right_singular_vectors(rows, weights, 32), rare)) > 0.99
+
+
+def test_packed_terms_give_the_weights_and_the_space_of_their_texts(odd_docs):
+    def space_of(rows):
+        weights, n_docs = latent_space.term_weights(rows)
+        scaled = rows.selectExpr("*", "CAST(NULL AS array<long>) AS words", "1D AS scale")
+        basis = latent_space.right_singular_vectors(scaled, weights, rank=16)
+        return n_docs, weights, np.square(basis, dtype=float).sum(axis=1)
+
+    texts = odd_docs.select("text").coalesce(1)
+    for expected, found in zip(space_of(texts), space_of(latent_space.as_terms(texts))):
+        assert np.allclose(found, expected, atol=1e-3)
+
+
+def test_an_item_is_found_on_the_seams_of_a_long_text(spark):
+    seam = decontamination.COMPARED_PASSAGES * latent_space.STRIP_WORDS
+    items = [(n, " ".join(f"item{n}word{k}" for k in range(32)), None) for n in range(3)]
+    # The first item ends at a seam, the second lies across one, and the third starts at one.
+    gaps = [prose(seam - 32, 1), prose(seam - 16, 2), prose(seam - 16, 3)]
+    text = " ".join(f"{gap} {item}" for gap, (_, item, _) in zip(gaps, items))
+    only_whole = LeakSearch(min_cosine=0.95)
+    leaks = find_leaks(documents(spark, [(1, text)]), benchmark_of(spark, items), only_whole)
+    assert bag(leaks.select("item_id", "cosine")) == bag([(0, 1.0), (1, 1.0), (2, 1.0)])
+
+
 def test_copies_paraphrases_and_odd_rows(spark):
     question, long_item, filler = prose(30, 21), prose(400, 22), prose(100, 23)
     reworded = edited(question, [n for n in range(30) if n % 7 in (0, 2, 4)])
