@@ -91,16 +91,25 @@ def qualifications(
     )
 
 
+def compared_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The rows and columns of the outcomes that :func:`weighted` uses. No cohort affects them."""
+    return outcomes.where(F.isnotnull("age")).select(
+        *annual.KEY, "age", "earnings", "disabled", LEVEL
+    )
+
+
 def weighted(outcomes: DataFrame, weights: Mapping[int, DataFrame]) -> DataFrame:
     """Mean outcomes of former members and of others, the others also under each year's weights.
 
     ``adjusted_gap`` is what is left of the difference once the groups are alike in age, sex and
     ethnicity. People count for an outcome if it is known; a year without people shows zeros.
+    The weights say who is a former member, so the same outcomes serve for any cohort.
     """
     by_year = (
-        rows.selectExpr(f"{year} AS ref_year", "uid", "weight") for year, rows in weights.items()
+        rows.selectExpr(f"{year} AS ref_year", "uid", "is_former", "weight")
+        for year, rows in weights.items()
     )
-    people = outcomes.where(F.isnotnull("age")).join(append(*by_year), annual.KEY)
+    people = compared_outcomes(outcomes).join(append(*by_year), annual.KEY)
     nobody = annual.in_each_year(outcomes.sparkSession.range(1), list(weights))
     values = {name: F.col(name) for name in ("age", "earnings", "disabled")}
     values["degree"] = F.col(LEVEL).between(*highest.DEGREES).cast("int")

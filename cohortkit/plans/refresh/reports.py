@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from cohortkit.plans.service.rules import ServiceRules
 from cohortkit.sources.project import with_imported_lookup
 from cohortkit.sources.project_area import ProjectArea
 from cohortkit.sources.release import Release
+from cohortkit.sources.scratch import discard, materialize
 
 
 class Report(NamedTuple):
@@ -57,25 +59,62 @@ REPORTS = {
 }
 
 
-def store_reports(release: Release, area: ProjectArea, rules: ServiceRules) -> dict[str, DataFrame]:
+@dataclass
+class Groundwork:
+    """The costly steps behind the reports, stored for a run that differs only in its lookup."""
+
+    evidence: DataFrame | None = None
+    outcomes: DataFrame | None = None
+
+    def store_evidence(self, release: Release, rules: ServiceRules) -> DataFrame:
+        """The evidence under this release's lookup, in place of that under an earlier one."""
+        earlier = self.evidence
+        if earlier is None:
+            self.evidence = materialize(cohort.evidence(release, rules))
+        else:
+            self.evidence = materialize(cohort.recoded_evidence(earlier, release, rules))
+            discard(earlier)
+        return self.evidence
+
+    def store_outcomes(
+        self, release: Release, members: DataFrame, rules: ServiceRules
+    ) -> DataFrame:
+        """The outcomes to compare, which are the same under any lookup."""
+        if self.outcomes is None:
+            outcomes = annual.outcomes(release, members, REPORT_YEARS, rules)
+            self.outcomes = materialize(comparisons.compared_outcomes(outcomes))
+        return self.outcomes
+
+    def free(self) -> None:
+        """Free what was stored, once no further run needs it."""
+        for rows in (self.evidence, self.outcomes):
+            if rows is not None:
+                discard(rows)
+
+
+def store_reports(
+    release: Release, area: ProjectArea, rules: ServiceRules, groundwork: Groundwork | None = None
+) -> dict[str, DataFrame]:
     """The four reports as stored, on the area's imported lookup if it has one.
 
     A report is redone unless it stems from these rules and its inputs as they are now. The lookup
-    is one of them, so a report that was made on an earlier one never passes for current.
+    is one of them, so a report that was made on an earlier one never passes for current. Runs on
+    the same release and rules can share their ``groundwork``.
     """
-    release = with_imported_lookup(release, area)
+    release, groundwork = with_imported_lookup(release, area), groundwork or Groundwork()
+    evidence = cache(partial(groundwork.store_evidence, release, rules))
     if not area.has(COHORT_TABLE, release.stamp(cohort.INPUTS, rules)):
-        build_cohort(release, area, rules)
+        build_cohort(release, area, rules, stored_evidence=evidence())
     members, people = area.read(COHORT_TABLE), release["person_details"]
 
     def mortality() -> DataFrame:
-        evidence, life_events = cohort.evidence(release, rules), release["life_events"]
-        return survival.mortality(people, evidence, life_events, survival.MORTALITY_YEARS)
+        life_events = release["life_events"]
+        return survival.mortality(people, evidence(), life_events, survival.MORTALITY_YEARS)
 
     def outcomes() -> DataFrame:
         fits = (partial(comparison_weights, people, members, year) for year in REPORT_YEARS)
         weights = dict(zip(REPORT_YEARS, side_by_side(area.spark, fits)))
-        return comparisons.weighted(annual.outcomes(release, members, REPORT_YEARS, rules), weights)
+        return comparisons.weighted(groundwork.store_outcomes(release, members, rules), weights)
 
     makers = {
         DEMOGRAPHICS: partial(demographic_tables, members, people),
@@ -99,9 +138,11 @@ def coding_impact(
     release: Release, spreadsheet_dir: str, area: ProjectArea, rules: ServiceRules
 ) -> DataFrame:
     """Import coded spreadsheets, redo the reports, and give each figure before and after."""
-    before = store_reports(release, area, rules)
+    groundwork = Groundwork()
+    before = store_reports(release, area, rules, groundwork)
     import_lookup(spreadsheet_dir, area)
-    after = store_reports(release, area, rules)
+    after = store_reports(release, area, rules, groundwork)
+    groundwork.free()
     return (
         append(_figures(before, "old_value"), _figures(after, "new_value"))
         .groupBy("report", "section", "col1", "val1")

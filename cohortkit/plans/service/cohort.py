@@ -50,6 +50,8 @@ PAYROLL_SOURCE = "IR"
 PENSION_SOURCE = "MSD"
 # A source's position here is its bit in ``source_mask``.
 SOURCES = tuple(sorted([*OCCUPATION_FLAGS, PAYROLL_SOURCE, PENSION_SOURCE]))
+# The sources with free text, and so the only ones that depend on the occupation lookup.
+TEXT_SOURCES = ("HOSP", *signals.REGISTRATIONS.values())
 
 # The years that reports describe, the main one, and its status that tells former members apart.
 REPORT_YEARS = (2019, 2021)
@@ -113,6 +115,22 @@ def evidence(release: Release, rules: ServiceRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def recoded_evidence(
+    evidence_rows: DataFrame, release: Release, rules: ServiceRules = DEFAULT_RULES
+) -> DataFrame:
+    """A release's :func:`evidence`, given its evidence under another occupation lookup.
+
+    Only the :data:`TEXT_SOURCES` are read again.
+    """
+    lookup = signals.coded_once(release["occupation_lookup"])
+    coded = append(
+        signals.from_hospital_stays(release["agency_records"], lookup, rules),
+        signals.from_life_events(release["life_events"], lookup),
+    )
+    unaffected = evidence_rows.where(~F.col("source").isin(*TEXT_SOURCES))
+    return append(unaffected, coded.select("uid", "source", "start_date", "occ_flag", "ind_flag"))
+
+
 def indicators(evidence_rows: DataFrame, rules: ServiceRules = DEFAULT_RULES) -> DataFrame:
     """One row per person. An indicator is null if its source holds no evidence of them.
 

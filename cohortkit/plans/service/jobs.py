@@ -24,10 +24,15 @@ def build_cohort(
     area: ProjectArea,
     rules: ServiceRules = DEFAULT_RULES,
     control_totals: bool = False,
+    stored_evidence: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the cohort, its former members of 2019 and their pensions; return the cohort."""
-    origin = release.stamp(cohort.INPUTS, rules)
-    _tables(area, rules).build(cohort.evidence(release, rules), origin, control_totals)
+    """Store the cohort, its former members of 2019 and their pensions; return the cohort.
+
+    A caller that has stored this release's evidence under these rules can pass it in.
+    """
+    origin, is_stored = release.stamp(cohort.INPUTS, rules), stored_evidence is not None
+    evidence = stored_evidence if is_stored else cohort.evidence(release, rules)
+    _tables(area, rules).build(evidence, origin, control_totals, is_stored)
     return area.read(COHORT_TABLE)
 
 

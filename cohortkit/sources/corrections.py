@@ -67,9 +67,14 @@ class PersonTables:
     rules: object = None
     notes: Mapping[str, str] = field(default_factory=dict)
 
-    def build(self, facts: DataFrame, origin: str, control_totals: bool = False) -> None:
-        """Store all tables in full, with ``control_totals`` in their profiles if asked."""
-        facts, basis = materialize(facts), self.new_basis()
+    def build(
+        self, facts: DataFrame, origin: str, control_totals: bool = False, is_stored: bool = False
+    ) -> None:
+        """Store all tables in full, with ``control_totals`` in their profiles if asked.
+
+        With ``is_stored``, the facts are the caller's stored result: neither copied nor freed.
+        """
+        facts, basis = facts if is_stored else materialize(facts), self.new_basis()
 
         def store(table: Table, source: DataFrame) -> None:
             rows = table.derive(source)
@@ -80,7 +85,8 @@ class PersonTables:
         keep_digests = partial(self.keep_digests, facts, origin, basis)
         writes = (partial(store, table, facts) for table in self.tables)
         side_by_side(self.area.spark, [*writes, keep_digests])
-        discard(facts)
+        if not is_stored:
+            discard(facts)
 
     def correct(self, facts: DataFrame, origin: str) -> dict[str, Correction]:
         """Make the stored tables equal to a full build. Those of other rules are refused.

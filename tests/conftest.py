@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cohortkit import ProjectArea, build_session
 from tests.support.releases import awkward_tables, write_release
@@ -76,3 +76,16 @@ def release_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def area(spark: SparkSession, tmp_path: Path) -> ProjectArea:
     return ProjectArea(spark, str(tmp_path / "area"))
+
+
+@pytest.fixture
+def times_read(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """How many of the test's Parquet writes have read a file, given by its name."""
+    names, write = [], DataFrameWriter.parquet
+
+    def noting_inputs(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        names.extend(Path(file).name for file in writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_inputs)
+    return names.count

@@ -7,16 +7,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortkit import Release, cli
+from cohortkit import ProjectArea, Release, cli
 from cohortkit.plans.outcomes.queries import cohort_mortality_comparison
 from cohortkit.plans.refresh import migration, queries, reports
+from cohortkit.plans.service import jobs
 from cohortkit.plans.service.queries import cohort_demographic_tables
 from cohortkit.plans.service.rules import DEFAULT_RULES
 from cohortkit.sources.mapping import read_mapping
+from cohortkit.sources.project import with_imported_lookup
 from cohortkit.sources.release import ReleaseError
 from tests.support.compare import bag
 from tests.support.releases import day
-from tests.support.rows import resident
+from tests.support.rows import pay, resident, served
 
 MAPPING = """
 [payroll]
@@ -131,3 +133,47 @@ def test_reports_follow_imported_coding_and_stay_while_current(spark, release_of
     assert set(Path(area.root).rglob("*")) == files
     for query in (cohort_demographic_tables, cohort_mortality_comparison):
         assert bag(query(spark, release, output_dir=area.root)) == bag(stored[query.__name__])
+
+
+def test_new_coding_rereads_only_the_texts_and_equals_a_fresh_build(
+    spark, release_of, area, tmp_path, times_read
+):
+    def stay(uid, text, code=None):
+        coded = dict(occupation_text=text, occupation_code=code, event_date=day("2014-05-01"))
+        return dict(coded, uid=uid, dataset="hospital")
+
+    stays = [stay(1, "major"), stay(2, "sapper"), stay(2, "sapper"), stay(None, "sapper")]
+    stays += [stay(3, None), stay(6, None, DEFAULT_RULES.occupations[0])]
+    claim = dict(uid=7, dataset="accident", occupation_text="Armed Forces")
+    earners = {1: 1000, 2: 2000, 3: 3000, 4: 4000, 5: 5000, None: 6000}
+    release = release_of(
+        person_details=[resident(uid, 1960) for uid in (1, 2, 3, 3, 4, None)] + [resident(5, None)],
+        agency_records=[*stays, claim, claim],
+        life_events=[dict(dataset="death", deceased_uid=8, deceased_text="major")],
+        payroll=[served(4), served(4), *(pay(uid, "2021-01-31", x) for uid, x in earners.items())],
+        occupation_lookup=[
+            dict(dataset=dataset, occ_text_raw="major", service_related=1)
+            for dataset in ("hospital", "registry")
+        ],
+    )
+    for dataset in ("hospital", "registry"):
+        sheet = tmp_path / "sheets" / f"dataset={dataset}" / "coded.csv"
+        sheet.parent.mkdir(parents=True)
+        sheet.write_text("occ_text_raw,service_related,ex_service\nSapper,1,\nMajor,0,\n")
+
+    impact = queries.show_coding_impact(spark, release, str(tmp_path / "sheets"), area.root)
+    moves = {row[:4]: row[4:] for row in impact.collect()}
+    assert moves["weighted_outcome_comparison", "2021", "earnings", "former_mean"] == (2500, 3000)
+    assert moves["weighted_outcome_comparison", "2021", "earnings", "other_mean"] == pytest.approx(
+        (8000 / 3, 7000 / 3)
+    )
+    # Once for the evidence of service, and once for earnings.
+    assert times_read("payroll.parquet") == 2
+    assert times_read("education_records.parquet") == 1
+
+    fresh = ProjectArea(spark, str(tmp_path / "fresh"))
+    jobs.build_cohort(with_imported_lookup(Release(spark, release), area), fresh)
+    for table in (*jobs.TABLES, jobs.DIGESTS_TABLE):
+        assert bag(area.read(table)) == bag(fresh.read(table))
+    mortality = cohort_mortality_comparison(spark, release, output_dir=area.root)
+    assert bag(area.read(reports.MORTALITY.table)) == bag(mortality)
