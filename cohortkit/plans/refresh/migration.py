Find rejected rows while release_structure_migration stores the others

Symptom: release_structure_migration read every retyped table twice, even one without a bad value, and both passes converted and checked every retyped column of every row.
Evidence: on 0.07 GB it used 1,056 CPU seconds a GB and read 33.96 million rows in 28 scans; the two passes over payroll took 28 and 18 s of JVM CPU, against 7 s to copy that table.
Fix: faults are plain columns that are counted as the table is stored, with plain digits cast directly; a second pass runs only for a table with faults, checks only the columns that have some, and ends before the table is committed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1212 -> 829 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.88 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5240 -> 2851 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 23.72 -> 23.44 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1122 -> 731 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.75 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortkit.operators.concurrency import side_by_side
@@ -52,14 +53,24 @@ def restore(
     """Store some tables in their declared schemas, and return the release with these in place.
 
     Nothing is written unless the mapping explains every declared column. A row with a value that
-    does not convert exactly goes to a quarantine folder, once for each such column.
+    does not convert exactly goes to a quarantine folder, once for each such column. Such rows are
+    counted as the others are stored, so a table is read a second time only if it has any.
     """
     converted, restored = convert(delivered, mapping, tables), restored_area(area)
 
     def store(name: str, table: Converted) -> DataFrame:
-        basis = {"n_rejected": _quarantine(table, area.export_folder(f"{QUARANTINE}/{name}"))}
-        sound = table.rows.where(F.size("faults") == 0).drop("faults")
-        return restored.write(name, sound, basis=basis, control_totals=True)
+        if not table.faults:
+            return restored.write(name, table.rows, basis={"n_rejected": {}}, control_totals=True)
+        n_rejected, faults = Observation(), table.faults.values()
+        by_column = (F.count(fault).alias(column) for column, fault in table.faults.items())
+        sound = table.rows.observe(n_rejected, *by_column).where(~_has_any(faults)).drop(*faults)
+
+        def quarantine() -> dict:
+            folder = area.export_folder(f"{QUARANTINE}/{name}")
+            _rejected(table, n_rejected.get).write.parquet(folder)
+            return {"n_rejected": n_rejected.get}
+
+        return restored.write_audited(name, sound, quarantine)
 
     stored = side_by_side(area.spark, (partial(store, *item) for item in converted.items()))
     return delivered.with_tables(dict(zip(converted, stored)))
@@ -77,15 +88,15 @@ def stored_profiles(area: ProjectArea) -> DataFrame:
     return area.spark.createDataFrame(pa.Table.from_pylist(rows, PROFILE))
 
 
-def _quarantine(table: Converted, folder: str) -> dict[str, int]:
-    """Write the rejected rows with column, value and reason, and count them by column."""
-    if not table.retyped:
-        return {}
-    counts = Observation()
-    rejected = table.rows.select(F.inline("faults"), "*").drop("faults")
-    by_column = (F.count_if(F.col("column_name") == name).alias(name) for name in table.retyped)
-    rejected.observe(counts, *by_column).write.parquet(folder)
-    return counts.get
+def _has_any(faults: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnotnull, faults), F.lit(False))
+
+
+def _rejected(table: Converted, n_rejected: Mapping[str, int]) -> DataFrame:
+    """The rejected rows with column, value and reason. Only columns with faults are searched."""
+    faults = table.faults.values()
+    rows = table.rows.where(_has_any(table.faults[x] for x, n in n_rejected.items() if n))
+    return rows.select(F.inline(F.array_compact(F.array(*faults))), "*").drop(*faults)
 
 
 def _profile_rows(area: ProjectArea, name: str) -> Iterator[dict]:

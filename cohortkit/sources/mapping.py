@@ -32,7 +32,8 @@ from cohortkit.operators.reshape import append, record
 from cohortkit.sources.release import Release, ReleaseError
 from cohortkit.sources.schemas import SCHEMAS
 
-FAULTS = "array<struct<column_name: string, value: string, reason: string>>"
+# Text that is a whole number as it stands, and short enough for any of them to be a bigint.
+PLAIN_INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,14 @@ class TableMapping:
 
 
 class Converted(NamedTuple):
-    """A table's ``rows`` in the declared schema, with the ``faults`` of each in a column.
+    """A table's ``rows`` in the declared schema, and where to find their ``faults``.
 
-    Only the columns that were ``retyped`` can have faults.
+    That maps each retyped column to a further one, which is null if the value converts exactly
+    and else holds ``column_name``, ``value`` and ``reason``.
     """
 
     rows: DataFrame
-    retyped: list[str]
+    faults: dict[str, str]
 
 
 def read_mapping(text: str) -> dict[str, TableMapping]:
@@ -72,7 +74,7 @@ def convert(
     converted = {}
     for table in tables:
         entry, declared = mapping.get(table, TableMapping()), StructType.fromDDL(SCHEMAS[table])
-        parts, retyped = [], {}
+        parts, faults = [], {}
         for part, constants in (entry.parts or {table: {}}).items():
             unknown = {*entry.renamed, *entry.lost, *constants} - set(declared.names)
             problems += [f"{table}.{name} is mapped but not declared" for name in sorted(unknown)]
@@ -82,14 +84,14 @@ def convert(
                 if missing := [name for name in declared.names if name not in sources]:
                     problems += [f"{part}.{x} is neither found, mapped nor lost" for x in missing]
                     continue
-                rows, changed = _convert(rows.select(*sources.values()), declared)
+                rows, of_part = _convert(rows.select(*sources.values()), declared)
             except AnalysisException as error:
                 problems.append(f"table {part} cannot be used ({error.getCondition()})")
             else:
                 parts.append(rows)
-                retyped |= dict.fromkeys(changed)
+                faults |= of_part
         if parts:
-            converted[table] = Converted(append(*parts), list(retyped))
+            converted[table] = Converted(append(*parts), faults)
     if problems:
         raise ReleaseError(f"release {delivered.location} is unusable: {'; '.join(problems)}")
     return converted
@@ -118,9 +120,9 @@ def _convert(rows: DataFrame, declared: StructType) -> Converted:
             reason = F.when(values[name].isNull(), f"cannot be read as {kind}")
             reason = reason.when(~is_exact, f"would change as {kind}")
             fault = record(column_name=name, value=value.cast("string"), reason=reason)
-            faults[name] = F.when(value.isNotNull() & reason.isNotNull(), fault)
-    listed = F.array_compact(F.array(*faults.values()).cast(FAULTS))
-    return Converted(rows.withColumns({**values, "faults": listed}), list(faults))
+            faults[name] = f"_fault_{name}"
+            values[faults[name]] = F.when(value.isNotNull() & reason.isNotNull(), fault)
+    return Converted(rows.withColumns(values), faults)
 
 
 def _conversion(value: Column, found: DataType, declared: DataType) -> tuple[Column, Column]:
@@ -132,6 +134,11 @@ def _conversion(value: Column, found: DataType, declared: DataType) -> tuple[Col
         number = value.try_cast(DecimalType(38, 18))
         converted = number.try_cast(declared)
         nothing_cut = value.try_cast("double") == number.cast("double")
-        return converted, converted.cast(DecimalType(38, 18)).eqNullSafe(number) & nothing_cut
+        is_exact = converted.cast(DecimalType(38, 18)).eqNullSafe(number) & nothing_cut
+        if isinstance(declared, DecimalType):
+            return converted, is_exact
+        # Plain digits have nothing to lose, and are spared the costly way through a decimal.
+        is_plain = value.rlike(PLAIN_INTEGER)
+        return F.when(is_plain, value.try_cast(declared)).otherwise(converted), is_plain | is_exact
     converted = value.try_cast(declared)
     return converted, converted.try_cast(found).eqNullSafe(value)

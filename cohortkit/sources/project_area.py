@@ -166,6 +166,17 @@ class ProjectArea:
         self._commit(name, version, note)
         return self.read(name)
 
+    def write_audited(self, name: str, rows: DataFrame, audit: Callable[[], dict]) -> DataFrame:
+        """Replace a plain table, with control totals and a basis that is known only afterwards.
+
+        ``audit`` gives that basis once the rows are written. If it fails, the earlier table stays.
+        """
+        version, (rows, profile) = self._next_version(name), observed(rows, control_totals=True)
+        self._write_files(name, version, rows, Layout())
+        note = _Note(rows.schema.jsonValue(), None, [version], basis=audit(), profile=profile())
+        self._commit(name, version, note)
+        return self.read(name)
+
     def replace_partitions(
         self,
         name: str,

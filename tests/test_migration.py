@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cohortkit import ProjectArea, Release, cli
 from cohortkit.plans.outcomes.queries import cohort_mortality_comparison
@@ -13,7 +14,7 @@ from cohortkit.plans.refresh import migration, queries, reports
 from cohortkit.plans.service import jobs
 from cohortkit.plans.service.queries import cohort_demographic_tables
 from cohortkit.plans.service.rules import DEFAULT_RULES
-from cohortkit.sources.mapping import read_mapping
+from cohortkit.sources.mapping import TableMapping, read_mapping
 from cohortkit.sources.project import with_imported_lookup
 from cohortkit.sources.release import ReleaseError
 from tests.support.compare import bag
@@ -83,6 +84,46 @@ def test_values_convert_exactly_or_their_rows_are_rejected(spark, delivered, are
     assert ("life_events", "event_year", 0, 0, 0, None) in bag(profile)
 
 
+def restore_payroll(spark, folder, area, **columns):
+    """Deliver payroll with only these columns; return it as restored, and its rejected rows."""
+    pq.write_table(pa.table(columns), Path(folder, "payroll.parquet"))
+    lost = {"uid", "employer_id", "period_date", "gross", "received_at"} - set(columns)
+    mapping = {"payroll": TableMapping(lost=lost)}
+    release = migration.restore(Release(spark, str(folder)), mapping, area, ["payroll"])
+    rejected = spark.read.parquet(f"{area.root}/{migration.QUARANTINE}/payroll")
+    return release["payroll"].select(*columns), rejected
+
+
+@pytest.mark.parametrize("uids", [["1", "1", None], []])
+def test_a_retyped_table_without_faults_is_read_once(spark, area, tmp_path, times_read, uids):
+    restored, rejected = restore_payroll(spark, tmp_path, area, uid=pa.array(uids, pa.string()))
+    assert times_read("payroll.parquet") == 1
+    assert bag(restored) == bag([(uid and int(uid),) for uid in uids])
+    assert rejected.isEmpty() and rejected.columns[:4] == ["column_name", "value", "reason", "uid"]
+    assert migration.restored_area(area).basis("payroll") == {"n_rejected": {"uid": 0}}
+
+
+def test_plain_and_odd_spellings_of_integers_follow_one_rule(spark, area, tmp_path):
+    sound = {"007": 7, "-0": 0, "+7": 7, "7\n": 7, "7e2": 700, str(2**63 - 1): 2**63 - 1}
+    sound |= {"-" + "9" * 18: 1 - 10**18, None: None}
+    unreadable = ["", "-", "7\x7f", str(2**63)]
+    texts = [*sound, *unreadable, "7.5", "7.5"]
+    restored, rejected = restore_payroll(spark, tmp_path, area, uid=texts)
+    assert bag(restored) == bag([(uid,) for uid in sound.values()])
+    assert bag(rejected.select("value", "reason", "uid")) == bag(
+        [(text, "cannot be read as bigint", None) for text in unreadable]
+        + [("7.5", "would change as bigint", 7)] * 2
+    )
+
+
+def test_a_table_is_not_restored_without_its_rejected_rows(spark, area, tmp_path):
+    Path(area.root).mkdir()
+    Path(area.root, migration.QUARANTINE).write_text("a file in the way of the folder")
+    with pytest.raises(Py4JJavaError):
+        restore_payroll(spark, tmp_path, area, uid=["1", "unknown"])
+    assert not migration.restored_area(area).has("payroll")
+
+
 def test_an_incomplete_mapping_stops_the_job_before_it_writes(spark, delivered, area):
     pq.write_table(
         pa.table({"occ_text_raw": ["x"], "dataset": ["x"], "service_related": [[1]]}),
