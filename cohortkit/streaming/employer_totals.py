@@ -46,18 +46,24 @@ def start_employer_totals(
     """
     late = F.datediff(utc_date("received_at"), "period_date") > DAYS_TO_FILE
     area.declare(LEDGER_TABLE, StructType.fromDDL(LEDGER_SCHEMA))
-    area.declare(TOTALS_TABLE, _sums(_as_totals(area.read(LEDGER_TABLE))).schema)
+    ledger = area.read(LEDGER_TABLE)
+    area.declare(TOTALS_TABLE, _sums(_as_totals(ledger)).schema)
 
     def update(filed: DataFrame, batch_id: int) -> None:
-        if area.basis(TOTALS_TABLE).get("batch_id") == batch_id:
+        nonlocal ledger
+        last_batch = area.basis(TOTALS_TABLE).get("batch_id")
+        if last_batch == batch_id:
             return
-        in_months = _in_months_of(filed)
-        entries = _new_entries(area.read(LEDGER_TABLE).where(in_months), filed).withColumns(
+        # The first batch, often the whole backlog, has no other months to leave closed.
+        in_months = F.isnotnull("month_start") if last_batch is None else _in_months_of(filed)
+        entries = _new_entries(ledger.where(in_months), filed).withColumns(
             {"batch_id": F.lit(batch_id).cast("bigint"), "month_start": _month()}
         )
         area.append(LEDGER_TABLE, entries.hint("rebalance", "month_start"), ["month_start"])
         # Read back, so as to include what an attempt that was stopped had entered already.
-        entered = area.read(LEDGER_TABLE).where(in_months & (F.col("batch_id") == batch_id))
+        # Nothing else writes to the ledger, so this listing of its files serves the next batch too.
+        ledger = area.read(LEDGER_TABLE)
+        entered = ledger.where(in_months & (F.col("batch_id") == batch_id))
         stored = area.read(TOTALS_TABLE).where(in_months)
         totals = _sums(append(stored, _as_totals(entered)), F.count("batch_id").alias("n_entries"))
         changed = totals.where(F.col("n_entries") > 0)

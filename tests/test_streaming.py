@@ -113,6 +113,42 @@ def test_one_old_row_opens_only_its_own_month_of_the_ledger(area, deliver, monke
     assert [row.total_gross for row in totals] == [10, 15, 10, 10, 10, 10]
 
 
+def test_the_first_batch_is_read_once_and_each_lists_the_ledger_once(
+    shuffling_spark, tmp_path, monkeypatch
+):
+    area = ProjectArea(shuffling_spark, str(tmp_path / "area"))
+    inbox, names, read = tmp_path / "inbox", [], ProjectArea.read
+    rows = [pay(None, "2020-01-31", 5), pay(None, "2020-01-31", 5), pay(1, "2020-01-31", None)]
+    for n in range(3):
+        write_table(inbox / f"{n}.parquet", "payroll", [*rows, pay(10 + n, "2020-02-29", 1)])
+
+    def noting_name(self, name):
+        names.append(name)
+        return read(self, name)
+
+    monkeypatch.setattr(ProjectArea, "read", noting_name)
+    payroll = read_deliveries(shuffling_spark, "payroll", str(inbox), files_per_batch=1)
+    query = employer_totals.start_employer_totals(payroll, area)
+    query.awaitTermination()
+    assert query.recentProgress[0].numInputRows == 4
+    assert names.count(employer_totals.LEDGER_TABLE) == 1 + 3
+    assert bag(area.read(employer_totals.TOTALS_TABLE)) == bag(
+        [(7600001, day("2020-01-01"), 2, 5, 0), (7600001, day("2020-02-01"), 3, 3, 0)]
+    )
+
+
+@pytest.mark.parametrize("crash_after", ["append", "upsert"])
+def test_a_repeated_first_batch_counts_once_and_undated_rows_never(area, deliver, crash_after):
+    def start(stream):
+        return employer_totals.start_employer_totals(stream, area)
+
+    rows = [pay(1, "2020-01-31", 5), dict(uid=2, employer_id=7600001)] * 2
+    deliver(start, "payroll", rows, crash_after)
+    deliver(start, "payroll", [])
+    totals = area.read(employer_totals.TOTALS_TABLE)
+    assert bag(totals) == bag([(7600001, day("2020-01-01"), 1, 5, 0)])
+
+
 def test_agency_signals_keep_repeats_but_gain_none_from_a_restart(spark, area, deliver):
     lookup = spark.createDataFrame([("ex navy", "hospital", 1, 1)], SCHEMAS["occupation_lookup"])
 
